@@ -1,0 +1,55 @@
+"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
+
+from collections.abc import Sequence
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store, reached through Spark's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._path_type(path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``. The others are never brought over from the JVM."""
+        entries = self._entries(pattern)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path_type(self._root, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that readers see either complete or not at all. It must not exist yet."""
+        draft = self._path_type(self._root, f".draft-{uuid4().hex}")
+        target = self._path_type(self._root, name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"another writer has created {target.toString()}")
+
+    def create_for_this_run(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._root):
+            raise FileExistsError(self._root.toString())
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def _entries(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._path_type(self._root, pattern)) or []
