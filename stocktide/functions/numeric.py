@@ -54,6 +54,11 @@ def sum_where(condition: Column, value: ColumnOrName) -> Column:
     return or_zero(F.sum(F.when(condition, column(value))))
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def exact(value: ColumnOrName) -> Column:
     """An amount as a decimal, ready for exact summing."""
     return column(value).try_cast(EXACT)

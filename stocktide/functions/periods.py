@@ -43,6 +43,11 @@ def month_start(day: date, offset: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def months_between(first: date, last: date) -> int:
+    """Calendar months from the month of ``first`` to that of ``last``."""
+    return (last.year - first.year) * 12 + last.month - first.month
+
+
 def months(day: date, first: int, last: int) -> Period:
     """Whole calendar months, given as offsets from the month of ``day``."""
     return Period(month_start(day, first), month_start(day, last + 1) - ONE_DAY)

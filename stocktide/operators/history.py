@@ -107,6 +107,19 @@ def monthly_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     return by_month.agg(F.sum("cases_sold").alias("cases"), F.count("*").alias("row_count"))
 
 
+def condensed(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same sales as one row per key and month, dated its first day."""
+    by_month = sales.groupBy(*keys, month_of("delivery_date").alias("delivery_date"))
+    return by_month.agg(F.sum("cases_sold").alias("cases_sold"))
+
+
+def company_series(sales: DataFrame, first_month: date, length: int) -> list[float]:
+    """The whole company's cases in each of ``length`` months."""
+    index = months_from(first_month, "delivery_date")
+    totals = dict(sales.where(index.between(0, length - 1)).groupBy(index).sum("cases_sold").collect())
+    return [totals.get(month, 0.0) for month in range(length)]
+
+
 def months_in(totals: DataFrame) -> list[date]:
     """The months that occur in ``totals``, in order. The calendar bounds their number."""
     return sorted(month for (month,) in totals.select("month").distinct().collect())

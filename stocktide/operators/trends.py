@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import iso_year, months_from, quarter_of, week_of, weeks_from
-from stocktide.functions.numeric import or_zero, ratio, round_even, sum_where
+from stocktide.functions.numeric import array_sum, or_zero, ratio, round_even, sum_where
 from stocktide.functions.parsing import evaluated_once
 from stocktide.functions.periods import Period
 from stocktide.operators import history, outlook
@@ -68,9 +68,8 @@ def seasonal_index(sales: DataFrame, period: Period) -> DataFrame:
     by_month = history.dense_series(
         sales.where(period.holds("delivery_date")), SERIES, F.month("delivery_date") - 1, 12
     )
-    total = F.aggregate("series", F.lit(0.0), lambda so_far, cases: so_far + cases)
     return (
-        by_month.withColumns({"total": total, "peak": F.array_position("series", F.array_max("series"))})
+        by_month.withColumns({"total": array_sum("series"), "peak": F.array_position("series", F.array_max("series"))})
         .where(F.col("total") > 0)
         .select("*", F.posexplode("series").alias("index", "cases"))
         .withColumn("month_of_year", F.col("index") + 1)
@@ -86,7 +85,7 @@ def seasonal_index(sales: DataFrame, period: Period) -> DataFrame:
 
 def _median(values: Column, length: int) -> Column:
     middle = F.slice(F.sort_array(values), (length + 1) // 2, 2 - length % 2)
-    return F.aggregate(middle, F.lit(0.0), lambda so_far, value: so_far + value) / (2 - length % 2)
+    return array_sum(middle) / (2 - length % 2)
 
 
 def anomalies(sales: DataFrame, weeks: Period, *, threshold: float = 5.0) -> DataFrame:
