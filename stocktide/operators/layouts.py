@@ -1,10 +1,13 @@
 """Which columns each published stock report shows, and in what order its rows come."""
 
+import re
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.periods import month_start
 from stocktide.operators.stock import stock_column
 from stocktide.sources.sites import Site
 
@@ -32,6 +35,26 @@ COMPANY_COLUMNS = (*IDENTITY, *COMPANY_STOCK, *METRICS, "terms")
 RECEIVING_COLUMNS = (*IDENTITY, *SITE_STOCK, "on_order", "next_drop_date", *METRICS)
 TRANSFER_COLUMNS = (*IDENTITY, *SITE_STOCK, "on_order", *METRICS)
 
+# Spreadsheet headings for the columns whose names wouldn't read well as they are.
+_HEADINGS = {
+    "nj_item_cost": "NJ item cost",
+    "nj_on_hand": "NJ on hand",
+    "ca_on_hand": "CA on hand",
+    "nj_on_order": "NJ on order",
+    "inv_value": "Stock value",
+    "total_inv_value": "Total stock value",
+    "band_120_90": "Sold 120 to 90 days ago",
+    "band_90_60": "Sold 90 to 60 days ago",
+    "band_60_30": "Sold 60 to 30 days ago",
+    "t30": "Sold in the last 30 days",
+    "t7": "Sold in the last 7 days",
+    "this_month": "Sold this month",
+    "trend_yoy": "Trend over the year",
+    "trend_30d": "Trend over 30 days",
+    "trend_7d": "Trend over 7 days",
+    "months_cover": "Months of cover",
+}
+
 
 def report_columns(site: Site, product_columns: Collection[str]) -> list[str]:
     """The columns of a site's report. A site that places no orders of its own has no ``on_order``."""
@@ -46,3 +69,12 @@ def in_reading_order(rows: DataFrame) -> DataFrame:
     """Sort by description, blanks last. Ties are broken so that a rerun gives the very same order."""
     ties = [name for name in ("product_code", "product_id", "terms") if name in rows.columns]
     return rows.orderBy(*map(F.asc_nulls_last, ["description", *ties]))
+
+
+def heading(column: str, as_of: date) -> str:
+    """What a spreadsheet calls a column. Columns that are relative to ``as_of`` name their month."""
+    if past := re.fullmatch(r"sales_m(\d+)", column):
+        return f"Sold in {month_start(as_of, -int(past[1])):%B %Y}"
+    if ahead := re.fullmatch(r"(forecast|opening_stock)_(\d+)", column):
+        return f"{heading(ahead[1], as_of)} for {month_start(as_of, int(ahead[2])):%B %Y}"
+    return _HEADINGS.get(column, column[0].upper() + column[1:].replace("_", " "))

@@ -5,6 +5,7 @@ from stocktide.plans.shared_sql import AP, AR, PO, cents, rounded
 IS_OPEN_RECEIVABLE = """status = 'O' AND due_date IS NOT NULL AND external_id ILIKE 'FQZ%'
     AND (dba IS NULL OR dba NOT ILIKE '%sample%') AND balance IS DISTINCT FROM 0"""
 BUCKET = "if(due_date >= DATE '2025-08-01', strftime(due_date, '%Y-%m'), '3+ Months Ago')"
+ACCOUNT_BUCKET = "if(due_date < DATE '2025-07-01', '3+ Months Ago', strftime(due_date, '%Y-%m'))"
 
 _UNPAID = "if(currency = '$', total - amount_paid, ((total - amount_paid) / nullif(doc_rate, 0)) * 1.22e0)"
 _OWED = f"""(
@@ -35,8 +36,7 @@ FROM {AR} WHERE {IS_OPEN_RECEIVABLE}
 """
 
 LEDGER_BY_ACCOUNT = f"""
-SELECT type, account, if(due_date < DATE '2025-07-01', '3+ Months Ago', strftime(due_date, '%Y-%m')) AS bucket,
-       {cents("balance")}::DOUBLE AS balance
+SELECT type, account, {ACCOUNT_BUCKET} AS bucket, {cents("balance")}::DOUBLE AS balance
 FROM {OPEN_ITEMS} WHERE account IS NOT NULL GROUP BY 1, 2, 3
 """
 

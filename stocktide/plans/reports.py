@@ -31,13 +31,14 @@ def refresh_reports(
     output_dir: str | None = None,
     *,
     names: Sequence[str] | None,
+    sheets: bool = False,
 ) -> DataFrame:
     """Replace the named reports, or all of them, and return the status of every stored report.
 
     Names are exact, and an unknown one raises before anything is written. Each report is replaced in one
     step, so after a stop it is either old or new, and running again completes the refresh.
     """
-    extract, publication = Extract(spark, source_dir), open_publication(spark, output_dir)
+    extract, publication = Extract(spark, source_dir), open_publication(spark, output_dir, sheets=sheets)
     sites = [COMPANY, *extract.sites()]
     known = [*(site.label for site in sites), CASH_FLOW]
     wanted = known if names is None else names
@@ -83,6 +84,15 @@ def global_report_corrected(
     return global_report(spark, source_dir, replace(settings, drop_timing="calendar", terms="latest"), output_dir)
 
 
+def global_report_sheet(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the company report as CSV for a spreadsheet too, with months named in the headings."""
+    publication = open_publication(spark, output_dir, sheets=True)
+    _publish_stock_reports(Extract(spark, source_dir), [COMPANY], settings, publication)
+    return publication.sheet(COMPANY.label).read()
+
+
 def receiving_warehouse_report(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -110,9 +120,9 @@ def cash_flow_report(
     return _publish_cash_flow(Extract(spark, source_dir), settings, open_publication(spark, output_dir))
 
 
-def open_publication(spark: SparkSession, output_dir: str | None) -> Publication:
+def open_publication(spark: SparkSession, output_dir: str | None, *, sheets: bool = False) -> Publication:
     """The reports that the jobs of this module keep in ``output_dir``."""
-    return Publication(spark, output_folder(spark, output_dir, "reports"))
+    return Publication(spark, output_folder(spark, output_dir, "reports"), sheets=sheets)
 
 
 def _publish_stock_reports(

@@ -1,4 +1,4 @@
-"""A Parquet table whose every change is atomic.
+"""A stored table whose every change is atomic.
 
 Overwriting a folder first empties it, so a failure leaves readers with nothing. Here Spark writes each
 change to a new folder under ``data``, and a small file under ``_versions`` then names the folders that
@@ -22,6 +22,16 @@ from stocktide.sinks.workspace import materialize
 MAX_FOLDERS_PER_PARTITION = 32
 _PARTITION = "part"
 _UNPARTITIONED = "all"
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
 
 
 @dataclass(frozen=True)
@@ -42,6 +52,7 @@ class Table:
         path: The table's folder.
         partition_by: An expression over the rows that gives a non-null date, whole number or plain word.
         schema: What ``read`` returns, empty, before the first write. Without it that is an error.
+        file_format: ``parquet``, or ``csv`` for tables that people open in a spreadsheet.
     """
 
     def __init__(
@@ -50,11 +61,13 @@ class Table:
         path: str,
         partition_by: Column | None = None,
         schema: StructType | str | None = None,
+        file_format: str = "parquet",
     ) -> None:
         self.path = path
         self._spark = spark
         self._partition_by = partition_by
         self._schema = schema
+        self._file_options = {"format": file_format, **_FORMAT_OPTIONS[file_format]}
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -70,7 +83,7 @@ class Table:
         return set(self._current().folders)
 
     def folders(self, partitions: Iterable[object] | None = None) -> list[str]:
-        """The folders of plain Parquet files that make up the table, or some partitions of it."""
+        """The folders of plain files that make up the table, or some partitions of it."""
         return self._folders(self._current(), partitions)
 
     def superseded_folders(self) -> list[str]:
@@ -88,7 +101,7 @@ class Table:
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         folders = self._folders(version, partitions)
-        rows = self._spark.read.schema(schema).parquet(*folders)
+        rows = self._spark.read.load(folders, schema=schema, **self._file_options)
         return rows if folders else rows.limit(0)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -152,11 +165,11 @@ class Table:
         """Write ``rows`` to a new folder, and say which partition went where."""
         target = f"{self.path}/data/{name}"
         if self._partition_by is None:
-            rows.write.parquet(target)
+            rows.write.save(target, **self._file_options)
             return {_UNPARTITIONED: name}
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         labelled = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(target)
+        labelled.write.partitionBy(_PARTITION).save(target, **self._file_options)
         prefix = f"{_PARTITION}="
         written = Folder(self._spark, target).names(f"{prefix}*")
         return {entry.removeprefix(prefix): f"{name}/{entry}" for entry in written}

@@ -1,5 +1,6 @@
 """Readers that turn tables, CSV exports and raw CRM answers into typed DataFrames."""
 
-from stocktide.sources.extract import Extract, SchemaError
+from stocktide.sources.conform import SchemaError
+from stocktide.sources.extract import Extract
 
 __all__ = ["Extract", "SchemaError"]

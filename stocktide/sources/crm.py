@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions import parsing
+from stocktide.sources.crm_fields import CRM_FIELDS
 from stocktide.sources.schemas import ddl
 
 # Values are declared as text and typed afterwards, so that one bad value costs neither its record nor
@@ -24,42 +25,46 @@ def _text(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class CrmObject:
-    """A kind of CRM record: its name in the feed, its id column and how each field is read."""
+    """A kind of record in the feed: its name there, its table, and a reader for each column that answers carry."""
 
     name: str
-    id_column: str
-    fields: Mapping[str, tuple[str, Callable[[Column], Column]]]
+    table: str
+    readers: Mapping[str, Callable[[Column], Column]]
+
+    @property
+    def id_column(self) -> str:
+        """Our name for the record's id."""
+        return CRM_FIELDS[self.table]["Id"]
 
     @property
     def columns(self) -> list[str]:
-        """The names that the fields get, id and version aside."""
-        return [column for column, _ in self.fields.values()]
+        """The columns that answers carry, id and version aside."""
+        return list(self.readers)
 
 
-# The CRM's field names, each with our column name and its reader.
 PRODUCT = CrmObject(
     name="product",
-    id_column="product_id",
-    fields={
-        "ProductCode": ("product_code", _text),
-        "Product_Family__c": ("product_family", _text),
-        "Description": ("description", _text),
-        "Size__c": ("size", parsing.plain_decimal),
-        "Cases_On_Hand__c": ("total_on_hand", parsing.json_number),
-        "Next_Drop_Date__c": ("next_drop_date", parsing.iso_date),
-        "IsActive": ("is_active", parsing.json_boolean),
+    table="products",
+    readers={
+        "product_code": _text,
+        "product_family": _text,
+        "description": _text,
+        "size": parsing.plain_decimal,
+        "total_on_hand": parsing.json_number,
+        "next_drop_date": parsing.iso_date,
+        "is_active": parsing.json_boolean,
     },
 )
 RECEIVABLE = CrmObject(
     name="receivable",
-    id_column="invoice_id",
-    fields={
-        "Account__c": ("account", _text),
-        "DBA__c": ("dba", _text),
-        "Invoice_Status__c": ("status", _text),
-        "External_ID__c": ("external_id", _text),
-        "Due_Date__c": ("due_date", parsing.iso_date),
-        "Balance__c": ("balance", parsing.json_number),
+    table="ar_invoices",
+    readers={
+        "account": _text,
+        "dba": _text,
+        "status": _text,
+        "external_id": _text,
+        "due_date": parsing.iso_date,
+        "balance": parsing.json_number,
     },
 )
 
@@ -93,14 +98,13 @@ def unpack(responses: DataFrame, kind: CrmObject) -> DataFrame:
     Rows for unusable bodies have a ``fault`` and no ``record_no``. ``raw`` is the text of the record or
     of the unusable body. A field that is absent or doesn't fit its type is null.
     """
-    fields = {
-        "Id": (kind.id_column, parsing.whole_number),
-        "ModifiedAt": ("modified_at", parsing.iso_timestamp),
-        **kind.fields,
-    }
+    readers = {kind.id_column: parsing.whole_number, "modified_at": parsing.iso_timestamp, **kind.readers}
+    crm_names = {"ModifiedAt": "modified_at", **CRM_FIELDS[kind.table]}
+    fields = {column: field for field, column in crm_names.items() if column in readers}
+    record_schema = ddl(dict.fromkeys(fields.values(), "string"))
     usable = F.col("fault").isNull()
     entries = F.when(usable, F.col("answer.records")).otherwise(F.array("body"))
-    record = F.from_json(F.when(usable, F.col("raw")), ddl(dict.fromkeys(fields, "string")), _STRICT_JSON)
+    record = F.from_json(F.when(usable, F.col("raw")), record_schema, _STRICT_JSON)
     return (
         open_answers(responses.where(F.col("object_name") == kind.name))
         .select("response_id", "fault", F.posexplode(entries).alias("position", "raw"))
@@ -108,7 +112,7 @@ def unpack(responses: DataFrame, kind: CrmObject) -> DataFrame:
         .select(
             "response_id",
             F.when(usable, F.col("position") + 1).alias("record_no"),
-            *(read(F.col("record")[field]).alias(column) for field, (column, read) in fields.items()),
+            *(read(F.col("record")[fields[column]]).alias(column) for column, read in readers.items()),
             "fault",
             "raw",
         )

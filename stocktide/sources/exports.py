@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions import parsing
-from stocktide.sources.extract import SchemaError
-from stocktide.sources.schemas import ddl
+from stocktide.sources.conform import conform
+from stocktide.sources.schemas import SALES_HISTORY, ddl
 
 # The export's column headings, in order, with our name for each.
 HEADINGS = {
@@ -25,12 +25,12 @@ LINE_KEY = ("file_id", "line_no")
 LINE_SCHEMA = ddl(dict.fromkeys(COLUMNS, "string"))
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_NUMBER_READERS = {
+_READERS = {
     "invoice_id": parsing.whole_number,
     "size": parsing.plain_decimal,
+    "delivery_date": parsing.export_date,
     "cases_sold": parsing.plain_decimal,
 }
-_READERS = {**_NUMBER_READERS, "delivery_date": parsing.export_date}
 
 # A field is quoted, with inner quotes doubled, or runs to the next comma. Possessive matching keeps
 # long fields from overflowing the stack.
@@ -44,12 +44,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     Columns are found by heading, and all files must have the same header. Further columns are kept,
     since a gap in any column makes a sale incomplete. Unreadable numbers become null; dates stay text.
     """
-    rows = spark.read.options(header=True, enforceSchema=False, **CSV_DIALECT).csv(path)
-    missing = [heading for heading in HEADINGS if heading not in rows.columns]
-    if missing:
-        raise SchemaError(f"{path} lacks the columns {', '.join(missing)}")
-    numbers = {name: read(name) for name, read in _NUMBER_READERS.items()}
-    return rows.withColumnsRenamed(HEADINGS).withColumns(numbers)
+    stored = spark.read.options(header=True, enforceSchema=False, **CSV_DIALECT).csv(path)
+    rows = stored.withColumnsRenamed(HEADINGS)
+    further = {name: "string" for name in rows.columns if name not in SALES_HISTORY}
+    return conform(rows, {**SALES_HISTORY, **further}, path, from_text=True)
 
 
 def _fields(line: Column) -> Column:

@@ -1,46 +1,31 @@
 """Reads the tables of a source folder against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stocktide.sinks.folder import Folder
+from stocktide.sources import exports
+from stocktide.sources.conform import conform
+from stocktide.sources.crm_fields import CRM_FIELDS
 from stocktide.sources.schemas import STOCK_MEASURES, TABLES, Schema, ddl
 from stocktide.sources.sites import Site, load_sites
 
-# Stored types that can be read as a declared type without changing any value's meaning.
-_WIDENS_TO = {
-    "bigint": ("tinyint", "smallint", "int"),
-    "int": ("tinyint", "smallint"),
-    "double": ("tinyint", "smallint", "int", "bigint", "float", "decimal"),
+# The formats that a table may come in, in order of preference, each with its reader's options.
+FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "csv": {"header": "true", "enforceSchema": "false", "multiLine": "true", **exports.CSV_DIALECT},
+    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
+_TEXT_FORMATS = ("csv", "json")
 
 
-class SchemaError(ValueError):
-    """A source lacks a declared column, or stores it as the wrong type."""
-
-
-def conform(rows: DataFrame, schema: Schema, name: str = "input") -> DataFrame:
-    """Return exactly the declared columns in their declared types, with NaN read as null.
+class Extract:
+    """A folder that holds each table as ``<name>.<format>``, be that one file or a folder of them.
 
-    Given a schema, Spark reads an absent column as all null, which would publish an empty report
-    without complaint. So the stored schema is checked first.
+    Columns may have our names or the CRM's. A line of JSON is one row, or one CRM answer with its
+    ``records``. Text formats suit small extracts: they allow no pruning, and JSON is read twice.
     """
-    stored = dict(rows.dtypes)
-    missing = [column for column in schema if column not in stored]
-    if missing:
-        raise SchemaError(f"{name} lacks the columns {', '.join(missing)}")
-    for column, declared in schema.items():
-        if stored[column].partition("(")[0] not in (declared, "void", *_WIDENS_TO.get(declared, ())):
-            raise SchemaError(f"{name}.{column} is {stored[column]}, but must be {declared}")
-    return rows.selectExpr(*(_typed(column, declared) for column, declared in schema.items()))
-
-
-def _typed(column: str, declared: str) -> str:
-    value = f"CAST(`{column}` AS {declared})"
-    # Spark orders NaN above every number, so it would pass each "above 0" test.
-    return f"nanvl({value}, NULL) AS `{column}`" if declared == "double" else f"{value} AS `{column}`"
-
-
-class Extract:
-    """A folder that holds each table as ``<name>.parquet``, be that one file or a folder of them."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -48,29 +33,43 @@ class Extract:
 
     def table(self, name: str) -> DataFrame:
         """One table, checked against its declared schema."""
-        stored = self._spark.read.parquet(self._path(name))
-        declared = dict(TABLES[name])
-        if name == "products":
-            # A newly opened site brings its own group of stock columns.
-            suffixes = tuple(f"_{measure}" for measure in STOCK_MEASURES)
-            declared.update({column: "double" for column in stored.columns if column.endswith(suffixes)})
-        return conform(stored, declared, name)
+        file_format = self._format_of(name)
+        path = f"{self._folder}/{name}.{file_format}"
+        if (name, file_format) == ("sales_history", "csv"):
+            return exports.read_export_files(self._spark, path)
+        stored = self._spark.read.load(path, file_format, **FORMATS[file_format])
+        if file_format == "json" and "records" in stored.columns:
+            stored = stored.select(F.inline("records"))
+        renamed = stored.withColumnsRenamed(dict(CRM_FIELDS.get(name, {})))
+        return conform(renamed, _declared(name, renamed), name, from_text=file_format in _TEXT_FORMATS)
 
     def stream(self, name: str, max_bytes_per_batch: str | None = None) -> DataFrame:
-        """One table as a stream of its files, those that land later included.
+        """A Parquet table as a stream of its files, those that land later included.
 
         ``max_bytes_per_batch``, such as ``"200g"``, splits a backlog into several micro-batches.
         """
-        self.table(name)
+        conform(self._spark.read.parquet(f"{self._folder}/{name}.parquet"), TABLES[name], name)
         reader = self._spark.readStream.schema(ddl(TABLES[name]))
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # A file stream takes a single file only through a glob pattern, which suits a folder as well.
-        return conform(reader.parquet(self._path(f"{{{name}}}")), TABLES[name], name)
+        return conform(reader.parquet(f"{self._folder}/{{{name}}}.parquet"), TABLES[name], name)
 
     def sites(self) -> list[Site]:
         """The managed sites, in display order."""
         return load_sites(self.table("warehouses"))
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _format_of(self, name: str) -> str:
+        found = Folder(self._spark, self._folder).names(f"{name}.*")
+        for file_format in FORMATS:
+            if f"{name}.{file_format}" in found:
+                return file_format
+        raise FileNotFoundError(f"{self._folder} has no table {name} as any of {', '.join(FORMATS)}")
+
+
+def _declared(name: str, stored: DataFrame) -> Schema:
+    if name != "products":
+        return TABLES[name]
+    # A newly opened site brings its own group of stock columns.
+    suffixes = tuple(f"_{measure}" for measure in STOCK_MEASURES)
+    return {**TABLES[name], **{column: "double" for column in stored.columns if column.endswith(suffixes)}}

@@ -9,27 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.numeric import exact, or_zero
+from stocktide.operators.layouts import heading
 from stocktide.sinks import Table
 
 CASH_FLOW = "Cash Flow"
 
 
 class Publication:
-    """The reports under one folder. Replacing one is atomic and leaves the others alone."""
+    """The reports under one folder. Replacing one is atomic and leaves the others alone.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    With ``sheets``, every report is also exported as CSV under headings that people can read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, *, sheets: bool = False) -> None:
         self._spark = spark
         self._folder = folder
+        self._sheets = sheets
         self.set_aside = Table(spark, f"{folder}/set-aside/undated_history")
 
     def table(self, name: str) -> Table:
         """Where a report is stored: ``Cash Flow`` in the folder ``cash_flow``, and so on."""
-        folder_name = re.sub(r"\W", "_", name.lower())
-        return Table(self._spark, f"{self._folder}/{folder_name}")
+        return Table(self._spark, f"{self._folder}/{_folder_name(name)}")
+
+    def sheet(self, name: str) -> Table:
+        """Where a report's CSV export is stored."""
+        return Table(self._spark, f"{self._folder}/as-csv/{_folder_name(name)}", file_format="csv")
 
     def publish(self, name: str, rows: DataFrame, as_of: date) -> None:
         """Replace a report whole. If ``rows`` is empty, so is the report."""
         self.table(name).replace(rows, as_of=as_of.isoformat())
+        if self._sheets:
+            headed = rows.toDF(*(heading(column, as_of) for column in rows.columns))
+            self.sheet(name).replace(headed, as_of=as_of.isoformat())
 
     def status(self, names: Sequence[str]) -> DataFrame:
         """Read back each stored report's date, row count and control total.
@@ -48,3 +59,7 @@ class Publication:
             F.count_if(F.col("position") == 0).alias("row_count"),
             or_zero(F.sum("amount")).cast("double").alias("control_total"),
         )
+
+
+def _folder_name(report: str) -> str:
+    return re.sub(r"\W", "_", report.lower())
