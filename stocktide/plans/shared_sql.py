@@ -8,9 +8,12 @@ from stocktide.sources.schemas import TABLES
 
 
 def table(name: str) -> str:
-    """A source table with NaN read as null."""
+    """A source table with NaN read as null.
+
+    NaN is found by its text, because DuckDB answers ``isnan`` from Parquet statistics, which leave it out.
+    """
     columns = (
-        f"nullif({column}, 'NaN'::DOUBLE) AS {column}" if data_type == "double" else f'"{column}"'
+        f"if({column}::TEXT LIKE '%nan', NULL, {column}) AS {column}" if data_type == "double" else f'"{column}"'
         for column, data_type in TABLES[name].items()
     )
     return f"(SELECT {', '.join(columns)} FROM {name})"

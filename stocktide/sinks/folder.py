@@ -11,6 +11,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store, reached through Spark's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())

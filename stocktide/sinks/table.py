@@ -101,7 +101,8 @@ class Table:
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         folders = self._folders(version, partitions)
-        rows = self._spark.read.load(folders, schema=schema, **self._file_options)
+        # CSV's default null value is empty text, so a quoted empty field would be read back as null.
+        rows = self._spark.read.load(folders, schema=schema, nullValue="\0", **self._file_options)
         return rows if folders else rows.limit(0)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:

@@ -43,10 +43,10 @@ class Extract:
         renamed = stored.withColumnsRenamed(dict(CRM_FIELDS.get(name, {})))
         return conform(renamed, _declared(name, renamed), name, from_text=file_format in _TEXT_FORMATS)
 
-    def stream(self, name: str, max_bytes_per_batch: str | None = None) -> DataFrame:
+    def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its files, those that land later included.
 
-        ``max_bytes_per_batch``, such as ``"200g"``, splits a backlog into several micro-batches.
+        ``max_bytes_per_batch`` splits a backlog into several micro-batches.
         """
         conform(self._spark.read.parquet(f"{self._folder}/{name}.parquet"), TABLES[name], name)
         reader = self._spark.readStream.schema(ddl(TABLES[name]))
