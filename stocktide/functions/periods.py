@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from stocktide.functions.numeric import ColumnOrName, column
 

@@ -48,7 +48,7 @@ def balance(past_sales: DataFrame, sites: Sequence[Site], demand_period: Period,
 
 def _cells(families: DataFrame, factors: np.ndarray) -> DataFrame:
     """One row per family and ``site`` number, with the site's ``share`` and all the family's ``shares``."""
-    scaled = F.zip_with("weights", F.lit(factors.tolist()).cast("array<double>"), lambda weight, factor: weight * factor)
+    scaled = F.zip_with("weights", F.lit(factors.tolist()).cast("array<double>"), lambda cell, factor: cell * factor)
     return (
         families.withColumn("scaled_total", evaluated_once(array_sum(scaled)))
         .withColumn("shares", F.transform(scaled, lambda cell: cell / F.col("scaled_total")))
@@ -58,7 +58,8 @@ def _cells(families: DataFrame, factors: np.ndarray) -> DataFrame:
 
 def _site_factors(families: DataFrame, count: int) -> np.ndarray:
     factors = np.ones(count)
-    demand, *weights = families.select(F.sum("target"), *(F.sum(F.get("weights", site)) for site in range(count))).first()
+    site_weights = (F.sum(F.get("weights", site)) for site in range(count))
+    demand, *weights = families.select(F.sum("target"), *site_weights).first()
     if demand is None or count < 2:
         return factors
     targets = demand * np.array(weights) / sum(weights)

@@ -37,6 +37,7 @@ FEATURES = (
 SEASON_PRIOR_CASES = 100.0
 MONTHS_BETWEEN_ORIGINS = 3
 DIGITS = 4
+_MEANS = {"year_mean": 12, "half_year_mean": 6, "quarter_mean": 3}
 
 
 def monthly_forecast(sales: DataFrame, first_month: date, held_out: Period) -> DataFrame:
@@ -112,7 +113,8 @@ class _Replay:
 
         # How the target months compared with an average month last year. For a family, whose single months
         # are noisy, the neighbouring months count too.
-        company_shape = (12 / span * sold("company", "target - 12", span) + 1) / (sold("company", "origin - 12", 12) + 1)
+        company_then = sold("company", "target - 12", span) / span
+        company_shape = (12 * company_then + 1) / (sold("company", "origin - 12", 12) + 1)
         around = (sold("family", "target - 13", span + 2) + sold("family", "target - 12", span)) / (2 * span + 2)
         family_shape = (12 * around + SEASON_PRIOR_CASES * F.col("company_shape")) / (
             sold("family", "origin - 12", 12) + SEASON_PRIOR_CASES
@@ -122,7 +124,7 @@ class _Replay:
             self._series.withColumn("company", F.lit(self._company))
             .withColumn("origin", F.explode(F.lit(list(origins)).cast("array<int>")))
             .where(F.col("launch") < origin)
-            .withColumns({"year_mean": recent_mean(12), "half_year_mean": recent_mean(6), "quarter_mean": recent_mean(3)})
+            .withColumns({name: recent_mean(months) for name, months in _MEANS.items()})
             .withColumn("target", F.explode(F.sequence(origin, last_target)))
             .withColumn("company_shape", company_shape)
             .withColumn("family_shape", family_shape)

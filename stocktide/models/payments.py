@@ -114,7 +114,8 @@ def _unpaid_curve(issued: DataFrame, start: date) -> np.ndarray:
 
     def move(day: Column, enters: int, leaves: int, pays: Column) -> Column:
         slot = clip(F.datediff(day, "due_date"), EARLIEST_DAY, LATEST_DAY) - EARLIEST_DAY
-        return F.struct(slot.alias("slot"), F.lit(enters).alias("enters"), F.lit(leaves).alias("leaves"), pays.alias("pays"))
+        tallies = {"slot": slot, "enters": F.lit(enters), "leaves": F.lit(leaves), "pays": pays}
+        return F.struct(*(value.alias(name) for name, value in tallies.items()))
 
     moves = F.array(move(first_watched, 1, 0, F.lit(0)), move(last_watched, 0, 1, paid.cast("int")))
     tallies = issued.where(first_watched <= last_watched).select(F.inline(moves)).groupBy("slot")

@@ -62,7 +62,9 @@ def _fit_weighted(examples: DataFrame, features: Sequence[str], label: str, weig
     return _fit(estimator, examples.withColumn("weight", weight), features, label)
 
 
-def _fit(estimator: GeneralizedLinearRegression, examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+def _fit(
+    estimator: GeneralizedLinearRegression, examples: DataFrame, features: Sequence[str], label: str
+) -> LinearModel:
     inputs = {"features": array_to_vector(F.array(*features)), "label": F.col(label).cast("double")}
     fitted = estimator.fit(examples.withColumns(inputs))
     return LinearModel(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)

@@ -20,7 +20,8 @@ MAX_ITERATIONS = 100
 
 def profiles(past_sales: DataFrame, period: Period, *, min_cases: float = 100.0) -> DataFrame:
     """Each family with at least ``min_cases``, and the ``profile`` of their shares by calendar month."""
-    by_month = history.dense_series(sales.sold_in(past_sales, period), ["product_family"], F.month("delivery_date") - 1, 12)
+    sold = sales.sold_in(past_sales, period)
+    by_month = history.dense_series(sold, ["product_family"], F.month("delivery_date") - 1, 12)
     return (
         by_month.withColumn("cases", array_sum("series"))
         .where(F.col("cases") >= min_cases)

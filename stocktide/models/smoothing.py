@@ -70,7 +70,8 @@ def croston(lines: DataFrame, sites: Sequence[Site], weeks: Period, *, weight: f
         return state(_blend(demand["cases"], so_far["size"], weight), interval, demand["week"])
 
     first = F.col("demands")[0]
-    final = F.aggregate(F.slice("demands", 2, weeks.length // 7), state(first["cases"], first["week"], first["week"]), smooth)
+    start = state(first["cases"], first["week"], first["week"])
+    final = F.aggregate(F.slice("demands", 2, weeks.length // 7), start, smooth)
     return (
         sales.placed(lines)
         .where(at_sites(sites) & weeks.holds("delivery_date"))

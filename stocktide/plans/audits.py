@@ -28,21 +28,21 @@ def source_quality_audit(
 
 def crm_response_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mark the CRM answers that failed, were cut short by the row cap or were fetched twice."""
-    return quality.response_audit(Extract(spark, source_dir).table("crm_responses"))
+    return quality.response_audit(Extract(spark, source_dir).crm_responses)
 
 
 def stock_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the products whose company-wide stock totals aren't the sum of their sites."""
-    return stock.total_mismatches(Extract(spark, source_dir).table("products"))
+    return stock.total_mismatches(Extract(spark, source_dir).products)
 
 
 def history_invoice_reconciliation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show where the two sources of sales, which the reports mix, disagree over the last twelve months."""
     extract = Extract(spark, source_dir)
     return quality.reconciliation(
-        history.clean(extract.table("sales_history"), settings),
-        extract.table("invoice_lines"),
-        extract.table("products"),
+        history.clean(extract.sales_history, settings),
+        extract.invoice_lines,
+        extract.products,
         months(settings.as_of, -12, -1),
         settings,
     )
@@ -50,10 +50,10 @@ def history_invoice_reconciliation(spark: SparkSession, source_dir: str, setting
 
 def duplicate_payables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the supplier invoices that were probably keyed in twice."""
-    return credit.duplicate_bills(Extract(spark, source_dir).table("ap_invoices"))
+    return credit.duplicate_bills(Extract(spark, source_dir).ap_invoices)
 
 
 def product_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the product records that are really one item, so that their sales and stock can be pooled."""
     extract = Extract(spark, source_dir)
-    return networks.identity_groups(extract.table("products"), extract.table("invoice_lines"))
+    return networks.identity_groups(extract.products, extract.invoice_lines)

@@ -1,13 +1,23 @@
 """What the jobs of ``audits`` return, in DuckDB's SQL."""
 
 from stocktide.plans.loads_sql import ANSWERS
-from stocktide.plans.shared_sql import AP, COMPLETE_HISTORY, LINES, PAST_SALES, PRODUCTS, RAW_HISTORY, export_date, rounded
+from stocktide.plans.shared_sql import (
+    AP,
+    COMPLETE_HISTORY,
+    LINES,
+    PAST_SALES,
+    PRODUCTS,
+    RAW_HISTORY,
+    export_date,
+    rounded,
+)
 
 
 def _rule(name: str, rows: str, broken: str) -> str:
     return f"SELECT '{name}' AS rule, count(*) AS checked_rows, count(*) FILTER ({broken}) AS failed_rows FROM {rows} r"
 
 
+_COMPLETE_ROWS = f"(SELECT count(*) FROM {COMPLETE_HISTORY})"
 _SHARES_CODE = "EXISTS (FROM products o WHERE o.product_code = r.product_code AND o.product_id <> r.product_id)"
 _NO_SUCH_PRODUCT = "NOT EXISTS (FROM products p WHERE p.product_id = r.product_id)"
 _NO_SUCH_SITE = "warehouse IS NULL OR (warehouse <> 'DSW' AND warehouse NOT IN (SELECT warehouse FROM warehouses))"
@@ -22,7 +32,7 @@ SOURCE_QUALITY_AUDIT = " UNION ALL ".join(
         _rule("product_unknown", LINES, _NO_SUCH_PRODUCT),
         _rule("site_unknown", LINES, _NO_SUCH_SITE),
         _rule("line_incomplete", LINES, "delivery_date IS NULL OR cases_sold IS NULL"),
-        f"SELECT 'history_incomplete', count(*), count(*) - (SELECT count(*) FROM {COMPLETE_HISTORY}) FROM sales_history",
+        f"SELECT 'history_incomplete', count(*), count(*) - {_COMPLETE_ROWS} FROM sales_history",
         _rule("date_unreadable", RAW_HISTORY, _NO_SUCH_DATE),
         _rule("family_unknown", RAW_HISTORY, _NO_SUCH_FAMILY),
         _rule("rate_unusable", AP, "currency IS DISTINCT FROM '$' AND (doc_rate IS NULL OR doc_rate = 0)"),

@@ -9,9 +9,7 @@ from stocktide.sources import Extract
 
 def open_items_of(extract: Extract, settings: Settings) -> DataFrame:
     """The open items of all three ledgers."""
-    return ledgers.open_items(
-        extract.table("ar_invoices"), extract.table("ap_invoices"), extract.table("po_lines"), settings
-    )
+    return ledgers.open_items(extract.ar_invoices, extract.ap_invoices, extract.po_lines, settings)
 
 
 def payable_balances(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,7 +22,7 @@ def payable_balances(spark: SparkSession, source_dir: str, settings: Settings =
 
 def open_receivables(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the customer invoices that count toward cash flow, as due before, in or after this quarter."""
-    return ledgers.open_receivables(Extract(spark, source_dir).table("ar_invoices"), settings).select(
+    return ledgers.open_receivables(Extract(spark, source_dir).ar_invoices, settings).select(
         *("invoice_id", "account", "dba", "due_date", "balance"),
         ledgers.due_quarter(settings.as_of).alias("due_quarter"),
         ledgers.summary_bucket(settings).alias("bucket"),
@@ -43,7 +41,7 @@ def net_cash_position(spark: SparkSession, source_dir: str, settings: Settings =
 
 def receivable_aging(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Age each customer's open balance in bands of days, and rank customers for collection."""
-    receivables = ledgers.open_receivables(Extract(spark, source_dir).table("ar_invoices"), settings)
+    receivables = ledgers.open_receivables(Extract(spark, source_dir).ar_invoices, settings)
     return credit.aging(receivables, settings.as_of)
 
 
@@ -54,4 +52,4 @@ def currency_exposure(spark: SparkSession, source_dir: str, settings: Settings =
 
 
 def _owed(extract: Extract, settings: Settings) -> DataFrame:
-    return ledgers.amounts_owed(extract.table("ap_invoices"), extract.table("po_lines"), settings)
+    return ledgers.amounts_owed(extract.ap_invoices, extract.po_lines, settings)

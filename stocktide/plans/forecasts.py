@@ -22,14 +22,14 @@ def smoothed_demand_forecast(spark: SparkSession, source_dir: str, settings: Set
 def intermittent_demand_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate weekly demand for each site's slow movers, from the last 53 weeks."""
     extract = Extract(spark, source_dir)
-    return smoothing.croston(extract.table("invoice_lines"), extract.sites(), full_weeks_before(settings.as_of, 53))
+    return smoothing.croston(extract.invoice_lines, extract.sites(), full_weeks_before(settings.as_of, 53))
 
 
 def new_product_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the products without a year of history from the launch curves of similar products."""
     extract = Extract(spark, source_dir)
     sales = past_sales(spark, source_dir, settings)
-    return launches.launch_forecast(extract.table("products"), sales, extract.table("invoice_lines"), settings)
+    return launches.launch_forecast(extract.products, sales, extract.invoice_lines, settings)
 
 
 def site_demand_balancing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,16 +67,16 @@ def seasonal_profile_clusters(
 def stockout_risk(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn the chance that stock at a site runs out within a month, and test it on the last month."""
     extract = Extract(spark, source_dir)
-    readings = levels.readings(extract.table("stock_updates"))
-    return stockouts.stockout_risk(readings, extract.table("invoice_lines"), month_start(settings.as_of, -1))
+    readings = levels.readings(extract.stock_updates)
+    return stockouts.stockout_risk(readings, extract.invoice_lines, month_start(settings.as_of, -1))
 
 
 def late_payment_risk(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn which new invoices will be paid over ten days late, and test it on the last quarter."""
-    return payments.late_payment_risk(Extract(spark, source_dir).table("ar_invoices"), quarter(settings.as_of, -1))
+    return payments.late_payment_risk(Extract(spark, source_dir).ar_invoices, quarter(settings.as_of, -1))
 
 
 def cash_receipts_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn when open receivables really come in, and test it on the eight weeks before this month."""
     weeks = full_weeks_before(month_start(settings.as_of), 8)
-    return payments.receipts_forecast(Extract(spark, source_dir).table("ar_invoices"), weeks)
+    return payments.receipts_forecast(Extract(spark, source_dir).ar_invoices, weeks)

@@ -15,7 +15,7 @@ from stocktide.sources.sites import at_sites
 
 def past_sales(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
     """The cleaned history that the jobs about past demand start from."""
-    return history.clean(Extract(spark, source_dir).table("sales_history"), settings)
+    return history.clean(Extract(spark, source_dir).sales_history, settings)
 
 
 def monthly_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,7 +72,7 @@ def sales_anomalies(spark: SparkSession, source_dir: str, settings: Settings = D
 
 def returns_and_samples(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per family and quarter how much went out as samples or direct shipments, or came back."""
-    return trends.volume_by_kind(Extract(spark, source_dir).table("sales_history"), settings)
+    return trends.volume_by_kind(Extract(spark, source_dir).sales_history, settings)
 
 
 def families_sold_together(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -19,7 +19,7 @@ from stocktide.stores.invoice_lines import InvoiceLineStore
 def history_csv_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV sales exports into a typed table, quarantining the lines that can't be used."""
     store = ExportStore(spark, output_folder(spark, output_dir, "exports"))
-    store.load(Extract(spark, source_dir).table("history_csv_lines"))
+    store.load(Extract(spark, source_dir).history_csv_lines)
     return store.read()
 
 
@@ -32,7 +32,7 @@ def history_clean(
     """
     folder = output_folder(spark, output_dir, "history")
     sales, quarantine, rejections = (Table(spark, f"{folder}/{name}") for name in ("sales", "quarantine", "rejections"))
-    raw = Extract(spark, source_dir).table("sales_history")
+    raw = Extract(spark, source_dir).sales_history
 
     def account_for_the_rest() -> None:
         rejected = materialize(history.rejected(raw, settings))
@@ -55,8 +55,8 @@ def history_restate(
     """Replace the latest months of the stored monthly history with what the corrected exports say."""
     extract = Extract(spark, source_dir)
     store = MonthlyHistory(spark, output_folder(spark, output_dir, "monthly_history"), settings)
-    store.start_from(extract.table("sales_history"))
-    store.restate(extract.table("history_csv_lines"), month_start(settings.as_of, -months_back))
+    store.start_from(extract.sales_history)
+    store.restate(extract.history_csv_lines, month_start(settings.as_of, -months_back))
     return store.totals.read()
 
 
@@ -73,10 +73,10 @@ def crm_receivable_extract(spark: SparkSession, source_dir: str, output_dir: str
 def product_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and changed CRM records into the stored product table, and say what became of each product."""
     extract = Extract(spark, source_dir)
-    products = extract.table("products")
+    products = extract.products
     mirror = CrmMirror(spark, output_folder(spark, output_dir, "products"), crm.PRODUCT)
     _, versions = concurrently(
-        spark, partial(mirror.start_from, products), partial(mirror.receive, extract.table("crm_responses"))
+        spark, partial(mirror.start_from, products), partial(mirror.receive, extract.crm_responses)
     )
     mirror.upsert(versions)
     return mirror.compared_with(products).select("product_id", *crm.PRODUCT.columns, "country", "outcome")
@@ -86,15 +86,15 @@ def invoice_line_merge(spark: SparkSession, source_dir: str, output_dir: str | N
     """Apply each day's inserts, updates and deletes to the stored invoice lines."""
     extract = Extract(spark, source_dir)
     store = InvoiceLineStore(spark, output_folder(spark, output_dir, "invoice_lines"))
-    store.start_from(extract.table("invoice_lines"))
-    store.apply_daily(extract.table("invoice_line_changes"))
+    store.start_from(extract.invoice_lines)
+    store.apply_daily(extract.invoice_line_changes)
     return store.read()
 
 
 def _store_records(spark: SparkSession, source_dir: str, kind: crm.CrmObject, output_dir: str | None) -> DataFrame:
     folder = output_folder(spark, output_dir, f"crm_{kind.name}_extract")
     records, quarantine = Table(spark, f"{folder}/records"), Table(spark, f"{folder}/quarantine")
-    unpacked = materialize(crm.unpack(Extract(spark, source_dir).table("crm_responses"), kind))
+    unpacked = materialize(crm.unpack(Extract(spark, source_dir).crm_responses, kind))
     concurrently(
         spark, partial(records.replace, crm.records(unpacked)), partial(quarantine.replace, crm.rejects(unpacked))
     )

@@ -68,7 +68,7 @@ GROUP BY ALL
 """
 
 ANSWERS = """(
-    SELECT *, CASE WHEN json_type(answer, '$.records') = 'ARRAY' THEN json_extract(answer, '$.records[*]') END AS records
+    SELECT *, CASE WHEN json_type(answer, '$.records') = 'ARRAY' THEN answer -> '$.records[*]' END AS records
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS answer FROM crm_responses)
 )"""
 

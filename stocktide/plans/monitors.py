@@ -17,7 +17,7 @@ from stocktide.sources import Extract
 def stream_daily_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily sales per product code and warehouse current as invoice lines arrive."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "daily_sales")
-    monitor = streaming.DailySales(spark, folder, extract.table("products"))
+    monitor = streaming.DailySales(spark, folder, extract.products)
     return monitor.catch_up(extract.stream("invoice_lines"))
 
 
@@ -40,7 +40,7 @@ def stream_sales_windows(
     """Keep trailing sales right while lines change. Windows end on ``through``, by default at month end."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "live_sales_windows")
     through = through or this_month(settings.as_of).last
-    monitor = streaming.LiveSalesWindows(spark, folder, extract.table("invoice_lines"), through)
+    monitor = streaming.LiveSalesWindows(spark, folder, extract.invoice_lines, through)
     return monitor.catch_up(extract.stream("invoice_line_changes"))
 
 
@@ -63,7 +63,7 @@ def stream_stock_cover(
 ) -> DataFrame:
     """Follow each product's latest stock and months of cover at every site as readings arrive."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "stock_cover")
-    monitor = streaming.StockCover(spark, folder, extract.table("invoice_lines"), settings.as_of)
+    monitor = streaming.StockCover(spark, folder, extract.invoice_lines, settings.as_of)
     return monitor.catch_up(extract.stream("stock_updates"))
 
 
@@ -88,5 +88,5 @@ def stream_receivable_buckets(
 ) -> DataFrame:
     """Keep the receivables row of the cash flow current from the CRM's answers about changed invoices."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "receivable_buckets")
-    monitor = streaming.ReceivableBuckets(spark, folder, extract.table("ar_invoices"), settings)
+    monitor = streaming.ReceivableBuckets(spark, folder, extract.ar_invoices, settings)
     return monitor.catch_up(extract.stream("crm_responses"))

@@ -129,13 +129,13 @@ def _publish_stock_reports(
     extract: Extract, sites: Sequence[Site], settings: Settings, publication: Publication
 ) -> DataFrame:
     """Compute the rows of all ``sites`` in one plan, publish a report for each, and return the rows."""
-    products = extract.table("products")
-    digest = materialize(history.digest(extract.table("sales_history"), settings))
+    products = extract.products
+    digest = materialize(history.digest(extract.sales_history, settings))
     dated = F.isnotnull("delivery_date")
-    rows = outlook.stock_outlook(products, extract.table("invoice_lines"), digest.where(dated), sites, settings)
+    rows = outlook.stock_outlook(products, extract.invoice_lines, digest.where(dated), sites, settings)
     columns = ["report", "product_id", *layouts.RECEIVING_COLUMNS]
     if COMPANY in sites:
-        rows = terms.with_terms(rows, extract.table("po_lines"), settings)
+        rows = terms.with_terms(rows, extract.po_lines, settings)
         columns += layouts.COMPANY_COLUMNS
     rows = materialize(rows.select(*dict.fromkeys(columns)))
 

@@ -28,7 +28,7 @@ _PAST_MONTHS = tuple(f"sales_m{back}" for back in range(outlook.LOOKBACK_MONTHS,
 
 def complete_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history rows without a gap in any column."""
-    return history.drop_incomplete(Extract(spark, source_dir).table("sales_history"))
+    return history.drop_incomplete(Extract(spark, source_dir).sales_history)
 
 
 def sold_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def delivery_calendar(spark: SparkSession, source_dir: str, settings: Settings =
 
 def typed_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All invoice lines, in their declared types."""
-    return Extract(spark, source_dir).table("invoice_lines")
+    return Extract(spark, source_dir).invoice_lines
 
 
 def positive_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def positive_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_with_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sale with the product code that it is reported under. Without one it is in no report."""
-    products = Extract(spark, source_dir).table("products")
+    products = Extract(spark, source_dir).products
     return sales.with_product_code(positive_sales(spark, source_dir), products, "left")
 
 
@@ -93,7 +93,7 @@ def trailing_sales(
 ) -> DataFrame:
     """Each product code's five trailing sums."""
     extract, periods = Extract(spark, source_dir), sales.trailing_periods(settings.as_of)
-    return sales.period_totals(extract.table("invoice_lines"), extract.table("products"), periods, by)
+    return sales.period_totals(extract.invoice_lines, extract.products, periods, by)
 
 
 def trailing_sales_by_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,7 +106,7 @@ def month_sales(
 ) -> DataFrame:
     """This month's cases per code, also of codes that the reports show as 0 for want of an earlier sale."""
     extract, month = Extract(spark, source_dir), sales.window_periods(settings.as_of)["this_month"]
-    return sales.period_totals(extract.table("invoice_lines"), extract.table("products"), {"this_month": month}, by)
+    return sales.period_totals(extract.invoice_lines, extract.products, {"this_month": month}, by)
 
 
 def month_sales_by_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,7 +119,7 @@ def month_sales_by_warehouse(spark: SparkSession, source_dir: str, settings: Set
 
 def active_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole record of every product that is still on sale."""
-    return stock.active(Extract(spark, source_dir).table("products"))
+    return stock.active(Extract(spark, source_dir).products)
 
 
 def company_stock(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def product_index(spark: SparkSession, source_dir: str) -> DataFrame:
 def stocked_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which products each site's report lists, with the two figures that decide it."""
     extract = Extract(spark, source_dir)
-    positions = stock.positions(extract.table("products"), extract.sites())
+    positions = stock.positions(extract.products, extract.sites())
     return positions.select("report", "product_id", "description", "on_hand", "on_order")
 
 
@@ -220,8 +220,8 @@ def whole_horizon(spark: SparkSession, source_dir: str, settings: Settings = DEF
 def products_with_terms(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every active product with its family's payment terms, which shows why some are listed twice."""
     extract = Extract(spark, source_dir)
-    positions = stock.positions(extract.table("products"), [COMPANY])
-    return terms.with_terms(positions, extract.table("po_lines"), settings).select("product_id", "product_family", "terms")
+    positions = stock.positions(extract.products, [COMPANY])
+    return terms.with_terms(positions, extract.po_lines, settings).select("product_id", "product_family", "terms")
 
 
 def commitment_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,23 +254,23 @@ def ledger_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def open_payables(spark: SparkSession, source_dir: str) -> DataFrame:
     """The supplier invoices that the cash flow counts, in their own currency."""
-    return ledgers.open_payables(Extract(spark, source_dir).table("ap_invoices"))
+    return ledgers.open_payables(Extract(spark, source_dir).ap_invoices)
 
 
 def open_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order lines that the cash flow counts, in their own currency."""
-    return ledgers.open_purchase_orders(Extract(spark, source_dir).table("po_lines"))
+    return ledgers.open_purchase_orders(Extract(spark, source_dir).po_lines)
 
 
 def lines_with_terms(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The order lines that payment terms are taken from."""
-    lines = terms.eligible_lines(Extract(spark, source_dir).table("po_lines"), settings)
+    lines = terms.eligible_lines(Extract(spark, source_dir).po_lines, settings)
     return lines.select("po_line_id", "po_number", "account", "product_family", "terms")
 
 
 def receivable_screening(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every customer invoice with the two text tests that can keep it out of the cash flow."""
-    invoices = Extract(spark, source_dir).table("ar_invoices")
+    invoices = Extract(spark, source_dir).ar_invoices
     return invoices.select(
         *("invoice_id", "dba", "external_id"),
         ledgers.is_sample_account(settings).alias("is_sample_account"),
@@ -303,4 +303,4 @@ def cash_flow_sheet(spark: SparkSession, source_dir: str, settings: Settings = D
 def _paced(spark: SparkSession, source_dir: str, settings: Settings, sites: Sequence[Site] | None = None) -> DataFrame:
     extract = Extract(spark, source_dir)
     sites = [COMPANY, *extract.sites()] if sites is None else sites
-    return outlook.paced_positions(extract.table("products"), extract.table("invoice_lines"), sites, settings.as_of)
+    return outlook.paced_positions(extract.products, extract.invoice_lines, sites, settings.as_of)

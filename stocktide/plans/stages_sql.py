@@ -23,7 +23,8 @@ TYPED_INVOICE_LINES = f"FROM {LINES}"
 POSITIVE_SALES = f"FROM {LINES} WHERE cases_sold > 0"
 
 SALES_WITH_CODES = f"""
-SELECT product_id, l.* EXCLUDE (product_id), product_code FROM ({POSITIVE_SALES}) l LEFT JOIN products USING (product_id)
+SELECT product_id, l.* EXCLUDE (product_id), product_code
+FROM ({POSITIVE_SALES}) l LEFT JOIN products USING (product_id)
 """
 
 SALES_WITH_PERIODS = f"""
@@ -83,7 +84,10 @@ _WITH_PAST = f"""LEFT JOIN (SELECT report, product_family, size, {_PAST_SUMS} FR
     USING (report, product_family, size)"""
 
 PRODUCTS_WITH_HISTORY = f"SELECT product_id, product_family, size, {_PAST_MONTHS} FROM (FROM {_COMPANY}) {_WITH_PAST}"
-STOCK_WITH_HISTORY = f"SELECT report, product_id, product_family, size, {_PAST_MONTHS} FROM (FROM {_SITES}) {_WITH_PAST}"
+
+STOCK_WITH_HISTORY = f"""
+SELECT report, product_id, product_family, size, {_PAST_MONTHS} FROM (FROM {_SITES}) {_WITH_PAST}
+"""
 
 TREND_YOY = f"""
 SELECT report, product_id, sales_m15, sales_m14, sales_m13, sales_m3, sales_m2, sales_m1, trend_yoy

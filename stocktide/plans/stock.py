@@ -20,9 +20,9 @@ from stocktide.stores.levels import LevelHistory
 def outlook_of(extract: Extract, settings: Settings, sites: Sequence[Site] | None = None) -> DataFrame:
     """The stock outlook of ``sites``; by default of the company and every site."""
     return outlook.stock_outlook(
-        extract.table("products"),
-        extract.table("invoice_lines"),
-        history.clean(extract.table("sales_history"), settings),
+        extract.products,
+        extract.invoice_lines,
+        history.clean(extract.sales_history, settings),
         [COMPANY, *extract.sites()] if sites is None else sites,
         settings,
     )
@@ -31,14 +31,14 @@ def outlook_of(extract: Extract, settings: Settings, sites: Sequence[Site] | Non
 def stock_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """One stock row for each active product and site that holds or awaits it."""
     extract = Extract(spark, source_dir)
-    positions = stock.positions(extract.table("products"), extract.sites())
+    positions = stock.positions(extract.products, extract.sites())
     return positions.select("product_id", "warehouse", F.col("report").alias("label"), "product_code", *STOCK_MEASURES)
 
 
 def stock_value_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Break stock and its value down by site and country of origin, with subtotals."""
     extract = Extract(spark, source_dir)
-    return stock.value_rollup(extract.table("products"), extract.sites())
+    return stock.value_rollup(extract.products, extract.sites())
 
 
 def demand_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,19 +83,19 @@ def replenishment_plan(spark: SparkSession, source_dir: str, settings: Settings
 def transfer_plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Share the receiving site's spare stock among the others, so that each nears two months of cover."""
     extract = Extract(spark, source_dir)
-    return planning.transfers(extract.table("products"), extract.table("invoice_lines"), extract.sites(), settings.as_of)
+    return planning.transfers(extract.products, extract.invoice_lines, extract.sites(), settings.as_of)
 
 
 def dead_stock(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find stock that hasn't sold at its site for 120 days, and say whether it sells elsewhere."""
     extract = Extract(spark, source_dir)
-    return planning.dead_stock(extract.table("products"), extract.table("invoice_lines"), extract.sites(), settings.as_of)
+    return planning.dead_stock(extract.products, extract.invoice_lines, extract.sites(), settings.as_of)
 
 
 def safety_stock(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set safety stock and reorder points per product and site from the last 26 weeks of demand."""
     extract = Extract(spark, source_dir)
-    return planning.safety_stock(extract.table("products"), extract.table("invoice_lines"), extract.sites(), settings.as_of)
+    return planning.safety_stock(extract.products, extract.invoice_lines, extract.sites(), settings.as_of)
 
 
 def stock_level_history(
@@ -105,7 +105,7 @@ def stock_level_history(
 
     The table starts from what was published by the reporting date. Each run merges what came later.
     """
-    feed = Extract(spark, source_dir).table("stock_updates")
+    feed = Extract(spark, source_dir).stock_updates
     store = LevelHistory(spark, output_folder(spark, output_dir, "stock_levels"))
     if not store.periods.exists():
         store.merge(feed.where(F.col("published_at") < midnight(settings.as_of + ONE_DAY)))
@@ -116,20 +116,20 @@ def stock_level_history(
 def stockout_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """List each time that a product was out of stock at a site, and the orders taken meanwhile."""
     extract = Extract(spark, source_dir)
-    return levels.stockout_spells(levels.readings(extract.table("stock_updates")), extract.table("invoice_lines"))
+    return levels.stockout_spells(levels.readings(extract.stock_updates), extract.invoice_lines)
 
 
 def sales_against_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each order line the stock known when it was keyed in, and mark those that exceeded it."""
     extract = Extract(spark, source_dir)
-    return levels.sales_against_stock(levels.readings(extract.table("stock_updates")), extract.table("invoice_lines"))
+    return levels.sales_against_stock(levels.readings(extract.stock_updates), extract.invoice_lines)
 
 
 def stock_turnover(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how fast each product's stock turned at each site in the last full quarter."""
     extract = Extract(spark, source_dir)
-    readings = levels.readings(extract.table("stock_updates"))
-    return levels.turnover(readings, extract.table("invoice_lines"), quarter(settings.as_of, -1))
+    readings = levels.readings(extract.stock_updates)
+    return levels.turnover(readings, extract.invoice_lines, quarter(settings.as_of, -1))
 
 
 def _by_calendar(settings: Settings) -> Settings:

@@ -38,13 +38,14 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_FORMED = rf"{_FIELD}(?:,{_FIELD}){{{len(COLUMNS) - 1}}}"
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+def read_export_files(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header line as raw sales history.
 
     Columns are found by heading, and all files must have the same header. Further columns are kept,
     since a gap in any column makes a sale incomplete. Unreadable numbers become null; dates stay text.
+    ``multi_line`` allows line breaks in quoted fields, at the price that a file can't be split over tasks.
     """
-    stored = spark.read.options(header=True, enforceSchema=False, **CSV_DIALECT).csv(path)
+    stored = spark.read.options(header=True, enforceSchema=False, multiLine=multi_line, **CSV_DIALECT).csv(path)
     rows = stored.withColumnsRenamed(HEADINGS)
     further = {name: "string" for name in rows.columns if name not in SALES_HISTORY}
     return conform(rows, {**SALES_HISTORY, **further}, path, from_text=True)

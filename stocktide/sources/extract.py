@@ -1,5 +1,7 @@
 """Reads the tables of a source folder against their declared schemas."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ FORMATS = {
 _TEXT_FORMATS = ("csv", "json")
 
 
+def _table(name: str) -> "cached_property[DataFrame]":
+    return cached_property(lambda extract: extract.table(name))
+
+
 class Extract:
     """A folder that holds each table as ``<name>.<format>``, be that one file or a folder of them.
 
@@ -27,6 +33,17 @@ class Extract:
     ``records``. Text formats suit small extracts: they allow no pruning, and JSON is read twice.
     """
 
+    sales_history = _table("sales_history")
+    history_csv_lines = _table("history_csv_lines")
+    products = _table("products")
+    invoice_lines = _table("invoice_lines")
+    invoice_line_changes = _table("invoice_line_changes")
+    stock_updates = _table("stock_updates")
+    ar_invoices = _table("ar_invoices")
+    ap_invoices = _table("ap_invoices")
+    po_lines = _table("po_lines")
+    crm_responses = _table("crm_responses")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = str(folder).rstrip("/")

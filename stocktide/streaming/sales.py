@@ -153,14 +153,14 @@ class LiveSalesWindows(Monitor):
     def _contributions(self, versions: DataFrame) -> DataFrame:
         """What each version of a line adds to its key's totals, or takes from them if its sign is -1."""
         cases = exact(F.col("cases_sold") * F.col("sign"))
-        longest = self._periods[f"t{max(self.WINDOW_DAYS)}"]
+        windows = {name: period.holds("delivery_date") for name, period in self._periods.items()}
         return (
             sales.placed(versions.where(~F.col("deleted")))
-            .where(longest.holds("delivery_date"))
+            .where(windows[f"t{max(self.WINDOW_DAYS)}"])
             .select(
                 *PLACE,
                 F.col("sign").alias("line_count"),
-                *(or_zero(F.when(each.holds("delivery_date"), cases)).alias(name) for name, each in self._periods.items()),
+                *(or_zero(F.when(inside, cases)).alias(name) for name, inside in windows.items()),
             )
         )
 

@@ -44,12 +44,14 @@ class FeedHealth(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "warehouse string, hour_start timestamp_ntz, update_count bigint, late_count bigint, max_delay_seconds bigint"
+        figures = "update_count bigint, late_count bigint, max_delay_seconds bigint"
+        schema = f"warehouse string, hour_start timestamp_ntz, {figures}"
         self.hours = Table(spark, f"{folder}/hours", month_of("hour_start"), schema)
         self.seen = Table(spark, f"{folder}/seen", F.col("month"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("update_id", "warehouse", "changed_at", "published_at", month_of("changed_at").alias("month"))
+        month = month_of("changed_at").alias("month")
+        return stream.select("update_id", "warehouse", "changed_at", "published_at", month)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(self.seen.unseen(batch, ["update_id"]).distinct())

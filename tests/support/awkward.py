@@ -227,4 +227,7 @@ def _response(dice):
     body = json.dumps(answer, ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
     broken = [None, "", body[:-1], body[: len(body) // 2], body + "x", body + body, f"[{body}]", "null"]
     errors = ['{"errorCode":"BUSY"}', '{"records":null}', '{"records":{"Id":1}}', "{'records':[]}"]
-    return {"object_name": dice.choice(["product", "receivable"] * 6 + ["Product"]), "body": dice.choice([body] * 20 + broken + errors)}
+    return {
+        "object_name": dice.choice(["product", "receivable"] * 6 + ["Product"]),
+        "body": dice.choice([body] * 20 + broken + errors),
+    }

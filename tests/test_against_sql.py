@@ -14,16 +14,15 @@ SOURCES = ("sample_dir", "awkward_dir", "empty_dir")
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time since jobs this small leave most cores idle."""
+    folders = {tables: request.getfixturevalue(tables) for tables in SOURCES}
 
-    def compare(job, folder):
+    def compare(name, tables):
+        job, folder = JOBS[name], folders[tables]
         return assert_matches_sql(job(spark, folder), folder, catalog.statement_of(job))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["name"], case["tables"]): pool.submit(compare, JOBS[case["name"]], request.getfixturevalue(case["tables"]))
-            for case in selected
-        }
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
 

@@ -46,7 +46,7 @@ def test_cleaning_accounts_for_every_row_and_a_rerun_replaces_its_tables(spark,
     rejections = dict(Table(spark, f"{tmp_path}/history/rejections").read().collect())
     quarantined = Counter(row.reason for row in Table(spark, f"{tmp_path}/history/quarantine").read().collect())
 
-    assert kept.count() + sum(rejections.values()) == Extract(spark, awkward_dir).table("sales_history").count()
+    assert kept.count() + sum(rejections.values()) == Extract(spark, awkward_dir).sales_history.count()
     assert set(rejections) == {"incomplete", "unreadable_date", "sample", "direct_shipment"}
     assert quarantined == {reason: rejections[reason] for reason in ("incomplete", "unreadable_date")}
 
@@ -83,7 +83,7 @@ def test_unusable_bodies_are_quarantined_with_their_ids(spark, source, tmp_path)
 
 def test_answers_can_be_merged_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
     extract = Extract(spark, awkward_dir)
-    products, responses = extract.table("products"), extract.table("crm_responses")
+    products, responses = extract.products, extract.crm_responses
     mirror = CrmMirror(spark, f"{tmp_path}/products", crm.PRODUCT)
     mirror.start_from(products)
     for batch in ("response_id > 60", "response_id <= 60", "response_id <= 30"):
@@ -100,7 +100,7 @@ def test_the_line_merge_goes_on_from_the_first_unapplied_day(spark, awkward_dir,
     with stop_at_commit(4):
         loads.invoice_line_merge(spark, awkward_dir, str(tmp_path))
     store = InvoiceLineStore(spark, f"{tmp_path}/invoice_lines")
-    feed = Extract(spark, awkward_dir).table("invoice_line_changes")
+    feed = Extract(spark, awkward_dir).invoice_line_changes
     assert store.apply_daily(feed) == [date(2025, 10, 20), date(2025, 10, 21)]
     assert store.apply_daily(feed) == []
     assert_matches_sql(store.read(), awkward_dir, loads_sql.INVOICE_LINE_MERGE)
@@ -164,7 +164,8 @@ def test_a_late_reading_splits_its_period_and_a_correction_reunites_it(spark, so
 
 def test_rerunning_some_days_of_the_backfill_replaces_only_those(spark, source, tmp_path):
     def backfill(lines, days):
-        rows = sales.sales_pace_backfill(spark, source(products=[{}], invoice_lines=lines), DEFAULTS, str(tmp_path), days=days)
+        folder = source(products=[{}], invoice_lines=lines)
+        rows = sales.sales_pace_backfill(spark, folder, DEFAULTS, str(tmp_path), days=days)
         return tuples(rows, F.dayofmonth("as_of"), "t7")
 
     keyed_late = {"delivery_date": "2025-06-27", "created_at": "2025-07-02T23:59", "cases_sold": 3}

@@ -126,7 +126,8 @@ def test_the_facts_are_exact_and_every_estimate_is_usable(request, result, job,
 
 
 def test_the_demand_model_beats_repeating_last_year(result, sample_dir):
-    actual, naive, forecast = arrays(result(forecasts.learned_demand_forecast, sample_dir), "actual", "naive", "forecast")
+    rows = result(forecasts.learned_demand_forecast, sample_dir)
+    actual, naive, forecast = arrays(rows, "actual", "naive", "forecast")
     assert np.abs(forecast - actual).sum() < 0.9 * np.abs(naive - actual).sum()
 
 
@@ -141,7 +142,8 @@ def test_the_ceiling_holds_nine_times_in_ten_without_being_wasteful(result, samp
 
 
 @pytest.mark.parametrize(
-    ("job", "outcome", "least_area"), [(forecasts.stockout_risk, "ran_out", 0.7), (forecasts.late_payment_risk, "late", 0.85)]
+    ("job", "outcome", "least_area"),
+    [(forecasts.stockout_risk, "ran_out", 0.7), (forecasts.late_payment_risk, "late", 0.85)],
 )
 def test_risks_rank_well_and_are_right_on_average(result, sample_dir, job, outcome, least_area):
     happened, risk = arrays(result(job, sample_dir), outcome, "risk")
@@ -201,7 +203,8 @@ def test_changing_the_held_out_time_changes_the_outcome_but_no_estimate(spark, r
 
 
 def test_families_lie_nearest_their_own_stored_centre(spark, sample_dir, tmp_path):
-    cluster_of = dict(tuples(forecasts.seasonal_profile_clusters(spark, sample_dir, DEFAULTS, str(tmp_path)).drop("cases")))
+    clustered = forecasts.seasonal_profile_clusters(spark, sample_dir, DEFAULTS, str(tmp_path))
+    cluster_of = dict(tuples(clustered, "product_family", "cluster"))
     cases = {family: np.zeros(12) for family in cluster_of}
     monthly = f"""SELECT product_family, month(month), {cases_between("2022-10-01", "2025-09-30")}
                   FROM {PAST_SALES} WHERE cases_sold > 0 GROUP BY ALL"""
@@ -219,7 +222,8 @@ def test_families_lie_nearest_their_own_stored_centre(spark, sample_dir, tmp_pat
 
 def assert_balanced_as_by_scaling_in_turn(plan, folder):
     cells = tuples(plan)
-    targets = dict(sql_rows(folder, f"SELECT product_family, {cases_between('2024-11-01', '2025-01-31')} FROM {PAST_SALES} GROUP BY 1"))
+    winter = cases_between("2024-11-01", "2025-01-31")
+    targets = dict(sql_rows(folder, f"SELECT product_family, {winter} FROM {PAST_SALES} GROUP BY 1"))
     by_family = np.array([[targets[family]] for family in dict.fromkeys(cell[0] for cell in cells)])
     table = np.array([cell[2] for cell in cells]).reshape(len(by_family), -1)
     by_site = by_family.sum() * table.sum(axis=0) / table.sum()
@@ -250,9 +254,9 @@ def test_balancing_copes_with_shares_that_are_far_from_the_demand(spark, source,
 def test_launch_curves_beat_repeating_the_last_30_days_for_products_on_sale(spark, sample_dir):
     march = Settings(as_of=date(2025, 3, 17))
     rows = forecasts.new_product_forecast(spark, sample_dir, march).where("launch_month <= '2025-03-01'").collect()
-    monthly = f"SELECT (product_id, date_trunc('month', delivery_date)::DATE), sum(cases_sold) FROM {PLACED_SALES} GROUP BY 1"
-    actual = dict(sql_rows(sample_dir, monthly))
-    flat = dict(sql_rows(sample_dir, f"SELECT product_id, {cases_between('2025-02-15', '2025-03-17')} FROM {PLACED_SALES} GROUP BY 1"))
+    month, t30 = "date_trunc('month', delivery_date)::DATE", cases_between("2025-02-15", "2025-03-17")
+    actual = dict(sql_rows(sample_dir, f"SELECT (product_id, {month}), sum(cases_sold) FROM {PLACED_SALES} GROUP BY 1"))
+    flat = dict(sql_rows(sample_dir, f"SELECT product_id, {t30} FROM {PLACED_SALES} GROUP BY 1"))
 
     def error(estimate):
         return sum(abs(estimate(row) - actual.get((row.product_id, row.month), 0)) for row in rows)
@@ -264,7 +268,8 @@ def test_launch_curves_beat_repeating_the_last_30_days_for_products_on_sale(spar
 def test_a_young_product_follows_the_curve_of_its_own_kind(spark, source):
     def launch(family, monthly_cases):
         days = (f"{month % 12 + 1}/1/{2024 + month // 12}" for month in range(20))
-        return [{"product_family": family, "delivery_date": day, "cases_sold": cases} for day, cases in zip(days, monthly_cases)]
+        sold = zip(days, monthly_cases)
+        return [{"product_family": family, "delivery_date": day, "cases_sold": cases} for day, cases in sold]
 
     products = [
         {"product_family": "New red", "country": "Chile"},
@@ -275,11 +280,13 @@ def test_a_young_product_follows_the_curve_of_its_own_kind(spark, source):
         {"product_family": "Faded", "country": "Spain"},
     ]
     past = launch("Grew", range(1000, 21_000, 1000)) + launch("Faded", range(20_000, 0, -1000))
-    lines = [{"product_id": product, "delivery_date": f"2025-09-{day:02}"} for product in (1, 2) for day in range(1, 31)]
+    september = [date(2025, 9, day) for day in range(1, 31)]
+    lines = [{"product_id": product, "delivery_date": day} for product in (1, 2) for day in september]
     rows = forecasts.new_product_forecast(spark, source(products=products, sales_history=past, invoice_lines=lines))
 
     assert tuples(rows.select("product_id").distinct()) == [(1,), (2,), (3,), (4,)]
-    growing, fading, ordered, listed = np.reshape([row[2] for row in tuples(rows, "product_id", "horizon", "forecast")], (4, 6))
+    in_order = [forecast for *_, forecast in tuples(rows, "product_id", "horizon", "forecast")]
+    growing, fading, ordered, listed = np.reshape(in_order, (4, 6))
     assert (np.diff(growing) > 0).all() and (np.diff(fading) < 0).all()
     assert (ordered > 0).tolist() == [False, False, True, True, True, True] and not listed.any()
 

@@ -48,25 +48,20 @@ def yesterdays(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "width", "statement"),
+    ("name", "width", "rows", "hidden"),
     [
-        ("Global", 38, f"SELECT * EXCLUDE (product_id) FROM ({reports_sql.GLOBAL_REPORT})"),
-        ("NJ", 34, f"SELECT * EXCLUDE (product_id) FROM ({reports_sql.RECEIVING_WAREHOUSE_REPORT})"),
-        *(
-            (name, width, f"SELECT * EXCLUDE ({hidden}) FROM ({reports_sql.TRANSFER_WAREHOUSE_REPORTS}) WHERE report = '{name}'")
-            for name, width, hidden in [
-                ("CA", 33, "report, product_id"),
-                ("IL", 32, "report, product_id, on_order"),
-                ("VA", 32, "report, product_id, on_order"),
-            ]
-        ),
+        ("Global", 38, reports_sql.GLOBAL_REPORT, "product_id"),
+        ("NJ", 34, reports_sql.RECEIVING_WAREHOUSE_REPORT, "product_id"),
+        ("CA", 33, reports_sql.TRANSFER_WAREHOUSE_REPORTS + " AND report = 'CA'", "report, product_id"),
+        ("IL", 32, reports_sql.TRANSFER_WAREHOUSE_REPORTS + " AND report = 'IL'", "report, product_id, on_order"),
+        ("VA", 32, reports_sql.TRANSFER_WAREHOUSE_REPORTS + " AND report = 'VA'", "report, product_id, on_order"),
     ],
     ids=ALL_REPORTS[:5],
 )
-def test_a_stored_stock_report_has_its_columns_rows_and_order(published, awkward_dir, name, width, statement):
+def test_a_stored_stock_report_has_its_columns_rows_and_order(published, awkward_dir, name, width, rows, hidden):
     table = published.table(name)
     assert len(table.read().columns) == width
-    assert_matches_sql(table.read(), awkward_dir, statement)
+    assert_matches_sql(table.read(), awkward_dir, f"SELECT * EXCLUDE ({hidden}) FROM ({rows})")
     descriptions = [row["description"] for row in stored_rows(table)]
     assert descriptions == nulls_last(descriptions)
 
@@ -76,8 +71,9 @@ def test_the_stored_cash_flow_has_a_row_per_ledger_and_the_pooled_bucket_first(s
     kind, pooled, *months = rows[0]
     assert (kind, pooled, months) == ("type", "3+ Months Ago", sorted(months))
     assert [row["type"] for row in rows] == ["Accounts Receivable", "Accounts Payable", "Purchase Order"]
-    cells = [(row["type"], bucket, row[bucket]) for row in rows for bucket in (pooled, *months) if row[bucket] is not None]
-    assert_same_rows(cells, sql_rows(awkward_dir, reports_sql.CASH_FLOW_REPORT))
+    cells = [(row["type"], bucket, row[bucket]) for row in rows for bucket in (pooled, *months)]
+    filled = [cell for cell in cells if cell[-1] is not None]
+    assert_same_rows(filled, sql_rows(awkward_dir, reports_sql.CASH_FLOW_REPORT))
     assert [row.asDict() for row in cash_flow_sheet(spark, awkward_dir).collect()] == rows
 
 

@@ -103,7 +103,8 @@ def test_with_state_at(spark, dice):
 
     state_rows = as_frame(spark, [(*where, level) for where, level in states.items()], "key since level")
     found = skew.with_state_at(as_frame(spark, events, "key at"), "at", state_rows, "since", ["key"])
-    assert_same_rows(found.select("key", "at", "state.level").collect(), [(*event, state_at(*event)) for event in events])
+    expected = [(*event, state_at(*event)) for event in events]
+    assert_same_rows(found.select("key", "at", "state.level").collect(), expected)
 
 
 def test_connected_components_follow_a_long_chain_and_a_large_star(spark, dice):
@@ -134,7 +135,8 @@ def test_frequent_pairs_are_exact_however_long_the_baskets(spark, dice, tile_siz
     baskets = [sorted(dice.sample(range(40), length)) for length in lengths]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
 
-    holdings = as_frame(spark, [(number, item) for number, basket in enumerate(baskets) for item in basket], "basket item")
+    held = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    holdings = as_frame(spark, held, "basket item")
     found = skew.frequent_pairs(holdings, min_baskets, tile_size)
     assert tuples(found) == sorted((*pair, count) for pair, count in counts.items() if count >= min_baskets) != []
 

@@ -120,7 +120,7 @@ def test_fields_are_kept_as_typed_whether_quoted_or_not(spark):
 
 def test_only_a_header_with_other_names_is_unexpected(spark):
     quoted = ",".join(f'"{heading}"' for heading in HEADER.split(","))
-    headers = [HEADER, quoted, "﻿" + HEADER, HEADER.replace("Sample", "Gift"), ""]
+    headers = [HEADER, quoted, "\ufeff" + HEADER, HEADER.replace("Sample", "Gift"), ""]
     lines = frame(spark, "history_csv_lines", [{"line_no": 1, "line": header} for header in headers])
     assert tuples(exports.unexpected_headers(lines), "file_id") == [(4,), (5,)]
 

@@ -76,7 +76,7 @@ def test_any_order_batching_and_stop_gives_the_batch_result(spark, source, tmp_p
 def test_a_running_monitor_takes_in_files_as_they_land(spark, source, tmp_path):
     folder = source(products=[{}], invoice_lines=[{"delivery_date": "2025-01-05"}, {"delivery_date": "2025-10-01"}])
     extract = Extract(spark, folder)
-    monitor = streaming.DailySales(spark, str(tmp_path), extract.table("products"))
+    monitor = streaming.DailySales(spark, str(tmp_path), extract.products)
     query = monitor.start(extract.stream("invoice_lines", max_bytes_per_batch=2**20), interval="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -112,7 +112,8 @@ def test_silence_raises_an_alert_as_time_passes_and_a_late_line_withdraws_it(spa
 
 def test_a_line_that_moves_leaves_nothing_behind_and_the_windows_can_move_on(spark, source, tmp_path):
     def windows(day):
-        return tuples(monitors.stream_sales_windows(spark, folder, DEFAULTS, str(tmp_path), through=date(2025, 10, day)))
+        through = date(2025, 10, day)
+        return tuples(monitors.stream_sales_windows(spark, folder, DEFAULTS, str(tmp_path), through=through))
 
     sale = {"delivery_date": "2025-10-15", "cases_sold": 0.1}
     folder = source(invoice_lines=[sale])
@@ -136,7 +137,8 @@ def test_an_export_that_lands_twice_counts_once(spark, source, tmp_path):
 
 def test_a_reading_on_the_first_of_a_month_posts_the_last_delivery_of_the_month_before(spark, source, tmp_path):
     def unposted():
-        return tuples(monitors.stream_unposted_deliveries(spark, folder, DEFAULTS, str(tmp_path)), F.day("delivery_date"))
+        deliveries = monitors.stream_unposted_deliveries(spark, folder, DEFAULTS, str(tmp_path))
+        return tuples(deliveries, F.day("delivery_date"))
 
     folder = source(invoice_lines=[{"delivery_date": "2025-08-30"}, {"delivery_date": "2025-08-31"}])
     assert unposted() == [(30,), (31,)]

@@ -110,13 +110,14 @@ def test_without_a_recent_sale_the_oldest_band_is_blank_and_later_deliveries_are
     ids=["unknown", "long quiet", "no base", "tripled", "all returned"],
 )
 def test_the_forecast_falls_back_on_the_last_30_days_only_without_a_trend(spark, past, last_april, trend, forecast):
-    (row,) = outlook_rows(spark, past=[{"delivery_date": day, "cases_sold": cases} for day, cases in past.items()]).collect()
+    past_sales = [{"delivery_date": day, "cases_sold": cases} for day, cases in past.items()]
+    (row,) = outlook_rows(spark, past=past_sales).collect()
     assert (row.sales_m12, row.trend_yoy, row.forecast_1) == (last_april, trend, forecast)
 
 
 def test_a_window_holds_both_its_ends_and_a_renamed_item_stays_one_row(spark):
     deliveries = [("04-07", 1, "New"), ("04-08", 2, "Old"), ("04-15", 4, None), ("04-16", 8, "A later name")]
-    lines = [{"delivery_date": f"2021-{day}", "cases_sold": cases, "item_name": name} for day, cases, name in deliveries]
+    lines = [{"delivery_date": f"2021-{day}", "cases_sold": sold, "item_name": name} for day, sold, name in deliveries]
     windows = sales.named_windows(frame(spark, "invoice_lines", lines), frame(spark, "products", [{}]), APRIL.as_of)
     assert tuples(windows, "item_name", "t7", "t30", "this_month") == [("New", 6, 7, 15)]
 
@@ -157,10 +158,14 @@ def test_open_items_in_dollars_and_in_both_kinds_of_bucket(spark):
         {"total": 50},
         {"currency": None, "doc_rate": 0, "due_date": "2021-09-01"},
     ]
-    receivables = [{"balance": balance, "due_date": day} for balance, day in [(300, "2020-12-31"), (-40, "2021-02-01"), (0, "2021-03-05")]]
+    owing = {"2020-12-31": 300, "2021-02-01": -40, "2021-03-05": 0}
+    receivables = [{"due_date": day, "balance": balance} for day, balance in owing.items()]
     orders = [{"currency": "USD", "due_date": "2021-06-01"}]
     items = ledgers.open_items(
-        frame(spark, "ar_invoices", receivables), frame(spark, "ap_invoices", payables), frame(spark, "po_lines", orders), APRIL
+        frame(spark, "ar_invoices", receivables),
+        frame(spark, "ap_invoices", payables),
+        frame(spark, "po_lines", orders),
+        APRIL,
     )
 
     balances = ledgers.by_month(items, APRIL)
