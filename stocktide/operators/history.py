@@ -78,20 +78,17 @@ def rejected(history: DataFrame, settings: Settings) -> DataFrame:
     return history.withColumn("reason", evaluated_once(reason)).where(F.col("reason").isNotNull())
 
 
-def digest(history: DataFrame, settings: Settings) -> DataFrame:
-    """Clean and condense the history in one pass that also keeps the rows with unreadable dates.
+def clean_or_undated(history: DataFrame, settings: Settings) -> DataFrame:
+    """Like ``clean``, but rows with an unreadable date stay, so that they can be set aside in the same pass.
 
-    Sales are summed by family, size, warehouse and month, whose first day becomes ``delivery_date``.
-    Where that is null the row couldn't be dated, and has its invoice, account and ``date_text``.
+    ``undated`` is null for the others. For these it holds the invoice, account, date text and cases.
     """
-    undated = F.col("delivery_date").isNull()
-    origin = [F.when(undated, F.col(name)).alias(name) for name in ("invoice_id", "account", "date_text")]
+    origin = F.struct("invoice_id", "account", "date_text", "cases_sold")
     return (
         depleting(history, settings)
         .withColumnRenamed("delivery_date", "date_text")
-        .withColumn("delivery_date", evaluated_once(month_of(export_date("date_text"))))
-        .groupBy(*SERIES, "warehouse", "delivery_date", *origin)
-        .agg(F.sum("cases_sold").alias("cases_sold"), F.count("*").alias("row_count"))
+        .withColumn("delivery_date", evaluated_once(export_date("date_text")))
+        .withColumn("undated", F.when(F.col("delivery_date").isNull(), origin))
     )
 
 

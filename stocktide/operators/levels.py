@@ -57,7 +57,7 @@ def stockout_spells(levels: DataFrame, lines: DataFrame) -> DataFrame:
 def sales_against_stock(levels: DataFrame, lines: DataFrame) -> DataFrame:
     """Each sale with the reading known when it was keyed in, and whether it exceeded what was available."""
     orders = sales.positive(lines).select("line_id", *PLACE, "created_at", "cases_sold")
-    known = with_available(levels).select(*PLACE, "changed_at", "update_id", "available")
+    known = materialize(with_available(levels).select(*PLACE, "changed_at", "update_id", "available"))
     return with_state_at(orders, "created_at", known, "changed_at", PLACE).select(
         "line_id",
         "cases_sold",

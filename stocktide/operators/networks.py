@@ -57,15 +57,8 @@ def supply_groups(po_lines: DataFrame) -> DataFrame:
 
 def sold_together(past_sales: DataFrame, min_invoices: int = 10) -> DataFrame:
     """The pairs of families on at least ``min_invoices`` common invoices, with their lift over chance."""
-    holdings = materialize(
-        sales.positive(past_sales)
-        .select(F.col("invoice_id").alias("basket"), F.col("product_family").alias("item"))
-        .distinct()
-    )
-    invoices = holdings.select(F.count_distinct("basket")).scalar()
-    reach = holdings.groupBy("item").count()
-    pairs = frequent_pairs(holdings, min_invoices).toDF("family_a", "family_b", "invoices_both")
-    for side in "ab":
-        pairs = lookup(pairs, reach.toDF(f"family_{side}", f"invoices_{side}"), [f"family_{side}"])
-    by_chance = F.col("invoices_a").cast("double") * F.col("invoices_b")
-    return pairs.withColumn("lift", F.col("invoices_both").cast("double") * invoices / by_chance)
+    holdings = materialize(sales.positive(past_sales).select("invoice_id", "product_family").toDF("basket", "item"))
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("baskets").cast("double") * F.col("all_baskets") / by_chance
+    pairs = frequent_pairs(holdings, min_invoices).withColumn("lift", lift).drop("all_baskets")
+    return pairs.toDF("family_a", "family_b", "invoices_both", "invoices_a", "invoices_b", "lift")

@@ -16,10 +16,11 @@ from stocktide.functions.periods import month_start
 from stocktide.operators import history, pace, sales, stock
 from stocktide.settings import Settings
 from stocktide.skew import lookup
-from stocktide.sources.sites import Site, at_sites, with_report
+from stocktide.sources.sites import Site, with_report
 
 # The trend compares the last three months with the same three months a year earlier.
 LOOKBACK_MONTHS = 15
+PAST_MONTHS = {back: f"sales_m{back}" for back in range(LOOKBACK_MONTHS, 0, -1)}
 
 # The cases sold in a month, given as an offset from the month that the forecast is made in.
 MonthlyCases = Callable[[int], Column]
@@ -40,28 +41,31 @@ def grown(last_year: Column, trend: Column) -> Column:
     return round_even(trend * last_year + last_year, 2)
 
 
-def history_by_report(past_sales: DataFrame, sites: Sequence[Site], as_of: date) -> DataFrame:
-    """For each report, family and size, the cases of 15 months ago (``sales_m15``) to last month."""
-    keys = ["report", *history.SERIES]
-    reported = with_report(past_sales.where(at_sites(sites)), sites)
-    series = history.monthly_series(reported, month_start(as_of, -LOOKBACK_MONTHS), LOOKBACK_MONTHS, keys)
-    months = [f"series[{index}] AS sales_m{LOOKBACK_MONTHS - index}" for index in range(LOOKBACK_MONTHS)]
-    return series.selectExpr(*keys, *months)
+def recent_months(past_sales: DataFrame, as_of: date, also_by: Sequence[str] = ()) -> DataFrame:
+    """For each family, size and warehouse, the cases of 15 months ago (``sales_m15``) to last month.
+
+    A key that sold only earlier keeps its row, so "known but quiet" differs from "unknown".
+    """
+    sums = (F.expr(f"sum(if(months_ago = {back}, cases_sold, 0))").alias(name) for back, name in PAST_MONTHS.items())
+    aged = past_sales.withColumn("months_ago", -months_from(as_of, "delivery_date"))
+    return aged.groupBy(*history.SERIES, "warehouse", *also_by).agg(*sums, F.count("*").alias("row_count"))
 
 
-def with_history(positions: DataFrame, past_sales: DataFrame, sites: Sequence[Site], as_of: date) -> DataFrame:
-    """Add ``sales_m15`` to ``sales_m1``; null if the family and size never sold under the row's report.
+def with_history(positions: DataFrame, months: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Add the ``recent_months`` of each row's report; null if its family and size never sold there.
 
     Products that share a family and size each get the whole history, so their forecasts don't add up.
     """
-    return lookup(positions, history_by_report(past_sales, sites, as_of), ["report", *history.SERIES])
+    keys = ["report", *history.SERIES]
+    sums = (F.expr(f"sum({name}) AS {name}") for name in PAST_MONTHS.values())
+    return lookup(positions, with_report(months, sites).groupBy(*keys).agg(*sums), keys)
 
 
 def with_forecast(positions: DataFrame, horizon: int) -> DataFrame:
     """Add ``trend_yoy`` and a forecast per month ahead. Without a trend, the last 30 days simply repeat."""
 
     def cases(offset: int) -> Column:
-        return F.col(f"sales_m{-offset}")
+        return F.col(PAST_MONTHS[-offset])
 
     trend = F.col("trend_yoy")
     forecasts = {
@@ -106,15 +110,15 @@ def paced_positions(products: DataFrame, lines: DataFrame, sites: Sequence[Site]
 
 
 def stock_outlook(
-    products: DataFrame, lines: DataFrame, past_sales: DataFrame, sites: Sequence[Site], settings: Settings
+    products: DataFrame, lines: DataFrame, months: DataFrame, sites: Sequence[Site], settings: Settings
 ) -> DataFrame:
     """Everything that the stock reports show, for any mix of the company and its sites.
 
-    However many reports there are, each fact table is scanned once and shrunk to one row per key before
-    it is joined.
+    ``months`` is the history's ``recent_months``. However many reports there are, each fact table is
+    scanned once and shrunk to one row per key before it is joined.
     """
     positions = paced_positions(products, lines, sites, settings.as_of)
-    positions = with_history(positions, past_sales, sites, settings.as_of)
+    positions = with_history(positions, months, sites)
     return with_projection(with_forecast(positions, settings.horizon), settings)
 
 

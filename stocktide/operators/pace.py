@@ -1,12 +1,12 @@
 """How fast products are selling: bands, short-term trends, months of cover and the month's run rate."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.numeric import exact, ratio, relative_change, round_even, sum_where
+from stocktide.functions.numeric import ratio, relative_change, round_even
 from stocktide.functions.periods import Period, month_elapsed, trailing_days
 from stocktide.operators import sales
 from stocktide.skew import lookup
@@ -85,27 +85,29 @@ def trailing_steps(daily: DataFrame, keys: Sequence[str], lengths: Sequence[int]
 
     The ``cases`` of a row of ``daily`` enter a window on ``known_from`` and leave it when the delivery is
     too old. Summing those two moves is much less work than repeating a sale for each day that it counts.
-    A key has at most one row per calendar day by the time it reaches the window.
+    ``daily`` is summed per date already, so the calendar bounds the rows of a key.
     """
 
-    def move(days: int, day: Column, cases: Column) -> Column:
-        return F.struct(F.lit(days).alias("days"), day.alias("day"), cases.alias("move"))
+    def move(day: Column, signs: Mapping[int, int]) -> Column:
+        """For each window, whether the row enters it (1) or leaves it (-1) on ``day``."""
+        age_when_known = F.datediff(known_from, "delivery_date")
+        moves = (F.when(age_when_known <= days, signs.get(days, 0)).alias(f"sign_{days}") for days in lengths)
+        return F.struct(day.alias("day"), *moves)
 
-    cases = exact("cases")
-    enters = [move(days, F.col(known_from), cases) for days in lengths]
-    leaves = [move(days, F.date_add("delivery_date", days + 1), -cases) for days in lengths]
-    so_far = Window.partitionBy(*keys).orderBy("day")
+    def total(days: int) -> Column:
+        # Counting the rows inside makes an empty window exactly 0, whatever the doubles left behind.
+        sign, so_far = F.col(f"sign_{days}"), by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.when(F.sum(sign).over(so_far) > 0, F.sum(sign * F.col("cases")).over(so_far)).otherwise(0.0)
+
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    enters = move(F.col(known_from), dict.fromkeys(lengths, 1))
+    leaves = [move(F.date_add("delivery_date", days + 1), {days: -1}) for days in lengths]
     return (
-        daily.select("*", F.inline(F.array(*enters, *leaves)))
-        .where(F.datediff(known_from, "delivery_date") <= F.col("days"))
-        .groupBy(*keys, "day")
-        .agg(*(sum_where(F.col("days") == days, "move").alias(f"t{days}") for days in lengths))
-        .select(
-            *keys,
-            "day",
-            F.lead("day").over(so_far).alias("next_day"),
-            *(F.sum(f"t{days}").over(so_far).cast("double").alias(f"t{days}") for days in lengths),
-        )
+        daily.repartition(*keys)
+        .select(*keys, "cases", F.inline(F.array(enters, *leaves)))
+        .withColumns({"next_day": F.lead("day").over(by_day), **{f"t{days}": total(days) for days in lengths}})
+        .where(~F.col("next_day").eqNullSafe(F.col("day")))
+        .select(*keys, "day", "next_day", *(f"t{days}" for days in lengths))
     )
 
 

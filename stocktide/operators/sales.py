@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.numeric import sum_where
 from stocktide.functions.periods import Period, this_month, trailing_days
-from stocktide.sources.sites import Site, at_sites, with_report
+from stocktide.sources.sites import Site, with_report
 
 WINDOW_DAYS = (7, 30, 60, 90, 120)
 PLACE = ("product_id", "warehouse")
@@ -94,5 +94,4 @@ def named_windows(lines: DataFrame, products: DataFrame, as_of: date, by: Sequen
 
 def windows_by_report(lines: DataFrame, products: DataFrame, sites: Sequence[Site], as_of: date) -> DataFrame:
     """All windows for each code and ``report``, company-wide and per site alike."""
-    reported = with_report(lines.where(at_sites(sites)), sites)
-    return _selling_lately(period_totals(reported, products, window_periods(as_of), ["report"]))
+    return _selling_lately(period_totals(with_report(lines, sites), products, window_periods(as_of), ["report"]))

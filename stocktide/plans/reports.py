@@ -13,7 +13,7 @@ from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import materialize, output_folder
 from stocktide.sources import Extract
-from stocktide.sources.sites import COMPANY, Site
+from stocktide.sources.sites import COMPANY, Site, at_sites
 from stocktide.stores.publication import CASH_FLOW, Publication
 
 # The reports that are read every day. The smaller sites can wait for a full refresh.
@@ -130,9 +130,10 @@ def _publish_stock_reports(
 ) -> DataFrame:
     """Compute the rows of all ``sites`` in one plan, publish a report for each, and return the rows."""
     products = extract.products
-    digest = materialize(history.digest(extract.sales_history, settings))
-    dated = F.isnotnull("delivery_date")
-    rows = outlook.stock_outlook(products, extract.invoice_lines, digest.where(dated), sites, settings)
+    past = history.clean_or_undated(extract.sales_history.where(at_sites(sites)), settings)
+    months = materialize(outlook.recent_months(past, settings.as_of, also_by=["undated"]))
+    dated = F.isnull("undated")
+    rows = outlook.stock_outlook(products, extract.invoice_lines, months.where(dated), sites, settings)
     columns = ["report", "product_id", *layouts.RECEIVING_COLUMNS]
     if COMPANY in sites:
         rows = terms.with_terms(rows, extract.po_lines, settings)
@@ -143,7 +144,8 @@ def _publish_stock_reports(
         report = layouts.in_reading_order(rows.where(F.col("report") == site.label))
         publication.publish(site.label, report.select(*layouts.report_columns(site, products.columns)), settings.as_of)
 
-    set_aside = partial(publication.set_aside.replace, digest.where(~dated).drop("delivery_date"))
+    undated = months.where(~dated).select(*history.SERIES, "warehouse", "undated.*", "row_count")
+    set_aside = partial(publication.set_aside.replace, undated)
     concurrently(rows.sparkSession, set_aside, *(partial(publish, site) for site in sites))
     return rows
 

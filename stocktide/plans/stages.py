@@ -17,10 +17,10 @@ from stocktide.plans.stock import outlook_of
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import materialize
 from stocktide.sources import Extract
-from stocktide.sources.sites import COMPANY, Site, at_sites, with_report
+from stocktide.sources.sites import COMPANY, Site, with_report
 
 _WINDOWS = ("t7", "t30", "t60", "t90", "t120", "this_month")
-_PAST_MONTHS = tuple(f"sales_m{back}" for back in range(outlook.LOOKBACK_MONTHS, 0, -1))
+_PAST_MONTHS = tuple(outlook.PAST_MONTHS.values())
 
 
 # The sales history
@@ -43,8 +43,7 @@ def managed_history(spark: SparkSession, source_dir: str, settings: Settings = D
 
 def history_by_site(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dated sales that count toward a site's report, each with that report's name."""
-    sites = Extract(spark, source_dir).sites()
-    return with_report(past_sales(spark, source_dir, settings).where(at_sites(sites)), sites)
+    return with_report(past_sales(spark, source_dir, settings), Extract(spark, source_dir).sites())
 
 
 def delivery_calendar(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

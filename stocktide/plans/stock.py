@@ -22,7 +22,7 @@ def outlook_of(extract: Extract, settings: Settings, sites: Sequence[Site] | Non
     return outlook.stock_outlook(
         extract.products,
         extract.invoice_lines,
-        history.clean(extract.sales_history, settings),
+        outlook.recent_months(history.clean(extract.sales_history, settings), settings.as_of),
         [COMPANY, *extract.sites()] if sites is None else sites,
         settings,
     )

@@ -11,38 +11,50 @@ the job. Three steps avoid that without losing a single count:
 * What remains of a long basket is cut into tiles, so that no task or row ever holds it whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.session import concurrently
 from stocktide.sinks.workspace import materialize
 from stocktide.skew.joins import lookup
 
 TILE_SIZE = 128
-_PAIR = ("item_a", "item_b")
+_PAIR = ("a", "b")
 
 
 def frequent_pairs(holdings: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets, counted in ``baskets``.
+    """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets.
+
+    Each comes with the number of baskets that hold both (``baskets``), that hold either one
+    (``baskets_a``, ``baskets_b``) and that there are (``all_baskets``).
 
-    ``holdings`` has distinct, non-null ``basket`` and ``item`` columns and is read several times.
-    Baskets with more than ``tile_size`` items count as long; the result doesn't depend on it.
+    ``holdings`` has non-null ``basket`` and ``item`` columns, perhaps with repeats, and is read several
+    times. Baskets of more than ``tile_size`` rows count as long; the result doesn't depend on it.
     """
-    frequent = holdings.groupBy("item").count().where(F.col("count") >= min_baskets)
-    useful = lookup(holdings, frequent, ["item"], "semi")
     lengths = holdings.groupBy("basket").agg(F.count("*").alias("length"))
-    long_baskets = materialize(lengths.where(F.col("length") > tile_size))
-
-    if long_baskets.isEmpty():
-        counts = _count(_pairs_in_short_baskets(useful))
+    common = holdings.groupBy("item").count().where(F.col("count") >= min_baskets)
+    # There are far more pairs than items, so pairs are made of numbers and named only at the end.
+    numbers, long_baskets = concurrently(
+        holdings.sparkSession,
+        partial(materialize, common.select("item", F.monotonically_increasing_id().alias("number"))),
+        partial(materialize, lengths.where(F.col("length") > tile_size)),
+    )
+    numbered = lookup(holdings, numbers, ["item"]).drop("item")
+    in_short = lookup(numbered, long_baskets, ["basket"], "anti")
+    short_baskets = materialize(in_short.groupBy("basket").agg(F.collect_set("number").alias("numbers")))
+    pairs = _ordered_pairs(short_baskets, "numbers", "numbers")
+    held = short_baskets.select(F.explode("numbers").alias("number"))
+
+    if long_count := long_baskets.count():
+        in_long = materialize(lookup(numbered.dropna(), long_baskets, ["basket"], "inner").distinct())
+        counts = _count_with_long_baskets(pairs, in_long, min_baskets, tile_size)
+        held = held.unionByName(in_long.select("number"))
     else:
-        in_long = materialize(lookup(useful, long_baskets, ["basket"], "inner"))
-        longest_first = Window.partitionBy("item").orderBy(F.desc("length"), "basket")
-        ranked = in_long.withColumn("rank", F.row_number().over(longest_first))
-        withheld = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
-        from_short = _pairs_in_short_baskets(lookup(useful, long_baskets, ["basket"], "anti"))
-        from_long = _pairs_in_tiles(in_long.join(withheld, ["basket", "item"], "anti"), tile_size)
-        counts = _add_withheld(_count(from_short.unionByName(from_long)), withheld, in_long, min_baskets)
-    return counts.where(F.col("baskets") >= min_baskets)
+        counts = _count(pairs)
+    frequent = _named(counts.where(F.col("baskets") >= min_baskets), held.groupBy("number").count(), numbers)
+    return frequent.withColumn("all_baskets", F.lit(short_baskets.count() + long_count).cast("bigint"))
 
 
 def _count(pairs: DataFrame) -> DataFrame:
@@ -50,30 +62,49 @@ def _count(pairs: DataFrame) -> DataFrame:
 
 
 def _ordered_pairs(tiles: DataFrame, left: str, right: str) -> DataFrame:
-    pairs = tiles.select(F.explode(left).alias("item_a"), right).select("item_a", F.explode(right).alias("item_b"))
-    return pairs.where(F.col("item_a") < F.col("item_b"))
+    pairs = tiles.select(F.explode(left).alias("a"), right).select("a", F.explode(right).alias("b"))
+    return pairs.where(F.col("a") < F.col("b"))
+
+
+def _named(counts: DataFrame, reach: DataFrame, numbers: DataFrame) -> DataFrame:
+    items = numbers.join(reach, "number").select("number", F.struct("item", "count"))
+    for side in _PAIR:
+        counts = lookup(counts, items.toDF(side, f"about_{side}"), [side])
+    first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
+    return counts.select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        "baskets",
+        first["count"].alias("baskets_a"),
+        second["count"].alias("baskets_b"),
+    )
 
 
-def _pairs_in_short_baskets(holdings: DataFrame) -> DataFrame:
-    baskets = holdings.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return _ordered_pairs(baskets, "items", "items")
+def _count_with_long_baskets(pairs: DataFrame, in_long: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
+    longest_first = Window.partitionBy("number").orderBy(F.desc("length"), "basket")
+    ranked = in_long.withColumn("rank", F.row_number().over(longest_first))
+    withheld = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "number"))
+    remaining = in_long.join(withheld, ["basket", "number"], "anti")
+    counts = _count(pairs.unionByName(_pairs_in_tiles(remaining, tile_size)))
+    return _add_withheld(counts, withheld, in_long, min_baskets)
 
 
 def _pairs_in_tiles(holdings: DataFrame, tile_size: int) -> DataFrame:
     """Hash each basket's items into tiles of about ``tile_size``; every two tiles meet under their own key."""
+    tile_counts = holdings.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = (
-        holdings.withColumn("tiles", F.ceil(F.col("length") / tile_size))
-        .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
-        .agg(F.collect_list("item").alias("items"))
-        .select("basket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"), "items")
+        lookup(holdings, tile_counts, ["basket"])
+        .groupBy("basket", "tiles", F.pmod(F.xxhash64("number"), "tiles").alias("tile"))
+        .agg(F.collect_list("number").alias("numbers"))
+        .select("basket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"), "numbers")
     )
-    partners = tiles.toDF("basket", "other", "tile", "other_items")
-    return _ordered_pairs(tiles.join(partners, ["basket", "tile", "other"]), "items", "other_items")
+    partners = tiles.toDF("basket", "other", "tile", "other_numbers")
+    return _ordered_pairs(tiles.join(partners, ["basket", "tile", "other"]), "numbers", "other_numbers")
 
 
 def _add_withheld(counts: DataFrame, withheld: DataFrame, in_long: DataFrame, min_baskets: int) -> DataFrame:
     """Complete the counts with the baskets that hold both items but were withheld by either."""
-    by_item = withheld.groupBy("item").agg(F.collect_list("basket").alias("withheld"))
+    by_item = withheld.groupBy("number").agg(F.collect_list("basket").alias("withheld"))
     for side in _PAIR:
         counts = lookup(counts, by_item.toDF(side, f"{side}_withheld"), [side])
     unchecked = F.array_union(*(F.coalesce(f"{side}_withheld", F.array()) for side in _PAIR))
@@ -82,6 +113,6 @@ def _add_withheld(counts: DataFrame, withheld: DataFrame, in_long: DataFrame, mi
 
     shared = candidates.select(*_PAIR, F.explode("unchecked").alias("basket"))
     for side in _PAIR:
-        shared = shared.join(in_long.select("basket", F.col("item").alias(side)), ["basket", side], "semi")
+        shared = shared.join(in_long.select("basket", F.col("number").alias(side)), ["basket", side], "semi")
     found = shared.select(*_PAIR, F.lit(1).alias("baskets"))
     return candidates.drop("unchecked").unionByName(found).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))

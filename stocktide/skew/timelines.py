@@ -1,6 +1,6 @@
 """Runs of equal values and as-of lookups along each key's timeline.
 
-Timelines are cut into clock hours. A task sees either one hour of a key's rows, or two rows at most for
+Long timelines are cut into clock hours. A task sees either one hour of a key's rows, or two rows at most for
 each of its hours, however many rows the key has.
 """
 
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import hour_of
+from stocktide.sinks.workspace import materialize
+from stocktide.skew.joins import lookup
+
+MAX_ROWS_PER_TIMELINE = 20_000
 
 
 def runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -63,46 +67,50 @@ def runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFra
 
 
 def with_state_at(
-    events: DataFrame, event_time: str, states: DataFrame, state_time: str, keys: Sequence[str]
+    events: DataFrame,
+    event_time: str,
+    states: DataFrame,
+    state_time: str,
+    keys: Sequence[str],
+    max_rows: int = MAX_ROWS_PER_TIMELINE,
 ) -> DataFrame:
     """As-of join: give each event its key's latest row of ``states`` at or before its time, as ``state``.
 
     ``state`` is null without one, and a null key matches nothing. A key has one state per time. Events
-    and states are sorted together and never paired up, so the work is linear in both.
+    and states are sorted together and never paired up, so the work is linear in both. Only keys with more
+    than ``max_rows`` rows are cut into hours. Both inputs are read more than once.
     """
     details = [name for name in states.columns if name not in (*keys, state_time)]
-    payload = [name for name in events.columns if name not in keys]
     state_rows = states.dropna(subset=list(keys)).select(
-        *keys,
-        hour_of(state_time).alias("_hour"),
-        F.col(state_time).alias("_time"),
-        F.struct(state_time, *details).alias("state"),
-        F.lit(False).alias("_is_event"),
-    )
-    event_rows = events.select(
-        *keys,
-        hour_of(event_time).alias("_hour"),
-        F.col(event_time).alias("_time"),
-        *payload,
-        F.lit(True).alias("_is_event"),
+        *keys, F.col(state_time).alias("_time"), F.struct(state_time, *details).alias("state")
     )
+    event_rows = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
     timeline = event_rows.unionByName(state_rows, allowMissingColumns=True)
 
-    # Each hour with events starts from the last state of earlier hours. Having no time, that row sorts first.
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(*keys, "_hour")
-        .agg(F.max("state").alias("state"), F.max("_is_event").alias("_has_events"))
-        .withColumn("state", F.last("state", ignorenulls=True).over(earlier_hours))
-        .where(F.col("_has_events") & F.col("state").isNotNull())
-        .select(*keys, "_hour", "state", F.lit(False).alias("_is_event"))
-    )
+    hot_keys = materialize(timeline.groupBy(*keys).agg((F.count("*") > max_rows).alias("_hot")).where("_hot"))
+    if not hot_keys.isEmpty():
+        timeline = _cut_into_hours(timeline, hot_keys, keys)
+        keys = [*keys, "_hour"]
 
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy("_time", "_is_event")
-    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Nulls sort first: a carried-in state has no time, and a state is no event.
+    in_order = Window.partitionBy(*keys).orderBy("_time", "_is_event")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn("state", F.last("state", ignorenulls=True).over(so_far))
+        timeline.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
         .where("_is_event")
         .select(*events.columns, "state")
     )
+
+
+def _cut_into_hours(timeline: DataFrame, hot_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the rows of hot keys an ``_hour``, and carry the last state of earlier hours into each."""
+    hourly = lookup(timeline, hot_keys, keys, nulls_match=True)
+    hourly = hourly.withColumn("_hour", F.when(F.col("_hot"), hour_of("_time")))
+    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = (
+        hourly.where("_hot")
+        .groupBy(*keys, "_hour")
+        .agg(F.max("state").alias("state"))
+        .withColumn("state", F.last("state", ignorenulls=True).over(earlier_hours))
+    )
+    return hourly.unionByName(carried_in, allowMissingColumns=True)

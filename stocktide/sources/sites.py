@@ -52,4 +52,4 @@ def for_each_site(sites: Sequence[Site], build: Callable[[Site], Column]) -> Col
 def with_report(rows: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """Repeat each row for every report that its ``warehouse`` counts toward, named in ``report``."""
     labels = for_each_site(sites, lambda site: F.when(at_sites([site]), site.label))
-    return rows.withColumn("report", F.explode(labels)).where(F.col("report").isNotNull())
+    return rows.where(at_sites(sites)).withColumn("report", F.explode(labels)).where(F.col("report").isNotNull())

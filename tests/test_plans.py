@@ -12,7 +12,7 @@ from stocktide.sources import Extract
 # Jobs that are a single lazy plan, so that their result shows all the work that they do.
 SINGLE_PLAN_JOBS = """
     demand_forecast projected_stock stockout_outlook replenishment_plan transfer_plan dead_stock safety_stock
-    stock_value_rollup sales_against_stock stock_turnover sales_pace growth_decline_flags run_rate_backtest
+    stock_value_rollup stock_turnover sales_pace growth_decline_flags run_rate_backtest
     weekly_sales yoy_trend_series seasonal_index sales_anomalies forecast_backtest demand_trend_fit
     smoothed_demand_forecast intermittent_demand_forecast ledger_by_account currency_exposure latest_terms
     terms_changes history_invoice_reconciliation approx_family_buyers approx_order_size_quantiles

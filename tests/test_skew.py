@@ -93,7 +93,8 @@ def test_runs(spark, dice):
     assert_same_rows(found.collect(), expected)
 
 
-def test_with_state_at(spark, dice):
+@pytest.mark.parametrize("max_rows", [1, 200, 10_000], ids=["all keys hot", "one key hot", "no key hot"])
+def test_with_state_at(spark, dice, max_rows):
     states = {(hot_key(dice), instant(dice)): number for number in range(300)}
     events = [(dice.choice([hot_key(dice), 99]), instant(dice)) for _ in range(600)] + list(states)[:50]
 
@@ -102,7 +103,7 @@ def test_with_state_at(spark, dice):
         return max(known, default=(None, None))[1]
 
     state_rows = as_frame(spark, [(*where, level) for where, level in states.items()], "key since level")
-    found = skew.with_state_at(as_frame(spark, events, "key at"), "at", state_rows, "since", ["key"])
+    found = skew.with_state_at(as_frame(spark, events, "key at"), "at", state_rows, "since", ["key"], max_rows)
     expected = [(*event, state_at(*event)) for event in events]
     assert_same_rows(found.select("key", "at", "state.level").collect(), expected)
 
@@ -136,9 +137,11 @@ def test_frequent_pairs_are_exact_however_long_the_baskets(spark, dice, tile_siz
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
 
     held = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    holdings = as_frame(spark, held, "basket item")
-    found = skew.frequent_pairs(holdings, min_baskets, tile_size)
-    assert tuples(found) == sorted((*pair, count) for pair, count in counts.items() if count >= min_baskets) != []
+    reach = Counter(item for _, item in held)
+    expected = [(a, b, n, reach[a], reach[b], len(baskets)) for (a, b), n in counts.items() if n >= min_baskets]
+
+    found = skew.frequent_pairs(as_frame(spark, held + held[::3], "basket item"), min_baskets, tile_size)
+    assert tuples(found) == sorted(expected) != []
 
 
 def test_a_basket_of_the_whole_catalogue_is_counted_without_being_paired(spark, monkeypatch):
@@ -148,5 +151,5 @@ def test_a_basket_of_the_whole_catalogue_is_counted_without_being_paired(spark,
     monkeypatch.setattr(pairs, "_count", lambda rows: paired.append(rows.count()) or count(rows))
 
     found = skew.frequent_pairs(holdings, min_baskets=3)
-    assert tuples(found) == [(item, item + 1, 3) for item in range(0, 40_000, 2)]
+    assert tuples(found) == [(item, item + 1, 3, 3, 3, 20_002) for item in range(0, 40_000, 2)]
     assert paired == [20_000]
