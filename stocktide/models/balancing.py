@@ -63,13 +63,16 @@ def _site_factors(families: DataFrame, count: int) -> np.ndarray:
     if demand is None or count < 2:
         return factors
     targets = demand * np.array(weights) / sum(weights)
+    # Scaling all sites alike changes nothing, so one is held still: the largest, which rounding hurts least.
+    free = np.arange(count) != targets.argmax()
 
     for _ in range(MAX_PASSES):
         overlap = _overlap(families, factors)
         planned = overlap.sum(axis=1)
-        # Scaling all sites alike changes nothing, so the first one is held still.
+        np.fill_diagonal(overlap, 0)
+        sensitivity = np.diag(overlap.sum(axis=1)) - overlap
         step = np.zeros(count)
-        step[1:] = np.linalg.solve((np.diag(planned) - overlap)[1:, 1:], (targets - planned)[1:])
+        step[free] = np.linalg.solve(sensitivity[free][:, free], (targets - planned)[free])
         # Shortening long steps this way makes the method converge from any start.
         reach = np.ptp(step)
         factors = factors * np.exp(step * (np.log1p(reach) / reach if reach else 1))

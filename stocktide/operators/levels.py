@@ -9,7 +9,7 @@ from stocktide.functions.periods import Period
 from stocktide.operators import sales
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import materialize
-from stocktide.skew import runs, with_state_at
+from stocktide.skew import lookup, runs, with_state_at
 
 
 def readings(updates: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def stockout_spells(levels: DataFrame, lines: DataFrame) -> DataFrame:
         *PLACE, F.col("valid_from").alias("started_at"), F.col("valid_to").alias("ended_at")
     )
     # Most products never run out, so their lines needn't be sorted into a timeline.
-    orders = sales.positive(lines).select(*PLACE, "created_at", "cases_sold").join(spells, list(PLACE), "semi")
+    orders = sales.positive(lines).select(*PLACE, "created_at", "cases_sold")
+    orders = lookup(orders, spells.select(*PLACE).distinct(), PLACE, "semi")
     ordered_meanwhile = (
         with_state_at(orders, "created_at", phases.select(*PLACE, "valid_from", "is_out"), "valid_from", PLACE)
         .where("state.is_out")

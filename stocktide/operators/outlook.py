@@ -109,17 +109,13 @@ def paced_positions(products: DataFrame, lines: DataFrame, sites: Sequence[Site]
     return pace.with_pace(pace.with_sales(stock.positions(products, sites), windows), as_of)
 
 
-def stock_outlook(
-    products: DataFrame, lines: DataFrame, months: DataFrame, sites: Sequence[Site], settings: Settings
-) -> DataFrame:
-    """Everything that the stock reports show, for any mix of the company and its sites.
+def with_outlook(positions: DataFrame, months: DataFrame, sites: Sequence[Site], settings: Settings) -> DataFrame:
+    """Complete ``paced_positions`` from the history's ``recent_months`` to all that the stock reports show.
 
-    ``months`` is the history's ``recent_months``. However many reports there are, each fact table is
-    scanned once and shrunk to one row per key before it is joined.
+    However many reports there are, each fact table is scanned once and shrunk to one row per key before
+    it is joined.
     """
-    positions = paced_positions(products, lines, sites, settings.as_of)
-    positions = with_history(positions, months, sites)
-    return with_projection(with_forecast(positions, settings.horizon), settings)
+    return with_projection(with_forecast(with_history(positions, months, sites), settings.horizon), settings)
 
 
 def months_ahead(settings: Settings, *figures: str) -> Column:

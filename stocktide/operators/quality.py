@@ -45,9 +45,16 @@ class Audit:
         return counted.select(F.explode(F.lit(list(self.rules))).alias("rule"), "checked_rows")
 
 
-def _with_found(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``found``: true if the row's values occur among the distinct rows of ``known``, else null."""
-    return lookup(rows, known.withColumn("found", F.lit(True)), known.columns)
+def _flagged(rows: DataFrame, offending_keys: DataFrame) -> DataFrame:
+    """Add ``flagged``: true if the row has one of the distinct ``offending_keys``, else null.
+
+    The keys are worked out first. They are usually few, and then ``rows`` isn't shuffled at all.
+    """
+    return lookup(rows, materialize(offending_keys).withColumn("flagged", F.lit(True)), offending_keys.columns)
+
+
+def _unknown(rows: DataFrame, products: DataFrame, *keys: str) -> DataFrame:
+    return rows.select(*keys).distinct().join(products.select(*keys).distinct(), list(keys), "anti")
 
 
 def source_audits(tables: Mapping[str, DataFrame], sites: Sequence[Site], settings: Settings) -> list[Audit]:
@@ -56,22 +63,22 @@ def source_audits(tables: Mapping[str, DataFrame], sites: Sequence[Site], settin
     shared_codes = products.groupBy("product_code").count().where(F.col("count") > 1).drop("count")
     checked = {
         **tables,
-        "products": _with_found(products, shared_codes),
-        "invoice_lines": _with_found(lines, products.select("product_id")),
-        "sales_history": _with_found(past, products.select(*SERIES).distinct()),
+        "products": _flagged(products, shared_codes),
+        "invoice_lines": _flagged(lines, _unknown(lines, products, "product_id")),
+        "sales_history": _flagged(past, _unknown(past, products, *SERIES)),
     }
-    unfound = F.isnull("found")
+    flagged = F.col("flagged")
     rules = {
-        "products": {"code_missing": F.isnull("product_code"), "code_shared": F.col("found")},
+        "products": {"code_missing": F.isnull("product_code"), "code_shared": flagged},
         "invoice_lines": {
-            "product_unknown": unfound,
+            "product_unknown": F.isnull("product_id") | flagged,
             "site_unknown": ~(at_sites(sites) | history.is_direct(settings)).eqNullSafe(True),
             "line_incomplete": F.isnull("delivery_date") | F.isnull("cases_sold"),
         },
         "sales_history": {
             "history_incomplete": ~history.is_complete(past),
             "date_unreadable": F.isnotnull("delivery_date") & parsing.export_date("delivery_date").isNull(),
-            "family_unknown": F.isnotnull("product_family") & F.isnotnull("size") & unfound,
+            "family_unknown": flagged,
         },
         "ap_invoices": {"rate_unusable": ~ledgers.is_home_currency(settings) & (or_zero("doc_rate") == 0)},
         "ar_invoices": {"due_date_missing": (F.col("status") == ledgers.OPEN) & F.isnull("due_date")},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.numeric import exact, or_zero, round_even
 from stocktide.sources.schemas import STOCK_MEASURES
-from stocktide.sources.sites import Site, for_each_site
+from stocktide.sources.sites import COMPANY, Site, for_each_site
 
 COMPANY_PREFIX = "total"
 TOTALLED_MEASURES = ("on_hand", "committed", "inv_value")
@@ -25,6 +25,13 @@ def stock_column(site: Site, measure: str) -> str:
     return f"{COMPANY_PREFIX if site.is_company else site.label.lower()}_{measure}"
 
 
+def unlisted_sites(products: DataFrame, sites: Sequence[Site]) -> list[Site]:
+    """The sites that still have columns in the product record, but aren't among ``sites``."""
+    listed = {stock_column(site, "on_hand") for site in (COMPANY, *sites)}
+    others = [name for name in products.columns if name.endswith("_on_hand") and name not in listed]
+    return [Site(name.removesuffix("_on_hand").upper(), warehouse="", receives_drops=False) for name in others]
+
+
 def _stock_at(site: Site, columns: Sequence[str]) -> Column:
     def stated(measure: str) -> Column:
         name = stock_column(site, measure)

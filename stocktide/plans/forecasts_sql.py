@@ -1,6 +1,10 @@
-"""What the jobs of ``forecasts`` that follow a fixed recurrence return, in DuckDB's SQL."""
+"""What the jobs of ``forecasts`` return, in DuckDB's SQL.
 
-from stocktide.plans.shared_sql import PAST_SALES, PLACED_SALES
+For a fixed recurrence that is the whole result. For a fitted model it is every column but the estimate, and
+the facts that the estimate is scored against.
+"""
+
+from stocktide.plans.shared_sql import AR, PAST_SALES, PLACED_SALES, READINGS, cases_between, cents
 
 SMOOTHED_DEMAND_FORECAST = f"""
 WITH RECURSIVE series AS (
@@ -39,3 +43,62 @@ SELECT product_id, warehouse, count(*)::INT AS demand_weeks, sum(weight * cases)
        sum(weight * gap) AS demand_interval, demand_size / demand_interval AS weekly_forecast
 FROM demands GROUP BY product_id, warehouse HAVING count(*) <= 26
 """
+
+HELD_OUT_MONTHLY_DEMAND = f"""
+SELECT product_family, size, held_out::DATE AS month, sum(if(s.month = held_out, cases_sold, 0)) AS actual,
+       sum(if(s.month + INTERVAL 1 YEAR = held_out, cases_sold, 0)) AS naive
+FROM (SELECT *, unnest(range(DATE '2025-04-01', DATE '2025-10-01', INTERVAL 1 MONTH)) AS held_out FROM {PAST_SALES}) s
+GROUP BY product_family, size, held_out HAVING min(delivery_date) < DATE '2025-04-01'
+"""
+
+HELD_OUT_QUARTERLY_DEMAND = f"""
+SELECT product_family, size, {cases_between("2025-07-01", "2025-09-30")} AS actual,
+       {cases_between("2024-07-01", "2024-09-30")} AS naive
+FROM {PAST_SALES} GROUP BY ALL HAVING min(delivery_date) < DATE '2025-07-01'
+"""
+
+CLUSTERED_FAMILIES = f"""
+SELECT product_family, {cases_between("2022-10-01", "2025-09-30")} AS cases
+FROM {PAST_SALES} WHERE cases_sold > 0 GROUP BY ALL HAVING cases >= 100
+"""
+
+HELD_OUT_STOCKOUTS = f"""
+FROM (
+    SELECT product_id, warehouse, arg_max(on_hand, changed_at) FILTER (changed_at < '2025-09-01') AS on_hand,
+           bool_or(r.on_hand <= 0 AND date_trunc('month', changed_at) = '2025-09-01') AS ran_out
+    FROM {READINGS} r GROUP BY 1, 2
+)
+WHERE on_hand > 0
+"""
+
+HELD_OUT_LATE_PAYMENTS = f"""
+SELECT invoice_id, account, paid_date IS NULL OR paid_date - due_date > 10 AS late FROM {AR}
+WHERE status IN ('O', 'C') AND total > 0 AND account IS NOT NULL AND invoice_date >= '2025-07-01'
+    AND due_date BETWEEN '2025-07-01' AND '2025-09-30'
+"""
+
+HELD_OUT_RECEIPTS = f"""
+SELECT week_start, {cents("total", "date_trunc('week', due_date) = week_start")}::DOUBLE AS due,
+       {cents("total", "date_trunc('week', paid_date) = week_start")}::DOUBLE AS actual
+FROM (SELECT DATE '2025-08-04' + 7 * n::INT AS week_start FROM range(8) weeks(n))
+LEFT JOIN {AR} ON status IN ('O', 'C') AND total > 0 AND due_date IS NOT NULL
+    AND invoice_date < '2025-08-04' AND (paid_date IS NULL OR paid_date >= '2025-08-04')
+GROUP BY week_start
+"""
+
+SITE_WEIGHTS = f"""
+SELECT product_family, site AS warehouse,
+       1 + greatest(0, sum(cases_sold) FILTER (
+           s.warehouse = site AND delivery_date BETWEEN '2025-07-01' AND '2025-09-30')) AS weight
+FROM (SELECT *, unnest((SELECT list(warehouse) FROM warehouses)) AS site FROM {PAST_SALES}) s
+GROUP BY product_family, site HAVING {cases_between("2024-11-01", "2025-01-31")} > 0
+"""
+
+WINTER_DEMAND = f"SELECT product_family, {cases_between('2024-11-01', '2025-01-31')} FROM {PAST_SALES} GROUP BY 1"
+
+CASES_BY_CALENDAR_MONTH = f"""
+SELECT product_family, month(month), {cases_between("2022-10-01", "2025-09-30")}
+FROM {PAST_SALES} WHERE cases_sold > 0 GROUP BY ALL
+"""
+
+DAILY_PRODUCT_SALES = f"SELECT product_id, delivery_date, sum(cases_sold) FROM {PLACED_SALES} GROUP BY ALL"

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.operators import history, layouts, ledgers, outlook, terms
+from stocktide.operators import history, layouts, ledgers, outlook, stock, terms
 from stocktide.plans.cash import open_items_of
 from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
@@ -36,18 +36,21 @@ def refresh_reports(
     """Replace the named reports, or all of them, and return the status of every stored report.
 
     Names are exact, and an unknown one raises before anything is written. Each report is replaced in one
-    step, so after a stop it is either old or new, and running again completes the refresh.
+    step, so after a stop it is either old or new, and running again completes the refresh. A site that has
+    left the ``warehouses`` table gets an empty report, so that its last one doesn't pass for current.
     """
     extract, publication = Extract(spark, source_dir), open_publication(spark, output_dir, sheets=sheets)
     sites = [COMPANY, *extract.sites()]
-    known = [*(site.label for site in sites), CASH_FLOW]
+    closed_sites = stock.unlisted_sites(extract.products, sites)
+    known = [*(site.label for site in sites + closed_sites), CASH_FLOW]
     wanted = known if names is None else names
     if not wanted or set(wanted) - set(known):
         raise UnknownReportError(f"can't refresh {list(wanted)}; the reports are {known}")
 
     actions = []
-    if wanted_sites := [site for site in sites if site.label in wanted]:
-        actions.append(partial(_publish_stock_reports, extract, wanted_sites, settings, publication))
+    if set(wanted) - {CASH_FLOW}:
+        sites, closed_sites = ([site for site in group if site.label in wanted] for group in (sites, closed_sites))
+        actions.append(partial(_publish_stock_reports, extract, sites, settings, publication, closed_sites))
     if CASH_FLOW in wanted:
         actions.append(partial(_publish_cash_flow, extract, settings, publication))
     concurrently(spark, *actions)
@@ -126,30 +129,46 @@ def open_publication(spark: SparkSession, output_dir: str | None, *, sheets: boo
 
 
 def _publish_stock_reports(
-    extract: Extract, sites: Sequence[Site], settings: Settings, publication: Publication
+    extract: Extract,
+    sites: Sequence[Site],
+    settings: Settings,
+    publication: Publication,
+    closed_sites: Sequence[Site] = (),
 ) -> DataFrame:
-    """Compute the rows of all ``sites`` in one plan, publish a report for each, and return the rows."""
-    products = extract.products
-    past = history.clean_or_undated(extract.sales_history.where(at_sites(sites)), settings)
-    months = materialize(outlook.recent_months(past, settings.as_of, also_by=["undated"]))
-    dated = F.isnull("undated")
-    rows = outlook.stock_outlook(products, extract.invoice_lines, months.where(dated), sites, settings)
-    columns = ["report", "product_id", *layouts.RECEIVING_COLUMNS]
-    if COMPANY in sites:
-        rows = terms.with_terms(rows, extract.po_lines, settings)
-        columns += layouts.COMPANY_COLUMNS
-    rows = materialize(rows.select(*dict.fromkeys(columns)))
+    """Compute the rows of all ``sites`` together, publish a report for each, and return the rows."""
+    rows, undated = _stock_report_rows(extract, sites, settings)
 
     def publish(site: Site) -> None:
         report = layouts.in_reading_order(rows.where(F.col("report") == site.label))
-        publication.publish(site.label, report.select(*layouts.report_columns(site, products.columns)), settings.as_of)
+        columns = layouts.report_columns(site, extract.products.columns)
+        publication.publish(site.label, report.selectExpr(*columns), settings.as_of)
 
-    undated = months.where(~dated).select(*history.SERIES, "warehouse", "undated.*", "row_count")
-    set_aside = partial(publication.set_aside.replace, undated)
-    concurrently(rows.sparkSession, set_aside, *(partial(publish, site) for site in sites))
+    writes = [partial(publish, site) for site in (*sites, *closed_sites)]
+    concurrently(extract.spark, *writes, partial(publication.set_aside.replace, undated))
     return rows
 
 
+def _stock_report_rows(extract: Extract, sites: Sequence[Site], settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The rows of the reports, and the history rows that had to be set aside for an unreadable date."""
+
+    def sum_history() -> DataFrame:
+        past = history.clean_or_undated(extract.sales_history.where(at_sites(sites)), settings)
+        return materialize(outlook.recent_months(past, settings.as_of, also_by=["undated"]))
+
+    def list_positions() -> DataFrame:
+        positions = outlook.paced_positions(extract.products, extract.invoice_lines, sites, settings.as_of)
+        return terms.with_terms(positions, extract.po_lines, settings) if COMPANY in sites else positions
+
+    months, positions = concurrently(extract.spark, sum_history, list_positions)
+    dated = F.isnull("undated")
+    rows = outlook.with_outlook(positions, months.where(dated), sites, settings)
+    shown = {"report", "product_id", *layouts.RECEIVING_COLUMNS, *layouts.COMPANY_COLUMNS}
+    return (
+        materialize(rows.selectExpr(*(name for name in rows.columns if name in shown))),
+        months.where(~dated).select(*history.SERIES, "warehouse", "undated.*", "row_count"),
+    )
+
+
 def _publish_cash_flow(extract: Extract, settings: Settings, publication: Publication) -> DataFrame:
     balances = materialize(ledgers.by_month(open_items_of(extract, settings), settings))
     sheet = ledgers.cash_flow_sheet(balances, ledgers.buckets_in(balances, settings))

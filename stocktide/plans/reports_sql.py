@@ -61,7 +61,7 @@ SELECT type, {BUCKET} AS bucket, {cents("balance")}::DOUBLE AS balance FROM {OPE
 
 FULL_REFRESH = f"""
 SELECT report, DATE '2025-10-17' AS as_of, count(product_id) AS row_count, coalesce(sum(t30), 0) AS control_total
-FROM (SELECT 'Global' AS report UNION ALL SELECT label FROM warehouses)
+FROM (SELECT unnest(['Global', 'NJ', 'CA', 'IL', 'VA']) AS report)
 LEFT JOIN (
     SELECT p.* FROM {PACED_POSITIONS} p
     LEFT JOIN (SELECT *, 'Global' AS report FROM ({FAMILY_TERMS})) t

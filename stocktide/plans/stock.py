@@ -19,13 +19,10 @@ from stocktide.stores.levels import LevelHistory
 
 def outlook_of(extract: Extract, settings: Settings, sites: Sequence[Site] | None = None) -> DataFrame:
     """The stock outlook of ``sites``; by default of the company and every site."""
-    return outlook.stock_outlook(
-        extract.products,
-        extract.invoice_lines,
-        outlook.recent_months(history.clean(extract.sales_history, settings), settings.as_of),
-        [COMPANY, *extract.sites()] if sites is None else sites,
-        settings,
-    )
+    sites = [COMPANY, *extract.sites()] if sites is None else sites
+    positions = outlook.paced_positions(extract.products, extract.invoice_lines, sites, settings.as_of)
+    months = outlook.recent_months(history.clean(extract.sales_history, settings), settings.as_of)
+    return outlook.with_outlook(positions, months, sites, settings)
 
 
 def stock_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

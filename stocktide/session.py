@@ -14,8 +14,10 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every Column makes wide plans several times slower to build.
+    # Recording the Python call site of every Column doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a micro-batch needs more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stocktide.sinks.folder import Folder
+from stocktide.folder import Folder
 from stocktide.sinks.workspace import materialize
 
 MAX_FOLDERS_PER_PARTITION = 32

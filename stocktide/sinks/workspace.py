@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.sinks.folder import Folder
+from stocktide.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.sinks.folder import Folder
+from stocktide.folder import Folder
 from stocktide.sources import exports
 from stocktide.sources.conform import conform
 from stocktide.sources.crm_fields import CRM_FIELDS
@@ -45,7 +45,7 @@ class Extract:
     crm_responses = _table("crm_responses")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
@@ -53,8 +53,8 @@ class Extract:
         file_format = self._format_of(name)
         path = f"{self._folder}/{name}.{file_format}"
         if (name, file_format) == ("sales_history", "csv"):
-            return exports.read_export_files(self._spark, path)
-        stored = self._spark.read.load(path, file_format, **FORMATS[file_format])
+            return exports.read_export_files(self.spark, path)
+        stored = self.spark.read.load(path, file_format, **FORMATS[file_format])
         if file_format == "json" and "records" in stored.columns:
             stored = stored.select(F.inline("records"))
         renamed = stored.withColumnsRenamed(dict(CRM_FIELDS.get(name, {})))
@@ -65,8 +65,9 @@ class Extract:
 
         ``max_bytes_per_batch`` splits a backlog into several micro-batches.
         """
-        conform(self._spark.read.parquet(f"{self._folder}/{name}.parquet"), TABLES[name], name)
-        reader = self._spark.readStream.schema(ddl(TABLES[name]))
+        conform(self.spark.read.parquet(f"{self._folder}/{name}.parquet"), TABLES[name], name)
+        # By default Spark skips a file that lands with a modification time a week behind the newest.
+        reader = self.spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", "36500d")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # A file stream takes a single file only through a glob pattern, which suits a folder as well.
@@ -77,7 +78,7 @@ class Extract:
         return load_sites(self.table("warehouses"))
 
     def _format_of(self, name: str) -> str:
-        found = Folder(self._spark, self._folder).names(f"{name}.*")
+        found = Folder(self.spark, self._folder).names(f"{name}.*")
         for file_format in FORMATS:
             if f"{name}.{file_format}" in found:
                 return file_format

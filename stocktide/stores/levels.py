@@ -21,7 +21,7 @@ class LevelHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.readings = Table(spark, f"{folder}/readings")
+        self.readings = Table(spark, f"{folder}/readings", month_of("changed_at"))
         self.periods = Table(spark, f"{folder}/periods", F.coalesce(month_of("valid_to").cast("string"), F.lit(_OPEN)))
 
     def catch_up(self, feed: DataFrame) -> None:

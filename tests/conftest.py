@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from stocktide.folder import Folder
 from stocktide.session import build_session
-from stocktide.sinks.folder import Folder
 from tests.support.awkward import awkward_tables
 from tests.support.sources import write_source
 

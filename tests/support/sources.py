@@ -62,13 +62,13 @@ def arrow_table(name, rows):
 
 
 def add_file(folder, name, rows):
-    """Let one more file of a table land in a source folder. ``rows`` is a list or an Arrow table."""
+    """Let one more file of a table land in a source folder, and return it. ``rows`` is a list or an Arrow table."""
     table_dir = Path(folder, f"{name}.parquet")
     table_dir.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
     landed, draft = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet", table_dir / "_draft"
     pq.write_table(table, draft)
-    draft.rename(landed)
+    return draft.rename(landed)
 
 
 def write_source(folder, **tables):

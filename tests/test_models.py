@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and that none of them sees what it is asked to predict."""
 
 import shutil
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,78 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from stocktide import DEFAULTS, Settings
-from stocktide.plans import forecasts
-from stocktide.plans.shared_sql import AR, PAST_SALES, PLACED_SALES, READINGS, cases_between, cents
+from stocktide.plans import forecasts, forecasts_sql
 from stocktide.sinks import Table
 from tests.support.compare import assert_matches_sql, sql_rows, tuples
 from tests.support.sources import SITES, arrow_table
 
 # For each learned job: its estimate, and a statement of all its other columns.
 FACTS = {
-    forecasts.learned_demand_forecast: (
-        "forecast",
-        f"""
-        SELECT product_family, size, held_out::DATE AS month, sum(if(s.month = held_out, cases_sold, 0)) AS actual,
-               sum(if(s.month + INTERVAL 1 YEAR = held_out, cases_sold, 0)) AS naive
-        FROM (SELECT *, unnest(range(DATE '2025-04-01', DATE '2025-10-01', INTERVAL 1 MONTH)) AS held_out
-              FROM {PAST_SALES}) s
-        GROUP BY product_family, size, held_out HAVING min(delivery_date) < DATE '2025-04-01'
-        """,
-    ),
-    forecasts.learned_demand_ceiling: (
-        "p90",
-        f"""
-        SELECT product_family, size, {cases_between("2025-07-01", "2025-09-30")} AS actual,
-               {cases_between("2024-07-01", "2024-09-30")} AS naive
-        FROM {PAST_SALES} GROUP BY ALL HAVING min(delivery_date) < DATE '2025-07-01'
-        """,
-    ),
-    forecasts.seasonal_profile_clusters: (
-        "cluster",
-        f"""
-        SELECT product_family, {cases_between("2022-10-01", "2025-09-30")} AS cases
-        FROM {PAST_SALES} WHERE cases_sold > 0 GROUP BY ALL HAVING cases >= 100
-        """,
-    ),
-    forecasts.stockout_risk: (
-        "risk",
-        f"""
-        FROM (
-            SELECT product_id, warehouse, arg_max(on_hand, changed_at) FILTER (changed_at < '2025-09-01') AS on_hand,
-                   bool_or(r.on_hand <= 0 AND date_trunc('month', changed_at) = '2025-09-01') AS ran_out
-            FROM {READINGS} r GROUP BY 1, 2
-        ) WHERE on_hand > 0
-        """,
-    ),
-    forecasts.late_payment_risk: (
-        "risk",
-        f"""
-        SELECT invoice_id, account, paid_date IS NULL OR paid_date - due_date > 10 AS late FROM {AR}
-        WHERE status IN ('O', 'C') AND total > 0 AND account IS NOT NULL AND invoice_date >= '2025-07-01'
-            AND due_date BETWEEN '2025-07-01' AND '2025-09-30'
-        """,
-    ),
-    forecasts.cash_receipts_forecast: (
-        "expected",
-        f"""
-        SELECT week_start, {cents("total", "date_trunc('week', due_date) = week_start")}::DOUBLE AS due,
-               {cents("total", "date_trunc('week', paid_date) = week_start")}::DOUBLE AS actual
-        FROM (SELECT DATE '2025-08-04' + 7 * n::INT AS week_start FROM range(8) weeks(n))
-        LEFT JOIN {AR} ON status IN ('O', 'C') AND total > 0 AND due_date IS NOT NULL
-            AND invoice_date < '2025-08-04' AND (paid_date IS NULL OR paid_date >= '2025-08-04')
-        GROUP BY week_start
-        """,
-    ),
-    forecasts.site_demand_balancing: (
-        "planned_cases",
-        f"""
-        SELECT product_family, site AS warehouse,
-               1 + greatest(0, sum(cases_sold) FILTER (
-                   s.warehouse = site AND delivery_date BETWEEN '2025-07-01' AND '2025-09-30')) AS weight
-        FROM (SELECT *, unnest((SELECT list(warehouse) FROM warehouses)) AS site FROM {PAST_SALES}) s
-        GROUP BY product_family, site HAVING {cases_between("2024-11-01", "2025-01-31")} > 0
-        """,
-    ),
+    forecasts.learned_demand_forecast: ("forecast", forecasts_sql.HELD_OUT_MONTHLY_DEMAND),
+    forecasts.learned_demand_ceiling: ("p90", forecasts_sql.HELD_OUT_QUARTERLY_DEMAND),
+    forecasts.seasonal_profile_clusters: ("cluster", forecasts_sql.CLUSTERED_FAMILIES),
+    forecasts.stockout_risk: ("risk", forecasts_sql.HELD_OUT_STOCKOUTS),
+    forecasts.late_payment_risk: ("risk", forecasts_sql.HELD_OUT_LATE_PAYMENTS),
+    forecasts.cash_receipts_forecast: ("expected", forecasts_sql.HELD_OUT_RECEIPTS),
+    forecasts.site_demand_balancing: ("planned_cases", forecasts_sql.SITE_WEIGHTS),
 }
 
 
@@ -206,9 +149,7 @@ def test_families_lie_nearest_their_own_stored_centre(spark, sample_dir, tmp_pat
     clustered = forecasts.seasonal_profile_clusters(spark, sample_dir, DEFAULTS, str(tmp_path))
     cluster_of = dict(tuples(clustered, "product_family", "cluster"))
     cases = {family: np.zeros(12) for family in cluster_of}
-    monthly = f"""SELECT product_family, month(month), {cases_between("2022-10-01", "2025-09-30")}
-                  FROM {PAST_SALES} WHERE cases_sold > 0 GROUP BY ALL"""
-    for family, month, sold in sql_rows(sample_dir, monthly):
+    for family, month, sold in sql_rows(sample_dir, forecasts_sql.CASES_BY_CALENDAR_MONTH):
         cases.get(family, np.zeros(12))[month - 1] = sold
     profiles, clusters = np.array([each / each.sum() for each in cases.values()]), np.array(list(cluster_of.values()))
 
@@ -222,8 +163,7 @@ def test_families_lie_nearest_their_own_stored_centre(spark, sample_dir, tmp_pat
 
 def assert_balanced_as_by_scaling_in_turn(plan, folder):
     cells = tuples(plan)
-    winter = cases_between("2024-11-01", "2025-01-31")
-    targets = dict(sql_rows(folder, f"SELECT product_family, {winter} FROM {PAST_SALES} GROUP BY 1"))
+    targets = dict(sql_rows(folder, forecasts_sql.WINTER_DEMAND))
     by_family = np.array([[targets[family]] for family in dict.fromkeys(cell[0] for cell in cells)])
     table = np.array([cell[2] for cell in cells]).reshape(len(by_family), -1)
     by_site = by_family.sum() * table.sum(axis=0) / table.sum()
@@ -243,9 +183,9 @@ def test_balancing_matches_scaling_rows_and_columns_in_turn(request, result, tab
 def test_balancing_copes_with_shares_that_are_far_from_the_demand(spark, source, sites):
     past = [
         {"product_family": "Winter", "delivery_date": "12/1/2024", "cases_sold": 1e6},
-        {"product_family": "Winter", "delivery_date": "8/1/2025", "cases_sold": 1e4},
+        {"product_family": "Winter", "delivery_date": "8/1/2025", "cases_sold": 1e4, "warehouse": "CAW1"},
         {"product_family": "Summer", "delivery_date": "12/1/2024", "cases_sold": 0.25},
-        {"product_family": "Summer", "delivery_date": "8/1/2025", "cases_sold": 1e7, "warehouse": "VAW1"},
+        {"product_family": "Summer", "delivery_date": "8/1/2025", "cases_sold": 1e10, "warehouse": "VAW1"},
     ]
     folder = source(sales_history=past, warehouses=sites)
     assert_balanced_as_by_scaling_in_turn(forecasts.site_demand_balancing(spark, folder), folder)
@@ -254,15 +194,16 @@ def test_balancing_copes_with_shares_that_are_far_from_the_demand(spark, source,
 def test_launch_curves_beat_repeating_the_last_30_days_for_products_on_sale(spark, sample_dir):
     march = Settings(as_of=date(2025, 3, 17))
     rows = forecasts.new_product_forecast(spark, sample_dir, march).where("launch_month <= '2025-03-01'").collect()
-    month, t30 = "date_trunc('month', delivery_date)::DATE", cases_between("2025-02-15", "2025-03-17")
-    actual = dict(sql_rows(sample_dir, f"SELECT (product_id, {month}), sum(cases_sold) FROM {PLACED_SALES} GROUP BY 1"))
-    flat = dict(sql_rows(sample_dir, f"SELECT product_id, {t30} FROM {PLACED_SALES} GROUP BY 1"))
+    actual, last_30_days = Counter(), Counter()
+    for product, day, cases in sql_rows(sample_dir, forecasts_sql.DAILY_PRODUCT_SALES):
+        actual[product, day.replace(day=1)] += cases
+        last_30_days[product] += cases * (0 <= (march.as_of - day).days <= 30)
 
     def error(estimate):
-        return sum(abs(estimate(row) - actual.get((row.product_id, row.month), 0)) for row in rows)
+        return sum(abs(estimate(row) - actual[row.product_id, row.month]) for row in rows)
 
     assert len(rows) > 200
-    assert error(lambda row: row.forecast) < 0.95 * error(lambda row: flat.get(row.product_id, 0))
+    assert error(lambda row: row.forecast) < 0.95 * error(lambda row: last_30_days[row.product_id])
 
 
 def test_a_young_product_follows_the_curve_of_its_own_kind(spark, source):

@@ -18,6 +18,7 @@ from stocktide.plans.stages import cash_flow_sheet, product_index
 from stocktide.plans.stages_sql import MANAGED_HISTORY, PRODUCT_INDEX
 from stocktide.sinks import Table
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows, tuples
+from tests.support.sources import SITES
 
 TODAY, YESTERDAY = DEFAULTS.as_of, date(2025, 10, 16)
 ALL_REPORTS = ("Global", "NJ", "CA", "IL", "VA", "Cash Flow")
@@ -98,6 +99,13 @@ def test_a_report_that_is_now_empty_loses_its_old_rows_and_no_other_does(spark,
     assert status.count() == 6
 
 
+def test_a_site_that_is_no_longer_listed_gets_an_empty_report(spark, source, yesterdays):
+    folder = source(products=[{"nj_on_hand": 1, "va_on_hand": 1}], warehouses=SITES[:1])
+    status = reports.full_refresh(spark, folder, DEFAULTS, yesterdays)
+    row_counts = dict(tuples(status.where(status.as_of == TODAY), "report", "row_count"))
+    assert row_counts == {"Global": 1, "NJ": 1, "CA": 0, "IL": 0, "VA": 0, "Cash Flow": 3}
+
+
 def test_an_unknown_name_writes_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(reports.UnknownReportError, match="va"):
         reports.refresh_reports(spark, awkward_dir, DEFAULTS, str(tmp_path), names=["IL", "va"])

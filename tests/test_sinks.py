@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.folder import Folder
 from stocktide.sinks import Table, materialize
-from stocktide.sinks.folder import Folder
 from stocktide.sinks.workspace import shared_folder
 from stocktide.streaming.monitor import summed_by
 from tests.support.compare import tuples

@@ -1,5 +1,6 @@
 """The monitors end up with the batch result, however their input arrives and wherever they are stopped."""
 
+import os
 import random
 from contextlib import suppress
 from dataclasses import replace
@@ -10,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stocktide import DEFAULTS, catalog, streaming
+from stocktide.folder import Folder
 from stocktide.plans import monitors
-from stocktide.sinks.folder import Folder
 from stocktide.sources import Extract
 from stocktide.stores.exports import ExportStore
 from tests.support.awkward import awkward_tables
@@ -89,10 +90,10 @@ def test_a_running_monitor_takes_in_files_as_they_land(spark, source, tmp_path):
     assert monitor.days.folders(["2025-01-01"]) == january != []
 
 
-def test_a_late_line_unites_two_spells(spark, source, tmp_path):
+def test_a_late_line_unites_two_spells_however_old_its_file(spark, source, tmp_path):
     folder = source(invoice_lines=[{"delivery_date": "2025-01-31"}, {"delivery_date": "2025-04-01"}])
     assert monitors.stream_selling_spells(spark, folder, str(tmp_path)).count() == 2
-    add_file(folder, "invoice_lines", [{"line_id": 3, "delivery_date": "2025-03-02"}])
+    os.utime(add_file(folder, "invoice_lines", [{"line_id": 3, "delivery_date": "2025-03-02"}]), (1, 1))
     spells = monitors.stream_selling_spells(spark, folder, str(tmp_path))
     assert tuples(spells, "first_sale", "last_sale", "line_count") == [(date(2025, 1, 31), date(2025, 4, 1), 3)]
 

@@ -27,7 +27,8 @@ STOCK = {"total_on_hand": 200, "total_committed": 50, "nj_on_hand": 200, "nj_ava
 def outlook_rows(spark, products=(STOCK,), lines=LINES, past=HISTORY, settings=APRIL, sites=(COMPANY,)):
     months = outlook.recent_months(history.clean(frame(spark, "sales_history", past), settings), settings.as_of)
     products, lines = frame(spark, "products", products), frame(spark, "invoice_lines", lines)
-    return outlook.stock_outlook(products, lines, months, sites, settings).orderBy("wh_no", "product_id")
+    positions = outlook.paced_positions(products, lines, sites, settings.as_of)
+    return outlook.with_outlook(positions, months, sites, settings).orderBy("wh_no", "product_id")
 
 
 def ahead(row, figure, horizon=6):
