@@ -23,12 +23,6 @@ EARLIEST_DAY, LATEST_DAY = -120, 365
 OBSERVED_DAYS = 182
 
 
-def billed(ar_invoices: DataFrame) -> DataFrame:
-    """The invoices that ask for money by a known date: no voids and no credits."""
-    stands = F.col("status").isin(ledgers.OPEN, ledgers.CLOSED)
-    return ar_invoices.where(stands & (F.col("total") > 0) & F.isnotnull("invoice_date") & F.isnotnull("due_date"))
-
-
 def late_payment_risk(ar_invoices: DataFrame, period: Period) -> DataFrame:
     """For the invoices issued from the start of ``period`` and due in it: their ``risk``, and if they were ``late``.
 
@@ -39,7 +33,7 @@ def late_payment_risk(ar_invoices: DataFrame, period: Period) -> DataFrame:
     settled = F.col("due_date") < period.first - timedelta(days=GRACE_DAYS + 1)
     wanted = (F.col("invoice_date") >= period.first) & period.holds("due_date")
     invoices = (
-        billed(ar_invoices)
+        ledgers.billed(ar_invoices)
         .where(F.isnotnull("account") & (settled | wanted))
         .withColumns({"late": days_late > GRACE_DAYS, "settled": settled})
     )
@@ -75,7 +69,7 @@ def receipts_forecast(ar_invoices: DataFrame, weeks: Period) -> DataFrame:
     did that were still unpaid at that age.
     """
     start, count = weeks.first, weeks.length // 7
-    issued = billed(ar_invoices).where(F.col("invoice_date") < start)
+    issued = ledgers.billed(ar_invoices).where(F.col("invoice_date") < start)
     curve = F.lit(_unpaid_curve(issued, start).tolist())
 
     def unpaid_after(days: Column | int) -> Column:

@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.numeric import money_sum
+from stocktide.functions.dates import month_of
+from stocktide.functions.numeric import exact, money_sum, ratio, sum_where, to_cents
+from stocktide.functions.periods import month_start
 from stocktide.operators import ledgers
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
@@ -39,6 +41,33 @@ def aging(receivables: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def month_end_balances(ar_invoices: DataFrame, as_of: date, months: int = 12) -> DataFrame:
+    """For each of the last complete months: what was billed and collected, and what was owed at its end.
+
+    ``days_outstanding`` is how many days of that month's billing the debt came to. The ledger dates only
+    the final payment, so an invoice counts in full until then.
+    """
+    dated = [month_of(f"{event}_date").alias(event) for event in ("invoice", "due", "paid")]
+    month = F.col("month")
+    unpaid = F.isnull("paid") | (F.col("paid") > month)
+    parts = {
+        "billed": F.col("invoice") == month,
+        "collected": ~unpaid & (F.greatest("invoice", "paid") == month),
+        "outstanding": unpaid,
+        "overdue": unpaid & (F.col("due") <= month),
+    }
+    return (
+        ledgers.billed(ar_invoices)
+        .groupBy(*dated)
+        .agg(F.sum(exact("total")).alias("amount"))
+        .withColumn("month", F.explode(F.lit([month_start(as_of, -back) for back in range(1, months + 1)])))
+        .where(F.col("invoice") <= month)
+        .groupBy(month)
+        .agg(*(to_cents(sum_where(part, "amount")).cast("double").alias(name) for name, part in parts.items()))
+        .withColumn("days_outstanding", ratio("outstanding", "billed") * F.dayofmonth(F.last_day(month)))
+    )
+
+
 def rate_scenarios(settings: Settings, swing: float = 0.12) -> dict[str, float]:
     """The exchange rate in use as ``base``, and the rates ``swing`` below and above it."""
     rate = settings.exchange_rate

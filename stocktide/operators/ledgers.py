@@ -43,6 +43,12 @@ def open_receivables(ar_invoices: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def billed(ar_invoices: DataFrame) -> DataFrame:
+    """The customer invoices, paid or not, that ask for money by a known date: no voids and no credits."""
+    stands = F.col("status").isin(OPEN, CLOSED)
+    return ar_invoices.where(stands & (F.col("total") > 0) & F.isnotnull("invoice_date") & F.isnotnull("due_date"))
+
+
 def open_payables(ap_invoices: DataFrame) -> DataFrame:
     """The supplier invoices still to be paid; credits and deposits are left out."""
     return ap_invoices.where((F.col("status") == OPEN) & (F.col("doc_type") == INVOICE))

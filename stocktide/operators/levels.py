@@ -1,15 +1,17 @@
 """Stock levels over time, from the feed of readings for each product and warehouse."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import midnight, seconds_between
-from stocktide.functions.numeric import at_least_zero, or_zero, ratio
-from stocktide.functions.periods import Period
+from stocktide.functions.numeric import at_least_zero, or_zero, ratio, sum_where
+from stocktide.functions.periods import ONE_DAY, Period
 from stocktide.operators import sales
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import materialize
-from stocktide.skew import lookup, runs, with_state_at
+from stocktide.skew import lookup, runs, with_previous, with_state_at
 
 
 def readings(updates: DataFrame) -> DataFrame:
@@ -36,23 +38,86 @@ def level_periods(levels: DataFrame) -> DataFrame:
     return periods.select(*PLACE, "valid_from", "valid_to", "on_hand", F.col("row_count").alias("reading_count"))
 
 
-def stockout_spells(levels: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each spell with nothing on hand, and the order lines keyed in while it lasted."""
+def _phases_with_orders(levels: DataFrame, lines: DataFrame) -> DataFrame:
+    """For whatever ran out at some time: its spells in and out of stock, and the orders keyed in during each."""
     phases = materialize(runs(levels.withColumn("is_out", F.col("on_hand") <= 0), PLACE, "changed_at", "is_out"))
-    spells = phases.where("is_out").select(
-        *PLACE, F.col("valid_from").alias("started_at"), F.col("valid_to").alias("ended_at")
-    )
     # Most products never run out, so their lines needn't be sorted into a timeline.
-    orders = sales.positive(lines).select(*PLACE, "created_at", "cases_sold")
-    orders = lookup(orders, spells.select(*PLACE).distinct(), PLACE, "semi")
-    ordered_meanwhile = (
-        with_state_at(orders, "created_at", phases.select(*PLACE, "valid_from", "is_out"), "valid_from", PLACE)
-        .where("state.is_out")
-        .groupBy(*PLACE, F.col("state.valid_from").alias("started_at"))
+    ran_out = phases.where("is_out").select(*PLACE).distinct()
+    phases = lookup(phases, ran_out, PLACE, "semi")
+    orders = lookup(sales.positive(lines).select(*PLACE, "created_at", "cases_sold"), ran_out, PLACE, "semi")
+    ordered = (
+        with_state_at(orders, "created_at", phases.select(*PLACE, "valid_from"), "valid_from", PLACE)
+        .groupBy(*PLACE, "state.valid_from")
         .agg(F.count("*").alias("order_lines"), F.sum("cases_sold").alias("cases_ordered"))
     )
-    counted = spells.join(ordered_meanwhile, [*PLACE, "started_at"], "left")
-    return counted.fillna(0, ["order_lines", "cases_ordered"])
+    return phases.join(ordered, [*PLACE, "valid_from"], "left").fillna(0, ["order_lines", "cases_ordered"])
+
+
+def _seconds_within(period: Period) -> Column:
+    """How long a run lasted inside ``period``; 0 if it lies outside."""
+    start, end = F.greatest("valid_from", midnight(period.first)), F.least("valid_to", midnight(period.end))
+    return at_least_zero(seconds_between(start, end).cast("double"))
+
+
+def stockout_spells(levels: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each spell with nothing on hand, and the order lines keyed in while it lasted."""
+    spells = _phases_with_orders(levels, lines).where("is_out")
+    renamed = spells.withColumnsRenamed({"valid_from": "started_at", "valid_to": "ended_at"})
+    return renamed.select(*PLACE, "started_at", "ended_at", "order_lines", "cases_ordered")
+
+
+def lost_sales(levels: DataFrame, lines: DataFrame, period: Period, *, min_days_in_stock: int = 14) -> DataFrame:
+    """For whatever was out of stock in ``period``: how far its orders then fell short of their usual pace.
+
+    The usual pace is that of its days in stock. With too few of those, ``lost_cases`` is null.
+    """
+    is_out, days = F.col("is_out"), _seconds_within(period) / ONE_DAY.total_seconds()
+    created = F.col("created_at")
+    keyed_in = lines.where((created >= midnight(period.first)) & (created < midnight(period.end)))
+    shortfall = F.col("ordered_in_stock") / F.col("days_in_stock") * F.col("days_out") - F.col("ordered_while_out")
+    return (
+        _phases_with_orders(levels, keyed_in)
+        .groupBy(*PLACE)
+        .agg(
+            sum_where(~is_out, days).alias("days_in_stock"),
+            sum_where(is_out, days).alias("days_out"),
+            sum_where(~is_out, "cases_ordered").alias("ordered_in_stock"),
+            sum_where(is_out, "cases_ordered").alias("ordered_while_out"),
+        )
+        .where(F.col("days_out") > 0)
+        .withColumn("lost_cases", F.when(F.col("days_in_stock") >= min_days_in_stock, at_least_zero(shortfall)))
+    )
+
+
+def stock_ages(levels: DataFrame, as_of: date) -> DataFrame:
+    """How long the cases on hand at the end of ``as_of`` have been there, if the oldest always leave first.
+
+    Every rise of the level counts as a receipt, and so does the first reading. What is on hand is then
+    made up of the newest receipts.
+    """
+    held = levels.where(F.col("changed_at") < midnight(as_of + ONE_DAY)).select(
+        *PLACE, "changed_at", at_least_zero("on_hand").alias("level")
+    )
+    age, received = F.col("age"), F.col("received")
+    newest_first = Window.partitionBy(*PLACE).orderBy(age)
+    newer = or_zero(F.sum(received).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
+    bands = {"cases_0_30": age <= 30, "cases_31_90": age.between(31, 90), "cases_over_90": age > 90}
+    return (
+        with_previous(held, PLACE, "changed_at", ["level"])
+        .groupBy(*PLACE, F.datediff(F.lit(as_of), F.col("changed_at").cast("date")).alias("age"))
+        .agg(
+            F.sum(at_least_zero(F.col("level") - or_zero("previous.level"))).alias("received"),
+            F.max_by("level", "changed_at").alias("closing"),
+        )
+        .withColumn("left", F.least(received, F.first("closing").over(newest_first) - newer))
+        .where(F.col("left") > 0)
+        .groupBy(*PLACE)
+        .agg(
+            F.sum("left").alias("on_hand"),
+            *(sum_where(in_band, "left").alias(name) for name, in_band in bands.items()),
+            (F.sum(F.col("left") * age) / F.sum("left")).alias("average_age_days"),
+        )
+    )
 
 
 def sales_against_stock(levels: DataFrame, lines: DataFrame) -> DataFrame:
@@ -70,12 +135,9 @@ def sales_against_stock(levels: DataFrame, lines: DataFrame) -> DataFrame:
 
 def turnover(levels: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
     """The cases sold in ``period`` over the time-weighted mean stock. Negative levels count 0."""
-    start, end = midnight(period.first), midnight(period.end)
-    held_from, held_to = F.greatest("valid_from", start), F.least("valid_to", end)
-    seconds = seconds_between(held_from, held_to).cast("double")
+    seconds = _seconds_within(period)
     average = (
-        level_periods(levels.where(F.col("changed_at") < end))
-        .where(held_to > held_from)
+        level_periods(levels.where(F.col("changed_at") < midnight(period.end)))
         .groupBy(*PLACE)
         .agg((F.sum(at_least_zero("on_hand") * seconds) / F.sum(seconds)).alias("average_on_hand"))
     )

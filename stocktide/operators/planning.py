@@ -1,6 +1,7 @@
 """Stock planning: shortages ahead, transfers between sites, purchases, safety stock and dead stock."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from math import sqrt
 
@@ -8,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_of, week_of
-from stocktide.functions.numeric import at_least_zero, or_zero, ratio, sum_where
+from stocktide.functions.numeric import at_least_zero, money_sum, or_zero, ratio, sum_where
 from stocktide.functions.parsing import evaluated_once
 from stocktide.functions.periods import full_weeks_before, trailing_days
 from stocktide.operators import history, sales, stock
-from stocktide.operators.outlook import months_ahead
+from stocktide.operators.outlook import months_ahead, with_projection
+from stocktide.operators.sales import PLACE
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
-from stocktide.skew import lookup
+from stocktide.skew import lookup, running_totals
 from stocktide.sources.sites import Site, at_sites, for_each_site
 
 
@@ -36,6 +38,21 @@ def shortages(outlook: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def drop_timing_errors(outlook: DataFrame, settings: Settings) -> DataFrame:
+    """The projected months that the legacy drop timing gets wrong, and whether that hides a shortage."""
+    published = {f"opening_stock_{ahead}": f"published_{ahead}" for ahead in range(1, settings.horizon + 1)}
+    both = with_projection(outlook, replace(settings, drop_timing="legacy")).withColumnsRenamed(published)
+    both = with_projection(both, replace(settings, drop_timing="calendar"))
+    months = F.inline(months_ahead(settings, "published", "opening_stock"))
+    shown, true = F.col("published"), F.col("opening_stock")
+    return (
+        both.select("report", "product_id", "next_drop_date", months)
+        .where(~shown.eqNullSafe(true))
+        .withColumn("hides_shortage", ((shown >= 0) & (true < 0)).eqNullSafe(True))
+        .withColumnRenamed("opening_stock", "by_calendar")
+    )
+
+
 def split_forecast(outlook: DataFrame, settings: Settings) -> DataFrame:
     """Divide a family and size's forecast among its products by their sales of the last 120 days.
 
@@ -61,7 +78,7 @@ def split_forecast(outlook: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def replenishment(outlook: DataFrame, settings: Settings, *, lot: int = 14, lead_months: int = 2) -> DataFrame:
+def replenishment(outlook: DataFrame, settings: Settings) -> DataFrame:
     """Plan each position's purchases month by month, in whole lots that arrive after the lead time.
 
     Quantities are whole cases: demand is rounded up and supply down. Demand that can't be met is lost.
@@ -72,8 +89,8 @@ def replenishment(outlook: DataFrame, settings: Settings, *, lot: int = 14, lead
         opening = F.coalesce(carried, at_least_zero(F.floor("opening_stock_1")))
         demand = at_least_zero(F.ceil(month["forecast"]))
         drop = at_least_zero(F.when(month_of("next_drop_date") == month["month"], F.floor("next_drop_cases")))
-        lots = F.ceil((demand - opening - drop) / lot)
-        purchase = at_least_zero(F.when(month["horizon"] > lead_months, lots * lot))
+        lots = F.ceil((demand - opening - drop) / settings.lot_cases)
+        purchase = at_least_zero(F.when(month["horizon"] > settings.lead_months, lots * settings.lot_cases))
         surplus = opening + drop + purchase - demand
         planned = F.struct(
             month["horizon"].alias("horizon"),
@@ -95,6 +112,41 @@ def replenishment(outlook: DataFrame, settings: Settings, *, lot: int = 14, lead
     return outlook.select("report", "product_id", F.inline(plan))
 
 
+def purchase_payments(plan: DataFrame, costs: DataFrame, terms: DataFrame, settings: Settings) -> DataFrame:
+    """What the purchases of a ``replenishment`` plan cost, by the month in which they have to be paid.
+
+    ``costs`` has each product's family and ``item_cost``, and ``terms`` one row per family. Net terms run
+    from the start of the month of arrival. Prepaid goods are paid when ordered, and all others on arrival.
+    """
+    net_days = F.regexp_extract(F.lower("terms"), r"net (\d{1,3})", 1).try_cast("int")
+    prepaid = F.lower("terms").contains("prepaid")
+    ordered, credit_ends = F.add_months("month", -settings.lead_months), F.date_add("month", or_zero(net_days))
+    due = F.when(prepaid, ordered).otherwise(credit_ends)
+    return (
+        lookup(plan.where(F.col("purchase") > 0).join(costs, "product_id"), terms, ["product_family"])
+        .groupBy(month_of(due).alias("payment_month"))
+        .agg(
+            F.count("*").alias("purchases"),
+            F.sum("purchase").alias("cases"),
+            sum_where(F.isnull("item_cost"), "purchase").alias("uncosted_cases"),
+            money_sum(F.col("purchase") * F.col("item_cost")).cast("double").alias("amount"),
+        )
+    )
+
+
+def allocation(products: DataFrame, lines: DataFrame, sites: Sequence[Site], as_of: date) -> DataFrame:
+    """Serve the orders still to be delivered from their site's stock: earliest delivery, then first keyed in."""
+    queue = ["delivery_date", "created_at", "line_id"]
+    waiting = sales.placed(lines).where(at_sites(sites) & (F.col("delivery_date") > as_of))
+    queued = running_totals(waiting.select(*PLACE, *queue, "cases_sold"), queue, {"cases": F.col("cases_sold")}, PLACE)
+    return (
+        lookup(queued, stock.by_site(products, sites).select(*PLACE, "on_hand"), PLACE)
+        .withColumn("allocated", F.least("cases_sold", at_least_zero(F.col("on_hand") - F.col("cases_before"))))
+        .withColumn("short", F.col("cases_sold") - F.col("allocated"))
+        .select("line_id", *PLACE, "delivery_date", "cases_sold", "allocated", "short")
+    )
+
+
 def _per_site(sites: Sequence[Site], aggregate: Callable[[Column], Column]) -> Column:
     """Aggregate: a map from each site's label to ``aggregate`` of "the row belongs to that site".
 
@@ -134,7 +186,7 @@ def transfers(
         )
         .withColumn("transfer_cases", F.least("need", at_least_zero(still_spare)))
         .where(F.col("need") > 0)
-        .select(*sales.PLACE, "need", "transfer_cases", (F.col("need") - F.col("transfer_cases")).alias("unmet_cases"))
+        .select(*PLACE, "need", "transfer_cases", (F.col("need") - F.col("transfer_cases")).alias("unmet_cases"))
     )
 
 
@@ -158,7 +210,7 @@ def dead_stock(
         .withColumn("last_sale_date", F.try_element_at("last_sales", "report"))
         .where((F.col("on_hand") > 0) & ~lately.holds("last_sale_date").eqNullSafe(True))
         .select(
-            *sales.PLACE,
+            *PLACE,
             "on_hand",
             "inv_value",
             "last_sale_date",
@@ -185,16 +237,16 @@ def safety_stock(
     demand = (
         sales.sold_in(lines, full_weeks_before(as_of, weeks))
         .where(at_sites(sites))
-        .groupBy(*sales.PLACE, week_of("delivery_date"))
+        .groupBy(*PLACE, week_of("delivery_date"))
         .agg(F.sum("cases_sold").alias("cases"))
-        .groupBy(*sales.PLACE)
+        .groupBy(*PLACE)
         .agg((F.sum("cases") / weeks).alias("weekly_mean"), F.sqrt(squares / (weeks - 1)).alias("weekly_sd"))
         .withColumn("safety_stock", service_factor * F.col("weekly_sd") * sqrt(lead_weeks))
         .withColumn("reorder_point", lead_weeks * F.col("weekly_mean") + F.col("safety_stock"))
     )
-    available = stock.by_site(stock.active(products), sites).select(*sales.PLACE, "available")
+    available = stock.by_site(stock.active(products), sites).select(*PLACE, "available")
     return (
-        demand.join(available, list(sales.PLACE))
+        demand.join(available, list(PLACE))
         .withColumn("reorder_now", or_zero("available") < F.col("reorder_point"))
         .drop("available")
     )

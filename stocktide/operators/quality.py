@@ -2,19 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions import parsing
-from stocktide.functions.dates import month_of
-from stocktide.functions.numeric import at_least_zero, or_zero
-from stocktide.functions.periods import Period
-from stocktide.operators import history, ledgers
+from stocktide.functions.dates import midnight, month_of
+from stocktide.functions.numeric import at_least_zero, or_zero, sum_where
+from stocktide.functions.periods import ONE_DAY, Period
+from stocktide.operators import history, ledgers, sales, stock
 from stocktide.operators.history import SERIES
+from stocktide.operators.sales import PLACE
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
-from stocktide.skew import lookup
+from stocktide.skew import latest, lookup
 from stocktide.sources import crm
 from stocktide.sources.sites import Site, at_sites
 
@@ -147,3 +149,44 @@ def reconciliation(
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
     )
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The sales that occur under several line ids, alike in all else, and the cases that the copies add."""
+    content = [name for name in lines.columns if name != "line_id"]
+    return (
+        sales.positive(lines)
+        .groupBy(*content)
+        .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("line_count"))
+        .where(F.col("line_count") > 1)
+        .withColumn("extra_cases", (F.col("line_count") - 1) * F.col("cases_sold"))
+        .select("first_line_id", "invoice_id", *PLACE, "delivery_date", "line_count", "extra_cases")
+    )
+
+
+def samples_in_sales(
+    lines: DataFrame, ar_invoices: DataFrame, products: DataFrame, period: Period, settings: Settings
+) -> DataFrame:
+    """The codes whose ``cases`` in ``period`` include some that were invoiced to sample accounts."""
+    given_away = ar_invoices.where(ledgers.is_sample_account(settings)).select("invoice_id", F.lit(True).alias("free"))
+    sold = lookup(sales.sold_in(lines, period), given_away, ["invoice_id"])
+    totals = {"cases": F.sum("cases_sold"), "sample_cases": sum_where(F.col("free"), "cases_sold")}
+    return (
+        sales.totals_by_code(sold, products, [], totals)
+        .where(F.col("sample_cases") > 0)
+        .withColumn("sample_share", F.col("sample_cases") / F.col("cases"))
+    )
+
+
+def stock_against_feed(products: DataFrame, updates: DataFrame, sites: Sequence[Site], as_of: date) -> DataFrame:
+    """Where the product record's stock on hand isn't the last reading of ``as_of``. Nothing known counts as 0."""
+    stated = stock.by_site(products, sites).select(*PLACE, F.col("on_hand").alias("stated"))
+    known = updates.where(at_sites(sites) & F.isnotnull("on_hand") & (F.col("changed_at") < midnight(as_of + ONE_DAY)))
+    last_read = latest(known, PLACE, ["changed_at", "update_id"]).select(
+        *PLACE, F.col("on_hand").alias("last_reading"), F.col("changed_at").alias("read_at")
+    )
+    return (
+        stated.join(last_read, list(PLACE), "full")
+        .withColumn("difference", or_zero("stated") - or_zero("last_reading"))
+        .where(F.col("difference") != 0)
+    )

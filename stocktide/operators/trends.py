@@ -142,6 +142,28 @@ def linear_fit(sales: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def lapsed_accounts(
+    sales: DataFrame, period: Period, *, min_order_days: int = 5, min_silent_days: int = 30, gaps: float = 3.0
+) -> DataFrame:
+    """The regular customers who, at the end of ``period``, have been silent for over ``gaps`` of their usual gaps."""
+    silent_days, usual_gap = F.col("silent_days"), F.col("usual_gap_days")
+    return (
+        sales.where(period.holds("delivery_date") & (F.col("cases_sold") > 0))
+        .groupBy("account", "delivery_date")
+        .agg(F.sum("cases_sold").alias("cases"))
+        .groupBy("account")
+        .agg(
+            F.count("*").alias("order_days"),
+            F.sum("cases").alias("cases"),
+            F.max("delivery_date").alias("last_order"),
+            ratio(F.datediff(F.max("delivery_date"), F.min("delivery_date")), F.count("*") - 1).alias("usual_gap_days"),
+        )
+        .withColumn("silent_days", F.datediff(F.lit(period.last), "last_order"))
+        .where(F.col("order_days") >= min_order_days)
+        .where((silent_days >= min_silent_days) & (silent_days > gaps * usual_gap))
+    )
+
+
 def volume_by_kind(raw_history: DataFrame, settings: Settings) -> DataFrame:
     """Each family's quarter split into samples, direct shipments, returns and plain sales."""
     cases = F.col("cases_sold")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.periods import months
+from stocktide.functions.periods import months, trailing_days
 from stocktide.operators import credit, history, networks, quality, stock
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import Table, output_folder
@@ -48,6 +48,23 @@ def history_invoice_reconciliation(spark: SparkSession, source_dir: str, setting
     )
 
 
+def stock_feed_reconciliation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show where the stock that the reports start from isn't what the site last reported."""
+    extract = Extract(spark, source_dir)
+    return quality.stock_against_feed(extract.products, extract.stock_updates, extract.sites(), settings.as_of)
+
+
+def unmarked_samples(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how much of each product's last 30 days went to sample accounts, which the reports count as sales."""
+    extract, recently = Extract(spark, source_dir), trailing_days(settings.as_of, 30)
+    return quality.samples_in_sales(extract.invoice_lines, extract.ar_invoices, extract.products, recently, settings)
+
+
+def duplicate_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the sales that were keyed in more than once, and so overstate the pace."""
+    return quality.repeated_lines(Extract(spark, source_dir).invoice_lines)
+
+
 def duplicate_payables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the supplier invoices that were probably keyed in twice."""
     return credit.duplicate_bills(Extract(spark, source_dir).ap_invoices)

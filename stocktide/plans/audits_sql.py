@@ -3,11 +3,14 @@
 from stocktide.plans.loads_sql import ANSWERS
 from stocktide.plans.shared_sql import (
     AP,
+    CODED_SALES,
     COMPLETE_HISTORY,
     LINES,
     PAST_SALES,
     PRODUCTS,
     RAW_HISTORY,
+    READINGS,
+    SITE_STOCK,
     export_date,
     rounded,
 )
@@ -82,6 +85,31 @@ FULL JOIN (
 WHERE month BETWEEN DATE '2024-10-01' AND DATE '2025-09-01' AND (finding <> 'differs' OR abs(difference) > 0.005)
 """
 
+STOCK_FEED_RECONCILIATION = f"""
+SELECT product_id, warehouse, s.on_hand AS stated, r.on_hand AS last_reading, changed_at AS read_at,
+       coalesce(stated, 0) - coalesce(last_reading, 0) AS difference
+FROM {SITE_STOCK} s FULL JOIN (
+    FROM {READINGS} SEMI JOIN warehouses USING (warehouse) WHERE changed_at < TIMESTAMP '2025-10-18'
+    QUALIFY changed_at = max(changed_at) OVER (PARTITION BY product_id, warehouse)
+) r USING (product_id, warehouse)
+WHERE difference <> 0
+"""
+
+UNMARKED_SAMPLES = f"""
+SELECT product_code, sum(cases_sold) AS cases, sum(cases_sold) FILTER (dba ILIKE '%sample%') AS sample_cases,
+       sample_cases / cases AS sample_share
+FROM {CODED_SALES} LEFT JOIN ar_invoices USING (invoice_id)
+WHERE delivery_date BETWEEN DATE '2025-09-17' AND DATE '2025-10-17' GROUP BY product_code HAVING sample_cases > 0
+"""
+
+DUPLICATE_INVOICE_LINES = f"""
+SELECT line_id AS first_line_id, invoice_id, product_id, warehouse, delivery_date, count(*) OVER alike AS line_count,
+       sum(cases_sold) OVER alike - cases_sold AS extra_cases
+FROM {LINES} WHERE cases_sold > 0
+WINDOW alike AS (PARTITION BY invoice_id, product_id, item_name, warehouse, delivery_date, cases_sold, created_at)
+QUALIFY line_count > 1 AND line_id = min(line_id) OVER alike
+"""
+
 DUPLICATE_PAYABLES = f"""
 WITH bills AS (FROM {AP} WHERE doc_type = 'IN')
 SELECT b.bill_id, b.account, b.total, b.status, min(e.bill_id) AS first_bill_id, count(*) AS match_count

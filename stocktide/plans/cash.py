@@ -45,6 +45,11 @@ def receivable_aging(spark: SparkSession, source_dir: str, settings: Settings =
     return credit.aging(receivables, settings.as_of)
 
 
+def days_sales_outstanding(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild what customers owed at each of the last twelve month ends, to show whether collection is slowing."""
+    return credit.month_end_balances(Extract(spark, source_dir).ar_invoices, settings.as_of)
+
+
 def currency_exposure(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how the dollars owed to each foreign-currency supplier move with the exchange rate."""
     owed = _owed(Extract(spark, source_dir), settings)

@@ -64,6 +64,21 @@ FROM (SELECT *, DATE '2025-10-17' - due_date AS days FROM {AR} WHERE {IS_OPEN_RE
 GROUP BY account
 """
 
+DAYS_SALES_OUTSTANDING = f"""
+SELECT month, {cents("total", "invoice_date >= month")}::DOUBLE AS billed,
+       {cents("total", "NOT unpaid AND greatest(invoice_date, paid_date) >= month")}::DOUBLE AS collected,
+       {cents("total", "unpaid")}::DOUBLE AS outstanding,
+       {cents("total", "unpaid AND due_date <= last_day(month)")}::DOUBLE AS overdue,
+       outstanding / nullif(billed, 0) * day(last_day(month)) AS days_outstanding
+FROM (
+    SELECT *, coalesce(paid_date > last_day(month), true) AS unpaid
+    FROM (SELECT unnest(range(DATE '2024-10-01', DATE '2025-10-01', INTERVAL 1 MONTH))::DATE AS month)
+    JOIN {AR} ON invoice_date <= last_day(month)
+    WHERE status IN ('O', 'C') AND total > 0 AND due_date IS NOT NULL
+)
+GROUP BY month
+"""
+
 CURRENCY_EXPOSURE = f"""
 WITH valued AS (
     SELECT account, scenario, {rounded("((total - amount_paid) / nullif(doc_rate, 0)) * rate", 2)} AS worth,

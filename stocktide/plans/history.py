@@ -75,6 +75,11 @@ def returns_and_samples(spark: SparkSession, source_dir: str, settings: Settings
     return trends.volume_by_kind(Extract(spark, source_dir).sales_history, settings)
 
 
+def lapsed_customers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the regular customers who have stopped ordering, but whose past orders still lift the forecast."""
+    return trends.lapsed_accounts(past_sales(spark, source_dir, settings), settings.history)
+
+
 def families_sold_together(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the families that customers order together, and that belong at the same sites."""
     return networks.sold_together(past_sales(spark, source_dir, settings))

@@ -105,6 +105,14 @@ SELECT *, returned_cases / nullif(sold_cases, 0) AS return_rate FROM (
 )
 """
 
+LAPSED_CUSTOMERS = f"""
+SELECT account, count(DISTINCT delivery_date) AS order_days, sum(cases_sold) AS cases,
+       max(delivery_date) AS last_order, (last_order - min(delivery_date)) / (order_days - 1) AS usual_gap_days,
+       (DATE '2025-09-30' - last_order)::INT AS silent_days
+FROM {_THREE_YEARS} WHERE cases_sold > 0 GROUP BY account
+HAVING order_days >= 5 AND silent_days >= 30 AND silent_days > 3 * usual_gap_days
+"""
+
 FAMILIES_SOLD_TOGETHER = f"""
 WITH held AS (
     SELECT *, count(*) OVER (PARTITION BY product_family) AS invoices

@@ -21,6 +21,12 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, output_dir: str | N
     return monitor.catch_up(extract.stream("invoice_lines"))
 
 
+def stream_order_intake(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the orders keyed in for each site hour by hour, and those that were keyed in after delivery."""
+    extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "order_intake")
+    return streaming.OrderIntake(spark, folder, extract.sites()).catch_up(extract.stream("invoice_lines"))
+
+
 def stream_history_files(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

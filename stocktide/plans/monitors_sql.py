@@ -3,13 +3,29 @@
 from stocktide.plans.cash_sql import BUCKET, IS_OPEN_RECEIVABLE
 from stocktide.plans.loads_sql import CRM_RECEIVABLE_EXTRACT, EXPORTED_SALES, INVOICE_LINE_MERGE, newest_records
 from stocktide.plans.sales_sql import T30
-from stocktide.plans.shared_sql import AR, CODED_SALES, IS_PLACED, PLACED_SALES, READINGS, cases_between, cents, rounded
+from stocktide.plans.shared_sql import (
+    AR,
+    CODED_SALES,
+    IS_PLACED,
+    LINES,
+    PLACED_SALES,
+    READINGS,
+    cases_between,
+    cents,
+    rounded,
+)
 
 STREAM_DAILY_SALES = f"""
 SELECT product_code, warehouse, delivery_date, sum(cases_sold) AS cases, count(*) AS line_count
 FROM {CODED_SALES} GROUP BY ALL
 """
 
+STREAM_ORDER_INTAKE = f"""
+SELECT warehouse, date_trunc('hour', created_at) AS hour_start, count(*) AS line_count, sum(cases_sold) AS cases,
+       count(*) FILTER (created_at::DATE > delivery_date) AS keyed_late
+FROM {LINES} JOIN warehouses USING (warehouse) WHERE cases_sold > 0 GROUP BY ALL
+"""
+
 STREAM_HISTORY_FILES = f"""
 SELECT product_family, size, month, sum(cases_sold) AS cases, count(*) AS line_count, max(file_id) AS last_file_id
 FROM {EXPORTED_SALES} GROUP BY ALL

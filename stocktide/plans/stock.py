@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.dates import midnight, month_name
 from stocktide.functions.periods import ONE_DAY, quarter
-from stocktide.operators import history, levels, outlook, planning, stock
+from stocktide.operators import history, levels, outlook, planning, stock, terms
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import output_folder
 from stocktide.sources import Extract
@@ -60,6 +60,11 @@ def projected_stock_calendar(spark: SparkSession, source_dir: str, settings: Set
     return projected_stock(spark, source_dir, _by_calendar(settings))
 
 
+def drop_timing_impact(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the projections that change when drops are counted by the calendar, before switching over to that."""
+    return planning.drop_timing_errors(outlook_of(Extract(spark, source_dir), settings), settings)
+
+
 def stockout_outlook(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the products projected to run out within the horizon, company-wide or at a site, and when."""
     return planning.shortages(outlook_of(Extract(spark, source_dir), _by_calendar(settings)), settings)
@@ -72,11 +77,26 @@ def forecast_split_by_product(spark: SparkSession, source_dir: str, settings: Se
 
 
 def replenishment_plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Plan the company's purchases month by month, in whole lots and with two months of lead time."""
+    """Plan the company's purchases month by month, in whole lots that arrive after the lead time."""
     company = outlook_of(Extract(spark, source_dir), _by_calendar(settings), [COMPANY])
     return planning.replenishment(company, settings).drop("report")
 
 
+def purchase_cash_plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Price the planned purchases and date their payment, which the cash flow of open items can't show yet."""
+    extract = Extract(spark, source_dir)
+    receiving = [site for site in extract.sites() if site.receives_drops]
+    costs = stock.by_site(extract.products, receiving[:1]).select("product_id", "product_family", "item_cost")
+    plan = replenishment_plan(spark, source_dir, settings)
+    return planning.purchase_payments(plan, costs, terms.latest_terms(extract.po_lines, settings), settings)
+
+
+def order_allocation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which of the orders still to be delivered their site's stock can fill, and which fall short."""
+    extract = Extract(spark, source_dir)
+    return planning.allocation(extract.products, extract.invoice_lines, extract.sites(), settings.as_of)
+
+
 def transfer_plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Share the receiving site's spare stock among the others, so that each nears two months of cover."""
     extract = Extract(spark, source_dir)
@@ -116,6 +136,17 @@ def stockout_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     return levels.stockout_spells(levels.readings(extract.stock_updates), extract.invoice_lines)
 
 
+def lost_sales_estimate(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate the cases that went unordered in the last full quarter because a site was out of stock."""
+    extract = Extract(spark, source_dir)
+    return levels.lost_sales(levels.readings(extract.stock_updates), extract.invoice_lines, quarter(settings.as_of, -1))
+
+
+def stock_aging(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split each site's stock by how long it has lain there, to find old cases behind a product that still sells."""
+    return levels.stock_ages(levels.readings(Extract(spark, source_dir).stock_updates), settings.as_of)
+
+
 def sales_against_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each order line the stock known when it was keyed in, and mark those that exceeded it."""
     extract = Extract(spark, source_dir)

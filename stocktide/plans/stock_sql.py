@@ -1,8 +1,19 @@
 """What the jobs of ``stock`` return, in DuckDB's SQL."""
 
 from stocktide.plans.history_sql import TREND_YOY
+from stocktide.plans.purchasing_sql import LATEST_TERMS
 from stocktide.plans.sales_sql import PACED_POSITIONS, T30
-from stocktide.plans.shared_sql import LINES, PAST_SALES, PLACED_SALES, READINGS, SITE_STOCK, cases_between, rounded
+from stocktide.plans.shared_sql import (
+    LINES,
+    PAST_SALES,
+    PLACED_SALES,
+    PRODUCTS,
+    READINGS,
+    SITE_STOCK,
+    cases_between,
+    cents,
+    rounded,
+)
 
 STOCK_BY_WAREHOUSE = f"""
 SELECT product_id, warehouse, label, product_code, item_cost, on_hand, committed, available, inv_value, on_order
@@ -72,6 +83,13 @@ CALENDAR_PROJECTION = _projection(
 PROJECTED_STOCK = f"SELECT report, product_id, horizon, month, opening_stock FROM {LEGACY_PROJECTION}"
 PROJECTED_STOCK_CALENDAR = f"SELECT report, product_id, horizon, month, opening_stock FROM {CALENDAR_PROJECTION}"
 
+DROP_TIMING_IMPACT = f"""
+SELECT report, product_id, l.next_drop_date, horizon, l.month, l.opening_stock AS published,
+       c.opening_stock AS by_calendar, coalesce(published >= 0 AND by_calendar < 0, false) AS hides_shortage
+FROM {LEGACY_PROJECTION} l JOIN {CALENDAR_PROJECTION} c USING (report, product_id, horizon)
+WHERE published IS DISTINCT FROM by_calendar
+"""
+
 STOCKOUT_OUTLOOK = f"""
 SELECT report, product_id, min(month) FILTER (opening_stock < 0) AS first_short_month,
        count(*) FILTER (opening_stock < 0)::INT AS short_months, -min(opening_stock) AS worst_shortfall,
@@ -109,6 +127,30 @@ SELECT *, greatest(demand - opening - drop_cases - purchase, 0) AS lost,
 FROM planned
 """
 
+PURCHASE_CASH_PLAN = f"""
+SELECT date_trunc('month', due)::DATE AS payment_month, count(*) AS purchases, sum(purchase)::BIGINT AS cases,
+       sum(if(nj_item_cost IS NULL, purchase, 0))::BIGINT AS uncosted_cases,
+       {cents("purchase * nj_item_cost")}::DOUBLE AS amount
+FROM (
+    SELECT *, CASE WHEN terms ILIKE '%prepaid%' THEN month - INTERVAL 2 MONTH
+                   WHEN lower(terms) GLOB '*net [0-9]*'
+                       THEN month + regexp_extract(lower(terms), 'net ([0-9][0-9]?[0-9]?)', 1)::INT
+                   ELSE month END AS due
+    FROM ({REPLENISHMENT_PLAN}) JOIN {PRODUCTS} USING (product_id) LEFT JOIN ({LATEST_TERMS}) USING (product_family)
+    WHERE purchase > 0
+)
+GROUP BY 1
+"""
+
+ORDER_ALLOCATION = f"""
+SELECT line_id, product_id, warehouse, delivery_date, cases_sold,
+       greatest(0, least(cases_sold, coalesce(on_hand, 0) + cases_sold - sum(cases_sold) OVER queue)) AS allocated,
+       cases_sold - allocated AS short
+FROM {PLACED_SALES} SEMI JOIN warehouses USING (warehouse) LEFT JOIN {SITE_STOCK} USING (product_id, warehouse)
+WHERE delivery_date > DATE '2025-10-17'
+WINDOW queue AS (PARTITION BY product_id, warehouse ORDER BY delivery_date, created_at, line_id)
+"""
+
 TRANSFER_PLAN = f"""
 WITH cover AS (
     SELECT product_id, warehouse, label, wh_no, coalesce(available, 0) AS available, {T30} AS t30
@@ -180,6 +222,43 @@ LEFT JOIN {LINES} l ON l.product_id = s.product_id AND l.warehouse = s.warehouse
 WHERE state GROUP BY ALL
 """
 
+LOST_SALES_ESTIMATE = f"""
+WITH phases AS (
+    SELECT product_id, warehouse, state AS is_out, greatest(valid_from, TIMESTAMP '2025-07-01') AS since,
+           least(valid_to, TIMESTAMP '2025-10-01') AS till, (epoch_us(till) - epoch_us(since)) / 86400e6 AS days
+    FROM {_runs("on_hand <= 0")} WHERE since < till
+), ordered AS (
+    SELECT *, (
+        SELECT coalesce(sum(cases_sold), 0) FROM {LINES} l
+        WHERE l.product_id = p.product_id AND l.warehouse = p.warehouse AND cases_sold > 0
+            AND created_at >= since AND created_at < till
+    ) AS cases
+    FROM phases p
+)
+SELECT product_id, warehouse, sum(if(is_out, 0, days)) AS days_in_stock, sum(if(is_out, days, 0)) AS days_out,
+       sum(if(is_out, 0, cases)) AS ordered_in_stock, sum(if(is_out, cases, 0)) AS ordered_while_out,
+       CASE WHEN days_in_stock >= 14
+            THEN greatest(0, ordered_in_stock / days_in_stock * days_out - ordered_while_out) END AS lost_cases
+FROM ordered GROUP BY product_id, warehouse HAVING days_out > 0
+"""
+
+STOCK_AGING = f"""
+WITH moves AS (
+    SELECT *, greatest(on_hand, 0) - greatest(lag(on_hand) OVER timeline, 0) AS move
+    FROM {READINGS} WHERE changed_at < TIMESTAMP '2025-10-18'
+    WINDOW timeline AS (PARTITION BY product_id, warehouse ORDER BY changed_at)
+), layers AS (
+    SELECT product_id, warehouse, DATE '2025-10-17' - changed_at::DATE AS age,
+           least(move, sum(greatest(move, 0)) OVER (PARTITION BY product_id, warehouse ORDER BY changed_at)
+                       + sum(least(move, 0)) OVER (PARTITION BY product_id, warehouse)) AS unsold
+    FROM moves
+)
+SELECT product_id, warehouse, sum(unsold) AS on_hand, sum(if(age <= 30, unsold, 0)) AS cases_0_30,
+       sum(if(age BETWEEN 31 AND 90, unsold, 0)) AS cases_31_90, sum(if(age > 90, unsold, 0)) AS cases_over_90,
+       sum(unsold * age) / sum(unsold) AS average_age_days
+FROM layers WHERE unsold > 0 GROUP BY product_id, warehouse
+"""
+
 SALES_AGAINST_STOCK = f"""
 SELECT line_id, cases_sold, update_id, on_hand - coalesce(committed, 0) AS available,
        cases_sold > available AS oversold

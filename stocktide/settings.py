@@ -29,6 +29,8 @@ class Settings:
         terms: Whether the company report repeats a product for ``all`` payment terms of its family,
             or shows only the ``latest``.
         aging_months: Open items due this many months back, or more, are pooled in one bucket.
+        lot_cases: Purchases come in multiples of this many cases.
+        lead_months: How many months pass between ordering goods and their arrival.
         readings_begin: The day on which the sites began to send stock readings.
         home_currency: The currency mark of documents that need no conversion.
         exchange_rate: Dollars per euro, applied to every other document.
@@ -45,6 +47,8 @@ class Settings:
     drop_timing: DropTiming = "legacy"
     terms: TermsChoice = "all"
     aging_months: int = 3
+    lot_cases: int = 14
+    lead_months: int = 2
     readings_begin: date = date(2025, 4, 1)
 
     # Rates and codes as the business enters them in its CRM.
@@ -61,6 +65,8 @@ class Settings:
             raise ValueError(f"horizon must be {MIN_HORIZON} to {MAX_HORIZON} months, not {self.horizon}")
         if self.history_months < 24:
             raise ValueError("history_months must cover at least two years, to compare one with the other")
+        if self.lot_cases < 1:
+            raise ValueError(f"lot_cases must be at least 1, not {self.lot_cases}")
         if self.drop_timing not in get_args(DropTiming):
             raise ValueError(f"drop_timing must be one of {get_args(DropTiming)}, not {self.drop_timing!r}")
         if self.terms not in get_args(TermsChoice):

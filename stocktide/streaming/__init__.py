@@ -3,7 +3,7 @@
 from stocktide.streaming.history import MonthlyExportTotals
 from stocktide.streaming.monitor import Monitor
 from stocktide.streaming.receivables import ReceivableBuckets
-from stocktide.streaming.sales import DailySales, LiveSalesWindows, SellingSpells, SurgeAlerts
+from stocktide.streaming.sales import DailySales, LiveSalesWindows, OrderIntake, SellingSpells, SurgeAlerts
 from stocktide.streaming.stock import FeedHealth, StockCover, UnpostedDeliveries
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "LiveSalesWindows",
     "Monitor",
     "MonthlyExportTotals",
+    "OrderIntake",
     "ReceivableBuckets",
     "SellingSpells",
     "StockCover",

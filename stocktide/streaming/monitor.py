@@ -1,8 +1,8 @@
 """What all streaming jobs share: the query, its checkpoint and exactly-once table updates.
 
-Lines are keyed in weeks after delivery and none may be lost, so no watermark could ever close a window,
-and Spark's state store would grow without end. The state lives in the stored tables instead, and each
-micro-batch rewrites only the part of them that it touches.
+Lines are keyed in weeks after delivery and none may be lost, so no watermark could ever close a window.
+State per product or line would grow in Spark's state store without end. It lives in the stored tables
+instead, and each micro-batch rewrites only the part of them that it touches.
 
 After a stop, Spark replays the unfinished micro-batch under the same id. Every table records the id of
 its last batch in the same commit as the rows, and so knows to skip it.
@@ -22,6 +22,8 @@ from stocktide.stores.records import RecordTable
 class Monitor(ABC):
     """A streaming job whose tables and checkpoint lie in one folder, and must be kept or moved together."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
@@ -44,6 +46,7 @@ class Monitor(ABC):
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self.apply)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**trigger)
             .start()

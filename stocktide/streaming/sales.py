@@ -1,6 +1,6 @@
 """Monitors over the stream of invoice lines and the feed of changes to them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from stocktide.functions.numeric import EXACT, exact, or_zero
 from stocktide.operators import sales, signals
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import Table, materialize
+from stocktide.skew import latest
+from stocktide.sources.sites import Site, at_sites
 from stocktide.stores.invoice_lines import InvoiceLineStore, as_versions
 from stocktide.stores.records import RecordTable
 from stocktide.streaming.monitor import Monitor, is_due, signed_versions, summed_by
@@ -46,6 +48,42 @@ class DailySales(_LineMonitor):
         return self.days.read()
 
 
+class OrderIntake(Monitor):
+    """The sales keyed in for each site in each hour, and how many of them had been delivered already.
+
+    There is one figure per site and hour, however large the business. So Spark's state store can hold them
+    all, and a batch emits just the hours that it changed.
+    """
+
+    output_mode = "update"
+    _HOUR = ("warehouse", "hour_start")
+
+    def __init__(self, spark: SparkSession, folder: str, sites: Sequence[Site]) -> None:
+        super().__init__(spark, folder)
+        self._sites = sites
+        schema = "warehouse string, hour_start timestamp_ntz, line_count bigint, cases double, keyed_late bigint"
+        self.hours = Table(spark, f"{folder}/hours", month_of("hour_start"), schema)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            sales.positive(stream)
+            .where(at_sites(self._sites))
+            .groupBy("warehouse", F.window("created_at", "1 hour")["start"].alias("hour_start"))
+            .agg(
+                F.count("*").alias("line_count"),
+                F.sum("cases_sold").alias("cases"),
+                F.count_if(F.col("created_at").cast("date") > F.col("delivery_date")).alias("keyed_late"),
+            )
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # An hour's line count only grows, so the greater one is the newer, also in a replay.
+        self.hours.merge(batch, lambda hours: latest(hours, self._HOUR, ["line_count"]))
+
+    def result(self) -> DataFrame:
+        return self.hours.read()
+
+
 class SurgeAlerts(_LineMonitor):
     """Alerts on the days when a product's sales at a site surge or stop, revised when late lines arrive.
 

@@ -60,11 +60,13 @@ def awkward_tables(seed=7):
     changes = [_change(dice, number) for number in range(1, 250)]
     updates = [_update(dice, number) for number in range(1, 900)]
     history = [_past_sale(dice) for _ in range(2500)]
+    history += [{**_past_sale(dice), "account": "Gone", "delivery_date": f"3/{day}/2024"} for day in range(1, 25)]
+    lines = [{**_line(dice), "created_at": dice.instant()} for _ in range(1450)]
     return {
         "products": [_product(dice) for _ in range(40)],
         "sales_history": history + history[:100],
         "history_csv_lines": [line for file_id in (1, 2, 3) for line in _export(dice, file_id)],
-        "invoice_lines": [{**_line(dice), "created_at": dice.instant()} for _ in range(1500)],
+        "invoice_lines": lines + lines[:30] + lines[:20],
         "invoice_line_changes": changes + changes[::4],
         "stock_updates": updates + updates[::5] + updates[:1] * 200,
         "ar_invoices": [_receivable(dice) for _ in range(300)],

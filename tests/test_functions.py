@@ -110,7 +110,8 @@ def test_full_weeks_run_from_monday_to_the_last_sunday_before(day, count):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"horizon": 12}, {"horizon": 3}, {"history_months": 12}, {"drop_timing": "soon"}, {"terms": "any"}]
+    "wrong",
+    [{"horizon": 12}, {"horizon": 3}, {"history_months": 12}, {"lot_cases": 0}, {"drop_timing": "x"}, {"terms": "x"}],
 )
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):

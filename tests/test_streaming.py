@@ -21,6 +21,7 @@ from tests.support.sources import HEADER, add_file
 
 STREAMED_TABLES = {
     monitors.stream_daily_sales: ["invoice_lines"],
+    monitors.stream_order_intake: ["invoice_lines"],
     monitors.stream_history_files: ["history_csv_lines"],
     monitors.stream_sales_windows: ["invoice_line_changes"],
     monitors.stream_surge_alerts: ["invoice_lines"],
