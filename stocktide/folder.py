@@ -45,12 +45,19 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer has created {target.toString()}")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self._root.toString())
+    def _entries(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._path_type(self._root, pattern)) or []
+
+
+class ScratchFolder(Folder):
+    """A new folder with a random name inside ``parent``. It is removed at the latest when the run ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
-    def _entries(self, pattern: str) -> Sequence[Any]:
-        return self._files.globStatus(self._path_type(self._root, pattern)) or []
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -2,14 +2,19 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.folder import Folder
+from stocktide.folder import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without it."""
@@ -36,7 +41,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size, and so broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
-    Folder(spark, folder).create_for_this_run()
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = ScratchFolder(spark, shared_folder(spark))
+    _short_lived.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove whatever is materialized inside the block when it ends, so that a long run doesn't pile copies up."""
+    made: list[ScratchFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()

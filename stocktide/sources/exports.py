@@ -1,9 +1,12 @@
 """Reads CSV exports of past sales, either as files or as numbered lines of text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stocktide.functions import parsing
+from stocktide.functions.numeric import or_zero
+from stocktide.sinks import materialize
 from stocktide.sources.conform import conform
 from stocktide.sources.schemas import SALES_HISTORY, ddl
 
@@ -32,9 +35,9 @@ _READERS = {
     "cases_sold": parsing.plain_decimal,
 }
 
-# A field is quoted, with inner quotes doubled, or runs to the next comma. Possessive matching keeps
-# long fields from overflowing the stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# A field is quoted, with inner quotes doubled, or runs to the next comma and leaves no quote open.
+# Possessive matching keeps long fields from overflowing the stack.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,"]++|"[^,"]*+")*+)'
 _WELL_FORMED = rf"{_FIELD}(?:,{_FIELD}){{{len(COLUMNS) - 1}}}"
 
 
@@ -51,6 +54,36 @@ def read_export_files(spark: SparkSession, path: str, *, multi_line: bool = Fals
     return conform(rows, {**SALES_HISTORY, **further}, path, from_text=True)
 
 
+def file_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files under ``path``, each with its file's id and the offset of its part of the file.
+
+    A file's id is the digits in its name, so ``sales-2025-09-07.csv`` is 20250907. No two may have the same.
+    """
+    name = F.col("_metadata.file_name")
+    # The name is URL-encoded, so a space in it reads %20.
+    digits = F.regexp_replace(name, r"%\p{XDigit}{2}|\D", "")
+    no_id = F.raise_error(F.concat(F.lit("an export needs 1 to 18 digits in its name: "), name))
+    return reader.text(path).select(
+        F.coalesce(parsing.whole_number(digits), no_id).alias("file_id"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("value").alias("line"),
+    )
+
+
+def numbered(text: DataFrame) -> DataFrame:
+    """Number the lines of ``file_text`` from 1 in each file, even if many tasks read one file."""
+    in_read_order = materialize(text.withColumn("position", F.monotonically_increasing_id()))
+    part = ["file_id", "offset"]
+    earlier_parts = Window.partitionBy("file_id").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        in_read_order.groupBy(*part)
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+        .select(*part, (or_zero(F.sum("lines").over(earlier_parts)) + 1 - F.col("first")).alias("shift"))
+    )
+    line_no = F.col("position") + F.col("shift")
+    return in_read_order.join(materialize(shifts), part).select("file_id", line_no.alias("line_no"), "line")
+
+
 def _fields(line: Column) -> Column:
     """A line's fields as a struct of text, or null if it isn't a well-formed record."""
     return F.when(parsing.matches(line, _WELL_FORMED), F.from_csv(line, LINE_SCHEMA, CSV_DIALECT))

@@ -54,6 +54,8 @@ class Extract:
         path = f"{self._folder}/{name}.{file_format}"
         if (name, file_format) == ("sales_history", "csv"):
             return exports.read_export_files(self.spark, path)
+        if (name, file_format) == ("history_csv_lines", "csv"):
+            return exports.numbered(exports.file_text(self.spark.read, path))
         stored = self.spark.read.load(path, file_format, **FORMATS[file_format])
         if file_format == "json" and "records" in stored.columns:
             stored = stored.select(F.inline("records"))
@@ -63,15 +65,19 @@ class Extract:
     def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its files, those that land later included.
 
+        A folder of CSV exports comes as ``exports.file_text``, since only a batch of lines can be numbered.
         ``max_bytes_per_batch`` splits a backlog into several micro-batches.
         """
-        conform(self.spark.read.parquet(f"{self._folder}/{name}.parquet"), TABLES[name], name)
         # By default Spark skips a file that lands with a modification time a week behind the newest.
-        reader = self.spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # A file stream takes a single file only through a glob pattern, which suits a folder as well.
-        return conform(reader.parquet(f"{self._folder}/{{{name}}}.parquet"), TABLES[name], name)
+        pattern = f"{self._folder}/{{{name}}}"
+        if (name, self._format_of(name)) == ("history_csv_lines", "csv"):
+            return exports.file_text(reader, f"{pattern}.csv")
+        conform(self.spark.read.parquet(f"{pattern}.parquet"), TABLES[name], name)
+        return conform(reader.schema(ddl(TABLES[name])).parquet(f"{pattern}.parquet"), TABLES[name], name)
 
     def sites(self) -> list[Site]:
         """The managed sites, in display order."""

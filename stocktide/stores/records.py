@@ -40,9 +40,15 @@ class RecordTable:
         if not self._settled.exists():
             self._settled.replace(records)
 
+    def replace(self, records: DataFrame, **notes: Any) -> None:
+        """Make ``records``, one per key, the settled ones and forget the recent batches."""
+        self._settled.replace(records, **notes)
+        if self._recent.exists():
+            self._recent.replace(records.limit(0), **notes)
+
     def note(self, name: str, default: Any = None) -> Any:
-        """A value that was committed with a batch."""
-        return self._recent.note(name, default)
+        """A value that was committed with the records."""
+        return self._recent.note(name, self._settled.note(name, default))
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The current one among each record's ``versions``."""
@@ -57,8 +63,7 @@ class RecordTable:
     def settle(self) -> None:
         """Fold the recent batches into the settled records. A stop halfway only leaves harmless repeats."""
         if self._recent.exists():
-            self._settled.replace(self.read())
-            self._recent.replace(self._recent.read().limit(0))
+            self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The current version of every record. Records without recent changes pass straight through."""

@@ -23,7 +23,7 @@ class MonthlyExportTotals(Monitor):
         self.totals = Table(spark, f"{folder}/totals", F.col("month"), schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.distinct()
+        lines = batch.distinct() if "line_no" in batch.columns else exports.numbered(batch)
         parsed = materialize(exports.parse_lines(lines))
         # The totals go first, since a replay must still find this batch's lines to be new.
         if is_due(self.totals, batch_id):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.sinks import Table
+from stocktide.sinks.workspace import short_lived_copies
 from stocktide.stores.records import RecordTable
 
 
@@ -45,7 +46,7 @@ class Monitor(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._take_in)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**trigger)
@@ -57,10 +58,17 @@ class Monitor(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_copies():
+            self.apply(batch, batch_id)
+
 
 def is_due(table: Table | RecordTable, batch_id: int) -> bool:
     """Whether ``table`` has yet to take in this micro-batch. It must be committed with ``batch=batch_id``."""
-    return table.note("batch", -1) < batch_id
+    last = table.note("batch", -1)
+    if last > batch_id:
+        raise RuntimeError(f"the checkpoint is at batch {batch_id}, behind a table at {last}: it was lost or replaced")
+    return last < batch_id
 
 
 def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -157,8 +157,8 @@ class SellingSpells(_LineMonitor):
 class LiveSalesWindows(Monitor):
     """Trailing sales through a given day, kept right while lines are added, corrected and deleted.
 
-    Each ``through`` date has its own totals, which start from the stored lines as they then are. So the
-    date can be moved forward between runs.
+    Each ``through`` date has its own totals, which are rebuilt from the stored lines if they have missed a
+    batch. So the date can be moved between runs.
     """
 
     WINDOW_DAYS = (7, 30, 120)
@@ -169,8 +169,10 @@ class LiveSalesWindows(Monitor):
         self.lines = InvoiceLineStore(spark, f"{folder}/lines")
         self.totals = RecordTable(spark, f"{folder}/totals/{through}", PLACE, ["batch"])
         self.lines.start_from(extracted_lines)
-        stored = self.lines.records.read().withColumn("sign", F.lit(1))
-        self.totals.start_from(self._as_totals(self._contributions(stored), batch_id=-1))
+        applied = self.lines.records.note("batch", -1)
+        if self.totals.note("batch", -2) < applied:
+            stored = self.lines.records.read().withColumn("sign", F.lit(1))
+            self.totals.replace(self._as_totals(self._contributions(stored), applied), batch=applied)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return as_versions(stream)
@@ -182,7 +184,7 @@ class LiveSalesWindows(Monitor):
             moves = materialize(summed_by(PLACE)(self._contributions(signed_versions(self.lines.records, changes))))
             together = moves.unionByName(self.totals.read_some(moves).drop("batch"))
             self.totals.upsert(self._as_totals(together, batch_id), batch=batch_id)
-        self.lines.records.upsert(changes)
+        self.lines.records.upsert(changes, batch=batch_id)
 
     def result(self) -> DataFrame:
         selling = self.totals.read().where(F.col("line_count") > 0)

@@ -86,6 +86,21 @@ def test_an_implausibly_long_site_list_is_refused(spark, source):
         Extract(spark, source(warehouses=sites)).sites()
 
 
+def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    files = {20250907: [f"line {number}" * (number % 3) for number in range(900)], 8: ["only line"]}
+    folder = tmp_path / "history_csv_lines.csv"
+    folder.mkdir()
+    (folder / "sales-2025-09-07.csv").write_bytes("\r\n".join(files[20250907]).encode())
+    (folder / "week 8.csv").write_text("only line\n")
+    expected = [(file_id, *line) for file_id, lines in files.items() for line in enumerate(lines, 1)]
+    assert_same_rows(Extract(spark, tmp_path).history_csv_lines.collect(), expected)
+
+    (folder / "latest.csv").write_text("no id\n")
+    with pytest.raises(Exception, match="digits in its name: latest.csv"):
+        Extract(spark, tmp_path).table("history_csv_lines")
+
+
 def export_lines(spark, *lines):
     numbered = [{"file_id": 1, "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
     return frame(spark, "history_csv_lines", numbered)
@@ -98,6 +113,7 @@ def test_each_export_line_gets_the_first_status_that_applies(spark):
         "1,C1,Ridge,750,SBC1,9/1/2025,2": "malformed",
         "1,C1,Ridge,750,SBC1,9/1/2025,2,N,": "malformed",
         '1,C1,Ridge,750,SBC1,9/1/2025,2,"N': "malformed",
+        '1,C1,Ri"dge,750,SBC1,9/1/2025,2,N': "malformed",
         " ": "malformed",
         'x,"",Ridge,750,SBC1,9/1/2025,2,N': "incomplete",
         ",,,,,,,": "incomplete",

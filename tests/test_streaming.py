@@ -2,9 +2,11 @@
 
 import os
 import random
+import shutil
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -112,7 +114,7 @@ def test_silence_raises_an_alert_as_time_passes_and_a_late_line_withdraws_it(spa
     assert alerts(5) == [surge]
 
 
-def test_a_line_that_moves_leaves_nothing_behind_and_the_windows_can_move_on(spark, source, tmp_path):
+def test_a_line_that_moves_leaves_nothing_behind_and_the_windows_can_be_moved(spark, source, tmp_path):
     def windows(day):
         through = date(2025, 10, day)
         return tuples(monitors.stream_sales_windows(spark, folder, DEFAULTS, str(tmp_path), through=through))
@@ -123,7 +125,9 @@ def test_a_line_that_moves_leaves_nothing_behind_and_the_windows_can_move_on(spa
     moved = {**sale, "warehouse": "CAW1", "changed_at": "2025-10-18", "published_at": "2025-10-18"}
     add_file(folder, "invoice_line_changes", [moved])
     assert windows(18) == [(1, "CAW1", 0.1, 0.1, 0.1)]
-    assert windows(23) == [(1, "CAW1", 0.0, 0.1, 0.1)]
+    add_file(folder, "invoice_line_changes", [{**moved, "change_id": 2, "cases_sold": 0.3}])
+    assert windows(23) == [(1, "CAW1", 0.0, 0.3, 0.3)]
+    assert windows(18) == [(1, "CAW1", 0.3, 0.3, 0.3)]
 
 
 def test_an_export_that_lands_twice_counts_once(spark, source, tmp_path):
@@ -137,6 +141,29 @@ def test_an_export_that_lands_twice_counts_once(spark, source, tmp_path):
     assert tuples(ExportStore(spark, f"{tmp_path}/export_totals").quarantine.read(), "line") == [("End of report",)]
 
 
+def test_csv_files_are_picked_up_as_they_land(spark, tmp_path):
+    landing = tmp_path / "history_csv_lines.csv"
+    landing.mkdir()
+    for week in (36, 37):
+        (landing / f"week-{week}.csv").write_text(f"{HEADER}\n1,C1,Ridge,750,SBC1,9/1/2025,{week},N\n")
+        totals = monitors.stream_history_files(spark, str(tmp_path), DEFAULTS, str(tmp_path / "output"))
+    assert tuples(totals, "cases", "line_count", "last_file_id") == [(73.0, 2, 37)]
+
+
+def test_a_lost_checkpoint_stops_the_job_and_no_batch_leaves_working_copies(spark, source, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    copies = set(shared.glob("scratch-*"))
+    folder = source()
+    for day in ("2025-01-01", "2025-06-01"):
+        add_file(folder, "invoice_lines", [{"delivery_date": day}])
+        monitors.stream_selling_spells(spark, folder, str(tmp_path / "original"))
+    assert set(shared.glob("scratch-*")) == copies
+
+    shutil.copytree(tmp_path / "original", tmp_path / "moved", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="lost or replaced"):
+        monitors.stream_selling_spells(spark, folder, str(tmp_path / "moved"))
+
+
 def test_a_reading_on_the_first_of_a_month_posts_the_last_delivery_of_the_month_before(spark, source, tmp_path):
     def unposted():
         deliveries = monitors.stream_unposted_deliveries(spark, folder, DEFAULTS, str(tmp_path))
