@@ -2,16 +2,24 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from stocktide import catalog
+from stocktide.functions.periods import Period
 from stocktide.plans import reports
 from stocktide.session import build_session
-from stocktide.settings import DEFAULTS, Settings
+from stocktide.settings import Settings
 from stocktide.sinks import Table, output_folder
-from stocktide.sources import SchemaError
+
+_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    Period | None: Period.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -20,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, SchemaError, reports.UnknownReportError, argparse.ArgumentTypeError) as error:
+    except (FileNotFoundError, ValueError, reports.UnknownReportError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -39,10 +47,13 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = catalog.jobs()[arguments.job]
+    parameters = inspect.signature(job).parameters
     offered = {"settings": _settings(arguments), "output_dir": arguments.output}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    taken = {name: value for name, value in offered.items() if name in parameters}
+    options = _assigned(arguments.option, [each for each in parameters.values() if each.kind is each.KEYWORD_ONLY])
+
     spark = build_session(arguments.master)
-    result = job(spark, arguments.source, **taken)
+    result = job(spark, arguments.source, **taken, **options)
     if arguments.output and "output_dir" not in taken:
         table = Table(spark, output_folder(spark, arguments.output, f"results/{arguments.job}"))
         table.replace(result, as_of=arguments.as_of.isoformat())
@@ -51,17 +62,19 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
-    defaults, chosen = asdict(DEFAULTS), {"as_of": arguments.as_of}
-    try:
-        for assignment in arguments.set:
-            name, _, text = assignment.partition("=")
-            if name not in defaults:
-                raise ValueError(f"there is no setting {name!r}; there are {', '.join(defaults)}")
-            read = date.fromisoformat if isinstance(defaults[name], date) else type(defaults[name])
-            chosen[name] = read(text)
-        return Settings(**chosen)
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(error) from error
+    chosen = _assigned(arguments.set, inspect.signature(Settings).parameters.values())
+    return Settings(**{**chosen, "as_of": arguments.as_of})
+
+
+def _assigned(assignments: Sequence[str], parameters: Iterable[inspect.Parameter]) -> dict[str, object]:
+    """Read each ``NAME=VALUE`` as the type that the parameter of that name declares."""
+    readers = {parameter.name: _READERS.get(parameter.annotation, str) for parameter in parameters}
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in readers:
+            raise ValueError(f"{name!r} can't be set here; what can: {', '.join(readers) or 'nothing'}")
+        values[name] = readers[name](text)
+    return values
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--output", help="the folder that the job's tables, or else its result, are kept in")
+    run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of this job")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     run.set_defaults(command=_run)
     return parser

@@ -17,6 +17,19 @@ class Period:
     first: date
     last: date
 
+    def __post_init__(self) -> None:
+        if self.last < self.first:
+            raise ValueError(f"the period {self} ends before it begins")
+
+    def __str__(self) -> str:
+        return f"{self.first}/{self.last}"
+
+    @classmethod
+    def fromisoformat(cls, text: str) -> "Period":
+        """Read ``2025-07-01/2025-09-30``."""
+        first, _, last = text.partition("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @property
     def end(self) -> date:
         """The first day after the period."""

@@ -19,6 +19,7 @@ from stocktide.models import regression
 from stocktide.models.regression import LinearModel
 from stocktide.operators import history
 from stocktide.operators.history import SERIES
+from stocktide.settings import MAX_HORIZON
 from stocktide.sinks import materialize
 from stocktide.skew import lookup
 
@@ -78,6 +79,8 @@ class _Replay:
         self._span = span
         self._cutoff = months_between(first_month, held_out.first)
         self._length = months_between(first_month, held_out.end)
+        if held_out.first.day != 1 or held_out.end.day != 1 or not 0 < self._length - self._cutoff <= MAX_HORIZON:
+            raise ValueError(f"demand is forecast for 1 to {MAX_HORIZON} whole months, not for {held_out}")
         monthly = materialize(history.condensed(sales, SERIES))
         index = months_from(first_month, "delivery_date")
 
@@ -149,7 +152,9 @@ def _noise() -> Column:
 
 
 def _enough(examples: DataFrame) -> bool:
-    return examples.where(F.col("actual") > 0).count() >= regression.MIN_EXAMPLES_PER_FEATURE * len(FEATURES)
+    """Whether there are enough sales to learn from, and any difference between them to explain."""
+    selling, varied = examples.select(F.count_if(F.col("actual") > 0), F.max("actual") > F.min("actual")).first()
+    return selling >= regression.MIN_EXAMPLES_PER_FEATURE * len(FEATURES) and varied
 
 
 def _flat(months: int) -> LinearModel:

@@ -68,7 +68,9 @@ def receipts_forecast(ar_invoices: DataFrame, weeks: Period) -> DataFrame:
     An invoice that is still unpaid some days after its due date is expected to go on as earlier invoices
     did that were still unpaid at that age.
     """
-    start, count = weeks.first, weeks.length // 7
+    start, (count, odd_days) = weeks.first, divmod(weeks.length, 7)
+    if odd_days:
+        raise ValueError(f"receipts are forecast for whole weeks, not for {weeks}")
     issued = ledgers.billed(ar_invoices).where(F.col("invoice_date") < start)
     curve = F.lit(_unpaid_curve(issued, start).tolist())
 

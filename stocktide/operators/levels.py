@@ -39,14 +39,13 @@ def level_periods(levels: DataFrame) -> DataFrame:
 
 
 def _phases_with_orders(levels: DataFrame, lines: DataFrame) -> DataFrame:
-    """For whatever ran out at some time: its spells in and out of stock, and the orders keyed in during each."""
+    """The spells in and out of stock. For whatever ran out at some time, each has the orders keyed in during it."""
     phases = materialize(runs(levels.withColumn("is_out", F.col("on_hand") <= 0), PLACE, "changed_at", "is_out"))
     # Most products never run out, so their lines needn't be sorted into a timeline.
     ran_out = phases.where("is_out").select(*PLACE).distinct()
-    phases = lookup(phases, ran_out, PLACE, "semi")
     orders = lookup(sales.positive(lines).select(*PLACE, "created_at", "cases_sold"), ran_out, PLACE, "semi")
     ordered = (
-        with_state_at(orders, "created_at", phases.select(*PLACE, "valid_from"), "valid_from", PLACE)
+        with_state_at(materialize(orders), "created_at", phases.select(*PLACE, "valid_from"), "valid_from", PLACE)
         .groupBy(*PLACE, "state.valid_from")
         .agg(F.count("*").alias("order_lines"), F.sum("cases_sold").alias("cases_ordered"))
     )

@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.numeric import exact, or_zero, round_even
+from stocktide.functions.numeric import exact, or_zero
 from stocktide.sources.schemas import STOCK_MEASURES
 from stocktide.sources.sites import COMPANY, Site, for_each_site
 
@@ -79,8 +79,8 @@ def total_mismatches(products: DataFrame) -> DataFrame:
         return F.struct(
             F.lit(measure).alias("measure"),
             F.col(total).alias("stated"),
-            round_even(site_sum, 2).alias("site_sum"),
-            round_even(or_zero(total) - site_sum, 2).alias("difference"),
+            F.round(site_sum, 2).alias("site_sum"),
+            F.round(or_zero(total) - site_sum, 2).alias("difference"),
         )
 
     checks = products.select("product_id", F.inline(F.array(*map(check, TOTALLED_MEASURES))))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import iso_year, months_from, quarter_of, week_of, weeks_from
-from stocktide.functions.numeric import array_sum, or_zero, ratio, round_even, sum_where
+from stocktide.functions.numeric import array_sum, or_zero, ratio, sum_where
 from stocktide.functions.parsing import evaluated_once
 from stocktide.functions.periods import Period
 from stocktide.operators import history, outlook
@@ -138,7 +138,7 @@ def linear_fit(sales: DataFrame, period: Period) -> DataFrame:
     return sums.select(
         *SERIES,
         "months",
-        *(F.when(n >= MIN_FIT_MONTHS, round_even(value, 8)).alias(name) for name, value in fit.items()),
+        *(F.when(n >= MIN_FIT_MONTHS, F.round(value, 8)).alias(name) for name, value in fit.items()),
     )
 
 

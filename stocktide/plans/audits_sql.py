@@ -12,7 +12,6 @@ from stocktide.plans.shared_sql import (
     READINGS,
     SITE_STOCK,
     export_date,
-    rounded,
 )
 
 
@@ -62,8 +61,8 @@ FROM (SELECT *, try_cast(answer ->> 'totalSize' AS BIGINT) AS promised FROM {ANS
 def _mismatches(measure: str) -> str:
     sites = " + ".join(f"coalesce({site}_{measure}, 0)" for site in ("nj", "ca", "il", "va"))
     return f"""
-    SELECT product_id, '{measure}' AS measure, total_{measure} AS stated, {rounded(sites, 2)} AS site_sum,
-           {rounded(f"coalesce(stated, 0) - ({sites})", 2)} AS difference
+    SELECT product_id, '{measure}' AS measure, total_{measure} AS stated, round({sites}, 2) AS site_sum,
+           round(coalesce(stated, 0) - ({sites}), 2) AS difference
     FROM {PRODUCTS} WHERE difference <> 0
     """
 

@@ -1,10 +1,15 @@
-"""Jobs that fit a model. Those that learn across series hold the latest months out, and return what really
-happened beside each estimate, so that every run shows how far the model can be trusted.
+"""Jobs that fit a model.
+
+Those that take a ``period`` or ``month`` learn only from the time before it, and return what really happened
+beside each estimate. By default it is the latest complete one, so that a run shows how far the model can be
+trusted. Name the coming one to get estimates to act on.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.functions.periods import full_weeks_before, month_start, months, quarter
+from stocktide.functions.periods import Period, full_weeks_before, month_start, months, quarter
 from stocktide.models import balancing, demand, launches, payments, seasons, smoothing, stockouts
 from stocktide.operators import levels
 from stocktide.plans.history import past_sales
@@ -42,16 +47,20 @@ def site_demand_balancing(spark: SparkSession, source_dir: str, settings: Settin
     )
 
 
-def learned_demand_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def learned_demand_forecast(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
     """Train one demand model across all families and sizes, and test it on the last complete months."""
-    held_out = months(settings.as_of, -settings.horizon, -1)
-    return demand.monthly_forecast(past_sales(spark, source_dir, settings), settings.history.first, held_out)
+    period = period or months(settings.as_of, -settings.horizon, -1)
+    return demand.monthly_forecast(past_sales(spark, source_dir, settings), settings.history.first, period)
 
 
-def learned_demand_ceiling(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def learned_demand_ceiling(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
     """Learn the level that a quarter's demand stays under nine times in ten, and test it on the last one."""
-    sales = past_sales(spark, source_dir, settings)
-    ceilings = demand.ceiling(sales, settings.history.first, quarter(settings.as_of, -1), coverage=0.9)
+    period = period or quarter(settings.as_of, -1)
+    ceilings = demand.ceiling(past_sales(spark, source_dir, settings), settings.history.first, period, coverage=0.9)
     return ceilings.withColumnRenamed("ceiling", "p90")
 
 
@@ -64,19 +73,25 @@ def seasonal_profile_clusters(
     return clustered.drop("profile")
 
 
-def stockout_risk(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stockout_risk(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, month: date | None = None
+) -> DataFrame:
     """Learn the chance that stock at a site runs out within a month, and test it on the last month."""
     extract = Extract(spark, source_dir)
-    readings = levels.readings(extract.stock_updates)
-    return stockouts.stockout_risk(readings, extract.invoice_lines, month_start(settings.as_of, -1))
+    cutoff = month_start(month) if month else month_start(settings.as_of, -1)
+    return stockouts.stockout_risk(levels.readings(extract.stock_updates), extract.invoice_lines, cutoff)
 
 
-def late_payment_risk(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def late_payment_risk(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
     """Learn which new invoices will be paid over ten days late, and test it on the last quarter."""
-    return payments.late_payment_risk(Extract(spark, source_dir).ar_invoices, quarter(settings.as_of, -1))
+    return payments.late_payment_risk(Extract(spark, source_dir).ar_invoices, period or quarter(settings.as_of, -1))
 
 
-def cash_receipts_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cash_receipts_forecast(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
     """Learn when open receivables really come in, and test it on the eight weeks before this month."""
-    weeks = full_weeks_before(month_start(settings.as_of), 8)
+    weeks = period or full_weeks_before(month_start(settings.as_of), 8)
     return payments.receipts_forecast(Extract(spark, source_dir).ar_invoices, weeks)

@@ -164,7 +164,7 @@ def _stock_report_rows(extract: Extract, sites: Sequence[Site], settings: Settin
     rows = outlook.with_outlook(positions, months.where(dated), sites, settings)
     shown = {"report", "product_id", *layouts.RECEIVING_COLUMNS, *layouts.COMPANY_COLUMNS}
     return (
-        materialize(rows.selectExpr(*(name for name in rows.columns if name in shown))),
+        materialize(rows.selectExpr(*(name for name in rows.columns if name in shown)), partition_by="report"),
         months.where(~dated).select(*history.SERIES, "warehouse", "undated.*", "row_count"),
     )
 

@@ -34,16 +34,17 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{root}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now and go on from a copy in the shared folder, which lasts as long as the run.
 
     Unlike a cache, the copy cuts the lineage and outlives lost executors. The planner also learns its
-    true size, and so broadcasts it only if it really is small.
+    true size, and so broadcasts it only if it really is small. With ``partition_by``, a filter on
+    that column reads only its own files.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
     _short_lived.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 

@@ -15,6 +15,8 @@ def lookup(
     shuffle. In a plain join an aggregated side keeps its partitioning, and the hot key ends up in one
     task. Null-safe equality hashes differently, so the small side is shuffled once more and the split
     applies. There is no broadcast hint: Spark broadcasts ``facts`` only if it measures them to be small.
+
+    Skew is judged by compressed size. Rows that are all alike would hide it, so aggregate those first.
     """
     if not nulls_match:
         facts = facts.dropna(subset=list(keys))

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.dates import midnight
-from stocktide.functions.periods import ONE_DAY
+from stocktide.sinks import materialize
 from stocktide.sources.schemas import LINE_FIELDS
 from stocktide.stores.records import RecordTable
 
@@ -40,14 +39,16 @@ class InvoiceLineStore:
         Each day is committed together with its number of changes. A day that is done is skipped, and one
         that has grown since it was merged is merged again.
         """
-        published = F.col("published_at")
+        dated = feed.withColumn("day", F.col("published_at").cast("date"))
         merged = self.records.note("changes_by_day", {})
-        in_feed = sorted(feed.groupBy(published.cast("date")).count().collect())
+        in_feed = sorted(dated.groupBy("day").count().collect())
         pending = {day: count for day, count in in_feed if merged.get(day.isoformat()) != count}
+        if len(pending) > 1:
+            # Parquet can't skip rows by a timestamp without time zone, so each day would scan the whole feed.
+            dated = materialize(dated.where(F.col("day").isin(*pending)), partition_by="day")
         for day, count in pending.items():
-            batch = feed.where((published >= midnight(day)) & (published < midnight(day + ONE_DAY)))
             merged[day.isoformat()] = count
-            self.records.upsert(as_versions(batch), changes_by_day=merged)
+            self.records.upsert(as_versions(dated.where(F.col("day") == day)), changes_by_day=merged)
         return list(pending)
 
     def read(self) -> DataFrame:

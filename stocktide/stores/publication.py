@@ -18,7 +18,8 @@ CASH_FLOW = "Cash Flow"
 class Publication:
     """The reports under one folder. Replacing one is atomic and leaves the others alone.
 
-    With ``sheets``, every report is also exported as CSV under headings that people can read.
+    With ``sheets``, every report is also exported as CSV under headings that people can read. Once a report
+    has such an export, it is always kept in step.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, sheets: bool = False) -> None:
@@ -38,7 +39,7 @@ class Publication:
     def publish(self, name: str, rows: DataFrame, as_of: date) -> None:
         """Replace a report whole. If ``rows`` is empty, so is the report."""
         self.table(name).replace(rows, as_of=as_of.isoformat())
-        if self._sheets:
+        if self._sheets or self.sheet(name).exists():
             headed = rows.toDF(*(heading(column, as_of) for column in rows.columns))
             self.sheet(name).replace(headed, as_of=as_of.isoformat())
 

@@ -67,10 +67,10 @@ class RecordTable:
 
     def read(self) -> DataFrame:
         """The current version of every record. Records without recent changes pass straight through."""
-        settled = self._settled.read()
         if not self._recent.exists():
-            return settled
-        recent = self._recent.read()
+            return self._settled.read()
+        # In this order, batches that the writer settles in between are seen twice instead of not at all.
+        recent, settled = self._recent.read(), self._settled.read()
         changed = self._among(settled, recent, "semi").unionByName(recent)
         return self._among(settled, recent, "anti").unionByName(self.newest(changed))
 

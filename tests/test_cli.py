@@ -30,11 +30,20 @@ def test_run_applies_settings_and_stores_the_result(spark, source, tmp_path):
     assert Table(spark, f"{tmp_path}/results/payable_balances").read().first().balance == 150
 
 
+def test_run_passes_options_to_the_job(spark, awkward_dir, tmp_path):
+    where = ["--source", awkward_dir, "--output", str(tmp_path), "--as-of", "2025-10-17"]
+    cli.main(["run", "sales_pace_backfill", *where, "--option", "days=2025-07-01/2025-07-02"])
+    assert Table(spark, f"{tmp_path}/daily_pace").partitions() == {"2025-07-01", "2025-07-02"}
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["refresh", "--only", "va"], "the reports are"),
-        (["refresh", "--set", "colour=red"], "no setting 'colour'"),
+        (["refresh", "--set", "colour=red"], "'colour' can't be set"),
+        (["run", "sales_pace_backfill", "--option", "days=2025-07-02/2025-07-01"], "ends before it begins"),
+        (["run", "learned_demand_forecast", "--option", "period=2025-07-01/2025-07-15"], "whole months"),
+        (["run", "cash_receipts_forecast", "--option", "period=2025-07-01/2025-07-15"], "whole weeks"),
         (["refresh", "--set", "horizon=40"], "horizon must be"),
         (["run", "sales_pace", "--source", "nowhere"], "has no table"),
     ],

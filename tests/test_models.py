@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stocktide import DEFAULTS, Settings
+from stocktide.functions.periods import month_start, months
 from stocktide.plans import forecasts, forecasts_sql
 from stocktide.sinks import Table
 from tests.support.compare import assert_matches_sql, sql_rows, tuples
@@ -74,6 +75,13 @@ def test_the_demand_model_beats_repeating_last_year(result, sample_dir):
     assert np.abs(forecast - actual).sum() < 0.9 * np.abs(naive - actual).sum()
 
 
+def test_perfectly_steady_sales_are_forecast_to_go_on_into_months_not_yet_seen(spark, source):
+    days = [str(month_start(DEFAULTS.as_of, -back)) for back in range(1, 37)]
+    past = [{"product_family": family, "delivery_date": day, "cases_sold": 5} for family in "ABCDEF" for day in days]
+    rows = forecasts.learned_demand_forecast(spark, source(sales_history=past), period=months(DEFAULTS.as_of, 0, 2))
+    assert tuples(rows.select("actual", "forecast").distinct()) == [(0, 5)] and rows.count() == 18
+
+
 def test_the_ceiling_holds_nine_times_in_ten_without_being_wasteful(result, sample_dir):
     actual, naive, ceiling = arrays(result(forecasts.learned_demand_ceiling, sample_dir), "actual", "naive", "p90")
 

@@ -124,7 +124,7 @@ def test_a_stop_leaves_every_report_whole_and_a_restart_finishes(spark, awkward_
     assert interrupted not in (old, new) and all(row in pair for row, *pair in zip(interrupted, old, new, strict=True))
 
 
-def test_the_spreadsheet_export_names_its_months(spark, awkward_dir, published, tmp_path):
+def test_the_csv_export_names_its_months_and_is_kept_in_step(spark, awkward_dir, empty_dir, published, tmp_path):
     sheet = reports.global_report_sheet(spark, awkward_dir, DEFAULTS, str(tmp_path))
     assert_same_rows(sheet.collect(), published.table("Global").read().collect())
     with next(tmp_path.rglob("*.csv")).open(encoding="utf-8") as text:
@@ -132,6 +132,9 @@ def test_the_spreadsheet_export_names_its_months(spark, awkward_dir, published,
     assert headings == sheet.columns
     assert {"Sold in September 2024", "Forecast for January 2026", "Opening stock for February 2026"} < set(headings)
 
+    reports.global_report(spark, empty_dir, DEFAULTS, str(tmp_path))
+    assert reports.open_publication(spark, str(tmp_path)).sheet("Global").read().isEmpty()
+
 
 def test_sorted_outputs_stay_sorted_across_files(spark, sample_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
