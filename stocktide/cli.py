@@ -1,4 +1,4 @@
-"""The command line: ``stocktide list``, ``stocktide refresh`` and ``stocktide run``."""
+"""The command line: ``stocktide list``, ``refresh``, ``run`` and ``superseded``."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from stocktide.plans import reports
 from stocktide.session import build_session
 from stocktide.settings import Settings
 from stocktide.sinks import Table, output_folder
+from stocktide.sinks.table import tables_under
 
 _READERS = {
     int: int,
@@ -61,6 +62,12 @@ def _run(arguments: argparse.Namespace) -> None:
     result.show(arguments.show, truncate=40)
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    for table in tables_under(build_session(arguments.master), arguments.output.rstrip("/")):
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
     chosen = _assigned(arguments.set, inspect.signature(Settings).parameters.values())
     return Settings(**{**chosen, "as_of": arguments.as_of})
@@ -82,7 +89,6 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--source", required=True, help="the folder of source tables")
     common.add_argument("--as-of", required=True, type=date.fromisoformat, help="the reporting date, yyyy-mm-dd")
     common.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
-    common.add_argument("--master", help="the Spark master, unless spark-submit chose one")
 
     parser = argparse.ArgumentParser(prog="stocktide", description="Stock, demand and cash-flow analytics.")
     commands = parser.add_subparsers(required=True)
@@ -100,4 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of this job")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     run.set_defaults(command=_run)
+
+    superseded = commands.add_parser("superseded", help="list the folders that no stored table uses any more")
+    superseded.add_argument("--output", required=True, help="the folder that the tables are kept in")
+    superseded.set_defaults(command=_superseded)
+
+    for command in (refresh, run, superseded):
+        command.add_argument("--master", help="the Spark master, unless spark-submit chose one")
     return parser

@@ -20,6 +20,10 @@ class Folder:
         """The names of the entries that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]
 
+    def subfolder_names(self) -> list[str]:
+        """The names of the folders inside this one, in order."""
+        return [entry.getPath().getName() for entry in self._entries("*") if entry.isDirectory()]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``. The others are never brought over from the JVM."""
         entries = self._entries(pattern)

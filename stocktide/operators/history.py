@@ -16,6 +16,7 @@ from stocktide.functions.dates import month_of, months_from
 from stocktide.functions.numeric import or_zero
 from stocktide.functions.parsing import evaluated_once, export_date
 from stocktide.settings import Settings
+from stocktide.sources.schemas import SALES_HISTORY
 
 SERIES = ("product_family", "size")
 NOT_A_SAMPLE = "N"
@@ -92,6 +93,14 @@ def clean_or_undated(history: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def corrected(history: DataFrame, exported_sales: DataFrame, first_month: date) -> DataFrame:
+    """The raw history, with its deliveries from ``first_month`` on replaced by those of newer exports."""
+    superseded = (export_date("delivery_date") >= first_month).eqNullSafe(True)
+    newer = exported_sales.where(F.col("delivery_date") >= first_month)
+    as_exported = newer.withColumn("delivery_date", F.col("delivery_date").cast("string")).select(*SALES_HISTORY)
+    return drop_incomplete(history).where(~superseded).select(*SALES_HISTORY).unionByName(as_exported)
+
+
 def with_calendar(sales: DataFrame) -> DataFrame:
     """Add the calendar ``year`` and ``month`` and the ISO ``week`` of the delivery."""
     day = F.col("delivery_date")

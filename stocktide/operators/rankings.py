@@ -17,7 +17,7 @@ def abc_classes(
     lines: DataFrame, products: DataFrame, period: Period, *, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """Rank all codes by volume. A code is class A or B until those above it hold that percentage."""
-    volumes = sales.period_totals(lines, products, {"cases": period})
+    volumes = materialize(sales.period_totals(lines, products, {"cases": period}))
     amounts = {"codes": F.lit(1), "cases": F.col("cases")}
     above, total = F.col("cases_before"), F.col("cases_total")
     return running_totals(volumes, [F.desc("cases"), "product_code"], amounts).select(

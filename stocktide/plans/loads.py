@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.periods import month_start
 from stocktide.operators import history
 from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
@@ -18,9 +17,7 @@ from stocktide.stores.invoice_lines import InvoiceLineStore
 
 def history_csv_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV sales exports into a typed table, quarantining the lines that can't be used."""
-    store = ExportStore(spark, output_folder(spark, output_dir, "exports"))
-    store.load(Extract(spark, source_dir).history_csv_lines)
-    return store.read()
+    return _loaded_exports(Extract(spark, source_dir), output_dir).read()
 
 
 def history_clean(
@@ -45,18 +42,13 @@ def history_clean(
 
 
 def history_restate(
-    spark: SparkSession,
-    source_dir: str,
-    settings: Settings = DEFAULTS,
-    output_dir: str | None = None,
-    *,
-    months_back: int = 1,
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the latest months of the stored monthly history with what the corrected exports say."""
     extract = Extract(spark, source_dir)
     store = MonthlyHistory(spark, output_folder(spark, output_dir, "monthly_history"), settings)
     store.start_from(extract.sales_history)
-    store.restate(extract.history_csv_lines, month_start(settings.as_of, -months_back))
+    store.restate(extract.history_csv_lines, settings.exports_begin)
     return store.totals.read()
 
 
@@ -73,13 +65,8 @@ def crm_receivable_extract(spark: SparkSession, source_dir: str, output_dir: str
 def product_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and changed CRM records into the stored product table, and say what became of each product."""
     extract = Extract(spark, source_dir)
-    products = extract.products
-    mirror = CrmMirror(spark, output_folder(spark, output_dir, "products"), crm.PRODUCT)
-    _, versions = concurrently(
-        spark, partial(mirror.start_from, products), partial(mirror.receive, extract.crm_responses)
-    )
-    mirror.upsert(versions)
-    return mirror.compared_with(products).select("product_id", *crm.PRODUCT.columns, "country", "outcome")
+    mirror = _merged_answers(extract, crm.PRODUCT, output_dir)
+    return mirror.compared_with(extract.products).select("product_id", *crm.PRODUCT.columns, "country", "outcome")
 
 
 def invoice_line_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,6 +78,40 @@ def invoice_line_merge(spark: SparkSession, source_dir: str, output_dir: str | N
     return store.read()
 
 
+def brought_up_to_date(spark: SparkSession, source_dir: str, settings: Settings, output_dir: str | None) -> Extract:
+    """Merge all feeds and exports into their stored tables, and return the source as it then stands."""
+    extract = Extract(spark, source_dir)
+    products, receivables, lines, loaded = concurrently(
+        spark,
+        partial(_merged_answers, extract, crm.PRODUCT, output_dir),
+        partial(_merged_answers, extract, crm.RECEIVABLE, output_dir),
+        partial(invoice_line_merge, spark, source_dir, output_dir),
+        partial(_loaded_exports, extract, output_dir),
+    )
+    return Extract(
+        spark,
+        source_dir,
+        products=products.records.read(),
+        ar_invoices=receivables.records.read(),
+        invoice_lines=lines,
+        sales_history=history.corrected(extract.sales_history, loaded.sales.read(), settings.exports_begin),
+    )
+
+
+def _loaded_exports(extract: Extract, output_dir: str | None) -> ExportStore:
+    store = ExportStore(extract.spark, output_folder(extract.spark, output_dir, "exports"))
+    store.load(extract.history_csv_lines)
+    return store
+
+
+def _merged_answers(extract: Extract, kind: crm.CrmObject, output_dir: str | None) -> CrmMirror:
+    mirror = CrmMirror(extract.spark, output_folder(extract.spark, output_dir, kind.table), kind)
+    start = partial(mirror.start_from, extract.table(kind.table))
+    _, versions = concurrently(extract.spark, start, partial(mirror.receive, extract.crm_responses))
+    mirror.upsert(versions)
+    return mirror
+
+
 def _store_records(spark: SparkSession, source_dir: str, kind: crm.CrmObject, output_dir: str | None) -> DataFrame:
     folder = output_folder(spark, output_dir, f"crm_{kind.name}_extract")
     records, quarantine = Table(spark, f"{folder}/records"), Table(spark, f"{folder}/quarantine")

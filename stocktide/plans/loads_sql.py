@@ -133,3 +133,28 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY changed_at DESC, change_id DESC) = 1 AND op <> 'delete'
 )
 """
+
+
+def on_current_tables(statement: str) -> str:
+    """``statement``, run over the tables as they stand after all feeds and exports."""
+    return f"""
+    WITH merged_products AS (
+        FROM ({PRODUCT_UPSERT})
+        LEFT JOIN (SELECT * EXCLUDE (country, {_PRODUCT_FIELDS}) FROM products) USING (product_id)
+    ), changed_invoices AS {newest_records(CRM_RECEIVABLE_EXTRACT, "invoice_id")},
+    merged_invoices AS (
+        FROM changed_invoices UNION ALL BY NAME FROM ar_invoices ANTI JOIN changed_invoices USING (invoice_id)
+    ), merged_lines AS (
+        SELECT *, NULL AS created_at FROM ({INVOICE_LINE_MERGE})
+    ), merged_history AS (
+        FROM {PAST_SALES} WHERE month < DATE '2025-09-01'
+        UNION ALL BY NAME
+        FROM {EXPORTED_SALES} WHERE month >= DATE '2025-09-01'
+    )
+    FROM (
+        WITH products AS (FROM merged_products), ar_invoices AS (FROM merged_invoices),
+             invoice_lines AS (FROM merged_lines),
+             sales_history AS (SELECT * REPLACE (delivery_date::TEXT AS delivery_date) FROM merged_history)
+        FROM ({statement})
+    )
+    """

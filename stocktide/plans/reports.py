@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators import history, layouts, ledgers, outlook, stock, terms
 from stocktide.plans.cash import open_items_of
+from stocktide.plans.loads import brought_up_to_date
 from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import materialize, output_folder
@@ -39,22 +40,7 @@ def refresh_reports(
     step, so after a stop it is either old or new, and running again completes the refresh. A site that has
     left the ``warehouses`` table gets an empty report, so that its last one doesn't pass for current.
     """
-    extract, publication = Extract(spark, source_dir), open_publication(spark, output_dir, sheets=sheets)
-    sites = [COMPANY, *extract.sites()]
-    closed_sites = stock.unlisted_sites(extract.products, sites)
-    known = [*(site.label for site in sites + closed_sites), CASH_FLOW]
-    wanted = known if names is None else names
-    if not wanted or set(wanted) - set(known):
-        raise UnknownReportError(f"can't refresh {list(wanted)}; the reports are {known}")
-
-    actions = []
-    if set(wanted) - {CASH_FLOW}:
-        sites, closed_sites = ([site for site in group if site.label in wanted] for group in (sites, closed_sites))
-        actions.append(partial(_publish_stock_reports, extract, sites, settings, publication, closed_sites))
-    if CASH_FLOW in wanted:
-        actions.append(partial(_publish_cash_flow, extract, settings, publication))
-    concurrently(spark, *actions)
-    return publication.status(known)
+    return _refresh(Extract(spark, source_dir), settings, open_publication(spark, output_dir, sheets=sheets), names)
 
 
 def full_refresh(
@@ -71,6 +57,14 @@ def core_refresh(
     return refresh_reports(spark, source_dir, settings, output_dir, names=CORE_REPORTS)
 
 
+def refresh_from_feeds(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Take in the changes and exports since the extract and then replace every report, with no new extract."""
+    current = brought_up_to_date(spark, source_dir, settings, output_dir)
+    return _refresh(current, settings, open_publication(spark, output_dir), names=None)
+
+
 def global_report(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -128,6 +122,24 @@ def open_publication(spark: SparkSession, output_dir: str | None, *, sheets: boo
     return Publication(spark, output_folder(spark, output_dir, "reports"), sheets=sheets)
 
 
+def _refresh(extract: Extract, settings: Settings, publication: Publication, names: Sequence[str] | None) -> DataFrame:
+    sites = [COMPANY, *extract.sites()]
+    closed_sites = stock.unlisted_sites(extract.products, sites)
+    known = [*(site.label for site in sites + closed_sites), CASH_FLOW]
+    wanted = known if names is None else names
+    if not wanted or set(wanted) - set(known):
+        raise UnknownReportError(f"can't refresh {list(wanted)}; the reports are {known}")
+
+    actions = []
+    if set(wanted) - {CASH_FLOW}:
+        sites, closed_sites = ([site for site in group if site.label in wanted] for group in (sites, closed_sites))
+        actions.append(partial(_publish_stock_reports, extract, sites, settings, publication, closed_sites))
+    if CASH_FLOW in wanted:
+        actions.append(partial(_publish_cash_flow, extract, settings, publication))
+    concurrently(extract.spark, *actions)
+    return publication.status(known)
+
+
 def _publish_stock_reports(
     extract: Extract,
     sites: Sequence[Site],

@@ -1,6 +1,7 @@
 """What the jobs of ``reports`` return, in DuckDB's SQL."""
 
 from stocktide.plans.cash_sql import BUCKET, OPEN_ITEMS
+from stocktide.plans.loads_sql import on_current_tables
 from stocktide.plans.purchasing_sql import FAMILY_TERMS, LATEST_TERMS
 from stocktide.plans.sales_sql import PACED_POSITIONS
 from stocktide.plans.shared_sql import cases_between, cents
@@ -71,3 +72,5 @@ GROUP BY report
 UNION ALL
 SELECT 'Cash Flow', DATE '2025-10-17', 3, {cents("balance")}::DOUBLE FROM {OPEN_ITEMS}
 """
+
+REFRESH_FROM_FEEDS = on_current_tables(FULL_REFRESH)

@@ -31,6 +31,7 @@ class Settings:
         aging_months: Open items due this many months back, or more, are pooled in one bucket.
         lot_cases: Purchases come in multiples of this many cases.
         lead_months: How many months pass between ordering goods and their arrival.
+        exports_begin: The first day of the month from which the weekly exports supersede the history.
         readings_begin: The day on which the sites began to send stock readings.
         home_currency: The currency mark of documents that need no conversion.
         exchange_rate: Dollars per euro, applied to every other document.
@@ -49,6 +50,7 @@ class Settings:
     aging_months: int = 3
     lot_cases: int = 14
     lead_months: int = 2
+    exports_begin: date = date(2025, 9, 1)
     readings_begin: date = date(2025, 4, 1)
 
     # Rates and codes as the business enters them in its CRM.
@@ -65,6 +67,8 @@ class Settings:
             raise ValueError(f"horizon must be {MIN_HORIZON} to {MAX_HORIZON} months, not {self.horizon}")
         if self.history_months < 24:
             raise ValueError("history_months must cover at least two years, to compare one with the other")
+        if self.exports_begin.day != 1:
+            raise ValueError(f"exports_begin must be the first of a month, not {self.exports_begin}")
         if self.lot_cases < 1:
             raise ValueError(f"lot_cases must be at least 1, not {self.lot_cases}")
         if self.drop_timing not in get_args(DropTiming):

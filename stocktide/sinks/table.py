@@ -7,7 +7,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -19,6 +19,7 @@ from stocktide.folder import Folder
 from stocktide.sinks.workspace import materialize
 
 MAX_FOLDERS_PER_PARTITION = 32
+_VERSIONS = "_versions"
 _PARTITION = "part"
 _UNPARTITIONED = "all"
 _FORMAT_OPTIONS = {
@@ -67,7 +68,7 @@ class Table:
         self._partition_by = partition_by
         self._schema = schema
         self._file_options = {"format": file_format, **_FORMAT_OPTIONS[file_format]}
-        self._versions = Folder(spark, f"{path}/_versions")
+        self._versions = Folder(spark, f"{path}/{_VERSIONS}")
 
     def exists(self) -> bool:
         """Whether anything, even an empty set of rows, has been committed."""
@@ -173,3 +174,13 @@ class Table:
         prefix = f"{_PARTITION}="
         written = Folder(self._spark, target).names(f"{prefix}*")
         return {entry.removeprefix(prefix): f"{name}/{entry}" for entry in written}
+
+
+def tables_under(spark: SparkSession, path: str) -> Iterator[Table]:
+    """Every table that has been written at or below ``path``."""
+    names = Folder(spark, path).subfolder_names()
+    if _VERSIONS in names:
+        yield Table(spark, path)
+    else:
+        for name in names:
+            yield from tables_under(spark, f"{path}/{name}")

@@ -31,6 +31,7 @@ class Extract:
 
     Columns may have our names or the CRM's. A line of JSON is one row, or one CRM answer with its
     ``records``. Text formats suit small extracts: they allow no pruning, and JSON is read twice.
+    Tables that are passed by name take the place of those in the folder.
     """
 
     sales_history = _table("sales_history")
@@ -44,12 +45,15 @@ class Extract:
     po_lines = _table("po_lines")
     crm_responses = _table("crm_responses")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **replaced: DataFrame) -> None:
         self.spark = spark
+        self._replaced = replaced
         self._folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
         """One table, checked against its declared schema."""
+        if name in self._replaced:
+            return self._replaced[name]
         file_format = self._format_of(name)
         path = f"{self._folder}/{name}.{file_format}"
         if (name, file_format) == ("sales_history", "csv"):

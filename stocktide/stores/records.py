@@ -15,7 +15,7 @@ class RecordTable:
     """Records identified by non-null ``keys``, of which the one with the greatest ``version`` is current.
 
     Changes are scattered over the whole table, so rewriting it for each batch would cost the same
-    however small the batch. Instead a batch's winning versions are stored beside the settled records,
+    however small the batch. Instead a batch's versions are stored beside the settled records,
     take effect at once, and are folded into them every ``max_recent_batches`` batches. As versions alone
     decide, batches may be repeated or come in any order. A record without a version is the oldest.
     """
@@ -56,7 +56,7 @@ class RecordTable:
 
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Merge a batch of record versions atomically. A stale version never overrides a newer one."""
-        self._recent.append(self.newest(changes), **notes)
+        self._recent.append(changes, **notes)
         if len(self._recent.folders()) > self._max_recent_batches:
             self.settle()
 

@@ -30,7 +30,7 @@ class StockCover(Monitor):
         return stream.where(F.isnotnull("on_hand"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.levels.upsert(batch)
+        self.levels.upsert(self.levels.newest(batch))
 
     def result(self) -> DataFrame:
         return signals.stock_cover(self.levels.read(), self._lines, self._as_of)

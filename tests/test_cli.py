@@ -36,6 +36,15 @@ def test_run_passes_options_to_the_job(spark, awkward_dir, tmp_path):
     assert Table(spark, f"{tmp_path}/daily_pace").partitions() == {"2025-07-01", "2025-07-02"}
 
 
+def test_superseded_lists_old_versions_and_removes_nothing(spark, tmp_path, capsys):
+    table = Table(spark, f"{tmp_path}/reports/global")
+    table.replace(spark.range(1))
+    (old,) = table.folders()
+    table.replace(spark.range(2))
+    cli.main(["superseded", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [old] and spark.read.parquet(old).count() == 1
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

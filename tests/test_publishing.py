@@ -12,6 +12,7 @@ from stocktide import DEFAULTS
 from stocktide.plans import reports, reports_sql
 from stocktide.plans.history import monthly_history_matrix
 from stocktide.plans.history_sql import MONTHLY_HISTORY
+from stocktide.plans.loads_sql import on_current_tables
 from stocktide.plans.sales import sales_windows
 from stocktide.plans.shared_sql import PAST_SALES
 from stocktide.plans.stages import cash_flow_sheet, product_index
@@ -85,6 +86,14 @@ def test_history_rows_with_unreadable_dates_are_set_aside(published, awkward_dir
     assert "TBD" in {row.date_text for row in set_aside}
 
 
+def test_a_refresh_from_the_feeds_publishes_what_they_changed(spark, awkward_dir, published, tmp_path):
+    reports.refresh_from_feeds(spark, awkward_dir, DEFAULTS, str(tmp_path))
+    company = reports.open_publication(spark, str(tmp_path)).table("Global").read()
+    expected = on_current_tables(reports_sql.GLOBAL_REPORT)
+    assert_matches_sql(company, awkward_dir, f"SELECT * EXCLUDE (product_id) FROM ({expected})")
+    assert tuples(company) != tuples(published.table("Global").read())
+
+
 def test_a_core_refresh_leaves_the_small_sites_as_they_were(spark, awkward_dir, yesterdays):
     publication = reports.open_publication(spark, yesterdays)
     before = {name: publication.table(name).folders() for name in ("IL", "VA")}
