@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stocktide.functions.periods import ONE_DAY, Period
 from stocktide.operators import history, ledgers, sales, stock
 from stocktide.operators.history import SERIES
 from stocktide.operators.sales import PLACE
+from stocktide.session import concurrently
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
 from stocktide.skew import latest, lookup
@@ -63,12 +65,12 @@ def source_audits(tables: Mapping[str, DataFrame], sites: Sequence[Site], settin
     """The rules for each of ``AUDITED_TABLES``."""
     products, lines, past = tables["products"], tables["invoice_lines"], tables["sales_history"]
     shared_codes = products.groupBy("product_code").count().where(F.col("count") > 1).drop("count")
-    checked = {
-        **tables,
-        "products": _flagged(products, shared_codes),
-        "invoice_lines": _flagged(lines, _unknown(lines, products, "product_id")),
-        "sales_history": _flagged(past, _unknown(past, products, *SERIES)),
+    flagging = {
+        "products": partial(_flagged, products, shared_codes),
+        "invoice_lines": partial(_flagged, lines, _unknown(lines, products, "product_id")),
+        "sales_history": partial(_flagged, past, _unknown(past, products, *SERIES)),
     }
+    checked = {**tables, **dict(zip(flagging, concurrently(products.sparkSession, *flagging.values())))}
     flagged = F.col("flagged")
     rules = {
         "products": {"code_missing": F.isnull("product_code"), "code_shared": flagged},

@@ -1,6 +1,7 @@
 """Jobs that read a source as a stream, catch up with it, and return what their tables then hold.
 
-Given the same ``output_dir`` again, a job resumes from its checkpoint and takes in only new files.
+Given the same ``output_dir`` again, a job resumes from its checkpoint and takes in only new files. With
+``Settings.stream_interval`` it doesn't stop at all.
 """
 
 from datetime import date
@@ -9,30 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide import streaming
 from stocktide.functions.periods import Period, this_month
+from stocktide.session import with_shuffle_partitions
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import output_folder
 from stocktide.sources import Extract
 
 
-def stream_daily_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Keep daily sales per product code and warehouse current as invoice lines arrive."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "daily_sales")
-    monitor = streaming.DailySales(spark, folder, extract.products)
-    return monitor.catch_up(extract.stream("invoice_lines"))
+    return _follow(streaming.DailySales(spark, folder, extract.products), extract, settings)
 
 
-def stream_order_intake(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_intake(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Count the orders keyed in for each site hour by hour, and those that were keyed in after delivery."""
+    spark = with_shuffle_partitions(spark, streaming.OrderIntake.STATE_PARTITIONS)
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "order_intake")
-    return streaming.OrderIntake(spark, folder, extract.sites()).catch_up(extract.stream("invoice_lines"))
+    return _follow(streaming.OrderIntake(spark, folder, extract.sites()), extract, settings)
 
 
 def stream_history_files(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Pick up CSV sales exports as they land, and keep their monthly totals current."""
-    monitor = streaming.MonthlyExportTotals(spark, output_folder(spark, output_dir, "export_totals"), settings)
-    return monitor.catch_up(Extract(spark, source_dir).stream("history_csv_lines"))
+    extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "export_totals")
+    return _follow(streaming.MonthlyExportTotals(spark, folder, settings), extract, settings)
 
 
 def stream_sales_windows(
@@ -46,22 +52,23 @@ def stream_sales_windows(
     """Keep trailing sales right while lines change. Windows end on ``through``, by default at month end."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "live_sales_windows")
     through = through or this_month(settings.as_of).last
-    monitor = streaming.LiveSalesWindows(spark, folder, extract.invoice_lines, through)
-    return monitor.catch_up(extract.stream("invoice_line_changes"))
+    return _follow(streaming.LiveSalesWindows(spark, folder, extract.invoice_lines, through), extract, settings)
 
 
 def stream_surge_alerts(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert on the day that a product's sales at a site suddenly surge or stop."""
-    monitor = streaming.SurgeAlerts(spark, output_folder(spark, output_dir, "surge_alerts"), settings.as_of)
-    return monitor.catch_up(Extract(spark, source_dir).stream("invoice_lines"))
+    extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "surge_alerts")
+    return _follow(streaming.SurgeAlerts(spark, folder, settings.as_of), extract, settings)
 
 
-def stream_selling_spells(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_selling_spells(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Track the unbroken spells in which each product sells at a site, to notice when it goes quiet."""
-    monitor = streaming.SellingSpells(spark, output_folder(spark, output_dir, "selling_spells"))
-    return monitor.catch_up(Extract(spark, source_dir).stream("invoice_lines"))
+    extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "selling_spells")
+    return _follow(streaming.SellingSpells(spark, folder), extract, settings)
 
 
 def stream_stock_cover(
@@ -69,14 +76,15 @@ def stream_stock_cover(
 ) -> DataFrame:
     """Follow each product's latest stock and months of cover at every site as readings arrive."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "stock_cover")
-    monitor = streaming.StockCover(spark, folder, extract.invoice_lines, settings.as_of)
-    return monitor.catch_up(extract.stream("stock_updates"))
+    return _follow(streaming.StockCover(spark, folder, extract.invoice_lines, settings.as_of), extract, settings)
 
 
-def stream_feed_health(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Watch how fresh each site's stock feed is, hour by hour, counting redelivered readings once."""
-    monitor = streaming.FeedHealth(spark, output_folder(spark, output_dir, "feed_health"))
-    return monitor.catch_up(Extract(spark, source_dir).stream("stock_updates"))
+    extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "feed_health")
+    return _follow(streaming.FeedHealth(spark, folder), extract, settings)
 
 
 def stream_unposted_deliveries(
@@ -85,8 +93,7 @@ def stream_unposted_deliveries(
     """Match sales with stock readings as both arrive, and report the deliveries that no reading followed."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "unposted_deliveries")
     period = Period(settings.readings_begin, settings.as_of)
-    monitor = streaming.UnpostedDeliveries(spark, folder, extract.sites(), period)
-    return monitor.catch_up(monitor.events(extract.stream("invoice_lines"), extract.stream("stock_updates")))
+    return _follow(streaming.UnpostedDeliveries(spark, folder, extract.sites(), period), extract, settings)
 
 
 def stream_receivable_buckets(
@@ -94,5 +101,10 @@ def stream_receivable_buckets(
 ) -> DataFrame:
     """Keep the receivables row of the cash flow current from the CRM's answers about changed invoices."""
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "receivable_buckets")
-    monitor = streaming.ReceivableBuckets(spark, folder, extract.ar_invoices, settings)
-    return monitor.catch_up(extract.stream("crm_responses"))
+    return _follow(streaming.ReceivableBuckets(spark, folder, extract.ar_invoices, settings), extract, settings)
+
+
+def _follow(monitor: streaming.Monitor, extract: Extract, settings: Settings) -> DataFrame:
+    streams = (extract.stream(name, settings.stream_batch_bytes) for name in monitor.follows)
+    monitor.start(*streams, interval=settings.stream_interval).awaitTermination()
+    return monitor.result()

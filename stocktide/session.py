@@ -30,6 +30,16 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session like ``spark`` but for its number of shuffle partitions. ``spark`` itself stays as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(count)}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave executors idle.
 

@@ -33,6 +33,9 @@ class Settings:
         lead_months: How many months pass between ordering goods and their arrival.
         exports_begin: The first day of the month from which the weekly exports supersede the history.
         readings_begin: The day on which the sites began to send stock readings.
+        stream_interval: How often a streaming job looks for new files, such as ``1 minute``. Without it
+            the job catches up once and ends.
+        stream_batch_bytes: The most input that one micro-batch takes, and so that a failure can undo.
         home_currency: The currency mark of documents that need no conversion.
         exchange_rate: Dollars per euro, applied to every other document.
         direct_warehouse: The code of sales shipped straight from the supplier.
@@ -52,6 +55,8 @@ class Settings:
     lead_months: int = 2
     exports_begin: date = date(2025, 9, 1)
     readings_begin: date = date(2025, 4, 1)
+    stream_interval: str | None = None
+    stream_batch_bytes: int = 2**40
 
     # Rates and codes as the business enters them in its CRM.
     home_currency: str = "$"

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from stocktide.sources.schemas import Schema
 
 # Stored types that can be read as a declared type without changing any value's meaning.
-_WIDENS_TO = {
+_ALSO_READ_FROM = {
     "bigint": ("tinyint", "smallint", "int"),
     "int": ("tinyint", "smallint"),
     "double": ("tinyint", "smallint", "int", "bigint", "float", "decimal"),
+    "timestamp_ntz": ("timestamp",),
 }
 
 
@@ -27,13 +28,16 @@ def conform(rows: DataFrame, schema: Schema, name: str = "input", *, from_text:
     if missing := [column for column in schema if column not in stored]:
         raise SchemaError(f"{name} lacks the columns {', '.join(missing)}")
     for column, declared in schema.items():
-        readable = (declared, "string" if from_text else "void", *_WIDENS_TO.get(declared, ()))
+        readable = (declared, "string" if from_text else "void", *_ALSO_READ_FROM.get(declared, ()))
         if stored[column].partition("(")[0] not in readable:
             raise SchemaError(f"{name}.{column} is {stored[column]}, but must be {declared}")
-    return rows.selectExpr(*(_typed(column, declared) for column, declared in schema.items()))
+    return rows.selectExpr(*(_typed(column, stored[column], declared) for column, declared in schema.items()))
 
 
-def _typed(column: str, declared: str) -> str:
+def _typed(column: str, stored: str, declared: str) -> str:
     value = f"try_cast(`{column}` AS {declared})"
+    if stored == "timestamp":
+        # A cast would show the instant on the session's clock. This shows it in UTC.
+        value = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros(`{column}`) * INTERVAL '0.000001' SECOND"
     # Spark orders NaN above every number, so it would pass each "above 0" test.
     return f"nanvl({value}, NULL) AS `{column}`" if declared == "double" else f"{value} AS `{column}`"

@@ -76,12 +76,16 @@ class Extract:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # A file stream takes a single file only through a glob pattern, which suits a folder as well.
-        pattern = f"{self._folder}/{{{name}}}"
-        if (name, self._format_of(name)) == ("history_csv_lines", "csv"):
-            return exports.file_text(reader, f"{pattern}.csv")
-        conform(self.spark.read.parquet(f"{pattern}.parquet"), TABLES[name], name)
-        return conform(reader.schema(ddl(TABLES[name])).parquet(f"{pattern}.parquet"), TABLES[name], name)
+        is_export = (name, self._format_of(name)) == ("history_csv_lines", "csv")
+        entry = f"{name}.csv" if is_export else f"{name}.parquet"
+        is_folder = entry in Folder(self.spark, self._folder).subfolder_names()
+        # A file stream takes a single file only through a glob pattern.
+        path = f"{self._folder}/{entry}" if is_folder else f"{self._folder}/{{{entry}}}"
+        if is_export:
+            return exports.file_text(reader, path)
+        if not is_folder or Folder(self.spark, path).last_name("[^_.]*"):
+            conform(self.spark.read.parquet(path), TABLES[name], name)
+        return conform(reader.schema(ddl(TABLES[name])).parquet(path), TABLES[name], name)
 
     def sites(self) -> list[Site]:
         """The managed sites, in display order."""

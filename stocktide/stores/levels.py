@@ -36,13 +36,13 @@ class LevelHistory:
         ).first()
         through = max(filter(None, [published, self.periods.note("published_through")]), default=None)
 
-        # Readings that a stopped merge has stored already are only repeats, which count once.
-        self.readings.append(levels.readings(updates))
-        self.readings.compact()
         if not self.periods.exists():
-            periods = levels.level_periods(levels.readings(self.readings.read()))
-            self.periods.replace(periods, published_through=through)
+            self.readings.replace(levels.readings(updates))
+            self.periods.replace(levels.level_periods(self.readings.read()), published_through=through)
         elif earliest_month:
+            # Readings that a stopped merge has stored already are only repeats, which count once.
+            self.readings.append(levels.readings(updates))
+            self.readings.compact()
             affected = [name for name in self.periods.partitions() if name >= earliest_month]
             revised = self._revised(self.periods.read(affected), updates)
             self.periods.replace_partitions(revised, affected, published_through=through)

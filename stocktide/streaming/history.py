@@ -15,6 +15,8 @@ from stocktide.streaming.monitor import Monitor, is_due
 class MonthlyExportTotals(Monitor):
     """Cases per family, size and month from exports as they land. A file that lands twice counts once."""
 
+    follows = ("history_csv_lines",)
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
         super().__init__(spark, folder)
         self._settings = settings
@@ -22,6 +24,9 @@ class MonthlyExportTotals(Monitor):
         schema = "product_family string, size double, month date, cases double, line_count bigint, last_file_id bigint"
         self.totals = Table(spark, f"{folder}/totals", F.col("month"), schema)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.distinct() if "line_no" in batch.columns else exports.numbered(batch)
         parsed = materialize(exports.parse_lines(lines))

@@ -21,17 +21,23 @@ from stocktide.stores.records import RecordTable
 
 
 class Monitor(ABC):
-    """A streaming job whose tables and checkpoint lie in one folder, and must be kept or moved together."""
+    """A streaming job whose tables and checkpoint lie in one folder, and must be kept or moved together.
 
+    Attributes:
+        follows: The source tables whose streams ``start`` takes, in order.
+        output_mode: What a micro-batch holds: new rows (``append``) or changed aggregates (``update``).
+    """
+
+    follows: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Narrow the stream to what the job needs. Filters given here reach the scan of the source."""
-        return stream
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """Make one stream of just what the job needs. Filters given here reach the scan of the source."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,11 +47,11 @@ class Monitor(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` every ``interval``, such as ``"1 minute"``, or just until it has caught up."""
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Take in what is new every ``interval``, such as ``"1 minute"``, or else just until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(*streams)
             .writeStream.foreachBatch(self._take_in)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
@@ -53,11 +59,6 @@ class Monitor(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in everything that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
-        return self.result()
-
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_copies():
             self.apply(batch, batch_id)

@@ -19,6 +19,8 @@ class ReceivableBuckets(Monitor):
     Totals are stored by due month and pooled into buckets when read, so the reporting date can move on.
     """
 
+    follows = ("crm_responses",)
+
     def __init__(self, spark: SparkSession, folder: str, extracted_invoices: DataFrame, settings: Settings) -> None:
         super().__init__(spark, folder)
         self._settings = settings

@@ -24,6 +24,8 @@ _DAY = (*PLACE, "delivery_date")
 class _LineMonitor(Monitor):
     """A monitor that needs only the dated sales among the invoice lines."""
 
+    follows = ("invoice_lines",)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sales.positive(stream).where(F.isnotnull("delivery_date")).select(*_DAY, "cases_sold")
 
@@ -52,10 +54,13 @@ class OrderIntake(Monitor):
     """The sales keyed in for each site in each hour, and how many of them had been delivered already.
 
     There is one figure per site and hour, however large the business. So Spark's state store can hold them
-    all, and a batch emits just the hours that it changed.
+    all, and a batch emits just the hours that it changed. Every shuffle partition commits its own store in
+    every batch, so the stream should come from a session with only ``STATE_PARTITIONS`` of them.
     """
 
+    follows = ("invoice_lines",)
     output_mode = "update"
+    STATE_PARTITIONS = 4
     _HOUR = ("warehouse", "hour_start")
 
     def __init__(self, spark: SparkSession, folder: str, sites: Sequence[Site]) -> None:
@@ -161,6 +166,7 @@ class LiveSalesWindows(Monitor):
     batch. So the date can be moved between runs.
     """
 
+    follows = ("invoice_line_changes",)
     WINDOW_DAYS = (7, 30, 120)
 
     def __init__(self, spark: SparkSession, folder: str, extracted_lines: DataFrame, through: date) -> None:

@@ -20,6 +20,8 @@ from stocktide.streaming.monitor import Monitor, is_due
 class StockCover(Monitor):
     """Each product's latest known stock at every site, and how long it lasts at the recent pace of sales."""
 
+    follows = ("stock_updates",)
+
     def __init__(self, spark: SparkSession, folder: str, lines: DataFrame, as_of: date) -> None:
         super().__init__(spark, folder)
         self._lines = lines
@@ -42,6 +44,8 @@ class FeedHealth(Monitor):
     A redelivered reading has the time of the original, so only that month's ids are searched for it.
     """
 
+    follows = ("stock_updates",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         figures = "update_count bigint, late_count bigint, max_delay_seconds bigint"
@@ -72,6 +76,7 @@ class UnpostedDeliveries(Monitor):
     delivery is listed at once and withdrawn whenever its reading turns up.
     """
 
+    follows = ("invoice_lines", "stock_updates")
     _DAY = [*PLACE, "delivery_date"]
 
     def __init__(self, spark: SparkSession, folder: str, sites: Sequence[Site], period: Period) -> None:
@@ -82,8 +87,8 @@ class UnpostedDeliveries(Monitor):
         self.unposted = Table(spark, f"{folder}/unposted", month_of("delivery_date"), schema)
         self.posted_days = Table(spark, f"{folder}/posted_days", month_of("delivery_date"))
 
-    def events(self, lines: DataFrame, updates: DataFrame) -> DataFrame:
-        """Both streams as the one to follow: deliveries, and without ``line_id`` the days that readings post."""
+    def prepare(self, lines: DataFrame, updates: DataFrame) -> DataFrame:
+        """Both streams as one: deliveries, and without ``line_id`` the days that readings post."""
         deliveries = sales.placed(lines).where(at_sites(self._sites) & (F.col("delivery_date") >= self._period.first))
         read_on = F.col("changed_at").cast("date")
         posted = updates.select(*PLACE, F.explode(F.array(read_on, F.date_sub(read_on, 1))).alias("delivery_date"))

@@ -84,5 +84,5 @@ def test_micro_batches_are_planned_adaptively_so_that_their_joins_can_be_split(s
         def apply(self, batch, batch_id):
             plans.append(plan_of(batch.distinct()))
 
-    Watched(spark, str(tmp_path)).catch_up(Extract(spark, awkward_dir).stream("invoice_lines"))
+    Watched(spark, str(tmp_path)).start(Extract(spark, awkward_dir).stream("invoice_lines")).awaitTermination()
     assert plans[0].startswith("AdaptiveSparkPlan")

@@ -35,6 +35,13 @@ def test_a_wrong_type_fails_but_a_narrower_one_is_widened(spark, source):
         with_total(pa.array(["7"]))
 
 
+def test_timestamps_stored_with_a_time_zone_are_read_on_the_utc_clock(spark, source):
+    instant = datetime(2025, 11, 2, 6, 30, 0, 1)
+    zoned = pa.array([instant], pa.timestamp("us", "UTC"))
+    lines = arrow_table("invoice_lines", [{}]).drop_columns("created_at").append_column("created_at", zoned)
+    assert tuples(Extract(spark, source(invoice_lines=lines)).invoice_lines, "created_at") == [(instant,)]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table products"):
         Extract(spark, tmp_path).table("products")

@@ -77,6 +77,18 @@ def test_any_order_batching_and_stop_gives_the_batch_result(spark, source, tmp_p
     assert_matches_sql(run(), folder, catalog.statement_of(job))
 
 
+def test_a_backlog_in_partition_folders_is_worked_off_in_several_batches(spark, sample_dir, tmp_path):
+    Extract(spark, sample_dir).stock_updates.write.parquet(f"{tmp_path}/stock_updates.parquet", partitionBy="warehouse")
+    health = monitors.stream_feed_health(spark, str(tmp_path), replace(DEFAULTS, stream_batch_bytes=1), str(tmp_path))
+    assert_matches_sql(health, sample_dir, catalog.statement_of(monitors.stream_feed_health))
+    assert streaming.FeedHealth(spark, f"{tmp_path}/feed_health").hours.note("batch") == 3
+
+
+def test_a_monitor_can_start_before_the_first_file_has_landed(spark, tmp_path):
+    (tmp_path / "stock_updates.parquet").mkdir()
+    assert monitors.stream_feed_health(spark, str(tmp_path)).collect() == []
+
+
 def test_a_running_monitor_takes_in_files_as_they_land(spark, source, tmp_path):
     folder = source(products=[{}], invoice_lines=[{"delivery_date": "2025-01-05"}, {"delivery_date": "2025-10-01"}])
     extract = Extract(spark, folder)
@@ -93,11 +105,19 @@ def test_a_running_monitor_takes_in_files_as_they_land(spark, source, tmp_path):
     assert monitor.days.folders(["2025-01-01"]) == january != []
 
 
+def test_the_hourly_state_stays_in_a_few_partitions_on_a_large_cluster(spark, awkward_dir, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    intake = monitors.stream_order_intake(spark, awkward_dir, DEFAULTS, str(tmp_path))
+    stores = list(tmp_path.glob("order_intake/checkpoint/state/0/[0-9]*"))
+    assert len(stores) == streaming.OrderIntake.STATE_PARTITIONS and not intake.isEmpty()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "20000"
+
+
 def test_a_late_line_unites_two_spells_however_old_its_file(spark, source, tmp_path):
     folder = source(invoice_lines=[{"delivery_date": "2025-01-31"}, {"delivery_date": "2025-04-01"}])
-    assert monitors.stream_selling_spells(spark, folder, str(tmp_path)).count() == 2
+    assert monitors.stream_selling_spells(spark, folder, DEFAULTS, str(tmp_path)).count() == 2
     os.utime(add_file(folder, "invoice_lines", [{"line_id": 3, "delivery_date": "2025-03-02"}]), (1, 1))
-    spells = monitors.stream_selling_spells(spark, folder, str(tmp_path))
+    spells = monitors.stream_selling_spells(spark, folder, DEFAULTS, str(tmp_path))
     assert tuples(spells, "first_sale", "last_sale", "line_count") == [(date(2025, 1, 31), date(2025, 4, 1), 3)]
 
 
@@ -156,12 +176,12 @@ def test_a_lost_checkpoint_stops_the_job_and_no_batch_leaves_working_copies(spar
     folder = source()
     for day in ("2025-01-01", "2025-06-01"):
         add_file(folder, "invoice_lines", [{"delivery_date": day}])
-        monitors.stream_selling_spells(spark, folder, str(tmp_path / "original"))
+        monitors.stream_selling_spells(spark, folder, DEFAULTS, str(tmp_path / "original"))
     assert set(shared.glob("scratch-*")) == copies
 
     shutil.copytree(tmp_path / "original", tmp_path / "moved", ignore=shutil.ignore_patterns("checkpoint"))
     with pytest.raises(StreamingQueryException, match="lost or replaced"):
-        monitors.stream_selling_spells(spark, folder, str(tmp_path / "moved"))
+        monitors.stream_selling_spells(spark, folder, DEFAULTS, str(tmp_path / "moved"))
 
 
 def test_a_reading_on_the_first_of_a_month_posts_the_last_delivery_of_the_month_before(spark, source, tmp_path):
