@@ -134,6 +134,17 @@ def test_silence_raises_an_alert_as_time_passes_and_a_late_line_withdraws_it(spa
     assert alerts(5) == [surge]
 
 
+def test_a_late_line_revises_an_alert_two_calendar_months_on(spark, source, tmp_path):
+    def march_alerts():
+        found = monitors.stream_surge_alerts(spark, folder, DEFAULTS, str(tmp_path))
+        return tuples(found.where("month(alert_date) = 3 AND alert = 'growth'"), F.day("alert_date"))
+
+    folder = source(invoice_lines=[{"delivery_date": "2025-03-01", "cases_sold": 20}])
+    assert march_alerts() == [(1,)]
+    add_file(folder, "invoice_lines", [{"line_id": 2, "delivery_date": "2025-01-31", "cases_sold": 15}])
+    assert march_alerts() == [(3,)]
+
+
 def test_a_line_that_moves_leaves_nothing_behind_and_the_windows_can_be_moved(spark, source, tmp_path):
     def windows(day):
         through = date(2025, 10, day)
