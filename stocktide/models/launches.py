@@ -8,6 +8,7 @@ mover has one, so it is left out of both the curves and a product's own record.
 """
 
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ MONTHLY_DECAY = 0.4
 def launch_forecast(products: DataFrame, past_sales: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """One row per month ahead and active product whose family and size began to sell within the last year.
 
-    A product that hasn't sold yet launches next month if it is in stock, or else when its next drop
-    arrives. With neither, its ``launch_month`` is null and its forecast 0.
+    A product that hasn't sold yet launches when its next drop arrives, next month at the earliest. Without
+    a coming drop it is taken for dead stock: its ``launch_month`` is null and its forecast 0.
     ``similar_launches`` is the number of past launches of its country and size behind its curve.
     """
     first_month, now = settings.history.first, settings.history_months
@@ -85,8 +86,8 @@ def _seasonal_factors(monthly: DataFrame, first_month: date, months: int) -> Col
     """The company's twelve seasonal factors, as an array that starts at the month of ``first_month``."""
     totals = history.company_series(monthly, first_month, months)
     years = [[cases for cases in totals[month::12] if cases > 0] for month in range(12)]
-    means = [sum(cases) / len(cases) for cases in years if cases]
-    return F.lit([sum(cases) / len(cases) * len(means) / sum(means) if cases else 1.0 for cases in years])
+    means = {month: fmean(cases) for month, cases in enumerate(years) if cases}
+    return F.lit([means[month] / fmean(means.values()) if month in means else 1.0 for month in range(12)])
 
 
 def _past_launches(
@@ -164,7 +165,7 @@ def _young_products(products: DataFrame, launches: DataFrame, lines: DataFrame,
     )
     first_sold = F.least("launch", months_from(first_month, "first_invoiced"))
     drop = months_from(first_month, "next_drop_date")
-    first_stocked = F.when((F.col("total_on_hand") > 0) | (drop == now), now + 1).when(drop > now, drop)
+    first_stocked = F.when(F.col("next_drop_date") > settings.as_of, F.greatest(drop, F.lit(now + 1)))
     return (
         lookup(stock.active(products).join(invoiced, "product_id", "left"), launches, SERIES)
         .withColumn("launch", F.coalesce(first_sold, first_stocked))

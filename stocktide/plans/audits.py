@@ -17,7 +17,7 @@ def source_quality_audit(
 ) -> DataFrame:
     """Count the source rows that break each quality rule, and store those rows for repair."""
     extract = Extract(spark, source_dir)
-    tables = {name: extract.table(name) for name in quality.AUDITED_TABLES}
+    tables = dict(zip(quality.AUDITED_TABLES, extract.tables(*quality.AUDITED_TABLES)))
     audits = quality.source_audits(tables, extract.sites(), settings)
     failures = Table(spark, output_folder(spark, output_dir, "quality_failures"))
     failures.replace(reduce(DataFrame.unionByName, (audit.failures() for audit in audits)))

@@ -6,10 +6,12 @@ from stocktide.operators import credit, ledgers
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sources import Extract
 
+LEDGER_TABLES = ("ar_invoices", "ap_invoices", "po_lines")
+
 
 def open_items_of(extract: Extract, settings: Settings) -> DataFrame:
     """The open items of all three ledgers."""
-    return ledgers.open_items(extract.ar_invoices, extract.ap_invoices, extract.po_lines, settings)
+    return ledgers.open_items(*extract.tables(*LEDGER_TABLES), settings)
 
 
 def payable_balances(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.operators import history, layouts, ledgers, outlook, stock, terms
-from stocktide.plans.cash import open_items_of
+from stocktide.plans.cash import LEDGER_TABLES, open_items_of
 from stocktide.plans.loads import brought_up_to_date
+from stocktide.plans.stock import OUTLOOK_TABLES
 from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import materialize, output_folder
@@ -36,9 +37,9 @@ def refresh_reports(
 ) -> DataFrame:
     """Replace the named reports, or all of them, and return the status of every stored report.
 
-    Names are exact, and an unknown one raises before anything is written. Each report is replaced in one
-    step, so after a stop it is either old or new, and running again completes the refresh. A site that has
-    left the ``warehouses`` table gets an empty report, so that its last one doesn't pass for current.
+    Names are exact. An unknown name or a faulty source raises before anything is written. Each report is
+    replaced in one step, so after a stop it is either old or new, and running again completes the refresh.
+    A site that has left ``warehouses`` gets an empty report, so that its last one doesn't pass for current.
     """
     return _refresh(Extract(spark, source_dir), settings, open_publication(spark, output_dir, sheets=sheets), names)
 
@@ -123,6 +124,7 @@ def open_publication(spark: SparkSession, output_dir: str | None, *, sheets: boo
 
 
 def _refresh(extract: Extract, settings: Settings, publication: Publication, names: Sequence[str] | None) -> DataFrame:
+    extract.tables("warehouses", *OUTLOOK_TABLES, *LEDGER_TABLES)
     sites = [COMPANY, *extract.sites()]
     closed_sites = stock.unlisted_sites(extract.products, sites)
     known = [*(site.label for site in sites + closed_sites), CASH_FLOW]

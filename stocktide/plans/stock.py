@@ -16,12 +16,15 @@ from stocktide.sources.schemas import STOCK_MEASURES
 from stocktide.sources.sites import COMPANY, Site
 from stocktide.stores.levels import LevelHistory
 
+OUTLOOK_TABLES = ("products", "invoice_lines", "sales_history")
+
 
 def outlook_of(extract: Extract, settings: Settings, sites: Sequence[Site] | None = None) -> DataFrame:
     """The stock outlook of ``sites``; by default of the company and every site."""
+    products, lines, past = extract.tables(*OUTLOOK_TABLES)
     sites = [COMPANY, *extract.sites()] if sites is None else sites
-    positions = outlook.paced_positions(extract.products, extract.invoice_lines, sites, settings.as_of)
-    months = outlook.recent_months(history.clean(extract.sales_history, settings), settings.as_of)
+    positions = outlook.paced_positions(products, lines, sites, settings.as_of)
+    months = outlook.recent_months(history.clean(past, settings), settings.as_of)
     return outlook.with_outlook(positions, months, sites, settings)
 
 

@@ -1,11 +1,12 @@
 """Reads the tables of a source folder against their declared schemas."""
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.folder import Folder
+from stocktide.session import concurrently
 from stocktide.sources import exports
 from stocktide.sources.conform import conform
 from stocktide.sources.crm_fields import CRM_FIELDS
@@ -22,8 +23,8 @@ FORMATS = {
 _TEXT_FORMATS = ("csv", "json")
 
 
-def _table(name: str) -> "cached_property[DataFrame]":
-    return cached_property(lambda extract: extract.table(name))
+def _table(name: str) -> property:
+    return property(lambda extract: extract.table(name))
 
 
 class Extract:
@@ -47,24 +48,18 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str, **replaced: DataFrame) -> None:
         self.spark = spark
-        self._replaced = replaced
+        self._tables = replaced
         self._folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
         """One table, checked against its declared schema."""
-        if name in self._replaced:
-            return self._replaced[name]
-        file_format = self._format_of(name)
-        path = f"{self._folder}/{name}.{file_format}"
-        if (name, file_format) == ("sales_history", "csv"):
-            return exports.read_export_files(self.spark, path)
-        if (name, file_format) == ("history_csv_lines", "csv"):
-            return exports.numbered(exports.file_text(self.spark.read, path))
-        stored = self.spark.read.load(path, file_format, **FORMATS[file_format])
-        if file_format == "json" and "records" in stored.columns:
-            stored = stored.select(F.inline("records"))
-        renamed = stored.withColumnsRenamed(dict(CRM_FIELDS.get(name, {})))
-        return conform(renamed, _declared(name, renamed), name, from_text=file_format in _TEXT_FORMATS)
+        if name not in self._tables:
+            self._tables[name] = self._read(name)
+        return self._tables[name]
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, opened side by side, since listing the files of a large one takes a while."""
+        return concurrently(self.spark, *(partial(self.table, name) for name in names))
 
     def stream(self, name: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its files, those that land later included.
@@ -91,6 +86,19 @@ class Extract:
         """The managed sites, in display order."""
         return load_sites(self.table("warehouses"))
 
+    def _read(self, name: str) -> DataFrame:
+        file_format = self._format_of(name)
+        path = f"{self._folder}/{name}.{file_format}"
+        if (name, file_format) == ("sales_history", "csv"):
+            return exports.read_export_files(self.spark, path)
+        if (name, file_format) == ("history_csv_lines", "csv"):
+            return exports.numbered(exports.file_text(self.spark.read, path))
+        stored = self.spark.read.load(path, file_format, **FORMATS[file_format])
+        if file_format == "json" and "records" in stored.columns:
+            stored = stored.select(F.inline("records"))
+        renamed = stored.withColumnsRenamed(dict(CRM_FIELDS.get(name, {})))
+        return conform(renamed, _declared(name, renamed), name, from_text=file_format in _TEXT_FORMATS)
+
     def _format_of(self, name: str) -> str:
         found = Folder(self.spark, self._folder).names(f"{name}.*")
         for file_format in FORMATS:

@@ -199,9 +199,9 @@ def test_balancing_copes_with_shares_that_are_far_from_the_demand(spark, source,
     assert_balanced_as_by_scaling_in_turn(forecasts.site_demand_balancing(spark, folder), folder)
 
 
-def test_launch_curves_beat_repeating_the_last_30_days_for_products_on_sale(spark, sample_dir):
+def test_launch_curves_beat_repeating_the_last_30_days(spark, sample_dir):
     march = Settings(as_of=date(2025, 3, 17))
-    rows = forecasts.new_product_forecast(spark, sample_dir, march).where("launch_month <= '2025-03-01'").collect()
+    rows = forecasts.new_product_forecast(spark, sample_dir, march).collect()
     actual, last_30_days = Counter(), Counter()
     for product, day, cases in sql_rows(sample_dir, forecasts_sql.DAILY_PRODUCT_SALES):
         actual[product, day.replace(day=1)] += cases
@@ -210,7 +210,7 @@ def test_launch_curves_beat_repeating_the_last_30_days_for_products_on_sale(spar
     def error(estimate):
         return sum(abs(estimate(row) - actual[row.product_id, row.month]) for row in rows)
 
-    assert len(rows) > 200
+    assert len(rows) > 500
     assert error(lambda row: row.forecast) < 0.95 * error(lambda row: last_30_days[row.product_id])
 
 

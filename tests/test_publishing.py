@@ -18,8 +18,9 @@ from stocktide.plans.shared_sql import PAST_SALES
 from stocktide.plans.stages import cash_flow_sheet, product_index
 from stocktide.plans.stages_sql import MANAGED_HISTORY, PRODUCT_INDEX
 from stocktide.sinks import Table
+from stocktide.sources import SchemaError
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows, tuples
-from tests.support.sources import SITES
+from tests.support.sources import SITES, arrow_table
 
 TODAY, YESTERDAY = DEFAULTS.as_of, date(2025, 10, 16)
 ALL_REPORTS = ("Global", "NJ", "CA", "IL", "VA", "Cash Flow")
@@ -121,6 +122,13 @@ def test_an_unknown_name_writes_nothing(spark, awkward_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_faulty_source_writes_nothing_not_even_the_reports_that_do_without_it(spark, source, tmp_path):
+    folder = source(ar_invoices=arrow_table("ar_invoices", []).drop_columns("balance"))
+    with pytest.raises(SchemaError, match="balance"):
+        reports.full_refresh(spark, folder, DEFAULTS, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_stop_leaves_every_report_whole_and_a_restart_finishes(spark, awkward_dir, yesterdays, stop_at_commit):
     publication = reports.open_publication(spark, yesterdays)
     old = tuples(publication.status(ALL_REPORTS))
