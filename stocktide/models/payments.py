@@ -12,7 +12,7 @@ from stocktide.functions.periods import Period
 from stocktide.models import regression
 from stocktide.operators import ledgers
 from stocktide.sinks import materialize
-from stocktide.skew import lookup
+from stocktide.skew import salted_lookup
 
 GRACE_DAYS = 10
 # An account's own record counts as much as the average customer's once it has this many invoices.
@@ -53,7 +53,7 @@ def late_payment_risk(ar_invoices: DataFrame, period: Period) -> DataFrame:
 
     features = {"usual_lateness": habit("lateness"), "usual_delay": habit("delay"), "log_total": F.log1p("total")}
     examples = materialize(
-        lookup(invoices, records, ["account"])
+        salted_lookup(invoices, records, ["account"])
         .withColumns(features)
         .select("invoice_id", "account", "late", "settled", *features)
     )

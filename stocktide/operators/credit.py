@@ -12,7 +12,7 @@ from stocktide.functions.periods import month_start
 from stocktide.operators import ledgers
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
-from stocktide.skew import lookup, running_totals
+from stocktide.skew import lookup, running_totals, salted_lookup
 
 
 def aging(receivables: DataFrame, as_of: date) -> DataFrame:
@@ -124,7 +124,7 @@ def duplicate_bills(ap_invoices: DataFrame, max_days_apart: int = 7) -> DataFram
         )
         .where(F.col("bills") > 1)
     )
-    suspects = lookup(bills, crowded_days, [*alike, "day"], "inner", nulls_match=True)
+    suspects = salted_lookup(bills, crowded_days, [*alike, "day"], "inner", nulls_match=True)
     listed = suspects.withColumn("list_day", F.explode("days_nearby")).drop("days_nearby", "bills")
     return (
         running_totals(listed, ["bill_id"], {"matches": F.lit(1)}, [*alike, "list_day"])

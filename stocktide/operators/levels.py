@@ -11,7 +11,7 @@ from stocktide.functions.periods import ONE_DAY, Period
 from stocktide.operators import sales
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import materialize
-from stocktide.skew import lookup, runs, with_previous, with_state_at
+from stocktide.skew import runs, salted_lookup, with_previous, with_state_at
 
 
 def readings(updates: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def _phases_with_orders(levels: DataFrame, lines: DataFrame) -> DataFrame:
     phases = materialize(runs(levels.withColumn("is_out", F.col("on_hand") <= 0), PLACE, "changed_at", "is_out"))
     # Most products never run out, so their lines needn't be sorted into a timeline.
     ran_out = phases.where("is_out").select(*PLACE).distinct()
-    orders = lookup(sales.positive(lines).select(*PLACE, "created_at", "cases_sold"), ran_out, PLACE, "semi")
+    orders = salted_lookup(sales.positive(lines).select(*PLACE, "created_at", "cases_sold"), ran_out, PLACE, "semi")
     ordered = (
         with_state_at(materialize(orders), "created_at", phases.select(*PLACE, "valid_from"), "valid_from", PLACE)
         .groupBy(*PLACE, "state.valid_from")

@@ -18,7 +18,7 @@ from stocktide.operators.sales import PLACE
 from stocktide.session import concurrently
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
-from stocktide.skew import latest, lookup
+from stocktide.skew import latest, lookup, salted_lookup
 from stocktide.sources import crm
 from stocktide.sources.sites import Site, at_sites
 
@@ -54,7 +54,7 @@ def _flagged(rows: DataFrame, offending_keys: DataFrame) -> DataFrame:
 
     The keys are worked out first. They are usually few, and then ``rows`` isn't shuffled at all.
     """
-    return lookup(rows, materialize(offending_keys).withColumn("flagged", F.lit(True)), offending_keys.columns)
+    return salted_lookup(rows, materialize(offending_keys).withColumn("flagged", F.lit(True)), offending_keys.columns)
 
 
 def _unknown(rows: DataFrame, products: DataFrame, *keys: str) -> DataFrame:
@@ -171,7 +171,7 @@ def samples_in_sales(
 ) -> DataFrame:
     """The codes whose ``cases`` in ``period`` include some that were invoiced to sample accounts."""
     given_away = ar_invoices.where(ledgers.is_sample_account(settings)).select("invoice_id", F.lit(True).alias("free"))
-    sold = lookup(sales.sold_in(lines, period), given_away, ["invoice_id"])
+    sold = salted_lookup(sales.sold_in(lines, period), materialize(given_away), ["invoice_id"])
     totals = {"cases": F.sum("cases_sold"), "sample_cases": sum_where(F.col("free"), "cases_sold")}
     return (
         sales.totals_by_code(sold, products, [], totals)

@@ -38,10 +38,9 @@ def cases_in(period: Period) -> Column:
     return sum_where(period.holds("delivery_date"), "cases_sold")
 
 
-def with_product_code(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``product_code`` of each row's product. An inner join leaves out the rows without one."""
-    codes = products.where(F.col("product_code").isNotNull()).select("product_id", "product_code")
-    return rows.join(codes, "product_id", how)
+def product_codes(products: DataFrame) -> DataFrame:
+    """The ``product_code`` of each product that has one."""
+    return products.where(F.col("product_code").isNotNull()).select("product_id", "product_code")
 
 
 def totals_by_code(
@@ -53,7 +52,7 @@ def totals_by_code(
     a few rows and not as millions. Products that share a code are then pooled.
     """
     per_product = sales.groupBy("product_id", *by).agg(*(total.alias(name) for name, total in totals.items()))
-    per_code = with_product_code(per_product, products).groupBy("product_code", *by)
+    per_code = per_product.join(product_codes(products), "product_id").groupBy("product_code", *by)
     return per_code.agg(*(F.sum(name).alias(name) for name in totals))
 
 

@@ -16,6 +16,7 @@ from stocktide.plans.history import past_sales
 from stocktide.plans.stock import outlook_of
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import materialize
+from stocktide.skew import salted_lookup
 from stocktide.sources import Extract
 from stocktide.sources.sites import COMPANY, Site, with_report
 
@@ -76,8 +77,8 @@ def positive_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_with_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sale with the product code that it is reported under. Without one it is in no report."""
-    products = Extract(spark, source_dir).products
-    return sales.with_product_code(positive_sales(spark, source_dir), products, "left")
+    codes = sales.product_codes(Extract(spark, source_dir).products)
+    return salted_lookup(positive_sales(spark, source_dir), codes, ["product_id"])
 
 
 def sales_with_periods(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

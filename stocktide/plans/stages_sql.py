@@ -23,8 +23,7 @@ TYPED_INVOICE_LINES = f"FROM {LINES}"
 POSITIVE_SALES = f"FROM {LINES} WHERE cases_sold > 0"
 
 SALES_WITH_CODES = f"""
-SELECT product_id, l.* EXCLUDE (product_id), product_code
-FROM ({POSITIVE_SALES}) l LEFT JOIN products USING (product_id)
+SELECT l.*, product_code FROM ({POSITIVE_SALES}) l LEFT JOIN products USING (product_id)
 """
 
 SALES_WITH_PERIODS = f"""

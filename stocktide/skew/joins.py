@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.sinks.workspace import materialize
+
+# A key with more rows than this is hot.
+MAX_ROWS_PER_KEY = 50_000
+MAX_BROADCAST_KEYS = 200_000
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -16,7 +22,8 @@ def lookup(
     task. Null-safe equality hashes differently, so the small side is shuffled once more and the split
     applies. There is no broadcast hint: Spark broadcasts ``facts`` only if it measures them to be small.
 
-    Skew is judged by compressed size. Rows that are all alike would hide it, so aggregate those first.
+    Skew is judged by compressed size, which copies of one row hardly add to. For the rows of a fact table
+    use ``salted_lookup``.
     """
     if not nulls_match:
         facts = facts.dropna(subset=list(keys))
@@ -25,6 +32,50 @@ def lookup(
     return rows.join(facts.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def broadcast_if_few(stored_keys: DataFrame) -> DataFrame:
+    """Mark a materialized list of keys for broadcast if counting shows it to be short. A long one is shuffled."""
+    return F.broadcast(stored_keys) if stored_keys.count() <= MAX_BROADCAST_KEYS else stored_keys
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The keys with more than ``max_rows`` rows, each with the number of ``_shards`` that it would fill."""
+    shards = F.ceil(F.count("*") / max_rows).alias("_shards")
+    return broadcast_if_few(materialize(rows.groupBy(*keys).agg(shards).where(F.col("_shards") > 1)))
+
+
+def salted_lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    max_rows: int = MAX_ROWS_PER_KEY,
+) -> DataFrame:
+    """``lookup`` for ``rows`` that may hold millions of copies, and are cheap to read twice.
+
+    If ``facts`` is small enough for Spark to broadcast, nothing more is needed. Otherwise the hot keys are
+    counted, their rows are spread over shards, and their facts are repeated for each shard.
+    """
+    if _will_be_broadcast(facts) or (hot := hot_keys(rows, keys, max_rows)).isEmpty():
+        return lookup(rows, facts, keys, how, nulls_match=nulls_match)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot, keys, nulls_match=True).withColumn("_salt", salt).drop("_shards")
+
+    shards = F.coalesce("_shards", F.lit(1))
+    # Only its input partition tells a copy from another, and unlike a random number that survives a retry.
+    spread_rows = salted(rows, F.spark_partition_id() % shards)
+    repeated_facts = salted(facts, F.explode(F.sequence(F.lit(0), shards - 1)))
+    return lookup(spread_rows, repeated_facts, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+
+def _will_be_broadcast(facts: DataFrame) -> bool:
+    """Whether the size that the planner expects is within the session's broadcast threshold."""
+    expected_bytes = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(expected_bytes)) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version``, a null version being the oldest.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stocktide.session import concurrently
 from stocktide.sinks.workspace import materialize
-from stocktide.skew.joins import lookup
+from stocktide.skew.joins import broadcast_if_few, lookup, salted_lookup
 
 TILE_SIZE = 128
 _PAIR = ("a", "b")
@@ -41,7 +41,8 @@ def frequent_pairs(holdings: DataFrame, min_baskets: int, tile_size: int = TILE_
         partial(materialize, common.select("item", F.monotonically_increasing_id().alias("number"))),
         partial(materialize, lengths.where(F.col("length") > tile_size)),
     )
-    numbered = lookup(holdings, numbers, ["item"]).drop("item")
+    long_baskets = broadcast_if_few(long_baskets)
+    numbered = salted_lookup(holdings, numbers, ["item"]).drop("item")
     in_short = lookup(numbered, long_baskets, ["basket"], "anti")
     short_baskets = materialize(in_short.groupBy("basket").agg(F.collect_set("number").alias("numbers")))
     pairs = _ordered_pairs(short_baskets, "numbers", "numbers")

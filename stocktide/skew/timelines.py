@@ -1,8 +1,4 @@
-"""Runs of equal values and as-of lookups along each key's timeline.
-
-Long timelines are cut into clock hours. A task sees either one hour of a key's rows, or two rows at most for
-each of its hours, however many rows the key has.
-"""
+"""Runs of equal values and as-of lookups along each key's timeline, of which no task sees the whole."""
 
 from collections.abc import Sequence
 
@@ -11,16 +7,15 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.dates import hour_of
 from stocktide.sinks.workspace import materialize
-from stocktide.skew.joins import lookup
-
-MAX_ROWS_PER_TIMELINE = 20_000
+from stocktide.skew.joins import MAX_ROWS_PER_KEY, hot_keys, lookup
+from stocktide.skew.ordering import in_blocks
 
 
 def runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Collapse successive rows with the same non-null ``value``. A key has one row per ``time``.
 
     Returns the keys, ``value``, ``valid_from``, ``valid_to`` (when the next run starts, null for the
-    last one) and ``row_count``.
+    last one) and ``row_count``. A task sees one clock hour of a key's rows, or two rows for each hour.
     """
     in_hour = Window.partitionBy(*keys, "_hour").orderBy(time)
     whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -72,13 +67,13 @@ def with_state_at(
     states: DataFrame,
     state_time: str,
     keys: Sequence[str],
-    max_rows: int = MAX_ROWS_PER_TIMELINE,
+    max_rows: int = MAX_ROWS_PER_KEY,
 ) -> DataFrame:
     """As-of join: give each event its key's latest row of ``states`` at or before its time, as ``state``.
 
     ``state`` is null without one, and a null key matches nothing. A key has one state per time. Events
     and states are sorted together and never paired up, so the work is linear in both. Only keys with more
-    than ``max_rows`` rows are cut into hours. Both inputs are read more than once.
+    than ``max_rows`` rows are cut into blocks. Both inputs are read more than once.
     """
     details = [name for name in states.columns if name not in (*keys, state_time)]
     state_rows = states.dropna(subset=list(keys)).select(
@@ -87,10 +82,11 @@ def with_state_at(
     event_rows = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
     timeline = event_rows.unionByName(state_rows, allowMissingColumns=True)
 
-    hot_keys = materialize(timeline.groupBy(*keys).agg((F.count("*") > max_rows).alias("_hot")).where("_hot"))
-    if not hot_keys.isEmpty():
-        timeline = _cut_into_hours(timeline, hot_keys, keys)
-        keys = [*keys, "_hour"]
+    hot = hot_keys(timeline, keys, max_rows)
+    if not hot.isEmpty():
+        cold = lookup(timeline, hot, keys, "anti", nulls_match=True)
+        blocks = _cut_into_blocks(lookup(timeline, hot, keys, "semi", nulls_match=True), keys)
+        timeline, keys = cold.unionByName(blocks, allowMissingColumns=True), [*keys, "_block"]
 
     # Nulls sort first: a carried-in state has no time, and a state is no event.
     in_order = Window.partitionBy(*keys).orderBy("_time", "_is_event")
@@ -102,15 +98,15 @@ def with_state_at(
     )
 
 
-def _cut_into_hours(timeline: DataFrame, hot_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give the rows of hot keys an ``_hour``, and carry the last state of earlier hours into each."""
-    hourly = lookup(timeline, hot_keys, keys, nulls_match=True)
-    hourly = hourly.withColumn("_hour", F.when(F.col("_hot"), hour_of("_time")))
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+def _cut_into_blocks(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut the timeline into blocks, and carry the last state of the earlier blocks into each."""
+    # The input partition is the last sort key, so that a cut can fall among the events of one instant.
+    sourced = timeline.withColumn("_source", F.spark_partition_id())
+    blocks = materialize(in_blocks(sourced, [*keys, "_time", "_is_event", "_source"]).drop("_source"))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        hourly.where("_hot")
-        .groupBy(*keys, "_hour")
+        blocks.groupBy(*keys, "_block")
         .agg(F.max("state").alias("state"))
-        .withColumn("state", F.last("state", ignorenulls=True).over(earlier_hours))
+        .withColumn("state", F.last("state", ignorenulls=True).over(earlier_blocks))
     )
-    return hourly.unionByName(carried_in, allowMissingColumns=True)
+    return blocks.unionByName(carried_in, allowMissingColumns=True)

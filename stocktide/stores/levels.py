@@ -7,7 +7,7 @@ from stocktide.functions.dates import month_of
 from stocktide.operators import levels
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import Table, materialize
-from stocktide.skew import lookup
+from stocktide.skew import lookup, salted_lookup
 
 # The partition of periods that haven't ended. It sorts after every month.
 _OPEN = "open"
@@ -59,5 +59,5 @@ class LevelHistory:
         )
         restart = F.col("restart")
         kept = lookup(stored, restarts, PLACE).where(restart.isNull() | (F.col("valid_from") < restart))
-        redone = lookup(self.readings.read(), restarts, PLACE, "inner").where(F.col("changed_at") >= restart)
+        redone = salted_lookup(self.readings.read(), restarts, PLACE, "inner").where(F.col("changed_at") >= restart)
         return kept.drop("restart").unionByName(levels.level_periods(levels.readings(redone)))

@@ -79,7 +79,7 @@ class RecordTable:
         versions = self._settled.read()
         if self._recent.exists():
             versions = versions.unionByName(self._recent.read())
-        return self.newest(self._among(versions, wanted.select(*self._keys).distinct(), "semi"))
+        return self.newest(self._among(versions, wanted, "semi"))
 
     def _among(self, records: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return records.join(others.select(*self._keys), self._keys, how)
+        return records.join(others.select(*self._keys).distinct(), self._keys, how)

@@ -11,6 +11,7 @@ from stocktide.functions.periods import Period
 from stocktide.operators import sales, signals
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import Table, materialize
+from stocktide.skew import salted_lookup
 from stocktide.sources.schemas import STOCK_UPDATES, ddl
 from stocktide.sources.sites import Site, at_sites
 from stocktide.stores.records import RecordTable
@@ -58,7 +59,7 @@ class FeedHealth(Monitor):
         return stream.select("update_id", "warehouse", "changed_at", "published_at", month)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(self.seen.unseen(batch, ["update_id"]).distinct())
+        fresh = materialize(self.seen.unseen(batch.distinct(), ["update_id"]))
         # The hours go first, since a replay must still find this batch's readings to be fresh.
         if is_due(self.hours, batch_id):
             self.hours.merge(signals.hourly_health(signals.feed_delays(fresh)), signals.hourly_health, batch=batch_id)
@@ -102,8 +103,8 @@ class UnpostedDeliveries(Monitor):
         if is_due(self.unposted, batch_id):
             months = self.unposted.partitions_of(events)
             waiting = events.where(F.isnotnull("line_id")).unionByName(self.unposted.read(months))
-            still_waiting = waiting.join(self.posted_days.read(months), self._DAY, "anti")
-            self.unposted.replace_partitions(still_waiting.select(*waiting.columns), months, batch=batch_id)
+            still_waiting = salted_lookup(waiting, self.posted_days.read(months), self._DAY, "anti")
+            self.unposted.replace_partitions(still_waiting, months, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.unposted.read().where(self._period.holds("delivery_date"))

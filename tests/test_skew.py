@@ -58,6 +58,41 @@ def test_lookup_lets_spark_split_a_hot_key_when_nothing_can_be_broadcast(spark,
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salting_changes_no_result(spark, dice, configure, how, nulls_match):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = columns(spark, key=[hot_key(dice) for _ in range(300)] + [7, 8])
+    facts = columns(spark, key=[1, 1, 3, 7, None], fact=list("abcde"))
+    salted = skew.salted_lookup(rows, facts, ["key"], how, nulls_match=nulls_match, max_rows=10)
+    assert tuples(salted) == tuples(skew.lookup(rows, facts, ["key"], how, nulls_match=nulls_match)) != []
+
+
+@pytest.fixture
+def copies(spark):
+    """Rows of which a third are copies of one."""
+    return spark.range(0, 240_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "TIMESTAMP_NTZ '2025-05-05' AS at")
+
+
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1])).collect()]
+    assert sum(sizes) == 240_000
+    return max(sizes) / sum(sizes)
+
+
+def test_a_salted_lookup_spreads_copies_over_tasks(spark, configure, copies):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.shuffle.partitions": "32"})
+    facts = spark.range(240_000).selectExpr("id AS key", "-id AS fact")
+    assert largest_task_share(skew.lookup(copies, facts, ["key"])) > 1 / 3
+    assert largest_task_share(skew.salted_lookup(copies, facts, ["key"], max_rows=5000)) < 1 / 6
+
+
+def test_an_as_of_join_spreads_the_events_of_one_instant_over_tasks(spark, configure, copies):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    states = spark.range(240_000).selectExpr("id AS key", "TIMESTAMP_NTZ '2025-05-05' AS since", "1 AS level")
+    assert largest_task_share(skew.with_state_at(copies, "at", states, "since", ["key"])) < 1 / 6
+
+
 @pytest.mark.parametrize("keys", [(), ("key",)])
 def test_running_totals(spark, dice, keys):
     rows = [(hot_key(dice), dice.choice([1, 1, 2, 9]), number) for number in range(400)]
