@@ -71,10 +71,11 @@ def map_blocks(blocks: DataFrame, function: Callable[[Mapping[str, pa.Scalar]],
 
 def map_groups(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to batches of many whole groups, ordered by ``group``. The caller bounds a group's size."""
+    has_text = "text" in rows.columns
 
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in text_chunks(batches) if has_text else batches:
             batch = pa.concat_batches([*unfinished, batch])
             groups = batch["group"].to_numpy()
             if last := int(np.searchsorted(groups, groups[-1])):

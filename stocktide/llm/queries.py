@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from stocktide.llm.decontamination import find_contamination
 from stocktide.llm.language import LanguageModel
 from stocktide.llm.packing import pack_documents
+from stocktide.llm.pitman_yor import score_texts
 from stocktide.llm.quality import QualityModel
 from stocktide.llm.repetition import judge_repetition
 from stocktide.llm.secret_scan import BASE_RULES, Ledger
 from stocktide.llm.simhash import near_duplicates
+from stocktide.llm.substring_dedup import remove_repeated_passages
+from stocktide.llm.suffix_dedup import remove_repeated_bytes
 from stocktide.sinks import output_folder
 
 MIN_QUALITY = 0.3
@@ -34,6 +37,13 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, source_dir, "documents")).withColumn("fingerprint", digits)
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn a language model from four fifths of the documents, and give the probability of each one."""
+    scored = score_texts(read_table(spark, source_dir, "documents"), ~_in_fold(1, of=5))
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *figures)
+
+
 def secret_findings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """List where each document holds credentials. Given the same ``output_dir`` again, it scans only what is new."""
     found = open_ledger(spark, output_dir).scan(read_table(spark, source_dir, "documents"))
@@ -73,6 +83,12 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     return packing_layout(read_table(spark, source_dir, "documents"), tokenizer_dir)
 
 
+def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Say what is left of each document without the passages of 20 words or more that came earlier."""
+    cleaned = remove_repeated_passages(read_table(spark, source_dir, "documents"), keep_layout=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of each one."""
     docs, held_out = read_table(spark, source_dir, "documents"), _in_fold(2, of=4)
@@ -80,6 +96,13 @@ def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_byte_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Say what is left of each document without the strings of 200 bytes or more that occur twice."""
+    cleaned = remove_repeated_bytes(read_table(spark, source_dir, "documents"))
+    digests = _count(F.col("spans")).alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn quality from four fifths of the labels, and score every document."""
     docs = read_table(spark, source_dir, "documents")
