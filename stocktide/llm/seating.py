@@ -79,5 +79,6 @@ def _draw_crowded(customers: np.ndarray, rates: np.ndarray, discount: float, ran
     odds = np.exp(low)
     mean = -rates / discount * np.expm1(-discount * np.log1p(odds))
     chance = np.clip(customers / (1 + (1 - discount) * odds) / mean, 1e-6, 1)
-    trials = np.ceil(mean / chance).astype(np.int64)
-    return np.minimum(1 + random.binomial(trials, mean / trials), customers)
+    trials = np.maximum(np.rint(mean / chance), 1).astype(np.int64)
+    # The first customer always opens a table.
+    return np.minimum(1 + random.binomial(trials - 1, chance), customers)
