@@ -29,6 +29,10 @@ class Folder:
         entries = self._entries(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def has(self, name: str) -> bool:
+        """Whether an entry exists. Nothing is listed for this."""
+        return self._files.exists(self._path_type(self._root, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path_type(self._root, name))

@@ -27,7 +27,7 @@ def stream_daily_sales(
 def stream_order_intake(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the orders keyed in for each site hour by hour, and those that were keyed in after delivery."""
+    """Count the order lines keyed in for each site hour by hour, and those keyed in after delivery."""
     spark = with_shuffle_partitions(spark, streaming.OrderIntake.STATE_PARTITIONS)
     extract, folder = Extract(spark, source_dir), output_folder(spark, output_dir, "order_intake")
     return _follow(streaming.OrderIntake(spark, folder, extract.sites()), extract, settings)

@@ -14,6 +14,7 @@ from stocktide.sinks import output_folder
 from stocktide.sources import Extract
 from stocktide.sources.schemas import STOCK_MEASURES
 from stocktide.sources.sites import COMPANY, Site
+from stocktide.stores.intake import Intake
 from stocktide.stores.levels import LevelHistory
 
 OUTLOOK_TABLES = ("products", "invoice_lines", "sales_history")
@@ -123,13 +124,16 @@ def stock_level_history(
 ) -> DataFrame:
     """Keep a versioned table of stock on hand, in which any past moment's level can be looked up.
 
-    The table starts from what was published by the reporting date. Each run merges what came later.
+    The table starts from what was published by the reporting date. Each run merges the files that it hasn't seen.
     """
-    feed = Extract(spark, source_dir).stock_updates
-    store = LevelHistory(spark, output_folder(spark, output_dir, "stock_levels"))
-    if not store.periods.exists():
-        store.merge(feed.where(F.col("published_at") < midnight(settings.as_of + ONE_DAY)))
-    store.catch_up(feed)
+    folder = output_folder(spark, output_dir, "stock_levels")
+    store = LevelHistory(spark, folder)
+    with Intake(spark, f"{folder}/files").new_rows(Extract(spark, source_dir).stock_updates) as updates:
+        if not store.periods.exists():
+            known = F.col("published_at") < midnight(settings.as_of + ONE_DAY)
+            store.merge(updates.where(known))
+            updates = updates.where(~known.eqNullSafe(True))
+        store.merge(updates)
     return store.periods.read()
 
 

@@ -1,6 +1,6 @@
 """Stored tables that change all at once or not at all, and the shared folder that jobs work in."""
 
-from stocktide.sinks.table import Table
+from stocktide.sinks.table import Table, key_range
 from stocktide.sinks.workspace import materialize, output_folder
 
-__all__ = ["Table", "materialize", "output_folder"]
+__all__ = ["Table", "key_range", "materialize", "output_folder"]

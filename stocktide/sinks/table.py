@@ -13,12 +13,14 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.folder import Folder
 from stocktide.sinks.workspace import materialize
 
 MAX_FOLDERS_PER_PARTITION = 32
+MAX_KEY_RANGES = 1024
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _UNPARTITIONED = "all"
@@ -69,6 +71,7 @@ class Table:
         self._schema = schema
         self._file_options = {"format": file_format, **_FORMAT_OPTIONS[file_format]}
         self._versions = Folder(spark, f"{path}/{_VERSIONS}")
+        self._last_seen = _Version()
 
     def exists(self) -> bool:
         """Whether anything, even an empty set of rows, has been committed."""
@@ -139,15 +142,27 @@ class Table:
             return rows
         return rows.join(self.read(self.partitions_of(rows)), list(keys), "anti").select(*rows.columns)
 
-    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-        """Rewrite the partitions that many appends have scattered over more than ``max_folders`` folders."""
-        scattered = [name for name, folders in self._current().folders.items() if len(folders) > max_folders]
-        if scattered:
-            self.replace_partitions(self.read(scattered), scattered)
+    def scattered(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> list[str]:
+        """The partitions that many appends have scattered over more than ``max_folders`` folders."""
+        return [name for name, folders in self._current().folders.items() if len(folders) > max_folders]
+
+    def compact(
+        self, max_folders: int = MAX_FOLDERS_PER_PARTITION, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite the ``scattered`` partitions, as they are or as ``combine`` of their rows."""
+        if scattered := self.scattered(max_folders):
+            rows = self.read(scattered)
+            self.replace_partitions(combine(rows) if combine else rows, scattered)
 
     def _current(self) -> _Version:
-        name = self._versions.last_name("[0-9]*.json")
-        return _Version(**json.loads(self._versions.read_text(name))) if name else _Version()
+        """The versions are listed only once. From then on it is enough to look for the next one."""
+        version = self._last_seen
+        name = _version_name(version.number + 1) if version.number else self._versions.last_name("[0-9]*.json")
+        while name and self._versions.has(name):
+            version = _Version(**json.loads(self._versions.read_text(name)))
+            name = _version_name(version.number + 1)
+        self._last_seen = version
+        return version
 
     def _folders(self, version: _Version, partitions: Iterable[object] | None) -> list[str]:
         wanted = sorted(version.folders if partitions is None else set(map(str, partitions)))
@@ -160,7 +175,7 @@ class Table:
         for name, folder in self._write(rows, f"{number:010d}-{uuid4().hex}").items():
             folders[name] = [*folders.get(name, []), folder]
         version = _Version(number, rows.schema.jsonValue(), folders, {**previous.notes, **notes})
-        self._versions.create_text(f"{number:010d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_name(number), json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         """Write ``rows`` to a new folder, and say which partition went where."""
@@ -176,6 +191,11 @@ class Table:
         return {entry.removeprefix(prefix): f"{name}/{entry}" for entry in written}
 
 
+def key_range(key: str, bits: int) -> Column:
+    """A partition for every ``2 ** bits`` consecutive values of an id. Distant ranges share one, so there are few."""
+    return F.pmod(F.shiftright(key, bits), F.lit(MAX_KEY_RANGES))
+
+
 def tables_under(spark: SparkSession, path: str) -> Iterator[Table]:
     """Every table that has been written at or below ``path``."""
     names = Folder(spark, path).subfolder_names()
@@ -184,3 +204,7 @@ def tables_under(spark: SparkSession, path: str) -> Iterator[Table]:
     else:
         for name in names:
             yield from tables_under(spark, f"{path}/{name}")
+
+
+def _version_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -22,9 +22,9 @@ class CrmMirror:
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def start_from(self, extracted: DataFrame) -> None:
-        """Store a full extract with all its columns. Any answer counts as newer than it."""
+        """Store a full extract with all its columns, in place of any earlier one. Any answer counts as newer."""
         unversioned = {name: F.lit(None).cast(data_type) for name, data_type in _NO_VERSION.items()}
-        self.records.start_from(extracted.withColumns(unversioned))
+        self.records.start_from(extracted.withColumns(unversioned), lambda changed: self._completed(changed, extracted))
 
     def receive(self, responses: DataFrame) -> DataFrame:
         """Quarantine what can't be used, once, and return the versions of records that can."""
@@ -37,10 +37,13 @@ class CrmMirror:
         self.quarantine.compact()
         return crm.records(unpacked)
 
-    def upsert(self, versions: DataFrame, **notes: Any) -> None:
-        """Overwrite the fields that answers carry. A record's other columns stay, or are null if it is new."""
-        other_columns = self.records.read_some(versions).drop(*self._kind.columns, *crm.RECORD_VERSION)
-        self.records.upsert(self.records.newest(versions).join(other_columns, self._kind.id_column, "left"), **notes)
+    def upsert(self, versions: DataFrame, stored: DataFrame | None = None, **notes: Any) -> None:
+        """Overwrite the fields that answers carry. A record's other columns stay, or are null if it is new.
+
+        Pass the ``stored`` versions of these records if they have been looked up already.
+        """
+        stored = self.records.read_some(versions) if stored is None else stored
+        self.records.upsert(self._completed(self.records.newest(versions), stored), **notes)
 
     def compared_with(self, extracted: DataFrame) -> DataFrame:
         """The current records, each with an ``outcome`` since the extract: inserted, updated or unchanged."""
@@ -56,3 +59,8 @@ class CrmMirror:
             .withColumn("outcome", outcome)
             .drop("extracted")
         )
+
+    def _completed(self, versions: DataFrame, records: DataFrame) -> DataFrame:
+        """What answers carry from ``versions``, with all other columns from ``records``."""
+        key, carried = self._kind.id_column, (*self._kind.columns, *crm.RECORD_VERSION)
+        return versions.select(key, *carried).join(records.drop(*carried), key, "left")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stocktide.operators import history
 from stocktide.session import concurrently
 from stocktide.settings import Settings
-from stocktide.sinks import Table, materialize
+from stocktide.sinks import Table, key_range, materialize
 from stocktide.sources import exports
+from stocktide.sources.files import signature_of
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +25,8 @@ class ExportStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.sales = Table(spark, f"{folder}/sales", F.col("file_id"))
-        self.quarantine = Table(spark, f"{folder}/quarantine", F.col("file_id"))
+        self.sales = Table(spark, f"{folder}/sales", key_range("file_id", bits=0))
+        self.quarantine = Table(spark, f"{folder}/quarantine", key_range("file_id", bits=0))
         self.bad_headers = Table(spark, f"{folder}/bad_headers")
 
     def load(self, lines: DataFrame, parsed: DataFrame | None = None) -> None:
@@ -68,9 +69,10 @@ class MonthlyHistory:
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def start_from(self, raw_history: DataFrame) -> None:
-        """Store the totals of the old export. Does nothing if that has been done before."""
-        if not self.totals.exists():
-            self.totals.replace(history.monthly_totals(history.clean(raw_history, self._settings), self.KEYS))
+        """Store the totals of the old export, unless they are those of these very files already."""
+        if self.totals.note("extract") != (extract := signature_of(raw_history)):
+            sales = history.clean(raw_history, self._settings)
+            self.totals.replace(history.monthly_totals(sales, self.KEYS), extract=extract)
 
     def restate(self, lines: DataFrame, first_month: date) -> None:
         """Replace every month from ``first_month`` on with what the CSV lines say, even if that is nothing."""

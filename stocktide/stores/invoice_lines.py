@@ -29,26 +29,27 @@ class InvoiceLineStore:
         self.records = RecordTable(spark, folder, ["line_id"], ["changed_at", "change_id"])
 
     def start_from(self, lines: DataFrame) -> None:
-        """Store a full extract. Does nothing if that has been done before."""
+        """Store a full extract in place of any earlier one. The changes merged so far stay in force."""
         unchanged = ("CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS change_id")
         self.records.start_from(lines.selectExpr(*LINE_FIELDS, *unchanged, "false AS deleted"))
 
     def apply_daily(self, feed: DataFrame) -> list[date]:
         """Merge the feed one day of publication at a time, and return the days merged.
 
-        Each day is committed together with its number of changes. A day that is done is skipped, and one
-        that has grown since it was merged is merged again.
+        Each day is committed together with a checksum of its changes. A day that brings the same changes
+        again is skipped, and one that brings any others is merged.
         """
         dated = feed.withColumn("day", F.col("published_at").cast("date"))
-        merged = self.records.note("changes_by_day", {})
-        in_feed = sorted(dated.groupBy("day").count().collect())
-        pending = {day: count for day, count in in_feed if merged.get(day.isoformat()) != count}
+        merged = self.records.note("checksums_by_day", {})
+        checksum = F.sum(F.xxhash64(*feed.columns).cast("decimal(28,0)")).cast("string")
+        in_feed = sorted(dated.groupBy("day").agg(checksum).collect())
+        pending = {day: changes for day, changes in in_feed if merged.get(day.isoformat()) != changes}
         if len(pending) > 1:
             # Parquet can't skip rows by a timestamp without time zone, so each day would scan the whole feed.
             dated = materialize(dated.where(F.col("day").isin(*pending)), partition_by="day")
-        for day, count in pending.items():
-            merged[day.isoformat()] = count
-            self.records.upsert(as_versions(dated.where(F.col("day") == day)), changes_by_day=merged)
+        for day, changes in pending.items():
+            merged = {**merged, day.isoformat(): changes}
+            self.records.upsert(as_versions(dated.where(F.col("day") == day)), checksums_by_day=merged)
         return list(pending)
 
     def read(self) -> DataFrame:

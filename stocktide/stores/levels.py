@@ -24,28 +24,18 @@ class LevelHistory:
         self.readings = Table(spark, f"{folder}/readings", month_of("changed_at"))
         self.periods = Table(spark, f"{folder}/periods", F.coalesce(month_of("valid_to").cast("string"), F.lit(_OPEN)))
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Merge whatever the feed has published since the last merge."""
-        through = self.periods.note("published_through")
-        self.merge(feed.where(F.col("published_at") >= F.lit(through).cast("timestamp_ntz")) if through else feed)
-
     def merge(self, updates: DataFrame) -> None:
         """Take in updates of any age. A late one splits, shortens or reunites the periods around it."""
-        earliest_month, published = updates.select(
-            month_of(F.min("changed_at")).cast("string"), F.max("published_at").cast("string")
-        ).first()
-        through = max(filter(None, [published, self.periods.note("published_through")]), default=None)
-
         if not self.periods.exists():
             self.readings.replace(levels.readings(updates))
-            self.periods.replace(levels.level_periods(self.readings.read()), published_through=through)
-        elif earliest_month:
+            self.periods.replace(levels.level_periods(self.readings.read()))
+        elif earliest_month := _earliest_month(updates, "changed_at"):
             # Readings that a stopped merge has stored already are only repeats, which count once.
             self.readings.append(levels.readings(updates))
             self.readings.compact()
             affected = [name for name in self.periods.partitions() if name >= earliest_month]
             revised = self._revised(self.periods.read(affected), updates)
-            self.periods.replace_partitions(revised, affected, published_through=through)
+            self.periods.replace_partitions(revised, affected)
 
     def _revised(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         """Redo each updated key from the start of the last period that began before its first update."""
@@ -59,5 +49,11 @@ class LevelHistory:
         )
         restart = F.col("restart")
         kept = lookup(stored, restarts, PLACE).where(restart.isNull() | (F.col("valid_from") < restart))
-        redone = salted_lookup(self.readings.read(), restarts, PLACE, "inner").where(F.col("changed_at") >= restart)
+        first_month = _earliest_month(restarts, "restart")
+        needed = self.readings.read(name for name in self.readings.partitions() if name >= first_month)
+        redone = salted_lookup(needed, restarts, PLACE, "inner").where(F.col("changed_at") >= restart)
         return kept.drop("restart").unionByName(levels.level_periods(levels.readings(redone)))
+
+
+def _earliest_month(rows: DataFrame, instant: str) -> str | None:
+    return rows.select(month_of(F.min(instant)).cast("string")).first()[0]

@@ -1,22 +1,25 @@
 """A stored table of records that change, in which the newest version of each record counts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocktide.sinks import Table
+from stocktide.sinks import Table, key_range
 from stocktide.skew import latest
+from stocktide.sources.files import signature_of
 
 MAX_RECENT_BATCHES = 32
+RANGE_BITS = 15
 
 
 class RecordTable:
     """Records identified by non-null ``keys``, of which the one with the greatest ``version`` is current.
 
-    Changes are scattered over the whole table, so rewriting it for each batch would cost the same
-    however small the batch. Instead a batch's versions are stored beside the settled records,
-    take effect at once, and are folded into them every ``max_recent_batches`` batches. As versions alone
+    Records are stored by ``partition_by`` of their keys, by default in ranges of the first, and a lookup reads
+    only its own partitions. A batch's versions are stored beside the settled records and take effect at once.
+    They are folded into a partition when it has gathered ``max_recent_batches`` of them. As versions alone
     decide, batches may be repeated or come in any order. A record without a version is the oldest.
     """
 
@@ -28,17 +31,29 @@ class RecordTable:
         version: Sequence[str],
         schema: str | None = None,
         max_recent_batches: int = MAX_RECENT_BATCHES,
+        partition_by: Column | None = None,
     ) -> None:
-        self._settled = Table(spark, f"{path}/settled", schema=schema)
-        self._recent = Table(spark, f"{path}/recent")
+        partition_by = key_range(keys[0], RANGE_BITS) if partition_by is None else partition_by
+        self._settled = Table(spark, f"{path}/settled", partition_by, schema)
+        self._recent = Table(spark, f"{path}/recent", partition_by)
         self._keys = list(keys)
         self._version = version
         self._max_recent_batches = max_recent_batches
 
-    def start_from(self, records: DataFrame) -> None:
-        """Store the first records, one per key. Does nothing if that has been done before."""
-        if not self._settled.exists():
-            self._settled.replace(records)
+    def start_from(self, records: DataFrame, carried_over: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store an extract of one record per key, and note its files' signature as ``extract``.
+
+        The same extract again changes nothing. Another takes the place of the first, under the changes that
+        have been merged since; those can be adapted to it by ``carried_over``.
+        """
+        extract = signature_of(records)
+        if self._settled.note("extract") == extract:
+            return
+        if self._settled.exists():
+            self.settle()
+            changed = self._settled.read().where(F.isnotnull(self._version[0]))
+            records = self._among(records, changed, "anti").unionByName(carried_over(changed) if carried_over else changed)
+        self._settled.replace(records, extract=extract)
 
     def replace(self, records: DataFrame, **notes: Any) -> None:
         """Make ``records``, one per key, the settled ones and forget the recent batches."""
@@ -57,28 +72,30 @@ class RecordTable:
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Merge a batch of record versions atomically. A stale version never overrides a newer one."""
         self._recent.append(changes, **notes)
-        if len(self._recent.folders()) > self._max_recent_batches:
-            self.settle()
+        self.settle(self._recent.scattered(self._max_recent_batches))
 
-    def settle(self) -> None:
-        """Fold the recent batches into the settled records. A stop halfway only leaves harmless repeats."""
-        if self._recent.exists():
-            self.replace(self.read())
+    def settle(self, partitions: Iterable[str] | None = None) -> None:
+        """Fold the recent batches into some or all partitions. A stop halfway only leaves harmless repeats."""
+        if partitions := list(self._recent.partitions() if partitions is None else partitions):
+            records = self.read(partitions)
+            self._settled.replace_partitions(records, partitions)
+            self._recent.replace_partitions(records.limit(0), partitions)
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current version of every record. Records without recent changes pass straight through."""
         if not self._recent.exists():
-            return self._settled.read()
+            return self._settled.read(partitions)
         # In this order, batches that the writer settles in between are seen twice instead of not at all.
-        recent, settled = self._recent.read(), self._settled.read()
+        recent, settled = self._recent.read(partitions), self._settled.read(partitions)
         changed = self._among(settled, recent, "semi").unionByName(recent)
         return self._among(settled, recent, "anti").unionByName(self.newest(changed))
 
     def read_some(self, wanted: DataFrame) -> DataFrame:
-        """The current version of the records whose keys occur in ``wanted``."""
-        versions = self._settled.read()
+        """The current version of the records whose keys occur in ``wanted``, which should be cheap to read twice."""
+        partitions = self._settled.partitions_of(wanted)
+        versions = self._settled.read(partitions)
         if self._recent.exists():
-            versions = versions.unionByName(self._recent.read())
+            versions = versions.unionByName(self._recent.read(partitions))
         return self.newest(self._among(versions, wanted, "semi"))
 
     def _among(self, records: DataFrame, others: DataFrame, how: str) -> DataFrame:

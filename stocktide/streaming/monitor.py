@@ -2,7 +2,7 @@
 
 Lines are keyed in weeks after delivery and none may be lost, so no watermark could ever close a window.
 State per product or line would grow in Spark's state store without end. It lives in the stored tables
-instead, and each micro-batch rewrites only the part of them that it touches.
+instead. A micro-batch appends what it adds to sums, and for other state reads only the partitions of its keys.
 
 After a stop, Spark replays the unfinished micro-batch under the same id. Every table records the id of
 its last batch in the same commit as the rows, and so knows to skip it.
@@ -11,14 +11,17 @@ its last batch in the same commit as the rows, and so knows to skip it.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktide.sinks import Table
+from stocktide.functions.dates import month_of
+from stocktide.sinks import Table, key_range
 from stocktide.sinks.workspace import short_lived_copies
 from stocktide.stores.records import RecordTable
 
+PRODUCT_RANGE_BITS = 12
+
 
 class Monitor(ABC):
     """A streaming job whose tables and checkpoint lie in one folder, and must be kept or moved together.
@@ -81,11 +84,27 @@ def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
-def signed_versions(records: RecordTable, changes: DataFrame) -> DataFrame:
-    """The changed records as they are stored, with ``sign`` -1, and as they will be, with ``sign`` 1.
+def add_to_sums(table: Table, added: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Append a batch's sums. A partition's sums are added up in storage only once it has gathered many."""
+    table.append(added, batch=batch_id)
+    table.compact(combine=summed_by(keys))
+
+
+def read_sums(table: Table, keys: Sequence[str]) -> DataFrame:
+    """The totals of a table that ``add_to_sums`` keeps."""
+    return summed_by(keys)(table.read()) if table.scattered(max_folders=1) else table.read()
+
+
+def signed_versions(records: RecordTable, before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changed records as they were ``before``, with ``sign`` -1, and as they will be, with ``sign`` 1.
 
     A total over all records moves by the signed total of these rows, so it never has to be recomputed.
     """
-    before = records.read_some(changes)
     after = records.newest(before.unionByName(changes, allowMissingColumns=True))
     return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+
+
+def product_range(day: str | None = None) -> Column:
+    """The partition of a row's state: a range of products, within the month of ``day`` if that is given."""
+    products = key_range("product_id", PRODUCT_RANGE_BITS)
+    return products if day is None else F.concat_ws("_", month_of(day), products)

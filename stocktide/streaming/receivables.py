@@ -7,7 +7,7 @@ from stocktide.functions.dates import month_of
 from stocktide.functions.numeric import exact, to_cents
 from stocktide.operators import ledgers
 from stocktide.settings import Settings
-from stocktide.sinks import Table
+from stocktide.sinks import Table, materialize
 from stocktide.sources import crm
 from stocktide.stores.crm import CrmMirror
 from stocktide.streaming.monitor import Monitor, is_due, signed_versions, summed_by
@@ -27,19 +27,22 @@ class ReceivableBuckets(Monitor):
         self.ledger = CrmMirror(spark, f"{folder}/ledger", crm.RECEIVABLE)
         self.months = Table(spark, f"{folder}/months")
         self.ledger.start_from(extracted_invoices)
-        if not self.months.exists():
-            self.months.replace(self._by_month(self.ledger.records.read().withColumn("sign", F.lit(1))))
+        records = self.ledger.records
+        if self.months.note("extract") != (extract := records.note("extract")):
+            stored = self._by_month(records.read().withColumn("sign", F.lit(1)))
+            self.months.replace(stored, extract=extract, batch=records.note("batch", -1))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("object_name") == crm.RECEIVABLE.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         versions = self.ledger.receive(batch)
+        before = materialize(self.ledger.records.read_some(versions))
         # The totals go first, since they need the invoices as they were before this batch.
         if is_due(self.months, batch_id):
-            moves = self._by_month(signed_versions(self.ledger.records, versions))
+            moves = self._by_month(signed_versions(self.ledger.records, before, versions))
             self.months.replace(summed_by(["due_date"])(moves.unionByName(self.months.read())), batch=batch_id)
-        self.ledger.upsert(versions)
+        self.ledger.upsert(versions, before, batch=batch_id)
 
     def result(self) -> DataFrame:
         return (

@@ -1,9 +1,9 @@
 """Monitors over the stream of invoice lines and the feed of changes to them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_of
@@ -15,10 +15,19 @@ from stocktide.skew import latest
 from stocktide.sources.sites import Site, at_sites
 from stocktide.stores.invoice_lines import InvoiceLineStore, as_versions
 from stocktide.stores.records import RecordTable
-from stocktide.streaming.monitor import Monitor, is_due, signed_versions, summed_by
+from stocktide.streaming.monitor import (
+    Monitor,
+    add_to_sums,
+    is_due,
+    product_range,
+    read_sums,
+    signed_versions,
+    summed_by,
+)
 
 _PLACE_SCHEMA = "product_id bigint, warehouse string"
 _DAY = (*PLACE, "delivery_date")
+_MONTH = [*PLACE, "month"]
 
 
 class _LineMonitor(Monitor):
@@ -33,6 +42,8 @@ class _LineMonitor(Monitor):
 class DailySales(_LineMonitor):
     """Cases and lines per product code, warehouse and delivery date."""
 
+    _KEYS = ("product_code", "warehouse", "delivery_date")
+
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame) -> None:
         super().__init__(spark, folder)
         self._products = products
@@ -41,17 +52,16 @@ class DailySales(_LineMonitor):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_due(self.days, batch_id):
-            by = ["warehouse", "delivery_date"]
             totals = {"cases": F.sum("cases_sold"), "line_count": F.count("*")}
-            added = sales.totals_by_code(batch, self._products, by, totals)
-            self.days.merge(added, summed_by(["product_code", *by]), batch=batch_id)
+            added = sales.totals_by_code(batch, self._products, self._KEYS[1:], totals)
+            add_to_sums(self.days, added, self._KEYS, batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return read_sums(self.days, self._KEYS)
 
 
 class OrderIntake(Monitor):
-    """The sales keyed in for each site in each hour, and how many of them had been delivered already.
+    """The order lines keyed in for each site in each hour, and how many of them had been delivered already.
 
     There is one figure per site and hour, however large the business. So Spark's state store can hold them
     all, and a batch emits just the hours that it changed. Every shuffle partition commits its own store in
@@ -102,68 +112,62 @@ class SurgeAlerts(_LineMonitor):
     def __init__(self, spark: SparkSession, folder: str, as_of: date) -> None:
         super().__init__(spark, folder)
         self._as_of = as_of
-        self.days = Table(spark, f"{folder}/days", month_of("delivery_date"))
-        schema = f"{_PLACE_SCHEMA}, alert_date date, alert string, t7 double, t30 double"
-        self.alerts = Table(spark, f"{folder}/alerts", month_of("alert_date"), schema)
+        schema = f"""{_PLACE_SCHEMA}, month date, days array<struct<delivery_date:date, cases:double>>,
+            alerts array<struct<alert_date:date, alert:string, t7:double, t30:double>>, batch bigint"""
+        self.months = RecordTable(spark, f"{folder}/months", _MONTH, ["batch"], schema, partition_by=product_range("month"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = materialize(signals.daily_sales(batch))
-        if is_due(self.days, batch_id):
-            self.days.merge(added, summed_by(_DAY), batch=batch_id)
-        if not self.alerts.exists():
-            self.alerts.replace(signals.surge_alerts(added), batch=batch_id)
-        elif is_due(self.alerts, batch_id):
-            self._revise(added, batch_id)
+        """Store anew just the months of each product that its new sales can affect."""
+        if not is_due(self.months, batch_id):
+            return
+        added = materialize(signals.daily_sales(batch).drop("line_count"))
+        stored = self.months.read_some(self._months_from(added, -self._REACH_MONTHS))
+        days = materialize(summed_by(_DAY)(added.unionByName(stored.select(*PLACE, F.inline("days")))))
+        revised = (
+            self._months_from(added, 0)
+            .join(_listed(days, "days", month_of("delivery_date").alias("month")), _MONTH, "left")
+            .join(_listed(signals.surge_alerts(days), "alerts", month_of("alert_date").alias("month")), _MONTH, "left")
+        )
+        self.months.upsert(_of_batch(revised, batch_id), batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().where(F.col("alert_date") <= self._as_of)
-
-    def _revise(self, added: DataFrame, batch_id: int) -> None:
-        """Redo the alerts of the products that sold, in the months that their sales can affect."""
-        affected = self._months_around(added, range(self._REACH_MONTHS + 1))
-        context = self._months_around(added, range(-self._REACH_MONTHS, self._REACH_MONTHS + 1))
-        sold = added.select(*PLACE).distinct()
-        redone = signals.surge_alerts(self.days.read(context).join(sold, list(PLACE), "semi"))
-        redone = redone.where(month_of("alert_date").cast("string").isin(affected))
-        kept = self.alerts.read(affected).join(sold, list(PLACE), "anti")
-        self.alerts.replace_partitions(kept.unionByName(redone), affected, batch=batch_id)
+        return self.months.read().select(*PLACE, F.inline("alerts")).where(F.col("alert_date") <= self._as_of)
 
-    def _months_around(self, days: DataFrame, offsets: Iterable[int]) -> set[str]:
-        shifted = F.array(*(F.add_months("delivery_date", offset) for offset in offsets))
-        return self.days.partitions_of(days.select(F.explode(shifted).alias("delivery_date")))
+    def _months_from(self, days: DataFrame, first_offset: int) -> DataFrame:
+        """Each product's months from an offset to those of its ``days`` on, as far as they reach."""
+        offsets = range(first_offset, self._REACH_MONTHS + 1)
+        months = F.array(*(F.add_months(month_of("delivery_date"), offset) for offset in offsets))
+        return days.select(*PLACE, F.explode(months).alias("month")).distinct()
 
 
 class SellingSpells(_LineMonitor):
-    """The unbroken spells in which each product sells at a site. A late line can unite two of them."""
+    """The unbroken spells in which each product sells at a site. A late line can unite two of them.
+
+    Spells lie over a month apart, so all those of a product fit in one record, which is redone when it sells.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"{_PLACE_SCHEMA}, first_sale date, last_sale date, line_count bigint, cases double"
-        self.spells = Table(spark, f"{folder}/spells", month_of("last_sale"), schema)
+        spell = "struct<first_sale:date, last_sale:date, line_count:bigint, cases:double>"
+        schema = f"{_PLACE_SCHEMA}, spells array<{spell}>, batch bigint"
+        self.spells = RecordTable(spark, f"{folder}/spells", PLACE, ["batch"], schema, partition_by=product_range())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_due(self.spells, batch_id):
-            return
-        added = signals.one_day_spells(signals.daily_sales(batch))
-        within_reach = []
-        if self.spells.partitions():
-            # Spells that ended well before the batch's earliest sale can't change.
-            added = materialize(added)
-            earliest = month_of(F.date_sub(F.min("first_sale"), signals.SPELL_GAP_DAYS)).cast("string")
-            (first_month,) = added.select(earliest).first()
-            within_reach = [month for month in self.spells.partitions() if first_month and month >= first_month]
-        united = signals.united_spells(added.unionByName(self.spells.read(within_reach)))
-        self.spells.replace_partitions(united, within_reach, batch=batch_id)
+        if is_due(self.spells, batch_id):
+            added = materialize(signals.one_day_spells(signals.daily_sales(batch)))
+            stored = self.spells.read_some(added).select(*PLACE, F.inline("spells"))
+            united = _listed(signals.united_spells(added.unionByName(stored)), "spells")
+            self.spells.upsert(_of_batch(united, batch_id), batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.spells.read()
+        return self.spells.read().select(*PLACE, F.inline("spells"))
 
 
 class LiveSalesWindows(Monitor):
     """Trailing sales through a given day, kept right while lines are added, corrected and deleted.
 
     Each ``through`` date has its own totals, which are rebuilt from the stored lines if they have missed a
-    batch. So the date can be moved between runs.
+    batch or the extract is a new one. So the date can be moved between runs.
     """
 
     follows = ("invoice_line_changes",)
@@ -173,12 +177,12 @@ class LiveSalesWindows(Monitor):
         super().__init__(spark, folder)
         self._periods = sales.trailing_periods(through, self.WINDOW_DAYS)
         self.lines = InvoiceLineStore(spark, f"{folder}/lines")
-        self.totals = RecordTable(spark, f"{folder}/totals/{through}", PLACE, ["batch"])
+        self.totals = RecordTable(spark, f"{folder}/totals/{through}", PLACE, ["batch"], partition_by=product_range())
         self.lines.start_from(extracted_lines)
-        applied = self.lines.records.note("batch", -1)
-        if self.totals.note("batch", -2) < applied:
-            stored = self.lines.records.read().withColumn("sign", F.lit(1))
-            self.totals.replace(self._as_totals(self._contributions(stored), applied), batch=applied)
+        applied, self._extract = self.lines.records.note("batch", -1), self.lines.records.note("extract")
+        if self.totals.note("batch", -2) < applied or self.totals.note("extract") != self._extract:
+            stored = self._contributions(self.lines.records.read().withColumn("sign", F.lit(1)))
+            self.totals.replace(self._as_totals(stored, applied), batch=applied, extract=self._extract)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return as_versions(stream)
@@ -187,9 +191,10 @@ class LiveSalesWindows(Monitor):
         changes = materialize(self.lines.records.newest(batch))
         # The totals go first, since they need the lines as they were before this batch.
         if is_due(self.totals, batch_id):
-            moves = materialize(summed_by(PLACE)(self._contributions(signed_versions(self.lines.records, changes))))
+            versions = signed_versions(self.lines.records, materialize(self.lines.records.read_some(changes)), changes)
+            moves = materialize(summed_by(PLACE)(self._contributions(versions)))
             together = moves.unionByName(self.totals.read_some(moves).drop("batch"))
-            self.totals.upsert(self._as_totals(together, batch_id), batch=batch_id)
+            self.totals.upsert(self._as_totals(together, batch_id), batch=batch_id, extract=self._extract)
         self.lines.records.upsert(changes, batch=batch_id)
 
     def result(self) -> DataFrame:
@@ -212,4 +217,13 @@ class LiveSalesWindows(Monitor):
 
     def _as_totals(self, contributions: DataFrame, batch_id: int) -> DataFrame:
         amounts = {name: F.col(name).cast(EXACT) for name in self._periods}
-        return summed_by(PLACE)(contributions).withColumns({**amounts, "batch": F.lit(batch_id).cast("bigint")})
+        return _of_batch(summed_by(PLACE)(contributions).withColumns(amounts), batch_id)
+
+
+def _listed(rows: DataFrame, name: str, *also_by: Column) -> DataFrame:
+    """The rows of each product and site as a list. The calendar must bound their number."""
+    return rows.groupBy(*PLACE, *also_by).agg(F.collect_list(F.struct(*rows.drop(*PLACE).columns)).alias(name))
+
+
+def _of_batch(records: DataFrame, batch_id: int) -> DataFrame:
+    return records.withColumn("batch", F.lit(batch_id).cast("bigint"))

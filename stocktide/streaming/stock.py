@@ -10,12 +10,12 @@ from stocktide.functions.dates import month_of
 from stocktide.functions.periods import Period
 from stocktide.operators import sales, signals
 from stocktide.operators.sales import PLACE
-from stocktide.sinks import Table, materialize
+from stocktide.sinks import Table, key_range, materialize
 from stocktide.skew import salted_lookup
 from stocktide.sources.schemas import STOCK_UPDATES, ddl
 from stocktide.sources.sites import Site, at_sites
 from stocktide.stores.records import RecordTable
-from stocktide.streaming.monitor import Monitor, is_due
+from stocktide.streaming.monitor import Monitor, is_due, product_range
 
 
 class StockCover(Monitor):
@@ -27,7 +27,8 @@ class StockCover(Monitor):
         super().__init__(spark, folder)
         self._lines = lines
         self._as_of = as_of
-        self.levels = RecordTable(spark, f"{folder}/levels", PLACE, ["changed_at", "update_id"], ddl(STOCK_UPDATES))
+        version, schema = ["changed_at", "update_id"], ddl(STOCK_UPDATES)
+        self.levels = RecordTable(spark, f"{folder}/levels", PLACE, version, schema, partition_by=product_range())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("on_hand"))
@@ -42,28 +43,28 @@ class StockCover(Monitor):
 class FeedHealth(Monitor):
     """How many readings each site took in each hour, and how long they needed to reach the feed.
 
-    A redelivered reading has the time of the original, so only that month's ids are searched for it.
+    The ids seen so far are kept in ranges, and only a reading's own range is searched for it.
     """
 
     follows = ("stock_updates",)
+    ID_RANGE_BITS = 16
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         figures = "update_count bigint, late_count bigint, max_delay_seconds bigint"
         schema = f"warehouse string, hour_start timestamp_ntz, {figures}"
         self.hours = Table(spark, f"{folder}/hours", month_of("hour_start"), schema)
-        self.seen = Table(spark, f"{folder}/seen", F.col("month"))
+        self.seen = Table(spark, f"{folder}/seen", key_range("update_id", self.ID_RANGE_BITS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        month = month_of("changed_at").alias("month")
-        return stream.select("update_id", "warehouse", "changed_at", "published_at", month)
+        return stream.select("update_id", "warehouse", "changed_at", "published_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = materialize(self.seen.unseen(batch.distinct(), ["update_id"]))
         # The hours go first, since a replay must still find this batch's readings to be fresh.
         if is_due(self.hours, batch_id):
             self.hours.merge(signals.hourly_health(signals.feed_delays(fresh)), signals.hourly_health, batch=batch_id)
-        self.seen.append(fresh.select("update_id", "month"))
+        self.seen.append(fresh.select("update_id"))
         self.seen.compact()
 
     def result(self) -> DataFrame:
@@ -85,8 +86,8 @@ class UnpostedDeliveries(Monitor):
         self._sites = sites
         self._period = period
         schema = "line_id bigint, product_id bigint, warehouse string, delivery_date date, cases_sold double"
-        self.unposted = Table(spark, f"{folder}/unposted", month_of("delivery_date"), schema)
-        self.posted_days = Table(spark, f"{folder}/posted_days", month_of("delivery_date"))
+        self.unposted = Table(spark, f"{folder}/unposted", product_range("delivery_date"), schema)
+        self.posted_days = Table(spark, f"{folder}/posted_days", product_range("delivery_date"))
 
     def prepare(self, lines: DataFrame, updates: DataFrame) -> DataFrame:
         """Both streams as one: deliveries, and without ``line_id`` the days that readings post."""
@@ -101,10 +102,10 @@ class UnpostedDeliveries(Monitor):
             self.posted_days.append(events.where(F.isnull("line_id")).select(*self._DAY).distinct(), batch=batch_id)
             self.posted_days.compact()
         if is_due(self.unposted, batch_id):
-            months = self.unposted.partitions_of(events)
-            waiting = events.where(F.isnotnull("line_id")).unionByName(self.unposted.read(months))
-            still_waiting = salted_lookup(waiting, self.posted_days.read(months), self._DAY, "anti")
-            self.unposted.replace_partitions(still_waiting, months, batch=batch_id)
+            touched = self.unposted.partitions_of(events)
+            waiting = events.where(F.isnotnull("line_id")).unionByName(self.unposted.read(touched))
+            still_waiting = salted_lookup(waiting, self.posted_days.read(touched), self._DAY, "anti")
+            self.unposted.replace_partitions(still_waiting, touched, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.unposted.read().where(self._period.holds("delivery_date"))
