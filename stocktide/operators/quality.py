@@ -93,10 +93,9 @@ def source_audits(tables: Mapping[str, DataFrame], sites: Sequence[Site], settin
 
 def response_audit(responses: DataFrame) -> DataFrame:
     """Each CRM answer's status, how many records it holds and lacks, and the earlier answer it repeats."""
-    listed = F.when(F.col("fault").isNull(), F.size("answer.records").cast("bigint"))
-    lacking = parsing.json_number("answer.totalSize") - listed
-    unfinished = ~parsing.json_boolean("answer.done")
-    status = F.when(unfinished | (lacking > 0), "capped").when(listed == 0, "empty").otherwise("complete")
+    listed = F.when(F.col("fault").isNull(), F.size("records").cast("bigint"))
+    lacking = F.col("total_size") - listed
+    status = F.when(~F.col("done") | (lacking > 0), "capped").when(listed == 0, "empty").otherwise("complete")
     # Bodies are long, so they are read once and compared by SHA-256 digest.
     audited = materialize(
         crm.open_answers(responses).select(

@@ -48,13 +48,13 @@ SELECT response_id, object_name,
        CASE WHEN body IS NULL THEN 'missing'
             WHEN json_type(answer) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
             WHEN records IS NULL THEN 'error'
-            WHEN (answer ->> 'done') = 'false' OR promised > len(records) THEN 'capped'
+            WHEN (answer -> 'done')::TEXT = 'false' OR promised > len(records) THEN 'capped'
             WHEN len(records) = 0 THEN 'empty' ELSE 'complete' END AS status,
        len(records) AS record_count,
        if(promised < len(records), 0, promised - len(records)) AS missing_records,
        CASE WHEN body IS NOT NULL
             THEN nullif(min(response_id) OVER (PARTITION BY object_name, body), response_id) END AS repeat_of
-FROM (SELECT *, try_cast(answer ->> 'totalSize' AS BIGINT) AS promised FROM {ANSWERS})
+FROM (SELECT *, try_cast((answer -> 'totalSize')::TEXT AS BIGINT) AS promised FROM {ANSWERS})
 """
 
 

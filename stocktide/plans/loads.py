@@ -115,7 +115,7 @@ def _merged_answers(extract: Extract, kind: crm.CrmObject, output_dir: str | Non
 def _store_records(spark: SparkSession, source_dir: str, kind: crm.CrmObject, output_dir: str | None) -> DataFrame:
     folder = output_folder(spark, output_dir, f"crm_{kind.name}_extract")
     records, quarantine = Table(spark, f"{folder}/records"), Table(spark, f"{folder}/quarantine")
-    unpacked = materialize(crm.unpack(Extract(spark, source_dir).crm_responses, kind))
+    unpacked = materialize(crm.lightened(crm.unpack(Extract(spark, source_dir).crm_responses, kind)))
     concurrently(
         spark, partial(records.replace, crm.records(unpacked)), partial(quarantine.replace, crm.rejects(unpacked))
     )

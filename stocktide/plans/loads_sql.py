@@ -72,8 +72,17 @@ ANSWERS = """(
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS answer FROM crm_responses)
 )"""
 
+
+def _text(field: str) -> str:
+    return f"if(json_type(record, '{field}') = 'VARCHAR', record ->> '{field}', NULL)"
+
+
+def _bare(field: str) -> str:
+    return f"(record -> '{field}')::TEXT"
+
+
 _RECORDS = f"""(
-    SELECT *, {_whole("(record ->> 'Id')")} AS id, {_iso_timestamp("(record ->> 'ModifiedAt')")} AS modified_at
+    SELECT *, {_whole(_bare("Id"))} AS id, {_iso_timestamp(_text("ModifiedAt"))} AS modified_at
     FROM (
         SELECT response_id, object_name, generate_subscripts(records, 1)::INT AS record_no, unnest(records) AS record
         FROM {ANSWERS}
@@ -81,20 +90,19 @@ _RECORDS = f"""(
 )"""
 
 CRM_PRODUCT_EXTRACT = f"""
-SELECT response_id, record_no, id AS product_id, modified_at, record ->> 'ProductCode' AS product_code,
-       record ->> 'Product_Family__c' AS product_family, record ->> 'Description' AS description,
-       {_read("(record ->> 'Size__c')", _DECIMAL, "DOUBLE")} AS size,
-       try_cast(record ->> 'Cases_On_Hand__c' AS DOUBLE) AS total_on_hand,
-       {_iso_date("(record ->> 'Next_Drop_Date__c')")} AS next_drop_date,
-       {_read("(record ->> 'IsActive')", "true|false", "BOOLEAN")} AS is_active
+SELECT response_id, record_no, id AS product_id, modified_at, {_text("ProductCode")} AS product_code,
+       {_text("Product_Family__c")} AS product_family, {_text("Description")} AS description,
+       {_read(_text("Size__c"), _DECIMAL, "DOUBLE")} AS size,
+       try_cast({_bare("Cases_On_Hand__c")} AS DOUBLE) AS total_on_hand,
+       {_iso_date(_text("Next_Drop_Date__c"))} AS next_drop_date,
+       {_read(_bare("IsActive"), "true|false", "BOOLEAN")} AS is_active
 FROM {_RECORDS} WHERE object_name = 'product'
 """
 
 CRM_RECEIVABLE_EXTRACT = f"""
-SELECT response_id, record_no, id AS invoice_id, modified_at, record ->> 'Account__c' AS account,
-       record ->> 'DBA__c' AS dba, record ->> 'Invoice_Status__c' AS status,
-       record ->> 'External_ID__c' AS external_id, {_iso_date("(record ->> 'Due_Date__c')")} AS due_date,
-       try_cast(record ->> 'Balance__c' AS DOUBLE) AS balance
+SELECT response_id, record_no, id AS invoice_id, modified_at, {_text("Account__c")} AS account,
+       {_text("DBA__c")} AS dba, {_text("Invoice_Status__c")} AS status, {_text("External_ID__c")} AS external_id,
+       {_iso_date(_text("Due_Date__c"))} AS due_date, try_cast({_bare("Balance__c")} AS DOUBLE) AS balance
 FROM {_RECORDS} WHERE object_name = 'receivable'
 """
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from stocktide.functions import parsing
 from stocktide.sources.crm_fields import CRM_FIELDS
-from stocktide.sources.schemas import ddl
 
-# Values are declared as text and typed afterwards, so that one bad value costs neither its record nor
+# Values are declared as variants and typed afterwards, so that one bad value costs neither its record nor
 # the rest of the answer.
-ANSWER_SCHEMA = "totalSize string, done string, records array<string>"
+ANSWER_SCHEMA = "totalSize variant, done variant, records array<variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Which of two versions of a record is newer: the later change, the later answer, then the later listed.
@@ -20,7 +19,18 @@ RECORD_VERSION = ("modified_at", "response_id", "record_no")
 
 
 def _text(value: Column) -> Column:
-    return value
+    """A JSON string's text; null for any other kind of value."""
+    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
+
+
+def _quoted(read: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """A reader for a value that the CRM writes inside a JSON string."""
+    return lambda value: read(_text(value))
+
+
+def _bare(read: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """A reader for a JSON number or boolean. A string keeps its quotes, and so is unreadable."""
+    return lambda value: read(F.to_json(value))
 
 
 @dataclass(frozen=True)
@@ -49,10 +59,10 @@ PRODUCT = CrmObject(
         "product_code": _text,
         "product_family": _text,
         "description": _text,
-        "size": parsing.plain_decimal,
-        "total_on_hand": parsing.json_number,
-        "next_drop_date": parsing.iso_date,
-        "is_active": parsing.json_boolean,
+        "size": _quoted(parsing.plain_decimal),
+        "total_on_hand": _bare(parsing.json_number),
+        "next_drop_date": _quoted(parsing.iso_date),
+        "is_active": _bare(parsing.json_boolean),
     },
 )
 RECEIVABLE = CrmObject(
@@ -63,8 +73,8 @@ RECEIVABLE = CrmObject(
         "dba": _text,
         "status": _text,
         "external_id": _text,
-        "due_date": parsing.iso_date,
-        "balance": parsing.json_number,
+        "due_date": _quoted(parsing.iso_date),
+        "balance": _bare(parsing.json_number),
     },
 )
 
@@ -73,48 +83,56 @@ def _is_one_object(body: Column) -> Column:
     """Whether ``body`` is a single complete JSON object.
 
     ``from_json`` ignores whatever follows the first value, so the body is parsed as the first of two
-    list elements: the second is reached only if nothing is left over or left open.
+    list elements: the second is reached only if nothing is left over or left open. It holds the body's own
+    digest, which no body can forge.
     """
-    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<struct<done:string>>", _STRICT_JSON)
-    return F.transform(pair, F.isnotnull).eqNullSafe(F.array(F.lit(True), F.lit(True)))
+    digest = F.sha2(body, 256)
+    listed = F.concat(F.lit("["), body, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    pair = F.from_json(listed, "array<struct<digest:string>>", _STRICT_JSON)
+    return body.rlike(r"\A[ \t\r\n]*\{") & F.get(pair, 1)["digest"].eqNullSafe(digest)
 
 
 def open_answers(responses: DataFrame) -> DataFrame:
-    """Add ``answer``, the parsed body, and ``fault``: ``missing``, ``unreadable``, ``error`` or null."""
-    body = F.col("body")
+    """Add the body's ``records``, ``total_size`` and ``done``, and a ``fault``: missing, unreadable, error or null."""
+    body, answer = F.col("body"), F.col("answer")
+    # A variant can't hold a record that names a field twice. The records are then parsed one by one.
+    one_by_one = F.transform(F.from_json(body, "records array<string>", _STRICT_JSON)["records"], F.try_parse_json)
     fault = (
-        F.when(body.isNull(), "missing")
-        .when(~_is_one_object(body), "unreadable")
-        .when(F.col("answer.records").isNull(), "error")
+        F.when(body.isNull(), "missing").when(~_is_one_object(body), "unreadable").when(F.isnull("records"), "error")
+    )
+    return (
+        responses.withColumn("answer", parsing.evaluated_once(F.from_json(body, ANSWER_SCHEMA, _STRICT_JSON)))
+        .withColumn("records", parsing.evaluated_once(F.coalesce(answer["records"], one_by_one)))
+        .withColumn("fault", parsing.evaluated_once(fault))
+        .withColumn("total_size", _bare(parsing.json_number)(answer["totalSize"]))
+        .withColumn("done", _bare(parsing.json_boolean)(answer["done"]))
+        .drop("answer")
     )
-    answer = F.from_json(body, ANSWER_SCHEMA, _STRICT_JSON)
-    opened = responses.withColumn("answer", parsing.evaluated_once(answer))
-    return opened.withColumn("fault", parsing.evaluated_once(fault))
 
 
 def unpack(responses: DataFrame, kind: CrmObject) -> DataFrame:
     """One row per listed record of ``kind``, and one for each body that can't be used.
 
-    Rows for unusable bodies have a ``fault`` and no ``record_no``. ``raw`` is the text of the record or
-    of the unusable body. A field that is absent or doesn't fit its type is null.
+    Rows for unusable bodies have a ``fault`` and no ``record_no``. ``raw`` is the record as JSON, or the
+    unusable body. A field that is absent, is of another JSON type or doesn't fit its own is null.
     """
-    readers = {kind.id_column: parsing.whole_number, "modified_at": parsing.iso_timestamp, **kind.readers}
-    crm_names = {"ModifiedAt": "modified_at", **CRM_FIELDS[kind.table]}
-    fields = {column: field for field, column in crm_names.items() if column in readers}
-    record_schema = ddl(dict.fromkeys(fields.values(), "string"))
+    readers = {kind.id_column: _bare(parsing.whole_number), "modified_at": _quoted(parsing.iso_timestamp)}
+    readers.update(kind.readers)
+    fields = {column: field for field, column in {"ModifiedAt": "modified_at", **CRM_FIELDS[kind.table]}.items()}
+    values = F.struct(*(F.try_variant_get("record", f"$.{fields[name]}", "variant").alias(name) for name in readers))
     usable = F.col("fault").isNull()
-    entries = F.when(usable, F.col("answer.records")).otherwise(F.array("body"))
-    record = F.from_json(F.when(usable, F.col("raw")), record_schema, _STRICT_JSON)
     return (
         open_answers(responses.where(F.col("object_name") == kind.name))
-        .select("response_id", "fault", F.posexplode(entries).alias("position", "raw"))
-        .withColumn("record", parsing.evaluated_once(record))
+        .select("response_id", "fault", F.when(~usable, F.col("body")).alias("unusable"), "records")
+        .select("*", F.posexplode_outer(F.when(usable, F.col("records"))).alias("position", "record"))
+        .where(~usable | F.isnotnull("position"))
+        .withColumn("values", parsing.evaluated_once(values))
         .select(
             "response_id",
-            F.when(usable, F.col("position") + 1).alias("record_no"),
-            *(read(F.col("record")[fields[column]]).alias(column) for column, read in readers.items()),
+            (F.col("position") + 1).alias("record_no"),
+            *(read(F.col("values")[name]).alias(name) for name, read in readers.items()),
             "fault",
-            "raw",
+            F.coalesce("unusable", F.to_json("record")).alias("raw"),
         )
     )
 
@@ -125,6 +143,11 @@ def require_version(unpacked: DataFrame, kind: CrmObject) -> DataFrame:
     return unpacked.withColumn("fault", F.coalesce("fault", unmergeable))
 
 
+def lightened(unpacked: DataFrame) -> DataFrame:
+    """The same rows, with ``raw`` only where there is a fault to explain."""
+    return unpacked.withColumn("raw", F.when(F.isnotnull("fault"), F.col("raw")))
+
+
 def records(unpacked: DataFrame) -> DataFrame:
     """The typed records without a fault."""
     return unpacked.where(F.col("fault").isNull()).drop("fault", "raw")

@@ -28,8 +28,7 @@ class CrmMirror:
 
     def receive(self, responses: DataFrame) -> DataFrame:
         """Quarantine what can't be used, once, and return the versions of records that can."""
-        unpacked = crm.require_version(crm.unpack(responses, self._kind), self._kind)
-        unpacked = materialize(unpacked.withColumn("raw", F.when(F.isnotnull("fault"), F.col("raw"))))
+        unpacked = materialize(crm.lightened(crm.require_version(crm.unpack(responses, self._kind), self._kind)))
         rejects = crm.rejects(unpacked)
         if self.quarantine.exists():
             rejects = lookup(rejects, self.quarantine.read(), ["response_id", "record_no"], "anti", nulls_match=True)

@@ -163,6 +163,22 @@ def test_a_bad_value_costs_neither_its_record_nor_the_others(spark):
     ]
 
 
+@pytest.mark.parametrize("kind", [crm.PRODUCT, crm.RECEIVABLE], ids=lambda kind: kind.name)
+def test_a_value_of_another_json_type_is_null(spark, kind):
+    fields = ["ModifiedAt", *CRM_FIELDS[kind.table]]
+    quoted = {"Id": "5", "Cases_On_Hand__c": "5", "Balance__c": "5", "IsActive": "true"}
+    records = [dict.fromkeys(fields, value) for value in ({"a": 1}, ["a"], [5])]
+    records += [{**dict.fromkeys(fields, value), **quoted} for value in (False, 750)]
+    body = json.dumps({"records": [*records, json.dumps({"Id": 5}), [{"Id": 5}]]})
+    typed = crm.records(crm.unpack(frame(spark, "crm_responses", [{"object_name": kind.name, "body": body}]), kind))
+    assert [set(row) for row in typed.drop("response_id", "record_no").collect()] == [{None}] * 7
+
+
+def test_a_record_that_names_a_field_twice_costs_no_other_record(spark):
+    responses = frame(spark, "crm_responses", [{"body": '{"records":[{"Id":1,"Id":2},{"Id":3}]}'}])
+    assert tuples(crm.records(crm.unpack(responses, crm.PRODUCT)), "record_no", "product_id") == [(1, None), (2, 3)]
+
+
 def test_each_answer_gets_the_first_status_that_applies(spark):
     whole = '{"totalSize":1,"done":true,"records":[{}]}'
     expected = [
@@ -178,6 +194,9 @@ def test_each_answer_gets_the_first_status_that_applies(spark):
         (whole, "complete", 1, 0, 9),
         (whole + " ", "complete", 1, 0, None),
         (None, "missing", None, None, None),
+        (whole + ",{}] junk", "unreadable", None, None, None),
+        (f"{whole},{whole}", "unreadable", None, None, None),
+        ('{"totalSize":"4","done":"false","records":[{}]}', "complete", 1, None, None),
     ]
     audit = quality.response_audit(frame(spark, "crm_responses", [{"body": body} for body, *_ in expected]))
     assert [row[2:] for row in tuples(audit)] == [row[1:] for row in expected]
