@@ -60,8 +60,10 @@ def array_sum(values: ColumnOrName) -> Column:
 
 
 def exact(value: ColumnOrName) -> Column:
-    """An amount as a decimal, ready for exact summing."""
-    return column(value).try_cast(EXACT)
+    """An amount as a decimal, ready for exact summing. One too large for that stops the job instead of counting 0."""
+    amount = column(value)
+    too_large = F.raise_error(F.concat(F.lit("an amount is too large to be summed exactly: "), amount.cast("string")))
+    return F.coalesce(amount.try_cast(EXACT), F.when(amount.isNotNull() & ~F.isnan(amount), too_large))
 
 
 def to_cents(amount: ColumnOrName) -> Column:

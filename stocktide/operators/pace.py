@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.numeric import ratio, relative_change, round_even
+from stocktide.functions.numeric import exact, or_zero, ratio, relative_change, round_even
 from stocktide.functions.periods import Period, month_elapsed, trailing_days
 from stocktide.operators import sales
 from stocktide.skew import lookup
@@ -95,9 +95,9 @@ def trailing_steps(daily: DataFrame, keys: Sequence[str], lengths: Sequence[int]
         return F.struct(day.alias("day"), *moves)
 
     def total(days: int) -> Column:
-        # Counting the rows inside makes an empty window exactly 0, whatever the doubles left behind.
-        sign, so_far = F.col(f"sign_{days}"), by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.when(F.sum(sign).over(so_far) > 0, F.sum(sign * F.col("cases")).over(so_far)).otherwise(0.0)
+        # In doubles, a sale that has left the window would leave a residue behind.
+        so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return or_zero(F.sum(exact(F.col(f"sign_{days}") * F.col("cases"))).over(so_far)).cast("double")
 
     by_day = Window.partitionBy(*keys).orderBy("day")
     enters = move(F.col(known_from), dict.fromkeys(lengths, 1))

@@ -204,3 +204,10 @@ def test_a_reading_on_the_first_of_a_month_posts_the_last_delivery_of_the_month_
     assert unposted() == [(30,), (31,)]
     add_file(folder, "stock_updates", [{"changed_at": "2025-09-01T23:59"}])
     assert unposted() == [(30,)]
+
+
+def test_sales_that_have_left_the_window_leave_no_residue_to_hide_an_alert(spark, source):
+    sold = {"2025-01-01": 100.1, "2025-01-02": 0.1, "2025-06-01": 20}
+    folder = source(invoice_lines=[{"delivery_date": day, "cases_sold": cases} for day, cases in sold.items()])
+    alerts = monitors.stream_surge_alerts(spark, folder).where("month(alert_date) = 6")
+    assert tuples(alerts, F.day("alert_date"), "alert", "t30") == [(1, "growth", 20), (9, "decline", 20)]
