@@ -13,6 +13,7 @@ from stocktide.settings import Settings
 # Status and document codes of the ledgers.
 OPEN = "O"
 CLOSED = "C"
+VOID = "V"
 INVOICE = "IN"
 
 # The three ledgers, in the order that the cash flow shows them.

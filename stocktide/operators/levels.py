@@ -1,5 +1,6 @@
 """Stock levels over time, from the feed of readings for each product and warehouse."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,8 +39,8 @@ def level_periods(levels: DataFrame) -> DataFrame:
     return periods.select(*PLACE, "valid_from", "valid_to", "on_hand", F.col("row_count").alias("reading_count"))
 
 
-def _phases_with_orders(levels: DataFrame, lines: DataFrame) -> DataFrame:
-    """The spells in and out of stock. For whatever ran out at some time, each has the orders keyed in during it."""
+def _phases_with_orders(levels: DataFrame, lines: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """The spells in and out of stock. For whatever ran out at some time, each has ``totals`` of the orders in it."""
     phases = materialize(runs(levels.withColumn("is_out", F.col("on_hand") <= 0), PLACE, "changed_at", "is_out"))
     # Most products never run out, so their lines needn't be sorted into a timeline.
     ran_out = phases.where("is_out").select(*PLACE).distinct()
@@ -47,9 +48,9 @@ def _phases_with_orders(levels: DataFrame, lines: DataFrame) -> DataFrame:
     ordered = (
         with_state_at(materialize(orders), "created_at", phases.select(*PLACE, "valid_from"), "valid_from", PLACE)
         .groupBy(*PLACE, "state.valid_from")
-        .agg(F.count("*").alias("order_lines"), F.sum("cases_sold").alias("cases_ordered"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
     )
-    return phases.join(ordered, [*PLACE, "valid_from"], "left").fillna(0, ["order_lines", "cases_ordered"])
+    return phases.join(ordered, [*PLACE, "valid_from"], "left").fillna(0, list(totals))
 
 
 def _seconds_within(period: Period) -> Column:
@@ -60,31 +61,36 @@ def _seconds_within(period: Period) -> Column:
 
 def stockout_spells(levels: DataFrame, lines: DataFrame) -> DataFrame:
     """Each spell with nothing on hand, and the order lines keyed in while it lasted."""
-    spells = _phases_with_orders(levels, lines).where("is_out")
+    totals = {"order_lines": F.count("*"), "cases_ordered": F.sum("cases_sold")}
+    spells = _phases_with_orders(levels, lines, totals).where("is_out")
     renamed = spells.withColumnsRenamed({"valid_from": "started_at", "valid_to": "ended_at"})
     return renamed.select(*PLACE, "started_at", "ended_at", "order_lines", "cases_ordered")
 
 
-def lost_sales(levels: DataFrame, lines: DataFrame, period: Period, *, min_days_in_stock: int = 14) -> DataFrame:
+def lost_sales(levels: DataFrame, lines: DataFrame, period: Period, as_of: date) -> DataFrame:
     """For whatever was out of stock in ``period``: how far its orders then fell short of their usual pace.
 
-    The usual pace is that of its days in stock. With too few of those, ``lost_cases`` is null.
+    The usual pace is that of all its time in stock through ``as_of``. What never was in stock has none, and
+    so a null ``lost_cases``.
     """
-    is_out, days = F.col("is_out"), _seconds_within(period) / ONE_DAY.total_seconds()
-    created = F.col("created_at")
-    keyed_in = lines.where((created >= midnight(period.first)) & (created < midnight(period.end)))
+    is_out, so_far, keyed_in = F.col("is_out"), Period(date.min, as_of), F.col("created_at").cast("date")
+
+    def days(within: Period) -> Column:
+        return _seconds_within(within) / ONE_DAY.total_seconds()
+
+    totals = {name: sum_where(span.holds(keyed_in), "cases_sold") for name, span in (("ever", so_far), ("then", period))}
     shortfall = F.col("ordered_in_stock") / F.col("days_in_stock") * F.col("days_out") - F.col("ordered_while_out")
     return (
-        _phases_with_orders(levels, keyed_in)
+        _phases_with_orders(levels, lines, totals)
         .groupBy(*PLACE)
         .agg(
-            sum_where(~is_out, days).alias("days_in_stock"),
-            sum_where(is_out, days).alias("days_out"),
-            sum_where(~is_out, "cases_ordered").alias("ordered_in_stock"),
-            sum_where(is_out, "cases_ordered").alias("ordered_while_out"),
+            sum_where(~is_out, days(so_far)).alias("days_in_stock"),
+            sum_where(is_out, days(period)).alias("days_out"),
+            sum_where(~is_out, "ever").alias("ordered_in_stock"),
+            sum_where(is_out, "then").alias("ordered_while_out"),
         )
         .where(F.col("days_out") > 0)
-        .withColumn("lost_cases", F.when(F.col("days_in_stock") >= min_days_in_stock, at_least_zero(shortfall)))
+        .withColumn("lost_cases", F.when(F.col("days_in_stock") > 0, at_least_zero(shortfall)))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_of, week_of
-from stocktide.functions.numeric import at_least_zero, money_sum, or_zero, ratio, sum_where
+from stocktide.functions.numeric import at_least_zero, money_sum, or_zero, ratio, round_even, sum_where
 from stocktide.functions.parsing import evaluated_once
 from stocktide.functions.periods import full_weeks_before, trailing_days
 from stocktide.operators import history, sales, stock
@@ -17,7 +17,7 @@ from stocktide.operators.outlook import months_ahead, with_projection
 from stocktide.operators.sales import PLACE
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
-from stocktide.skew import lookup, running_totals
+from stocktide.skew import running_totals, salted_lookup
 from stocktide.sources.sites import Site, at_sites, for_each_site
 
 
@@ -53,31 +53,35 @@ def drop_timing_errors(outlook: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def split_forecast(outlook: DataFrame, settings: Settings) -> DataFrame:
-    """Divide a family and size's forecast among its products by their sales of the last 120 days.
+def with_share(outlook: DataFrame) -> DataFrame:
+    """Add each product's ``share`` of its family and size's forecast, by its sales of the last 120 days.
 
     If none of them sold they share equally. A forecast without a trend is the product's own already.
     """
     group = ["report", *history.SERIES]
-    products = materialize(
-        outlook.select(
-            *group,
-            "product_id",
-            "trend_yoy",
-            or_zero("t120").alias("weight"),
-            months_ahead(settings, "forecast").alias("months"),
-        )
-    )
+    products = materialize(outlook.withColumn("weight", or_zero("t120")))
     groups = products.groupBy(*group).agg(F.sum("weight").alias("weights"), F.count("*").alias("members"))
     by_weight = F.coalesce(ratio("weight", "weights"), 1 / F.col("members"))
+    share = F.when(F.col("trend_yoy").isNull(), 1.0).otherwise(by_weight)
+    return salted_lookup(products, groups, group).select(*outlook.columns, share.alias("share"))
+
+
+def split_forecast(outlook: DataFrame, settings: Settings) -> DataFrame:
+    """A row for each product and month ahead, with its share of the forecast."""
+    months = months_ahead(settings, "forecast").alias("months")
     return (
-        lookup(products, groups, group)
-        .withColumn("share", F.when(F.col("trend_yoy").isNull(), 1.0).otherwise(by_weight))
+        with_share(outlook.select("report", *history.SERIES, "product_id", "trend_yoy", "t120", months))
         .select("report", "product_id", "share", F.inline("months"))
         .withColumn("split_forecast", F.col("share") * F.col("forecast"))
     )
 
 
+def with_own_demand(outlook: DataFrame, settings: Settings) -> DataFrame:
+    """Cut each product's forecasts down to its share, so that what is planned from them can be added up."""
+    forecasts = [f"forecast_{ahead}" for ahead in range(1, settings.horizon + 1)]
+    return with_share(outlook).withColumns({name: round_even(F.col("share") * F.col(name), 6) for name in forecasts})
+
+
 def replenishment(outlook: DataFrame, settings: Settings) -> DataFrame:
     """Plan each position's purchases month by month, in whole lots that arrive after the lead time.
 
@@ -112,6 +116,13 @@ def replenishment(outlook: DataFrame, settings: Settings) -> DataFrame:
     return outlook.select("report", "product_id", F.inline(plan))
 
 
+def purchase_costs(products: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Each product's family, and its ``item_cost`` at the first receiving site that states one."""
+    stated = [stock.stock_column(site, "item_cost") for site in sites if site.receives_drops]
+    cost = F.coalesce(*(name for name in stated if name in products.columns), F.lit(None).cast("double"))
+    return products.select("product_id", "product_family", cost.alias("item_cost"))
+
+
 def purchase_payments(plan: DataFrame, costs: DataFrame, terms: DataFrame, settings: Settings) -> DataFrame:
     """What the purchases of a ``replenishment`` plan cost, by the month in which they have to be paid.
 
@@ -123,7 +134,8 @@ def purchase_payments(plan: DataFrame, costs: DataFrame, terms: DataFrame, setti
     ordered, credit_ends = F.add_months("month", -settings.lead_months), F.date_add("month", or_zero(net_days))
     due = F.when(prepaid, ordered).otherwise(credit_ends)
     return (
-        lookup(plan.where(F.col("purchase") > 0).join(costs, "product_id"), terms, ["product_family"])
+        plan.where(F.col("purchase") > 0)
+        .join(salted_lookup(costs, terms, ["product_family"]), "product_id", "left")
         .groupBy(month_of(due).alias("payment_month"))
         .agg(
             F.count("*").alias("purchases"),
@@ -140,7 +152,7 @@ def allocation(products: DataFrame, lines: DataFrame, sites: Sequence[Site], as_
     waiting = sales.placed(lines).where(at_sites(sites) & (F.col("delivery_date") > as_of))
     queued = running_totals(waiting.select(*PLACE, *queue, "cases_sold"), queue, {"cases": F.col("cases_sold")}, PLACE)
     return (
-        lookup(queued, stock.by_site(products, sites).select(*PLACE, "on_hand"), PLACE)
+        salted_lookup(materialize(queued), stock.by_site(products, sites).select(*PLACE, "on_hand"), PLACE)
         .withColumn("allocated", F.least("cases_sold", at_least_zero(F.col("on_hand") - F.col("cases_before"))))
         .withColumn("short", F.col("cases_sold") - F.col("allocated"))
         .select("line_id", *PLACE, "delivery_date", "cases_sold", "allocated", "short")

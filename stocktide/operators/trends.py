@@ -5,6 +5,7 @@ windows and arrays over it stay small however many rows the key had.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from stocktide.functions.parsing import evaluated_once
 from stocktide.functions.periods import Period
 from stocktide.operators import history, outlook
 from stocktide.operators.history import SERIES
+from stocktide.operators.ledgers import VOID
 from stocktide.settings import Settings
 
 MIN_FIT_MONTHS = 3
@@ -142,25 +144,43 @@ def linear_fit(sales: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def order_dates(ar_invoices: DataFrame, *deliveries: DataFrame) -> DataFrame:
+    """Every sign that an ``account`` ordered: an invoice that is neither void nor a credit, or goods sold to it."""
+    stands = ~F.col("status").eqNullSafe(VOID) & ~(F.col("total") <= 0).eqNullSafe(True)
+    sold = (F.col("cases_sold") > 0) & ~F.upper(F.trim("sample")).eqNullSafe("Y")
+    invoiced = ar_invoices.where(stands).select("account", F.col("invoice_date").alias("order_date"))
+    return reduce(DataFrame.union, (rows.where(sold).select("account", "delivery_date") for rows in deliveries), invoiced)
+
+
 def lapsed_accounts(
-    sales: DataFrame, period: Period, *, min_order_days: int = 5, min_silent_days: int = 30, gaps: float = 3.0
+    sales: DataFrame,
+    orders: DataFrame,
+    as_of: date,
+    *,
+    min_order_days: int = 5,
+    min_silent_days: int = 30,
+    gaps: float = 3.0,
 ) -> DataFrame:
-    """The regular customers who, at the end of ``period``, have been silent for over ``gaps`` of their usual gaps."""
-    silent_days, usual_gap = F.col("silent_days"), F.col("usual_gap_days")
+    """The regular customers who, at ``as_of``, have been silent for over ``gaps`` of their usual gaps.
+
+    Habits come from the deliveries in ``sales``. Any ``order_date`` of the account in ``orders`` ends a silence too.
+    """
+    day, silent_days, usual_gap = F.col("delivery_date"), F.col("silent_days"), F.col("usual_gap_days")
     return (
-        sales.where(period.holds("delivery_date") & (F.col("cases_sold") > 0))
-        .groupBy("account", "delivery_date")
+        sales.where((day <= as_of) & (F.col("cases_sold") > 0))
+        .groupBy("account", day)
         .agg(F.sum("cases_sold").alias("cases"))
+        .unionByName(orders.where(F.col("order_date") <= as_of), allowMissingColumns=True)
         .groupBy("account")
         .agg(
-            F.count("*").alias("order_days"),
+            F.count(day).alias("order_days"),
             F.sum("cases").alias("cases"),
-            F.max("delivery_date").alias("last_order"),
-            ratio(F.datediff(F.max("delivery_date"), F.min("delivery_date")), F.count("*") - 1).alias("usual_gap_days"),
+            F.max(F.coalesce(day, "order_date")).alias("last_order"),
+            ratio(F.datediff(F.max(day), F.min(day)), F.count(day) - 1).alias("usual_gap_days"),
         )
-        .withColumn("silent_days", F.datediff(F.lit(period.last), "last_order"))
+        .withColumn("silent_days", F.datediff(F.lit(as_of), "last_order"))
         .where(F.col("order_days") >= min_order_days)
-        .where((silent_days >= min_silent_days) & (silent_days > gaps * usual_gap))
+        .where((silent_days > min_silent_days) & (silent_days > gaps * usual_gap))
     )
 
 

@@ -9,7 +9,7 @@ from stocktide.operators import backtests, history, networks, trends
 from stocktide.operators.history import SERIES
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import Table, materialize, output_folder
-from stocktide.sources import Extract
+from stocktide.sources import Extract, exports
 from stocktide.sources.sites import at_sites
 
 
@@ -77,7 +77,10 @@ def returns_and_samples(spark: SparkSession, source_dir: str, settings: Settings
 
 def lapsed_customers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the regular customers who have stopped ordering, but whose past orders still lift the forecast."""
-    return trends.lapsed_accounts(past_sales(spark, source_dir, settings), settings.history)
+    extract = Extract(spark, source_dir)
+    exported = exports.accepted(exports.parse_lines(extract.history_csv_lines))
+    orders = trends.order_dates(extract.ar_invoices, history.with_real_dates(extract.sales_history), exported)
+    return trends.lapsed_accounts(past_sales(spark, source_dir, settings), orders, settings.as_of)
 
 
 def families_sold_together(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

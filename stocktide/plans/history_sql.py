@@ -1,6 +1,7 @@
 """What the jobs of ``history`` return, in DuckDB's SQL."""
 
-from stocktide.plans.shared_sql import DATED_HISTORY, PAST_SALES, rounded
+from stocktide.plans.loads_sql import HISTORY_CSV_LOAD
+from stocktide.plans.shared_sql import AR, DATED_HISTORY, PAST_SALES, RAW_HISTORY, export_date, rounded
 
 _EVERY_MONTH = f"(SELECT list(DISTINCT month) FROM {PAST_SALES})"
 _THREE_YEARS = f"(FROM {PAST_SALES} WHERE delivery_date BETWEEN DATE '2022-10-01' AND DATE '2025-09-30')"
@@ -106,11 +107,22 @@ SELECT *, returned_cases / nullif(sold_cases, 0) AS return_rate FROM (
 """
 
 LAPSED_CUSTOMERS = f"""
-SELECT account, count(DISTINCT delivery_date) AS order_days, sum(cases_sold) AS cases,
-       max(delivery_date) AS last_order, (last_order - min(delivery_date)) / (order_days - 1) AS usual_gap_days,
-       (DATE '2025-09-30' - last_order)::INT AS silent_days
-FROM {_THREE_YEARS} WHERE cases_sold > 0 GROUP BY account
-HAVING order_days >= 5 AND silent_days >= 30 AND silent_days > 3 * usual_gap_days
+WITH habits AS (
+    SELECT account, count(DISTINCT delivery_date) AS order_days, sum(cases_sold) AS cases,
+           (max(delivery_date) - min(delivery_date)) / (order_days - 1) AS usual_gap_days
+    FROM {PAST_SALES} WHERE cases_sold > 0 AND delivery_date <= DATE '2025-10-17' GROUP BY account
+), orders AS (
+    SELECT account, delivery_date AS day FROM (
+        SELECT * REPLACE ({export_date("delivery_date")} AS delivery_date) FROM {RAW_HISTORY}
+        UNION ALL BY NAME FROM ({HISTORY_CSV_LOAD})
+    ) WHERE cases_sold > 0 AND upper(trim("sample", ' ')) IS DISTINCT FROM 'Y'
+    UNION ALL
+    SELECT account, invoice_date FROM {AR} WHERE status IS DISTINCT FROM 'V' AND coalesce(total > 0, true)
+)
+SELECT account, order_days, cases, last_order, usual_gap_days, (DATE '2025-10-17' - last_order)::INT AS silent_days
+FROM habits
+JOIN (SELECT account, max(day) AS last_order FROM orders WHERE day <= DATE '2025-10-17' GROUP BY account) USING (account)
+WHERE order_days >= 5 AND silent_days > 30 AND silent_days > 3 * usual_gap_days
 """
 
 FAMILIES_SOLD_TOGETHER = f"""

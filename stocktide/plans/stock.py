@@ -87,11 +87,13 @@ def replenishment_plan(spark: SparkSession, source_dir: str, settings: Settings
 
 
 def purchase_cash_plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Price the planned purchases and date their payment, which the cash flow of open items can't show yet."""
+    """Price the planned purchases and date their payment, which the cash flow of open items can't show yet.
+
+    Each product is planned on its share of its family's demand, so that no demand is bought twice.
+    """
     extract = Extract(spark, source_dir)
-    receiving = [site for site in extract.sites() if site.receives_drops]
-    costs = stock.by_site(extract.products, receiving[:1]).select("product_id", "product_family", "item_cost")
-    plan = replenishment_plan(spark, source_dir, settings)
+    company = planning.with_own_demand(outlook_of(extract, _by_calendar(settings), [COMPANY]), settings)
+    plan, costs = planning.replenishment(company, settings), planning.purchase_costs(extract.products, extract.sites())
     return planning.purchase_payments(plan, costs, terms.latest_terms(extract.po_lines, settings), settings)
 
 
@@ -146,7 +148,8 @@ def stockout_spells(spark: SparkSession, source_dir: str) -> DataFrame:
 def lost_sales_estimate(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the cases that went unordered in the last full quarter because a site was out of stock."""
     extract = Extract(spark, source_dir)
-    return levels.lost_sales(levels.readings(extract.stock_updates), extract.invoice_lines, quarter(settings.as_of, -1))
+    readings = levels.readings(extract.stock_updates)
+    return levels.lost_sales(readings, extract.invoice_lines, quarter(settings.as_of, -1), settings.as_of)
 
 
 def stock_aging(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -107,25 +107,32 @@ SELECT product_id, horizon, share, share * forecast AS split_forecast FROM (
 )
 """
 
-REPLENISHMENT_PLAN = f"""
-WITH RECURSIVE needs AS MATERIALIZED (
-    SELECT product_id, horizon, month, greatest(floor(opening_stock), 0)::BIGINT AS projected,
-           greatest(ceil(forecast), 0)::BIGINT AS demand,
-           if(date_trunc('month', next_drop_date) = month, greatest(floor(next_drop_cases), 0), 0)::BIGINT AS drop_cases
-    FROM {CALENDAR_PROJECTION} WHERE report = 'Global'
-), planned AS (
-    SELECT product_id, horizon, month, projected AS opening, demand, drop_cases, 0::BIGINT AS purchase
-    FROM needs WHERE horizon = 1
-    UNION ALL
-    SELECT n.product_id, n.horizon, n.month,
-           greatest(p.opening + p.drop_cases + p.purchase - p.demand, 0) AS carried, n.demand, n.drop_cases,
-           if(n.horizon >= 3, (greatest(n.demand - carried - n.drop_cases, 0) + 13) // 14 * 14, 0)
-    FROM planned p JOIN needs n ON n.product_id = p.product_id AND n.horizon = p.horizon + 1
-)
-SELECT *, greatest(demand - opening - drop_cases - purchase, 0) AS lost,
-       greatest(opening + drop_cases + purchase - demand, 0) AS closing
-FROM planned
-"""
+
+def _replenishment(demand: str) -> str:
+    return f"""
+    WITH RECURSIVE needs AS MATERIALIZED (
+        SELECT product_id, horizon, month, greatest(floor(opening_stock), 0)::BIGINT AS projected,
+               greatest(ceil({demand}), 0)::BIGINT AS demand,
+               if(date_trunc('month', next_drop_date) = month, greatest(floor(next_drop_cases), 0), 0)::BIGINT
+                   AS drop_cases
+        FROM {CALENDAR_PROJECTION} JOIN ({FORECAST_SPLIT_BY_PRODUCT}) USING (product_id, horizon)
+        WHERE report = 'Global'
+    ), planned AS (
+        SELECT product_id, horizon, month, projected AS opening, demand, drop_cases, 0::BIGINT AS purchase
+        FROM needs WHERE horizon = 1
+        UNION ALL
+        SELECT n.product_id, n.horizon, n.month,
+               greatest(p.opening + p.drop_cases + p.purchase - p.demand, 0) AS carried, n.demand, n.drop_cases,
+               if(n.horizon >= 3, (greatest(n.demand - carried - n.drop_cases, 0) + 13) // 14 * 14, 0)
+        FROM planned p JOIN needs n ON n.product_id = p.product_id AND n.horizon = p.horizon + 1
+    )
+    SELECT *, greatest(demand - opening - drop_cases - purchase, 0) AS lost,
+           greatest(opening + drop_cases + purchase - demand, 0) AS closing
+    FROM planned
+    """
+
+
+REPLENISHMENT_PLAN = _replenishment("forecast")
 
 PURCHASE_CASH_PLAN = f"""
 SELECT date_trunc('month', due)::DATE AS payment_month, count(*) AS purchases, sum(purchase)::BIGINT AS cases,
@@ -136,7 +143,8 @@ FROM (
                    WHEN lower(terms) GLOB '*net [0-9]*'
                        THEN month + regexp_extract(lower(terms), 'net ([0-9][0-9]?[0-9]?)', 1)::INT
                    ELSE month END AS due
-    FROM ({REPLENISHMENT_PLAN}) JOIN {PRODUCTS} USING (product_id) LEFT JOIN ({LATEST_TERMS}) USING (product_family)
+    FROM ({_replenishment(rounded("split_forecast", 6))})
+    JOIN {PRODUCTS} USING (product_id) LEFT JOIN ({LATEST_TERMS}) USING (product_family)
     WHERE purchase > 0
 )
 GROUP BY 1
@@ -224,8 +232,10 @@ WHERE state GROUP BY ALL
 
 LOST_SALES_ESTIMATE = f"""
 WITH phases AS (
-    SELECT product_id, warehouse, state AS is_out, greatest(valid_from, TIMESTAMP '2025-07-01') AS since,
-           least(valid_to, TIMESTAMP '2025-10-01') AS till, (epoch_us(till) - epoch_us(since)) / 86400e6 AS days
+    SELECT product_id, warehouse, state AS is_out,
+           if(state, greatest(valid_from, TIMESTAMP '2025-07-01'), valid_from) AS since,
+           least(valid_to, if(state, TIMESTAMP '2025-10-01', TIMESTAMP '2025-10-18')) AS till,
+           (epoch_us(till) - epoch_us(since)) / 86400e6 AS days
     FROM {_runs("on_hand <= 0")} WHERE since < till
 ), ordered AS (
     SELECT *, (
@@ -237,7 +247,7 @@ WITH phases AS (
 )
 SELECT product_id, warehouse, sum(if(is_out, 0, days)) AS days_in_stock, sum(if(is_out, days, 0)) AS days_out,
        sum(if(is_out, 0, cases)) AS ordered_in_stock, sum(if(is_out, cases, 0)) AS ordered_while_out,
-       CASE WHEN days_in_stock >= 14
+       CASE WHEN days_in_stock > 0
             THEN greatest(0, ordered_in_stock / days_in_stock * days_out - ordered_while_out) END AS lost_cases
 FROM ordered GROUP BY product_id, warehouse HAVING days_out > 0
 """
