@@ -1,7 +1,8 @@
-"""The command line: ``stocktide list``, ``refresh``, ``run`` and ``superseded``."""
+"""The command line: ``stocktide list``, ``refresh``, ``locate``, ``run`` and ``superseded``."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -46,6 +47,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
     status.show(truncate=False)
 
 
+def _locate(arguments: argparse.Namespace) -> None:
+    publication = reports.open_publication(build_session(arguments.master), arguments.output)
+    for name in arguments.reports:
+        print(json.dumps({"report": name, **publication.locate(name)._asdict()}, default=str))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = catalog.jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
@@ -100,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--sheets", action="store_true", help="also export them as CSV for spreadsheets")
     refresh.set_defaults(command=_refresh)
 
+    locate = commands.add_parser("locate", help="print the date and current folders of published reports, as JSON")
+    locate.add_argument("reports", nargs="+", metavar="REPORT")
+    locate.add_argument("--output", required=True, help="the folder that the reports are kept in")
+    locate.set_defaults(command=_locate)
+
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("--output", help="the folder that the job's tables, or else its result, are kept in")
@@ -111,6 +123,6 @@ def _parser() -> argparse.ArgumentParser:
     superseded.add_argument("--output", required=True, help="the folder that the tables are kept in")
     superseded.set_defaults(command=_superseded)
 
-    for command in (refresh, run, superseded):
+    for command in (refresh, locate, run, superseded):
         command.add_argument("--master", help="the Spark master, unless spark-submit chose one")
     return parser

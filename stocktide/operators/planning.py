@@ -118,8 +118,8 @@ def replenishment(outlook: DataFrame, settings: Settings) -> DataFrame:
 
 def purchase_costs(products: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """Each product's family, and its ``item_cost`` at the first receiving site that states one."""
-    stated = [stock.stock_column(site, "item_cost") for site in sites if site.receives_drops]
-    cost = F.coalesce(*(name for name in stated if name in products.columns), F.lit(None).cast("double"))
+    costs = (stock.stated(site, "item_cost", products.columns) for site in sites if site.receives_drops)
+    cost = F.coalesce(*costs, F.lit(None).cast("double"))
     return products.select("product_id", "product_family", cost.alias("item_cost"))
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.numeric import exact, or_zero
+from stocktide.operators.sales import PLACE
+from stocktide.skew import latest
 from stocktide.sources.schemas import STOCK_MEASURES
-from stocktide.sources.sites import COMPANY, Site, for_each_site
+from stocktide.sources.sites import COMPANY, Site, at_sites, for_each_site
 
 COMPANY_PREFIX = "total"
 TOTALLED_MEASURES = ("on_hand", "committed", "inv_value")
@@ -32,12 +34,14 @@ def unlisted_sites(products: DataFrame, sites: Sequence[Site]) -> list[Site]:
     return [Site(name.removesuffix("_on_hand").upper(), warehouse="", receives_drops=False) for name in others]
 
 
-def _stock_at(site: Site, columns: Sequence[str]) -> Column:
-    def stated(measure: str) -> Column:
-        name = stock_column(site, measure)
-        return F.col(name) if name in columns else F.lit(None).cast("double")
+def stated(site: Site, measure: str, columns: Sequence[str]) -> Column:
+    """A site's measure in a product record with these ``columns``; null if the site doesn't have it."""
+    name = stock_column(site, measure)
+    return F.col(name) if name in columns else F.lit(None).cast("double")
+
 
-    measures = {measure: stated(measure) for measure in STOCK_MEASURES}
+def _stock_at(site: Site, columns: Sequence[str]) -> Column:
+    measures = {measure: stated(site, measure, columns) for measure in STOCK_MEASURES}
     if site.is_company:
         measures["available"] = measures["on_hand"] - measures["committed"]
     return F.struct(
@@ -69,6 +73,36 @@ def positions(products: DataFrame, sites: Sequence[Site]) -> DataFrame:
     return by_site(active(products), sites).where(listed)
 
 
+def with_readings(products: DataFrame, extracted: DataFrame, updates: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Put each site's latest reading among ``updates`` into its columns, and move the company totals with it.
+
+    A total on hand that the CRM has reported since may hold some of those moves already, so it is the
+    ``extracted`` total that is moved.
+    """
+    columns, read, changed = products.columns, [], {}
+    for number, site in enumerate(sites):
+        read.append(F.max(F.when(at_sites([site]), F.struct("on_hand", "committed"))).alias(f"read_{number}"))
+        on_hand, committed = F.col(f"read_{number}.on_hand"), F.col(f"read_{number}.committed")
+        figures = {
+            "on_hand": on_hand,
+            "committed": committed,
+            "available": on_hand - or_zero(F.coalesce(committed, stated(site, "committed", columns))),
+            "inv_value": on_hand * stated(site, "item_cost", columns),
+        }
+        named = {stock_column(site, measure): value for measure, value in figures.items()}
+        changed.update({name: F.coalesce(value, name) for name, value in named.items() if name in columns})
+
+    totals = {}
+    for measure in TOTALLED_MEASURES:
+        moved = sum(or_zero(value) - or_zero(name) for name, value in changed.items() if name.endswith(measure))
+        total = stock_column(COMPANY, measure)
+        totals[total] = F.coalesce(F.col("extracted" if measure == "on_hand" else total) + moved, total)
+    newest = latest(updates.where(at_sites(sites) & F.isnotnull("on_hand")), PLACE, ["changed_at", "update_id"])
+    newest = newest.join(extracted.select("product_id", F.col("total_on_hand").alias("extracted")), "product_id", "left")
+    by_product = newest.groupBy("product_id").agg(F.max("extracted").alias("extracted"), *read)
+    return products.join(by_product, "product_id", "left").withColumns({**changed, **totals}).select(*columns)
+
+
 def total_mismatches(products: DataFrame) -> DataFrame:
     """Each product and measure whose stated company total isn't the sum of its sites, to two decimals."""
 

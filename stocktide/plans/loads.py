@@ -1,11 +1,14 @@
 """Jobs that take raw sources into stored tables, and keep those tables current."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.operators import history
+from stocktide.functions.dates import midnight
+from stocktide.functions.periods import ONE_DAY
+from stocktide.operators import history, stock
 from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import Table, materialize, output_folder
@@ -71,44 +74,64 @@ def product_upsert(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def invoice_line_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply each day's inserts, updates and deletes to the stored invoice lines."""
-    extract = Extract(spark, source_dir)
-    store = InvoiceLineStore(spark, output_folder(spark, output_dir, "invoice_lines"))
-    store.start_from(extract.invoice_lines)
-    store.apply_daily(extract.invoice_line_changes)
-    return store.read()
+    return _merged_lines(Extract(spark, source_dir), output_dir).read()
 
 
-def brought_up_to_date(spark: SparkSession, source_dir: str, settings: Settings, output_dir: str | None) -> Extract:
-    """Merge all feeds and exports into their stored tables, and return the source as it then stands."""
-    extract = Extract(spark, source_dir)
+def last_change(extract: Extract, settings: Settings) -> date:
+    """The last day on which any feed reports a change, and at least that of the extract."""
+    instants = (
+        extract.invoice_line_changes.select("changed_at")
+        .union(extract.stock_updates.select("changed_at"))
+        .union(extract.crm_responses.select("fetched_at"))
+    )
+    return instants.select(F.greatest(F.max("changed_at").cast("date"), F.lit(settings.as_of))).first()[0]
+
+
+def brought_up_to_date(extract: Extract, settings: Settings, output_dir: str | None, through: date) -> Extract:
+    """Merge the exports and all feeds into their stored tables, and return the source at the end of ``through``."""
     products, receivables, lines, loaded = concurrently(
-        spark,
-        partial(_merged_answers, extract, crm.PRODUCT, output_dir),
-        partial(_merged_answers, extract, crm.RECEIVABLE, output_dir),
-        partial(invoice_line_merge, spark, source_dir, output_dir),
+        extract.spark,
+        partial(_merged_answers, extract, crm.PRODUCT, output_dir, through),
+        partial(_merged_answers, extract, crm.RECEIVABLE, output_dir, through),
+        partial(_merged_lines, extract, output_dir, through),
         partial(_loaded_exports, extract, output_dir),
     )
-    return Extract(
-        spark,
-        source_dir,
-        products=products.records.read(),
+    if any(store.records.has_newer(midnight(through + ONE_DAY)) for store in (products, receivables, lines)):
+        raise ValueError(f"the tables in {output_dir} already hold changes after {through}")
+    since_extract = extract.stock_updates.where(F.col("changed_at") >= midnight(settings.as_of + ONE_DAY))
+    readings = _until(since_extract, "changed_at", through)
+    return extract.replacing(
+        products=stock.with_readings(products.records.read(), extract.products, readings, extract.sites()),
         ar_invoices=receivables.records.read(),
-        invoice_lines=lines,
+        invoice_lines=lines.read(),
         sales_history=history.corrected(extract.sales_history, loaded.sales.read(), settings.exports_begin),
     )
 
 
+def _until(changes: DataFrame, instant: str, through: date | None) -> DataFrame:
+    return changes.where(F.col(instant) < midnight(through + ONE_DAY)) if through else changes
+
+
+def _merged_lines(extract: Extract, output_dir: str | None, through: date | None = None) -> InvoiceLineStore:
+    store = InvoiceLineStore(extract.spark, output_folder(extract.spark, output_dir, "invoice_lines"))
+    store.start_from(extract.invoice_lines)
+    store.apply_daily(_until(extract.invoice_line_changes, "changed_at", through))
+    return store
+
+
 def _loaded_exports(extract: Extract, output_dir: str | None) -> ExportStore:
     store = ExportStore(extract.spark, output_folder(extract.spark, output_dir, "exports"))
     store.load(extract.history_csv_lines)
     return store
 
 
-def _merged_answers(extract: Extract, kind: crm.CrmObject, output_dir: str | None) -> CrmMirror:
+def _merged_answers(
+    extract: Extract, kind: crm.CrmObject, output_dir: str | None, through: date | None = None
+) -> CrmMirror:
     mirror = CrmMirror(extract.spark, output_folder(extract.spark, output_dir, kind.table), kind)
     start = partial(mirror.start_from, extract.table(kind.table))
     _, versions = concurrently(extract.spark, start, partial(mirror.receive, extract.crm_responses))
-    mirror.upsert(versions)
+    mirror.upsert(_until(versions, "modified_at", through))
     return mirror
 
 

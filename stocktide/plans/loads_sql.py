@@ -1,6 +1,6 @@
 """What the jobs of ``loads`` return, in DuckDB's SQL."""
 
-from stocktide.plans.shared_sql import LINES, PAST_SALES, PRODUCTS, export_date, table
+from stocktide.plans.shared_sql import LINES, PAST_SALES, PRODUCTS, READINGS, export_date, table
 
 _CSV_FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
 _DECIMAL = r"-?(\d+\.?\d*|\.\d+)"
@@ -143,12 +143,54 @@ FROM (
 """
 
 
+_SITES = ("nj", "ca", "il", "va")
+_LAST_CHANGE = """(
+    SELECT greatest(max(changed_at)::DATE, DATE '2025-10-17') FROM (
+        SELECT changed_at FROM invoice_line_changes UNION ALL SELECT changed_at FROM stock_updates
+        UNION ALL SELECT fetched_at FROM crm_responses
+    )
+)"""
+
+
+def _for_sites(template: str, separator: str = ", ") -> str:
+    return separator.join(template.replace("@", site) for site in _SITES)
+
+
+def _moved(measure: str) -> str:
+    return _for_sites(f"(coalesce(new_@_{measure}, 0) - coalesce(@_{measure}, 0))", " + ")
+
+
 def on_current_tables(statement: str) -> str:
-    """``statement``, run over the tables as they stand after all feeds and exports."""
+    """``statement`` over the tables as they stand after all feeds, its day windows ending with the last change."""
+    windows = {"10-17": 0, "10-10": 7, "09-17": 30, "08-18": 60, "07-19": 90, "06-19": 120}
+    for day, back in windows.items():
+        statement = statement.replace(f"DATE '2025-{day}'", f"((FROM last_change) - {back})")
+    statement = statement.replace("17e0", "day((FROM last_change))::DOUBLE")
     return f"""
-    WITH merged_products AS (
+    WITH last_change AS {_LAST_CHANGE}, readings AS (
+        SELECT product_id AS read_id,
+               {_for_sites("any_value(struct_pack(on_hand, committed)) FILTER (lower(label) = '@') AS @")}
+        FROM (
+            FROM {READINGS} JOIN warehouses USING (warehouse) WHERE changed_at >= TIMESTAMP '2025-10-18'
+            QUALIFY changed_at = max(changed_at) OVER (PARTITION BY product_id, warehouse)
+        ) GROUP BY product_id
+    ), answered_products AS (
+        SELECT *, {_for_sites("coalesce(@.on_hand, @_on_hand) AS new_@_on_hand")},
+               {_for_sites("coalesce(@.committed, @_committed) AS new_@_committed")},
+               {_for_sites("coalesce(@.on_hand * @_item_cost, @_inv_value) AS new_@_inv_value")}
         FROM ({PRODUCT_UPSERT})
-        LEFT JOIN (SELECT * EXCLUDE (country, {_PRODUCT_FIELDS}) FROM products) USING (product_id)
+        LEFT JOIN (
+            SELECT * EXCLUDE (country, {_PRODUCT_FIELDS}), total_on_hand AS extracted FROM {PRODUCTS}
+        ) USING (product_id)
+        LEFT JOIN readings ON read_id = product_id
+    ), merged_products AS (
+        SELECT * REPLACE (
+            {_for_sites("new_@_on_hand AS @_on_hand, new_@_committed AS @_committed, new_@_inv_value AS @_inv_value")},
+            {_for_sites("coalesce(@.on_hand - coalesce(new_@_committed, 0), @_available) AS @_available")},
+            coalesce(if(read_id IS NULL, NULL, extracted + ({_moved("on_hand")})), total_on_hand) AS total_on_hand,
+            total_committed + ({_moved("committed")}) AS total_committed,
+            total_inv_value + ({_moved("inv_value")}) AS total_inv_value
+        ) FROM answered_products
     ), changed_invoices AS {newest_records(CRM_RECEIVABLE_EXTRACT, "invoice_id")},
     merged_invoices AS (
         FROM changed_invoices UNION ALL BY NAME FROM ar_invoices ANTI JOIN changed_invoices USING (invoice_id)

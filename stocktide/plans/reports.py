@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.functions.numeric import EXACT, exact, or_zero, to_cents
 from stocktide.operators import history, layouts, ledgers, outlook, stock, terms
 from stocktide.plans.cash import LEDGER_TABLES, open_items_of
-from stocktide.plans.loads import brought_up_to_date
+from stocktide.plans.loads import brought_up_to_date, last_change
 from stocktide.plans.stock import OUTLOOK_TABLES
 from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
@@ -59,11 +60,24 @@ def core_refresh(
 
 
 def refresh_from_feeds(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    *,
+    through: date | None = None,
 ) -> DataFrame:
-    """Take in the changes and exports since the extract and then replace every report, with no new extract."""
-    current = brought_up_to_date(spark, source_dir, settings, output_dir)
-    return _refresh(current, settings, open_publication(spark, output_dir), names=None)
+    """Take in the changes, readings and exports since the extract and replace every report, with no new extract.
+
+    ``settings.as_of`` is the day of the extract. All feeds are cut at the end of ``through``, by default the last
+    day on which any of them has a change, and that is the date of the reports.
+    """
+    extract = Extract(spark, source_dir)
+    through = through or last_change(extract, settings)
+    if through < settings.as_of:
+        raise ValueError(f"an extract of {settings.as_of} can't be taken back to {through}")
+    current = brought_up_to_date(extract, settings, output_dir, through)
+    return _refresh(current, replace(settings, as_of=through), open_publication(spark, output_dir), names=None)
 
 
 def global_report(
@@ -123,6 +137,26 @@ def open_publication(spark: SparkSession, output_dir: str | None, *, sheets: boo
     return Publication(spark, output_folder(spark, output_dir, "reports"), sheets=sheets)
 
 
+def read_by_name(spark: SparkSession, output_dir: str, names: Sequence[str]) -> DataFrame:
+    """Read reports as any outside tool would: look up where each one is, and open the plain files there.
+
+    Gives each row's ``product_code``, ``label`` and ``amount``: a product's description and last 30 days, or a
+    ledger's name and whole balance.
+    """
+
+    def read(name: str) -> DataFrame:
+        location = open_publication(spark, output_dir).locate(name)
+        rows = spark.read.parquet(location.table)
+        figures = ["product_code", "description", "t30"]
+        if name == CASH_FLOW:
+            cells = F.array(*(or_zero(exact(bucket)) for bucket in rows.columns[1:]))
+            balance = F.aggregate(cells, F.lit(0).cast(EXACT), lambda so_far, cell: (so_far + cell).cast(EXACT))
+            figures = [F.lit(None).cast("string"), "type", to_cents(balance).cast("double")]
+        return rows.select(F.lit(name), F.lit(location.as_of), *figures)
+
+    return reduce(DataFrame.union, map(read, names)).toDF("report", "as_of", "product_code", "label", "amount")
+
+
 def _refresh(extract: Extract, settings: Settings, publication: Publication, names: Sequence[str] | None) -> DataFrame:
     extract.tables("warehouses", *OUTLOOK_TABLES, *LEDGER_TABLES)
     sites = [COMPANY, *extract.sites()]
@@ -158,7 +192,7 @@ def _publish_stock_reports(
         publication.publish(site.label, report.selectExpr(*columns), settings.as_of)
 
     writes = [partial(publish, site) for site in (*sites, *closed_sites)]
-    concurrently(extract.spark, *writes, partial(publication.set_aside.replace, undated))
+    concurrently(extract.spark, *writes, partial(publication.set_aside_for, sites, undated))
     return rows
 
 

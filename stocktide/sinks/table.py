@@ -89,6 +89,11 @@ class Table:
         """The folders of plain files that make up the table, or some partitions of it."""
         return self._folders(self._current(), partitions)
 
+    def snapshot(self) -> tuple[list[str], dict[str, Any]]:
+        """The folders and the notes, both of the same version."""
+        version = self._current()
+        return self._folders(version, None), version.notes
+
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention policy to clear away."""
         version = self._current()

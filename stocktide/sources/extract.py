@@ -57,6 +57,10 @@ class Extract:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def replacing(self, **tables: DataFrame) -> "Extract":
+        """The same source with some tables replaced."""
+        return Extract(self.spark, self._folder, **{**self._tables, **tables})
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, opened side by side, since listing the files of a large one takes a while."""
         return concurrently(self.spark, *(partial(self.table, name) for name in names))

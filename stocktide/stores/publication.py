@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,19 @@ from pyspark.sql import functions as F
 from stocktide.functions.numeric import exact, or_zero
 from stocktide.operators.layouts import heading
 from stocktide.sinks import Table
+from stocktide.sources.sites import Site, at_sites
 
 CASH_FLOW = "Cash Flow"
 
 
+class Location(NamedTuple):
+    """A report's date, and the folders that hold just its current rows: as Parquet, and as CSV if it has a sheet."""
+
+    as_of: date
+    table: str
+    sheet: str | None
+
+
 class Publication:
     """The reports under one folder. Replacing one is atomic and leaves the others alone.
 
@@ -30,18 +40,36 @@ class Publication:
 
     def table(self, name: str) -> Table:
         """Where a report is stored: ``Cash Flow`` in the folder ``cash_flow``, and so on."""
-        return Table(self._spark, f"{self._folder}/{_folder_name(name)}")
+        return Table(self._spark, f"{self._folder}/{folder_name(name)}")
 
     def sheet(self, name: str) -> Table:
         """Where a report's CSV export is stored."""
-        return Table(self._spark, f"{self._folder}/as-csv/{_folder_name(name)}", file_format="csv")
+        return Table(self._spark, f"{self._folder}/as-csv/{folder_name(name)}", file_format="csv")
 
     def publish(self, name: str, rows: DataFrame, as_of: date) -> None:
-        """Replace a report whole. If ``rows`` is empty, so is the report."""
-        self.table(name).replace(rows, as_of=as_of.isoformat())
-        if self._sheets or self.sheet(name).exists():
-            headed = rows.toDF(*(heading(column, as_of) for column in rows.columns))
-            self.sheet(name).replace(headed, as_of=as_of.isoformat())
+        """Replace a report whole. If ``rows`` is empty, so is the report.
+
+        The sheet is written first and named in the table's commit, so that ``locate`` gives both of one refresh.
+        """
+        sheet, exported = self.sheet(name), None
+        if self._sheets or sheet.exists():
+            sheet.replace(rows.toDF(*(heading(column, as_of) for column in rows.columns)), as_of=as_of.isoformat())
+            exported = sheet.folders()[0].removeprefix(self._folder)
+        self.table(name).replace(rows, name=name, as_of=as_of.isoformat(), sheet=exported)
+
+    def locate(self, name: str) -> Location:
+        """Where the report of exactly this name is now."""
+        folders, notes = self.table(name).snapshot()
+        if notes.get("name") != name:
+            raise FileNotFoundError(f"no report named {name!r} has been published in {self._folder}")
+        sheet = notes["sheet"] and self._folder + notes["sheet"]
+        return Location(date.fromisoformat(notes["as_of"]), folders[0], sheet)
+
+    def set_aside_for(self, sites: Sequence[Site], rows: DataFrame) -> None:
+        """Replace the set-aside history rows that count toward ``sites``. Those of other warehouses stay."""
+        if self.set_aside.exists():
+            rows = rows.unionByName(self.set_aside.read().where(~at_sites(sites)))
+        self.set_aside.replace(rows)
 
     def status(self, names: Sequence[str]) -> DataFrame:
         """Read back each stored report's date, row count and control total.
@@ -62,5 +90,6 @@ class Publication:
         )
 
 
-def _folder_name(report: str) -> str:
+def folder_name(report: str) -> str:
+    """A report's or sheet's name as that of a folder."""
     return re.sub(r"\W", "_", report.lower())

@@ -98,5 +98,10 @@ class RecordTable:
             versions = versions.unionByName(self._recent.read(partitions))
         return self.newest(self._among(versions, wanted, "semi"))
 
+    def has_newer(self, bound: Column) -> bool:
+        """Whether the first part of any stored version has reached ``bound``."""
+        parts = (part.read() for part in (self._recent, self._settled) if part.exists())
+        return any(not rows.where(F.col(self._version[0]) >= bound).isEmpty() for rows in parts)
+
     def _among(self, records: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return records.join(others.select(*self._keys).distinct(), self._keys, how)

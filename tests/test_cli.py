@@ -1,5 +1,8 @@
 """The command line."""
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from stocktide import catalog, cli
@@ -23,6 +26,10 @@ def test_refresh_publishes_the_named_reports_for_the_given_date(awkward_dir, tmp
     assert capsys.readouterr().out.count("2025-06-30") == 2
     assert {path.name for path in (tmp_path / "reports" / "as-csv").iterdir()} == {"va", "cash_flow"}
 
+    cli.main(["locate", "--output", str(tmp_path), "Cash Flow"])
+    location = json.loads(capsys.readouterr().out)
+    assert (location["as_of"], pq.read_table(location["table"]).num_rows) == ("2025-06-30", 3)
+
 
 def test_run_applies_settings_and_stores_the_result(spark, source, tmp_path):
     where = ["--source", source(ap_invoices=[{"currency": "EUR"}]), "--output", str(tmp_path), "--as-of", "2025-06-30"]

@@ -19,6 +19,7 @@ from stocktide.plans.stages import cash_flow_sheet, product_index
 from stocktide.plans.stages_sql import MANAGED_HISTORY, PRODUCT_INDEX
 from stocktide.sinks import Table
 from stocktide.sources import SchemaError
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows, tuples
 from tests.support.sources import SITES, arrow_table
 
@@ -87,14 +88,59 @@ def test_history_rows_with_unreadable_dates_are_set_aside(published, awkward_dir
     assert "TBD" in {row.date_text for row in set_aside}
 
 
-def test_a_refresh_from_the_feeds_publishes_what_they_changed(spark, awkward_dir, published, tmp_path):
-    reports.refresh_from_feeds(spark, awkward_dir, DEFAULTS, str(tmp_path))
+def test_refreshing_one_site_keeps_the_rows_set_aside_for_the_others(spark, awkward_dir, yesterdays):
+    set_aside = reports.open_publication(spark, yesterdays).set_aside
+    before = tuples(set_aside.read())
+    reports.refresh_reports(spark, awkward_dir, DEFAULTS, yesterdays, names=["IL"])
+    assert tuples(set_aside.read()) == before
+
+
+def test_a_refresh_from_the_feeds_publishes_what_they_changed(spark, awkward_dir, source, published, tmp_path):
+    tables, through = awkward_tables(), date(2025, 10, 25)
+    in_time = [update for update in tables["stock_updates"] if update["changed_at"].date() <= through]
+    reports.refresh_from_feeds(spark, awkward_dir, DEFAULTS, str(tmp_path), through=through)
     company = reports.open_publication(spark, str(tmp_path)).table("Global").read()
-    expected = on_current_tables(reports_sql.GLOBAL_REPORT)
-    assert_matches_sql(company, awkward_dir, f"SELECT * EXCLUDE (product_id) FROM ({expected})")
+    expected = f"SELECT * EXCLUDE (product_id) FROM ({on_current_tables(reports_sql.GLOBAL_REPORT)})"
+    assert_matches_sql(company, source(**{**tables, "stock_updates": in_time}), expected)
     assert tuples(company) != tuples(published.table("Global").read())
 
 
+def test_sales_stock_and_date_of_a_refresh_from_the_feeds_belong_together(spark, source, tmp_path):
+    then = {"changed_at": "2025-10-25T12:00", "published_at": "2025-10-25T12:00"}
+    folder = source(
+        products=[{"nj_on_hand": 100, "nj_available": 100, "nj_item_cost": 2, "total_on_hand": 110}],
+        invoice_line_changes=[{**then, "delivery_date": "2025-10-25", "cases_sold": 97}],
+        stock_updates=[{**then, "on_hand": 3}],
+    )
+    reports.refresh_from_feeds(spark, folder, DEFAULTS, str(tmp_path))
+    publication = reports.open_publication(spark, str(tmp_path))
+    assert publication.locate("NJ").as_of == date(2025, 10, 25)
+    assert tuples(publication.table("NJ").read(), "on_hand", "inv_value", "t7", "run_rate") == [(3, 6, 97, 97 / (25 / 31))]
+    assert tuples(publication.table("Global").read(), "total_on_hand") == [(13,)]
+    with pytest.raises(ValueError, match="already hold changes after 2025-10-24"):
+        reports.refresh_from_feeds(spark, folder, DEFAULTS, str(tmp_path), through=date(2025, 10, 24))
+
+
+def test_a_name_leads_to_a_table_and_a_sheet_of_one_refresh_even_after_a_stop(spark, source, tmp_path, stop_at_commit):
+    def refresh(products):
+        reports.refresh_reports(spark, source(products=products), DEFAULTS, str(tmp_path), names=["IL"], sheets=True)
+
+    def row_counts():
+        location = publication.locate("IL")
+        (sheet,) = Path(location.sheet).glob("*.csv")
+        return pq.read_table(location.table).num_rows, len(sheet.read_text().splitlines()) - 1
+
+    publication = reports.open_publication(spark, str(tmp_path))
+    refresh([{"il_on_hand": 1}] * 2)
+    with stop_at_commit(2):
+        publication.publish("IL", publication.table("IL").read().limit(1), TODAY)
+    assert row_counts() == (2, 2)
+    refresh([])
+    assert row_counts() == (0, 0)
+    with pytest.raises(FileNotFoundError, match="no report named 'il'"):
+        publication.locate("il")
+
+
 def test_a_core_refresh_leaves_the_small_sites_as_they_were(spark, awkward_dir, yesterdays):
     publication = reports.open_publication(spark, yesterdays)
     before = {name: publication.table(name).folders() for name in ("IL", "VA")}
