@@ -68,15 +68,20 @@ def clean(history: DataFrame, settings: Settings) -> DataFrame:
     return with_real_dates(depleting(history, settings))
 
 
-def rejected(history: DataFrame, settings: Settings) -> DataFrame:
-    """The rows that ``clean`` leaves out, as they came, each with the first ``reason`` that applies."""
+def classified(history: DataFrame, settings: Settings) -> DataFrame:
+    """Every row with a real ``delivery_date`` beside its ``date_text``, and the first ``reason`` to leave it out."""
     reason = (
-        F.when(~is_complete(history), "incomplete")
-        .when(export_date("delivery_date").isNull(), "unreadable_date")
+        F.when(~F.col("complete"), "incomplete")
+        .when(F.isnull("delivery_date"), "unreadable_date")
         .when(is_sample(), "sample")
         .when(is_direct(settings), "direct_shipment")
     )
-    return history.withColumn("reason", evaluated_once(reason)).where(F.col("reason").isNotNull())
+    return (
+        history.withColumns({"complete": is_complete(history), "date_text": F.col("delivery_date")})
+        .withColumn("delivery_date", evaluated_once(export_date("date_text")))
+        .withColumn("reason", evaluated_once(reason))
+        .drop("complete")
+    )
 
 
 def clean_or_undated(history: DataFrame, settings: Settings) -> DataFrame:

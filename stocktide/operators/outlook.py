@@ -15,7 +15,7 @@ from stocktide.functions.numeric import clip, relative_change, round_even
 from stocktide.functions.periods import month_start
 from stocktide.operators import history, pace, sales, stock
 from stocktide.settings import Settings
-from stocktide.skew import lookup
+from stocktide.skew import salted_lookup
 from stocktide.sources.sites import Site, with_report
 
 # The trend compares the last three months with the same three months a year earlier.
@@ -51,29 +51,35 @@ def recent_months(past_sales: DataFrame, as_of: date, also_by: Sequence[str] = (
     return aged.groupBy(*history.SERIES, "warehouse", *also_by).agg(*sums, F.count("*").alias("row_count"))
 
 
-def with_history(positions: DataFrame, months: DataFrame, sites: Sequence[Site]) -> DataFrame:
+def with_history(positions: DataFrame, months: DataFrame, sites: Sequence[Site], products: DataFrame) -> DataFrame:
     """Add the ``recent_months`` of each row's report; null if its family and size never sold there.
 
     Products that share a family and size each get the whole history, so their forecasts don't add up.
+    The ``products`` behind the positions show which families have to be spread over several tasks.
     """
     keys = ["report", *history.SERIES]
     sums = (F.expr(f"sum({name}) AS {name}") for name in PAST_MONTHS.values())
-    return lookup(positions, with_report(months, sites).groupBy(*keys).agg(*sums), keys)
+    by_report = with_report(months, sites).groupBy(*keys).agg(*sums)
+    return salted_lookup(positions, by_report, keys, origin=products.select(*history.SERIES))
 
 
-def with_forecast(positions: DataFrame, horizon: int) -> DataFrame:
-    """Add ``trend_yoy`` and a forecast per month ahead. Without a trend, the last 30 days simply repeat."""
+def _sold(offset: int) -> Column:
+    return F.col(PAST_MONTHS[-offset])
+
 
-    def cases(offset: int) -> Column:
-        return F.col(PAST_MONTHS[-offset])
+def with_trend(positions: DataFrame) -> DataFrame:
+    """Add ``trend_yoy`` to positions that have their history."""
+    return positions.withColumn("trend_yoy", trend_yoy(quarter_before(_sold), quarter_before(_sold, -12)))
 
+
+def with_forecast(positions: DataFrame, horizon: int) -> DataFrame:
+    """Add ``trend_yoy`` and a forecast per month ahead. Without a trend, the last 30 days simply repeat."""
     trend = F.col("trend_yoy")
     forecasts = {
-        f"forecast_{ahead}": F.when(trend.isNull(), F.col("t30")).otherwise(grown(cases(ahead - 12), trend))
+        f"forecast_{ahead}": F.when(trend.isNull(), F.col("t30")).otherwise(grown(_sold(ahead - 12), trend))
         for ahead in range(1, horizon + 1)
     }
-    trended = positions.withColumn("trend_yoy", trend_yoy(quarter_before(cases), quarter_before(cases, -12)))
-    return trended.withColumns(forecasts)
+    return with_trend(positions).withColumns(forecasts)
 
 
 def _times_dropped(ahead: int, settings: Settings) -> Column:
@@ -106,16 +112,18 @@ def with_projection(positions: DataFrame, settings: Settings) -> DataFrame:
 def paced_positions(products: DataFrame, lines: DataFrame, sites: Sequence[Site], as_of: date) -> DataFrame:
     """One row per report and listed product, with its stock, sales windows and pace."""
     windows = sales.windows_by_report(lines, products, sites, as_of)
-    return pace.with_pace(pace.with_sales(stock.positions(products, sites), windows), as_of)
+    return pace.with_pace(pace.with_sales(stock.positions(products, sites), windows, products), as_of)
 
 
-def with_outlook(positions: DataFrame, months: DataFrame, sites: Sequence[Site], settings: Settings) -> DataFrame:
+def with_outlook(
+    positions: DataFrame, months: DataFrame, sites: Sequence[Site], products: DataFrame, settings: Settings
+) -> DataFrame:
     """Complete ``paced_positions`` from the history's ``recent_months`` to all that the stock reports show.
 
     However many reports there are, each fact table is scanned once and shrunk to one row per key before
     it is joined.
     """
-    return with_projection(with_forecast(with_history(positions, months, sites), settings.horizon), settings)
+    return with_projection(with_forecast(with_history(positions, months, sites, products), settings.horizon), settings)
 
 
 def months_ahead(settings: Settings, *figures: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.numeric import exact, or_zero, ratio, relative_change, round_even
 from stocktide.functions.periods import Period, month_elapsed, trailing_days
 from stocktide.operators import sales
-from stocktide.skew import lookup
+from stocktide.skew import salted_lookup
 from stocktide.sources.sites import Site, at_sites
 
 BACKFILL_WINDOW_DAYS = (7, 30, 60)
@@ -30,13 +30,13 @@ def months_cover() -> Column:
     return round_even(ratio("available", "t30"), 1)
 
 
-def with_sales(positions: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add each position's sales windows by product code.
+def with_sales(positions: DataFrame, windows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add sales windows, by product code, to the positions of ``products``.
 
     Without recent sales the windows are 0, except that ``t120`` stays null: the reports leave the oldest
     band blank for a product that hasn't sold at all.
     """
-    matched = lookup(positions, windows, ["report", "product_code"])
+    matched = salted_lookup(positions, windows, ["report", "product_code"], origin=products.select("product_code"))
     return matched.fillna(0.0, ["t7", "t30", "t60", "t90", "this_month"])
 
 

@@ -3,7 +3,7 @@
 Unlike the exported history, these figures leave returns out and keep samples and direct shipments in.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.numeric import sum_where
 from stocktide.functions.periods import Period, this_month, trailing_days
-from stocktide.sources.sites import Site, with_report
+from stocktide.sources.sites import Site, at_sites, with_report
 
 WINDOW_DAYS = (7, 30, 60, 90, 120)
 PLACE = ("product_id", "warehouse")
@@ -51,9 +51,16 @@ def totals_by_code(
     Lines are summed per product before they meet the product table, so the join sees a best seller as
     a few rows and not as millions. Products that share a code are then pooled.
     """
-    per_product = sales.groupBy("product_id", *by).agg(*(total.alias(name) for name, total in totals.items()))
+    return _pooled_by_code(_per_product(sales, by, totals), products, by, totals)
+
+
+def _per_product(sales: DataFrame, by: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    return sales.groupBy("product_id", *by).agg(*(total.alias(name) for name, total in totals.items()))
+
+
+def _pooled_by_code(per_product: DataFrame, products: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:
     per_code = per_product.join(product_codes(products), "product_id").groupBy("product_code", *by)
-    return per_code.agg(*(F.sum(name).alias(name) for name in totals))
+    return per_code.agg(*(F.sum(name).alias(name) for name in names))
 
 
 def trailing_periods(as_of: date, lengths: Sequence[int] = WINDOW_DAYS) -> dict[str, Period]:
@@ -70,9 +77,12 @@ def period_totals(
     lines: DataFrame, products: DataFrame, periods: Mapping[str, Period], by: Sequence[str] = ()
 ) -> DataFrame:
     """The cases that each product code sold in each named period, all from a single scan."""
+    return _pooled_by_code(_periods_per_product(lines, periods, by), products, by, periods)
+
+
+def _periods_per_product(lines: DataFrame, periods: Mapping[str, Period], by: Sequence[str]) -> DataFrame:
     span = Period(min(each.first for each in periods.values()), max(each.last for each in periods.values()))
-    totals = {name: cases_in(period) for name, period in periods.items()}
-    return totals_by_code(sold_in(lines, span), products, by, totals)
+    return _per_product(sold_in(lines, span), by, {name: cases_in(period) for name, period in periods.items()})
 
 
 def _selling_lately(totals: DataFrame) -> DataFrame:
@@ -93,4 +103,6 @@ def named_windows(lines: DataFrame, products: DataFrame, as_of: date, by: Sequen
 
 def windows_by_report(lines: DataFrame, products: DataFrame, sites: Sequence[Site], as_of: date) -> DataFrame:
     """All windows for each code and ``report``, company-wide and per site alike."""
-    return _selling_lately(period_totals(with_report(lines, sites), products, window_periods(as_of), ["report"]))
+    periods = window_periods(as_of)
+    per_site = _periods_per_product(lines.where(at_sites(sites)), periods, ["warehouse"])
+    return _selling_lately(_pooled_by_code(with_report(per_site, sites), products, ["report"], periods))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.ledgers import CLOSED
 from stocktide.settings import Settings
-from stocktide.skew import lookup, with_previous
+from stocktide.skew import salted_lookup, with_previous
 from stocktide.sources.sites import COMPANY
 
 
@@ -42,14 +42,15 @@ def latest_terms(po_lines: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def with_terms(positions: DataFrame, po_lines: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``terms`` to the company's rows by family, null matching null.
+def with_terms(positions: DataFrame, po_lines: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``terms`` to the company's positions of ``products`` by family, null matching null.
 
     With ``terms="all"`` a product repeats for each of its family's terms.
     """
     chosen = latest_terms if settings.terms == "latest" else distinct_terms
     terms = chosen(po_lines, settings).select(F.lit(COMPANY.label).alias("report"), "product_family", "terms")
-    return lookup(positions, terms, ["report", "product_family"], nulls_match=True)
+    families = products.select("product_family")
+    return salted_lookup(positions, terms, ["report", "product_family"], nulls_match=True, origin=families)
 
 
 def changes(po_lines: DataFrame, settings: Settings) -> DataFrame:

@@ -11,10 +11,13 @@ from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import Table, materialize, output_folder
 from stocktide.sources import Extract, exports
 from stocktide.sources.sites import at_sites
+from stocktide.stores.history import CLEAN_HISTORY, CleanHistory
 
 
 def past_sales(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
     """The cleaned history that the jobs about past demand start from."""
+    if settings.cleaned_history:
+        return CleanHistory(spark, output_folder(spark, settings.cleaned_history, CLEAN_HISTORY)).sales()
     return history.clean(Extract(spark, source_dir).sales_history, settings)
 
 

@@ -1,5 +1,6 @@
 """Jobs that take raw sources into stored tables, and keep those tables current."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -15,8 +16,11 @@ from stocktide.sinks import Table, materialize, output_folder
 from stocktide.sources import Extract, crm
 from stocktide.stores.crm import CrmMirror
 from stocktide.stores.exports import ExportStore, MonthlyHistory
+from stocktide.stores.history import CLEAN_HISTORY, CleanHistory
 from stocktide.stores.invoice_lines import InvoiceLineStore
 
+log = logging.getLogger(__name__)
+
 
 def history_csv_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV sales exports into a typed table, quarantining the lines that can't be used."""
@@ -26,22 +30,15 @@ def history_csv_load(spark: SparkSession, source_dir: str, output_dir: str | Non
 def history_clean(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the history's real sales of managed stock with calendar fields.
+    """Store the history's real sales of managed stock by month, and return them with calendar fields.
 
-    Broken rows go to ``quarantine``, and ``rejections`` counts every row that was left out by reason.
+    Broken rows are quarantined, and all that are left out are counted by reason; see ``CleanHistory``. Name
+    ``output_dir`` as the setting ``cleaned_history`` to have other jobs start from this table.
     """
-    folder = output_folder(spark, output_dir, "history")
-    sales, quarantine, rejections = (Table(spark, f"{folder}/{name}") for name in ("sales", "quarantine", "rejections"))
-    raw = Extract(spark, source_dir).sales_history
-
-    def account_for_the_rest() -> None:
-        rejected = materialize(history.rejected(raw, settings))
-        quarantine.replace(rejected.where(F.col("reason").isin("incomplete", "unreadable_date")))
-        rejections.replace(rejected.groupBy("reason").agg(F.count("*").alias("row_count")))
-
-    kept = history.with_calendar(history.clean(raw, settings)).drop("sample")
-    concurrently(spark, partial(sales.replace, kept), account_for_the_rest)
-    return sales.read()
+    store = CleanHistory(spark, output_folder(spark, output_dir, CLEAN_HISTORY))
+    store.replace(Extract(spark, source_dir).sales_history, settings)
+    log.info("History rows left out: %s", dict(store.rejections().collect()))
+    return history.with_calendar(store.sales()).drop("sample")
 
 
 def history_restate(

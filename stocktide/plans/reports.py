@@ -198,18 +198,19 @@ def _publish_stock_reports(
 
 def _stock_report_rows(extract: Extract, sites: Sequence[Site], settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The rows of the reports, and the history rows that had to be set aside for an unreadable date."""
+    products = extract.products
 
     def sum_history() -> DataFrame:
         past = history.clean_or_undated(extract.sales_history.where(at_sites(sites)), settings)
         return materialize(outlook.recent_months(past, settings.as_of, also_by=["undated"]))
 
     def list_positions() -> DataFrame:
-        positions = outlook.paced_positions(extract.products, extract.invoice_lines, sites, settings.as_of)
-        return terms.with_terms(positions, extract.po_lines, settings) if COMPANY in sites else positions
+        positions = outlook.paced_positions(products, extract.invoice_lines, sites, settings.as_of)
+        return terms.with_terms(positions, extract.po_lines, products, settings) if COMPANY in sites else positions
 
     months, positions = concurrently(extract.spark, sum_history, list_positions)
     dated = F.isnull("undated")
-    rows = outlook.with_outlook(positions, months.where(dated), sites, settings)
+    rows = outlook.with_outlook(positions, months.where(dated), sites, products, settings)
     shown = {"report", "product_id", *layouts.RECEIVING_COLUMNS, *layouts.COMPANY_COLUMNS}
     return (
         materialize(rows.selectExpr(*(name for name in rows.columns if name in shown)), partition_by="report"),

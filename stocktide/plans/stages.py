@@ -184,20 +184,20 @@ def month_run_rate(spark: SparkSession, source_dir: str, settings: Settings = DE
 
 def products_with_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every active product with the last 15 months of its family and size."""
-    company = outlook_of(Extract(spark, source_dir), settings, [COMPANY])
-    return company.select("product_id", *history.SERIES, *_PAST_MONTHS)
+    return _with_history(spark, source_dir, settings, [COMPANY]).select("product_id", *history.SERIES, *_PAST_MONTHS)
 
 
 def stock_with_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every site's listed products with the last 15 months of their family and size there."""
-    extract = Extract(spark, source_dir)
-    return outlook_of(extract, settings, extract.sites()).select("report", "product_id", *history.SERIES, *_PAST_MONTHS)
+    positions = _with_history(spark, source_dir, settings, Extract(spark, source_dir).sites())
+    return positions.select("report", "product_id", *history.SERIES, *_PAST_MONTHS)
 
 
 def trend_yoy(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The year-over-year trend beside the six months that it compares."""
     compared = (*_PAST_MONTHS[:3], *_PAST_MONTHS[-3:])
-    return outlook_of(Extract(spark, source_dir), settings).select("report", "product_id", *compared, "trend_yoy")
+    positions = _with_history(spark, source_dir, settings, [COMPANY, *Extract(spark, source_dir).sites()])
+    return outlook.with_trend(positions).select("report", "product_id", *compared, "trend_yoy")
 
 
 def projected_stock_with_drops(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -221,7 +221,8 @@ def products_with_terms(spark: SparkSession, source_dir: str, settings: Settings
     """Every active product with its family's payment terms, which shows why some are listed twice."""
     extract = Extract(spark, source_dir)
     positions = stock.positions(extract.products, [COMPANY])
-    return terms.with_terms(positions, extract.po_lines, settings).select("product_id", "product_family", "terms")
+    positions = terms.with_terms(positions, extract.po_lines, extract.products, settings)
+    return positions.select("product_id", "product_family", "terms")
 
 
 def commitment_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,3 +305,9 @@ def _paced(spark: SparkSession, source_dir: str, settings: Settings, sites: Sequ
     extract = Extract(spark, source_dir)
     sites = [COMPANY, *extract.sites()] if sites is None else sites
     return outlook.paced_positions(extract.products, extract.invoice_lines, sites, settings.as_of)
+
+
+def _with_history(spark: SparkSession, source_dir: str, settings: Settings, sites: Sequence[Site]) -> DataFrame:
+    months = outlook.recent_months(past_sales(spark, source_dir, settings), settings.as_of)
+    products = Extract(spark, source_dir).products
+    return outlook.with_history(stock.positions(products, sites), months, sites, products)

@@ -26,7 +26,7 @@ def outlook_of(extract: Extract, settings: Settings, sites: Sequence[Site] | Non
     sites = [COMPANY, *extract.sites()] if sites is None else sites
     positions = outlook.paced_positions(products, lines, sites, settings.as_of)
     months = outlook.recent_months(history.clean(past, settings), settings.as_of)
-    return outlook.with_outlook(positions, months, sites, settings)
+    return outlook.with_outlook(positions, months, sites, products, settings)
 
 
 def stock_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

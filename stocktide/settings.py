@@ -33,6 +33,8 @@ class Settings:
         lead_months: How many months pass between ordering goods and their arrival.
         exports_begin: The first day of the month from which the weekly exports supersede the history.
         readings_begin: The day on which the sites began to send stock readings.
+        cleaned_history: The output folder of ``history_clean``. With it, the analyses and models of past
+            demand read that table instead of parsing the raw history again.
         stream_interval: How often a streaming job looks for new files, such as ``1 minute``. Without it
             the job catches up once and ends.
         stream_batch_bytes: The most input that one micro-batch takes, and so that a failure can undo.
@@ -55,6 +57,7 @@ class Settings:
     lead_months: int = 2
     exports_begin: date = date(2025, 9, 1)
     readings_begin: date = date(2025, 4, 1)
+    cleaned_history: str | None = None
     stream_interval: str | None = None
     stream_batch_bytes: int = 2**40
 

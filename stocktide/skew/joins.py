@@ -51,17 +51,23 @@ def salted_lookup(
     *,
     nulls_match: bool = False,
     max_rows: int = MAX_ROWS_PER_KEY,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """``lookup`` for ``rows`` that may hold millions of copies, and are cheap to read twice.
 
     If ``facts`` is small enough for Spark to broadcast, nothing more is needed. Otherwise the hot keys are
     counted, their rows are spread over shards, and their facts are repeated for each shard.
+
+    Rows that are costly to read twice can name their ``origin``: some of the keys, in the table that they were
+    derived from. Hot keys are then counted there, and not at all if that table is small.
     """
-    if _will_be_broadcast(facts) or (hot := hot_keys(rows, keys, max_rows)).isEmpty():
+    counted = rows.select(*keys) if origin is None else origin
+    is_small = (origin is not None and _will_be_broadcast(origin)) or _will_be_broadcast(facts)
+    if is_small or (hot := hot_keys(counted, counted.columns, max_rows)).isEmpty():
         return lookup(rows, facts, keys, how, nulls_match=nulls_match)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return lookup(side, hot, keys, nulls_match=True).withColumn("_salt", salt).drop("_shards")
+        return lookup(side, hot, counted.columns, nulls_match=True).withColumn("_salt", salt).drop("_shards")
 
     shards = F.coalesce("_shards", F.lit(1))
     # Only its input partition tells a copy from another, and unlike a random number that survives a retry.

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktide.folder import Folder
 from stocktide.session import concurrently
@@ -17,10 +18,13 @@ from stocktide.sources.sites import Site, load_sites
 FORMATS = {
     "parquet": {},
     "orc": {},
-    "csv": {"header": "true", "enforceSchema": "false", "multiLine": "true", **exports.CSV_DIALECT},
+    "csv": {"header": "true", "enforceSchema": "false", **exports.CSV_DIALECT},
     "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
 }
+# The tables whose text may hold line breaks. As CSV, each of their files has to be read by a single task.
+MULTI_LINE_TABLES = ("products", "po_lines", "crm_responses")
 _TEXT_FORMATS = ("csv", "json")
+_SAMPLED_JSON_LINES = 100
 
 
 def _table(name: str) -> property:
@@ -31,7 +35,7 @@ class Extract:
     """A folder that holds each table as ``<name>.<format>``, be that one file or a folder of them.
 
     Columns may have our names or the CRM's. A line of JSON is one row, or one CRM answer with its
-    ``records``. Text formats suit small extracts: they allow no pruning, and JSON is read twice.
+    ``records``. Text formats allow no pruning, so Parquet or ORC suits large extracts better.
     Tables that are passed by name take the place of those in the folder.
     """
 
@@ -97,11 +101,27 @@ class Extract:
             return exports.read_export_files(self.spark, path)
         if (name, file_format) == ("history_csv_lines", "csv"):
             return exports.numbered(exports.file_text(self.spark.read, path))
-        stored = self.spark.read.load(path, file_format, **FORMATS[file_format])
-        if file_format == "json" and "records" in stored.columns:
-            stored = stored.select(F.inline("records"))
-        renamed = stored.withColumnsRenamed(dict(CRM_FIELDS.get(name, {})))
-        return conform(renamed, _declared(name, renamed), name, from_text=file_format in _TEXT_FORMATS)
+        reader = self.spark.read.options(**FORMATS[file_format])
+        if file_format == "csv":
+            reader = reader.option("multiLine", name in MULTI_LINE_TABLES)
+        if file_format == "json" and (schema := self._json_schema(name, path)):
+            reader = reader.schema(schema)
+        rows = _with_our_names(name, reader.load(path, file_format))
+        return conform(rows, _declared(name, rows), name, from_text=file_format in _TEXT_FORMATS)
+
+    def _json_schema(self, name: str, path: str) -> StructType | None:
+        """The layout of the first lines, if they show every declared column. Otherwise Spark has to read all lines.
+
+        That is always so for the products, where any line may bring the columns of a new site.
+        """
+        lines = self.spark.read.text(path).where(F.trim("value") != "").limit(_SAMPLED_JSON_LINES).collect()
+        sample = F.lit(f"[{','.join(['{}', *(line.value for line in lines)])}]")
+        parsed = F.from_json(sample, F.schema_of_json(sample, FORMATS["json"]))
+        layout = self.spark.range(0).select(parsed).schema[0].dataType.elementType
+        if name == "products" or not isinstance(layout, StructType):
+            return None
+        shown = _with_our_names(name, self.spark.range(0).select(F.inline(parsed))).columns
+        return layout if set(shown) >= set(TABLES[name]) else None
 
     def _format_of(self, name: str) -> str:
         found = Folder(self.spark, self._folder).names(f"{name}.*")
@@ -111,6 +131,11 @@ class Extract:
         raise FileNotFoundError(f"{self._folder} has no table {name} as any of {', '.join(FORMATS)}")
 
 
+def _with_our_names(name: str, stored: DataFrame) -> DataFrame:
+    rows = stored.select(F.inline("records")) if dict(stored.dtypes).get("records", "").startswith("array<struct") else stored
+    return rows.withColumnsRenamed(dict(CRM_FIELDS.get(name, {})))
+
+
 def _declared(name: str, stored: DataFrame) -> Schema:
     if name != "products":
         return TABLES[name]

@@ -39,7 +39,7 @@ def test_the_outlook_on_any_date(spark, as_of, aged_amounts, days_to_drop):
     products = frame(spark, "products", [{"total_on_hand": 300, "next_drop_date": drop, "next_drop_cases": 70}])
     positions = outlook.paced_positions(products, frame(spark, "invoice_lines", rows).repartition(3), [COMPANY], as_of)
     months = outlook.recent_months(history.clean(frame(spark, "sales_history", rows).repartition(5), rules), as_of)
-    (row,) = outlook.with_outlook(positions, months, [COMPANY], rules).collect()
+    (row,) = outlook.with_outlook(positions, months, [COMPANY], products, rules).collect()
 
     windows = [sum(max(cases, 0) for day, cases in sold if 0 <= (as_of - day).days <= n) for n in (7, 30, 60, 90, 120)]
     assert [row.t7, row.t30, row.t60, row.t90, row.t120 or 0] == windows == sorted(windows)

@@ -15,6 +15,7 @@ from stocktide.sources import Extract, crm
 from stocktide.sources.schemas import PRODUCTS
 from stocktide.stores.crm import CrmMirror
 from stocktide.stores.exports import ExportStore
+from stocktide.stores.history import CleanHistory
 from stocktide.stores.invoice_lines import InvoiceLineStore
 from stocktide.stores.levels import LevelHistory
 from stocktide.stores.records import RecordTable
@@ -43,8 +44,9 @@ def test_loading_a_file_again_adds_no_rows(spark, source, tmp_path):
 def test_cleaning_accounts_for_every_row_and_a_rerun_replaces_its_tables(spark, awkward_dir, tmp_path):
     for _ in range(2):
         kept = loads.history_clean(spark, awkward_dir, DEFAULTS, str(tmp_path))
-    rejections = dict(Table(spark, f"{tmp_path}/history/rejections").read().collect())
-    quarantined = Counter(row.reason for row in Table(spark, f"{tmp_path}/history/quarantine").read().collect())
+    store = CleanHistory(spark, f"{tmp_path}/history")
+    rejections = dict(store.rejections().collect())
+    quarantined = Counter(row.reason for row in store.quarantine().collect())
 
     assert kept.count() + sum(rejections.values()) == Extract(spark, awkward_dir).sales_history.count()
     assert set(rejections) == {"incomplete", "unreadable_date", "sample", "direct_shipment"}

@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from stocktide import DEFAULTS, catalog, streaming
-from stocktide.plans import cash, history, sales, stock
+from stocktide import DEFAULTS, Settings, catalog, streaming
+from stocktide.plans import cash, history, loads, sales, stock
 from stocktide.skew import latest
+from stocktide.skew.joins import MAX_ROWS_PER_KEY
 from stocktide.sources import Extract
+from stocktide.sources.sites import COMPANY
+from tests.support.compare import assert_matches_sql, tuples
 
 # Jobs that are a single lazy plan, so that their result shows all the work that they do.
 SINGLE_PLAN_JOBS = """
@@ -63,6 +68,38 @@ def test_history_filters_reach_the_scan_and_dates_are_parsed_once(spark, sample_
     assert sum("RLIKE" in line for line in plan_of(index).splitlines()) == 1
 
 
+@pytest.mark.parametrize("name", ["products_with_history", "stock_with_history", "trend_yoy"])
+def test_attaching_the_history_reads_no_invoice_lines(spark, sample_dir, name):
+    rows = catalog.jobs()[name](spark, sample_dir)
+    assert (len(scans(rows, "sales_history")), scans(rows, "invoice_lines")) == (1, [])
+
+
+def test_the_history_is_cleaned_in_one_scan_and_then_read_by_date(spark, sample_dir, tmp_path, monkeypatch):
+    written, save = [], DataFrameWriter.save
+
+    def noting_save(writer, path, **options):
+        written.append(writer._df)
+        save(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting_save)
+    loads.history_clean(spark, sample_dir, DEFAULTS, str(tmp_path))
+    assert [len(scans(rows, "sales_history")) for rows in written] == [1]
+
+    index = history.seasonal_index(spark, "nowhere", Settings(cleaned_history=str(tmp_path)))
+    assert "GreaterThanOrEqual(delivery_date,2022-10-01)" in plan_of(index) and "RLIKE" not in plan_of(index)
+    assert_matches_sql(index, sample_dir, catalog.statement_of(history.seasonal_index))
+
+
+def test_a_family_of_very_many_products_is_spread_over_tasks(spark, source):
+    sale = {"delivery_date": "2025-09-20", "cases_sold": 3}
+    extract = Extract(spark, source(products=[{}], invoice_lines=[sale], sales_history=[sale]))
+    copies = extract.products.withColumn("product_id", F.explode(F.sequence(F.lit(1), F.lit(MAX_ROWS_PER_KEY + 1))))
+    company = stock.outlook_of(extract.replacing(products=copies), DEFAULTS, [COMPANY])
+    by_code_or_family = re.findall(r"SortMergeJoin .*product_(?:code|family).*", plan_of(company))
+    assert len(by_code_or_family) == 2 and all("_salt" in join for join in by_code_or_family)
+    assert tuples(company.groupBy("t30", "sales_m1").count()) == [(3, 3, MAX_ROWS_PER_KEY + 1)]
+
+
 def test_the_cash_flow_skips_closed_items_and_long_remarks(spark, sample_dir):
     (scan,) = scans(cash.ledger_by_account(spark, sample_dir), "po_lines")
     assert "EqualTo(status,O)" in scan and "remarks" not in scan

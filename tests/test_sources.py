@@ -60,6 +60,29 @@ def test_other_formats_and_crm_names_read_the_same(spark, sample_dir, tmp_path,
     assert_same_rows(read.collect(), original.collect())
 
 
+def test_each_crm_field_of_a_product_lands_in_its_own_column(spark, tmp_path):
+    delivered = """Id ProductCode Product_Family__c Description Current_Vintage__c Country__c Size__c Bt_Cs__c
+        Cases_On_Hand__c Total_Committed_Cases__c Total_Inv_Value__c Cases__c Next_Drop_Date__c IsActive
+        Item_Cost_SBC__c SBC_Cases_OH__c NY_NJ_Committed_Cases__c NY_NJ_Available_Cases__c SBC_Inv_Value__c
+        SBC_Cases_on_Order__c Item_Cost_CA__c CA_Cases_OH__c CA_Committed_Cases__c CA_Available_Cases__c
+        CA_Inv_Value__c CAW1_Cases_on_Order__c Item_Cost_ILL__c ILL_Cases_OH__c ILL_Committed_Cases__c
+        ILL_Available_Cases__c ILL_Inv_Value__c Item_Cost_VA__c VA_Cases_OH__c VA_Committed_Cases__c
+        VA_Available_Cases__c VA_Inv_Value__c""".split()
+    values = (7, "P7", "Ridge", "Ridge Red", "2021", "Chile", 750, 12, 1, 2, 3, 4, date(2025, 11, 3), True, *range(10, 32))
+    lines = (",".join(map(str, reversed(line))) for line in (delivered, values))
+    Path(tmp_path, "products.csv").write_text("\n".join(lines))
+    (product,) = Extract(spark, tmp_path).products.collect()
+    assert product == values and (product.nj_item_cost, product.ca_on_order, product.va_inv_value) == (10, 21, 31)
+
+
+def test_json_whose_first_lines_show_every_column_is_not_read_for_its_schema(spark, tmp_path):
+    Path(tmp_path, "warehouses.json").write_text("\n".join([*map(json.dumps, SITES * 30), "{cut off"]))
+    sites = Extract(spark, tmp_path).table("warehouses")
+    assert sites.first().asDict() == SITES[0]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        sites.collect()
+
+
 def test_a_table_can_come_as_whole_crm_answers(spark, tmp_path):
     bill = {**dict.fromkeys(CRM_FIELDS["ap_invoices"]), "attributes": {"type": "bill"}, "Due_Date__c": "2025-01-02"}
     answers = [{"done": True, "records": [{**bill, "Id": 1, "Total__c": 5}, {**bill, "Id": 2}]}, {"records": []}]
