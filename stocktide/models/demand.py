@@ -1,6 +1,6 @@
 """One demand model for all families and sizes, tested on months that it hasn't seen.
 
-The model learns by replaying history: from several earlier origins it sees what a series had sold until
+The model learns by replaying history: from every earlier month it sees what a series had sold until
 then, and what it went on to sell. Every feature is in cases per month, so the same weights fit a best
 seller and a slow mover.
 """
@@ -8,12 +8,13 @@ seller and a slow mover.
 from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate
+from math import sinh
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import months_from
-from stocktide.functions.numeric import at_least_zero, clip, round_even
+from stocktide.functions.numeric import at_least_zero, round_even
 from stocktide.functions.periods import Period, months_between
 from stocktide.models import regression
 from stocktide.models.regression import LinearModel
@@ -36,8 +37,8 @@ FEATURES = (
 )
 # A family's own seasonal shape counts as much as the company's once it sells this many cases a year.
 SEASON_PRIOR_CASES = 100.0
-MONTHS_BETWEEN_ORIGINS = 3
 DIGITS = 4
+_BINS_PER_UNIT = 200
 _MEANS = {"year_mean": 12, "half_year_mean": 6, "quarter_mean": 3}
 
 
@@ -45,7 +46,7 @@ def monthly_forecast(sales: DataFrame, first_month: date, held_out: Period) -> D
     """For each series that sold before ``held_out`` and each month of it: actual, last year's and forecast."""
     replay = _Replay(sales, first_month, held_out, span=1)
     examples = replay.training_examples()
-    model = regression.fit_median(examples, FEATURES, "actual", _noise()) if _enough(examples) else _flat(1)
+    model = regression.fit_median(examples, _flat(1), "actual", _noise())
     return replay.held_out_examples().select(
         *SERIES,
         F.add_months(F.lit(first_month), "target").alias("month"),
@@ -63,7 +64,7 @@ def ceiling(sales: DataFrame, first_month: date, held_out: Period, coverage: flo
     span = months_between(held_out.first, held_out.end)
     replay = _Replay(sales, first_month, held_out, span)
     examples = replay.training_examples()
-    model = regression.fit_mean(examples, FEATURES, "actual", _noise()) if _enough(examples) else _flat(span)
+    model = regression.fit_mean(examples, _flat(span), "actual", _noise())
     expected = at_least_zero(model.score())
     # Small series vary like counts, large ones by a few percent.
     noise = F.sqrt(1 + expected + (0.03 * expected) ** 2)
@@ -94,7 +95,7 @@ class _Replay:
     def training_examples(self) -> DataFrame:
         """Examples from the origins with a year behind them and their whole horizon before the cutoff."""
         last_origin = self._cutoff - (self._length - self._cutoff)
-        examples = self._examples(range(last_origin, 11, -MONTHS_BETWEEN_ORIGINS))
+        examples = self._examples(range(last_origin, 11, -1))
         return materialize(examples.select(*FEATURES, "actual"))
 
     def held_out_examples(self) -> DataFrame:
@@ -151,22 +152,17 @@ def _noise() -> Column:
     return F.sqrt(F.col("year_mean") + 1)
 
 
-def _enough(examples: DataFrame) -> bool:
-    """Whether there are enough sales to learn from, and any difference between them to explain."""
-    selling, varied = examples.select(F.count_if(F.col("actual") > 0), F.max("actual") > F.min("actual")).first()
-    return selling >= regression.MIN_EXAMPLES_PER_FEATURE * len(FEATURES) and varied
-
-
 def _flat(months: int) -> LinearModel:
-    """The model to use with too little to learn from: last year's average month goes on."""
-    return LinearModel({"year_mean": float(months)})
+    """What is assumed before any example: last year's average month goes on."""
+    return LinearModel({**dict.fromkeys(FEATURES, 0.0), "year_mean": float(months)})
 
 
 def _quantile(examples: DataFrame, value: Column, share: float) -> float:
-    """A quantile to two decimals, from a histogram of at most 10,001 bins; 0 without examples.
+    """A quantile from a histogram whose bins widen with the value, so that few span all doubles; 0 without examples.
 
     Unlike a quantile sketch, a histogram gives the same answer in whatever order the tasks finish.
     """
-    bins = sorted(examples.groupBy(F.ceil(clip(value, -50.0, 50.0) * 100)).count().collect())
+    bins = sorted(examples.groupBy(F.ceil(F.asinh(value) * _BINS_PER_UNIT)).count().collect())
     reached = list(accumulate(count for _, count in bins))
-    return next((edge / 100 for (edge, _), count in zip(bins, reached) if count >= share * reached[-1]), 0.0)
+    edge = next((edge for (edge, _), count in zip(bins, reached) if count >= share * reached[-1]), 0)
+    return sinh(edge / _BINS_PER_UNIT)

@@ -3,8 +3,9 @@
 The stock reports forecast a product without a year of history by repeating its last 30 days. Here a
 month's demand is instead the product's own level, times the launch curve at its age, times the season.
 
-A launch is known only by its first sale. That sale says nothing about the level, since even the slowest
-mover has one, so it is left out of both the curves and a product's own record.
+The level rests on all of the product's sales, the latest counting most, and is drawn toward that of similar
+launches for as long as it has sold only briefly. The curves leave out the month of the first sale, which is
+seldom a whole one.
 """
 
 from datetime import date
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import months_from
-from stocktide.functions.numeric import array_sum, at_least_zero, or_zero, ratio, round_even, sum_where
-from stocktide.functions.periods import ONE_DAY, Period, month_start
+from stocktide.functions.numeric import array_sum, at_least_zero, or_zero, round_even
+from stocktide.functions.periods import ONE_DAY
 from stocktide.operators import history, sales, stock
 from stocktide.operators.history import SERIES
 from stocktide.settings import Settings
@@ -30,10 +31,14 @@ BURN_IN_MONTHS = 6
 OPENING_MONTHS = 6
 # The curve of similar products counts as much as that of all launches once it rests on this many cases.
 CURVE_PRIOR_CASES = 300.0
+# The level of similar products counts as much as that of all launches once it rests on this many.
+LEVEL_PRIOR_LAUNCHES = 20
 # A product's own sales count as much as the typical launch's once it has sold for this many months.
 LEVEL_PRIOR_MONTHS = 0.1
 # In a product's own record, each month counts this much of the month after it.
-MONTHLY_DECAY = 0.4
+MONTHLY_DECAY = 0.3
+# A product was on sale for a while before it first sold: about this many months, over its number of sales.
+FIRST_WAIT_MONTHS = 1.0
 
 
 def launch_forecast(products: DataFrame, past_sales: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
@@ -63,11 +68,14 @@ def launch_forecast(products: DataFrame, past_sales: DataFrame, lines: DataFrame
         seen = F.datediff(F.least(closes, F.lit(settings.as_of + ONE_DAY)), F.greatest(opens, "first_invoiced"))
         return expected(month) * at_least_zero(seen) / F.datediff(closes, opens) * MONTHLY_DECAY ** (now - month)
 
-    exposure = array_sum(F.transform(F.sequence(F.lit(now - OPENING_MONTHS), F.lit(now)), observed))
-    level = (or_zero("recent_cases") + LEVEL_PRIOR_MONTHS * typical_level) / (exposure + LEVEL_PRIOR_MONTHS)
+    exposure = array_sum(F.transform(F.sequence(F.lit(now - YOUNG_MONTHS), F.lit(now)), observed))
+    exposure += or_zero("first_wait")
+    usual = F.coalesce("usual_level", F.lit(typical_level))
+    level = (or_zero("recent_cases") + LEVEL_PRIOR_MONTHS * usual) / (exposure + LEVEL_PRIOR_MONTHS)
+    similar = _similar_launches(past, overall_curve, typical_level)
     ahead = now + F.col("horizon")
     return (
-        lookup(_young_products(products, launches, lines, settings), _similar_curves(past, overall_curve), SIMILAR)
+        lookup(_young_products(products, launches, lines, settings), similar, SIMILAR)
         .withColumn("curve", F.coalesce("curve", overall_curve))
         .withColumn("level", level)
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(settings.horizon))))
@@ -116,7 +124,7 @@ def _past_launches(
             F.count("*").alias("launches"),
             F.sum(sold(month)).alias("sold"),
             F.sum(F.col("level") * F.get(season, month % 12)).alias("if_level"),
-            F.sum(F.log("level")).alias("log_levels"),
+            F.sum("level").alias("levels"),
         )
     )
 
@@ -125,42 +133,42 @@ def _overall(past: DataFrame, ages: int) -> tuple[Column, float]:
     """The curve of all launches as an array by age, flat where none got that old, and their typical level."""
     by_age = past.groupBy("age").agg(
         (F.sum("sold") / F.sum("if_level")).alias("factor"),
-        F.exp(F.sum("log_levels") / F.sum("launches")).alias("level"),
+        (F.sum("levels") / F.sum("launches")).alias("level"),
     )
     known = {row.age: row for row in by_age.collect()}
     curve = [known[age].factor if age in known else 1.0 for age in (1, *range(1, ages))]
     return F.lit(curve), known[1].level if known else 0.0
 
 
-def _similar_curves(past: DataFrame, overall_curve: Column) -> DataFrame:
-    """The ``curve`` of each country and size, drawn toward the overall one where it rests on few cases."""
+def _similar_launches(past: DataFrame, overall_curve: Column, typical_level: float) -> DataFrame:
+    """The ``curve`` and ``usual_level`` of each country and size, drawn toward those of all where they rest on little."""
     prior = CURVE_PRIOR_CASES * F.get(overall_curve, "age")
     factor = (F.col("sold") + prior) / (F.col("if_level") + CURVE_PRIOR_CASES)
     curve = F.transform(overall_curve, lambda overall, age: F.coalesce(F.try_element_at("by_age", age), overall))
+    level = (F.col("levels") + LEVEL_PRIOR_LAUNCHES * typical_level) / (F.col("similar_launches") + LEVEL_PRIOR_LAUNCHES)
     return (
         past.groupBy(*SIMILAR)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("age", factor))).alias("by_age"),
             F.max("launches").alias("similar_launches"),
+            F.max("levels").alias("levels"),
         )
-        .select(*SIMILAR, "similar_launches", curve.alias("curve"))
+        .select(*SIMILAR, "similar_launches", curve.alias("curve"), level.alias("usual_level"))
     )
 
 
 def _young_products(products: DataFrame, launches: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """The active products without a year of sales in either source, with their own recent cases."""
     first_month, now = settings.history.first, settings.history_months
-    recently = Period(month_start(settings.as_of, -OPENING_MONTHS), settings.as_of)
-    first_sale = F.min("delivery_date")
-    share_of_first_line = ratio(recently.holds(first_sale).cast("int"), F.count_if(recently.holds("delivery_date")))
     faded_cases = F.col("cases_sold") * MONTHLY_DECAY ** -months_from(settings.as_of, "delivery_date")
     invoiced = (
         sales.positive(lines)
         .where(F.col("delivery_date") <= settings.as_of)
         .groupBy("product_id")
         .agg(
-            first_sale.alias("first_invoiced"),
-            (sum_where(recently.holds("delivery_date"), faded_cases) * (1 - share_of_first_line)).alias("recent_cases"),
+            F.min("delivery_date").alias("first_invoiced"),
+            F.sum(faded_cases).alias("recent_cases"),
+            (FIRST_WAIT_MONTHS / F.count("*")).alias("first_wait"),
         )
     )
     first_sold = F.least("launch", months_from(first_month, "first_invoiced"))

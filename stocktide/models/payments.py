@@ -1,5 +1,6 @@
 """Learns customers' payment habits: who will pay late, and when the money will really come in."""
 
+import json
 from datetime import date, timedelta
 
 import numpy as np
@@ -17,10 +18,6 @@ from stocktide.skew import salted_lookup
 GRACE_DAYS = 10
 # An account's own record counts as much as the average customer's once it has this many invoices.
 HABIT_PRIOR_INVOICES = 2
-# Days relative to the due date that the payment curve tells apart. Money older than that isn't expected.
-EARLIEST_DAY, LATEST_DAY = -120, 365
-# Only this recent a stretch is learned from, since the ledger no longer holds old invoices that were paid.
-OBSERVED_DAYS = 182
 
 
 def late_payment_risk(ar_invoices: DataFrame, period: Period) -> DataFrame:
@@ -72,19 +69,19 @@ def receipts_forecast(ar_invoices: DataFrame, weeks: Period) -> DataFrame:
     if odd_days:
         raise ValueError(f"receipts are forecast for whole weeks, not for {weeks}")
     issued = ledgers.billed(ar_invoices).where(F.col("invoice_date") < start)
-    curve = F.lit(_unpaid_curve(issued, start).tolist())
-
-    def unpaid_after(days: Column | int) -> Column:
-        age = F.datediff(F.lit(start), "due_date") + days
-        return F.get(curve, clip(age, EARLIEST_DAY, LATEST_DAY) - EARLIEST_DAY)
-
-    week = F.col("week")
-    paid_in_week = (unpaid_after(7 * week) - unpaid_after(7 * week + 7)) / unpaid_after(0)
-    outstanding = (
+    due_age = F.datediff(F.lit(start), "due_date").alias("age")
+    outstanding = materialize(
         issued.where(F.isnull("paid_date") | (F.col("paid_date") >= start))
-        .groupBy("due_date", weeks_from(start, "paid_date").alias("paid_week"))
+        .groupBy("due_date", due_age, weeks_from(start, "paid_date").alias("paid_week"))
         .agg(F.sum(exact("total")).alias("amount"))
     )
+    # The calendar bounds the number of ages.
+    ages = np.array([age for (age,) in outstanding.select("age").distinct().collect()], np.int64)
+    unpaid = _log_unpaid(issued, start, ages[:, None] + 7 * np.arange(count + 1))
+    by_age = json.dumps(dict(zip(ages.tolist(), (-np.diff(np.exp(unpaid - unpaid[:, :1]))).tolist())))
+    shares = F.try_element_at(F.from_json(F.lit(by_age), "map<string,array<double>>"), F.col("age").cast("string"))
+    week = F.col("week")
+    paid_in_week = F.get(shares, week)
     # A row without an amount makes sure that every week is reported even if nothing is outstanding.
     blank = ar_invoices.sparkSession.range(1).select()
     return (
@@ -99,27 +96,25 @@ def receipts_forecast(ar_invoices: DataFrame, weeks: Period) -> DataFrame:
     )
 
 
-def _unpaid_curve(issued: DataFrame, start: date) -> np.ndarray:
-    """The Kaplan-Meier estimate of the share of invoices still unpaid at the start of each day of age.
+def _log_unpaid(issued: DataFrame, start: date, ages: np.ndarray) -> np.ndarray:
+    """The log of the Kaplan-Meier share of invoices still unpaid when they reach ``ages``, in days past due.
 
-    It uses only what was known before ``start``: an invoice paid later counts as unpaid until then.
+    It uses only what was known before ``start``: an invoice paid later counts as unpaid until then. Invoices
+    that were paid long ago have left the ledger, so all are watched only from the first payment that it holds.
     """
     paid = (F.col("paid_date") < start).eqNullSafe(True)
-    first_watched = F.greatest("invoice_date", F.lit(start - timedelta(days=OBSERVED_DAYS)))
+    (first_payment,) = issued.where(paid).select(F.unix_date(F.min("paid_date"))).first()
+    first_watched = F.greatest("invoice_date", F.date_from_unix_date(F.lit(first_payment)))
     last_watched = F.when(paid, F.col("paid_date")).otherwise(F.lit(start - timedelta(days=1)))
 
     def move(day: Column, enters: int, leaves: int, pays: Column) -> Column:
-        slot = clip(F.datediff(day, "due_date"), EARLIEST_DAY, LATEST_DAY) - EARLIEST_DAY
-        tallies = {"slot": slot, "enters": F.lit(enters), "leaves": F.lit(leaves), "pays": pays}
+        tallies = {"age": F.datediff(day, "due_date"), "enters": F.lit(enters), "leaves": F.lit(leaves), "pays": pays}
         return F.struct(*(value.alias(name) for name, value in tallies.items()))
 
     moves = F.array(move(first_watched, 1, 0, F.lit(0)), move(last_watched, 0, 1, paid.cast("int")))
-    tallies = issued.where(first_watched <= last_watched).select(F.inline(moves)).groupBy("slot")
-    counts = np.zeros((LATEST_DAY - EARLIEST_DAY + 1, 3))
-    for slot, *sums in tallies.sum("enters", "leaves", "pays").collect():
-        counts[slot] = sums
-    enters, leaves, pays = counts.T
+    tallies = issued.where(first_watched <= last_watched).select(F.inline(moves)).groupBy("age")
+    counts = sorted(tallies.sum("enters", "leaves", "pays").collect())
+    seen_ages, enters, leaves, pays = np.array(counts, np.int64).reshape(-1, 4).T
     watched = np.cumsum(enters - leaves) + leaves
     # One more watched invoice keeps the curve above 0, where it couldn't be divided by.
-    staying = np.cumprod(1 - pays / (watched + 1))
-    return np.maximum(np.concatenate([[1.0], staying[:-1]]), np.finfo(float).tiny)
+    return np.append(0, np.cumsum(np.log1p(-pays / (watched + 1))))[np.searchsorted(seen_ages, ages)]

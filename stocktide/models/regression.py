@@ -1,20 +1,22 @@
-"""Linear and logistic models, fitted by MLlib's normal-equation solvers.
+"""Linear and logistic models, fitted by Newton steps whose sums Spark adds up.
 
-These solvers only add up sums, so unlike tree or gradient methods their result doesn't depend on how the
-examples happen to be partitioned. Examples are read several times and should be materialized.
+Every weight is drawn toward a prior value, about as strongly as by one example. So the same fit serves any
+number of examples: without any it is the prior, and with many the prior hardly counts. Unlike with tree or
+gradient methods, the result doesn't depend on how the examples are partitioned. They are read several times
+and should be materialized.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this for each feature, a fit would be noise.
-MIN_EXAMPLES_PER_FEATURE = 10
+PRIOR_PRECISION = 1.0
+MAX_STEPS = 25
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -33,38 +35,50 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score()))
 
 
-def fit_mean(examples: DataFrame, features: Sequence[str], label: str, noise: Column) -> LinearModel:
-    """Least squares through the origin. ``noise`` is how large an example's error is expected to be."""
-    return _fit_weighted(examples, features, label, 1 / noise**2)
+def fit_mean(examples: DataFrame, prior: LinearModel, label: str, noise: Column) -> LinearModel:
+    """Ridge regression on the features of ``prior``. ``noise`` is how large an example's error is expected to be."""
+    return _fit_weighted(examples, prior, label, 1 / noise**2)
 
 
-def fit_median(
-    examples: DataFrame, features: Sequence[str], label: str, noise: Column, *, passes: int = 4
-) -> LinearModel:
+def fit_median(examples: DataFrame, prior: LinearModel, label: str, noise: Column, *, passes: int = 4) -> LinearModel:
     """Approach the least absolute error, by weighting each example down by its last error ``passes`` times."""
-    model = fit_mean(examples, features, label, noise)
+    model = fit_mean(examples, prior, label, noise)
     for _ in range(passes):
         error = F.greatest(F.abs(F.col(label) - model.score()), noise / 10)
-        model = _fit_weighted(examples, features, label, 1 / error)
+        model = _fit_weighted(examples, prior, label, 1 / error)
     return model
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Logistic regression on a boolean label. With too few of either outcome, just the smoothed base rate."""
-    yes, no = examples.select(F.count_if(label), F.count_if(~F.col(label))).first()
-    if min(yes, no) < MIN_EXAMPLES_PER_FEATURE:
-        return LinearModel({}, math.log((yes + 1) / (no + 1)))
-    return _fit(GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4), examples, features, label)
-
-
-def _fit_weighted(examples: DataFrame, features: Sequence[str], label: str, weight: Column) -> LinearModel:
-    estimator = GeneralizedLinearRegression(fitIntercept=False, regParam=1e-4, weightCol="weight")
-    return _fit(estimator, examples.withColumn("weight", weight), features, label)
+    """Logistic regression on a boolean label, drawn toward even odds."""
+    examples = examples.withColumn("_one", F.lit(1.0))
+    model, values = LinearModel({}), np.zeros(len(features) + 1)
+    for _ in range(MAX_STEPS):
+        chance, outcome = model.probability(), F.col(label).cast("double")
+        step = _newton_step(examples, [*features, "_one"], outcome - chance, chance * (1 - chance), values)
+        values += step
+        model = LinearModel(dict(zip(features, values.tolist())), float(values[-1]))
+        if np.abs(step).max() < TOLERANCE:
+            break
+    return model
 
 
-def _fit(
-    estimator: GeneralizedLinearRegression, examples: DataFrame, features: Sequence[str], label: str
-) -> LinearModel:
-    inputs = {"features": array_to_vector(F.array(*features)), "label": F.col(label).cast("double")}
-    fitted = estimator.fit(examples.withColumns(inputs))
-    return LinearModel(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
+def _fit_weighted(examples: DataFrame, prior: LinearModel, label: str, weight: Column) -> LinearModel:
+    features = list(prior.weights)
+    step = _newton_step(examples, features, weight * (F.col(label) - prior.score()), weight, np.zeros(len(features)))
+    return LinearModel({name: prior.weights[name] + move for name, move in zip(features, step.tolist())}, prior.intercept)
+
+
+def _newton_step(
+    examples: DataFrame, features: Sequence[str], slope: Column, curvature: Column, from_prior: np.ndarray
+) -> np.ndarray:
+    """The change of weights, given the slope and curvature of each example's log-likelihood in its score."""
+    size = len(features)
+    terms = [f"_slope * {name}" for name in features]
+    terms += [f"_curvature * {one} * {other}" for one, other in combinations_with_replacement(features, 2)]
+    scored = examples.withColumns({"_slope": slope, "_curvature": curvature})
+    sums = np.array(scored.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first())
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = sums[size:]
+    hessian = upper + np.triu(upper, 1).T + PRIOR_PRECISION * np.eye(size)
+    return np.linalg.lstsq(hessian, sums[:size] - PRIOR_PRECISION * from_prior, rcond=None)[0]

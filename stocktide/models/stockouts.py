@@ -13,18 +13,18 @@ from stocktide.operators import sales
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import materialize
 
-TRAINING_MONTHS = 4
 DEMAND_MONTHS = 3
 
 
-def stockout_risk(readings: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
+def stockout_risk(readings: DataFrame, lines: DataFrame, cutoff: date, training_months: int) -> DataFrame:
     """For everything in stock at ``cutoff``, a month's first day: its ``risk``, and whether it ``ran_out``.
 
-    The model is fitted on the same question, asked at the start of each of the months before. Nothing that
-    was changed or keyed in from the cutoff on affects a risk.
+    The model is fitted on the same question, asked at the start of each of the ``training_months`` before.
+    Nothing that was changed or keyed in from the cutoff on affects a risk.
     """
     features = _features()
-    situations = _stock_at_origins(readings, cutoff).join(_demand_at_origins(lines, cutoff), [*PLACE, "origin"], "left")
+    demand = _demand_at_origins(lines, cutoff, training_months)
+    situations = _stock_at_origins(readings, cutoff, training_months).join(demand, [*PLACE, "origin"], "left")
     examples = materialize(situations.withColumns(features).select(*PLACE, "origin", "on_hand", "ran_out", *features))
     model = regression.fit_probability(examples.where(F.col("origin") < 0), list(features), "ran_out")
     risk = round_even(model.probability(), 6)
@@ -45,16 +45,16 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _origins() -> Column:
+def _origins(training_months: int) -> Column:
     """The months at whose start the question is asked, counted from the cutoff."""
-    return F.explode(F.sequence(F.lit(-TRAINING_MONTHS), F.lit(0)))
+    return F.explode(F.sequence(F.lit(-training_months), F.lit(0)))
 
 
-def _stock_at_origins(readings: DataFrame, cutoff: date) -> DataFrame:
+def _stock_at_origins(readings: DataFrame, cutoff: date, training_months: int) -> DataFrame:
     month, origin = F.col("month"), F.col("origin")
     before = month < origin
     # All months before the first origin are alike to every origin, so they are summed as one.
-    pooled_month = F.greatest(months_from(cutoff, "changed_at"), F.lit(-TRAINING_MONTHS - 2))
+    pooled_month = F.greatest(months_from(cutoff, "changed_at"), F.lit(-training_months - 2))
     return (
         readings.where(F.col("changed_at") < midnight(month_start(cutoff, 1)))
         .groupBy(*PLACE, pooled_month.alias("month"))
@@ -65,7 +65,7 @@ def _stock_at_origins(readings: DataFrame, cutoff: date) -> DataFrame:
             F.count("*").alias("times_read"),
             F.count_if(F.col("on_hand") <= 0).alias("times_out"),
         )
-        .withColumn("origin", _origins())
+        .withColumn("origin", _origins(training_months))
         .groupBy(*PLACE, "origin")
         .agg(
             F.max_by("on_hand", F.when(before, month)).alias("on_hand"),
@@ -80,15 +80,15 @@ def _stock_at_origins(readings: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _demand_at_origins(lines: DataFrame, cutoff: date) -> DataFrame:
+def _demand_at_origins(lines: DataFrame, cutoff: date, training_months: int) -> DataFrame:
     created = F.col("created_at")
-    first_needed = month_start(cutoff, -TRAINING_MONTHS - DEMAND_MONTHS)
+    first_needed = month_start(cutoff, -training_months - DEMAND_MONTHS)
     return (
         sales.positive(lines)
         .where((created >= midnight(first_needed)) & (created < midnight(cutoff)))
         .groupBy(*PLACE, months_from(cutoff, created).alias("month"))
         .agg(F.sum("cases_sold").alias("cases"), F.count("*").alias("lines"))
-        .withColumn("origin", _origins())
+        .withColumn("origin", _origins(training_months))
         .where((F.col("origin") - F.col("month")).between(1, DEMAND_MONTHS))
         .groupBy(*PLACE, "origin")
         .agg(F.sum("cases").alias("cases"), F.sum("lines").alias("lines"))

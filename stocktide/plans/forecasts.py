@@ -74,12 +74,21 @@ def seasonal_profile_clusters(
 
 
 def stockout_risk(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, month: date | None = None
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    month: date | None = None,
+    training_months: int = 4,
 ) -> DataFrame:
-    """Learn the chance that stock at a site runs out within a month, and test it on the last month."""
+    """Learn the chance that stock at a site runs out within a month, and test it on the last month.
+
+    It learns from all products and sites, in each of the ``training_months`` before that month.
+    """
     extract = Extract(spark, source_dir)
     cutoff = month_start(month) if month else month_start(settings.as_of, -1)
-    return stockouts.stockout_risk(levels.readings(extract.stock_updates), extract.invoice_lines, cutoff)
+    readings = levels.readings(extract.stock_updates)
+    return stockouts.stockout_risk(readings, extract.invoice_lines, cutoff, training_months)
 
 
 def late_payment_risk(

@@ -115,6 +115,28 @@ def test_receipts_are_expected_when_customers_have_paid_before_and_only_once(spa
     assert [expected for *_, expected in weeks] == pytest.approx([0, 0, 990, 0, 0, 0, 0, 0], abs=0.011)
 
 
+def test_debts_over_a_year_late_are_expected_if_earlier_ones_were_paid_at_that_age(spark, source):
+    habit = {"invoice_date": "2022-01-01", "due_date": "2022-06-01", "paid_date": "2023-08-13", "total": 10}
+    waiting = {"invoice_date": "2024-05-01", "due_date": "2024-06-01", "total": 1000}
+    weeks = tuples(forecasts.cash_receipts_forecast(spark, source(ar_invoices=[habit] * 99 + [waiting])))
+    assert [expected for *_, expected in weeks] == pytest.approx([0, 990, 0, 0, 0, 0, 0, 0], abs=0.011)
+
+
+def test_a_handful_of_invoices_already_tells_late_payers_from_prompt_ones(spark, source):
+    old = {"invoice_date": "2025-03-01", "due_date": "2025-04-01", "total": 10}
+    past = [{**old, "account": "Late", "paid_date": "2025-05-01"}, {**old, "account": "Prompt", "paid_date": "2025-04-01"}]
+    new = [{**each, "invoice_date": "2025-07-01", "due_date": "2025-08-01", "paid_date": None} for each in past]
+    (_, late), (_, prompt) = tuples(forecasts.late_payment_risk(spark, source(ar_invoices=past * 4 + new)), "account", "risk")
+    assert late > 0.8 and prompt < 0.2
+
+
+def test_a_single_series_already_teaches_its_season(spark, source):
+    days = [month_start(DEFAULTS.as_of, -back) for back in range(1, 37)]
+    past = [{"delivery_date": str(day), "cases_sold": 100 if day.month == 7 else 10} for day in days]
+    by_month = dict(tuples(forecasts.learned_demand_forecast(spark, source(sales_history=past)), "month", "forecast"))
+    assert by_month[date(2025, 7, 1)] > 5 * by_month[date(2025, 4, 1)]
+
+
 def sales_tripled_from(first_month):
     def change(row):
         text = row["delivery_date"] or ""
@@ -212,6 +234,15 @@ def test_launch_curves_beat_repeating_the_last_30_days(spark, sample_dir):
 
     assert len(rows) > 500
     assert error(lambda row: row.forecast) < 0.95 * error(lambda row: last_30_days[row.product_id])
+    assert sum(row.forecast for row in rows) == pytest.approx(sum(actual[row.product_id, row.month] for row in rows), rel=0.2)
+
+
+def test_a_single_sale_counts_and_a_later_one_counts_more(spark, source):
+    sold = [(1, "2025-09-01", 500), (2, "2025-08-01", 1000), (2, "2025-09-01", 1), (3, "2025-08-01", 1), (3, "2025-09-01", 1000)]
+    lines = [{"product_id": product, "delivery_date": day, "cases_sold": cases} for product, day, cases in sold]
+    rows = forecasts.new_product_forecast(spark, source(products=[{}] * 3, invoice_lines=lines)).where("horizon = 1")
+    single, fading, growing = (forecast for _, forecast in tuples(rows, "product_id", "forecast"))
+    assert single > 100 and growing > 2 * fading > 0
 
 
 def test_a_young_product_follows_the_curve_of_its_own_kind(spark, source):
