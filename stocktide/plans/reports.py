@@ -205,7 +205,7 @@ def _stock_report_rows(extract: Extract, sites: Sequence[Site], settings: Settin
         return materialize(outlook.recent_months(past, settings.as_of, also_by=["undated"]))
 
     def list_positions() -> DataFrame:
-        positions = outlook.paced_positions(products, extract.invoice_lines, sites, settings.as_of)
+        positions = outlook.paced_positions(products, extract.sold_lines, sites, settings.as_of)
         return terms.with_terms(positions, extract.po_lines, products, settings) if COMPANY in sites else positions
 
     months, positions = concurrently(extract.spark, sum_history, list_positions)

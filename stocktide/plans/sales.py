@@ -16,7 +16,7 @@ def sales_windows(
 ) -> DataFrame:
     """Export each product's cases of the last 7 to 120 days and of this month, sorted by item name."""
     extract = Extract(spark, source_dir)
-    windows = sales.named_windows(extract.invoice_lines, extract.products, settings.as_of)
+    windows = sales.named_windows(extract.sold_lines, extract.products, settings.as_of)
     export = Table(spark, output_folder(spark, output_dir, "sales_windows"))
     export.replace(windows.orderBy(F.asc_nulls_last("item_name"), "product_code"))
     return export.read()
@@ -25,14 +25,14 @@ def sales_windows(
 def sales_windows_by_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's trailing and current-month cases under every warehouse code."""
     extract = Extract(spark, source_dir)
-    return sales.named_windows(extract.invoice_lines, extract.products, settings.as_of, ["warehouse"])
+    return sales.named_windows(extract.sold_lines, extract.products, settings.as_of, ["warehouse"])
 
 
 def sales_pace(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales bands, short-term trends, months of cover and run rate, company-wide and by site."""
     extract = Extract(spark, source_dir)
     positions = outlook.paced_positions(
-        extract.products, extract.invoice_lines, [COMPANY, *extract.sites()], settings.as_of
+        extract.products, extract.sold_lines, [COMPANY, *extract.sites()], settings.as_of
     )
     return positions.select(
         *("report", "product_id", "t7", "t30", "this_month"),
@@ -56,31 +56,31 @@ def sales_pace_backfill(
     extract = Extract(spark, source_dir)
     days = days or quarter(settings.as_of, -1)
     table = Table(spark, output_folder(spark, output_dir, "daily_pace"), F.col("as_of"))
-    table.replace_partitions(pace.daily_pace(extract.invoice_lines, extract.products, days), days.days())
+    table.replace_partitions(pace.daily_pace(extract.sold_lines, extract.products, days), days.days())
     return table.read()
 
 
 def growth_decline_flags(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag the products whose sales at a site doubled or halved over the last week or month."""
     extract = Extract(spark, source_dir)
-    return pace.sudden_moves(extract.invoice_lines, extract.products, extract.sites(), settings.as_of)
+    return pace.sudden_moves(extract.sold_lines, extract.products, extract.sites(), settings.as_of)
 
 
 def abc_classes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Class products by their share of the last 365 days' volume, to show which stock to watch closest."""
     extract = Extract(spark, source_dir)
     last_year = trailing_days(settings.as_of, 364)
-    return rankings.abc_classes(extract.invoice_lines, extract.products, last_year)
+    return rankings.abc_classes(extract.sold_lines, extract.products, last_year)
 
 
 def top_sellers_by_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's twenty best sellers of the last 30 days, with their rank a month earlier."""
     extract = Extract(spark, source_dir)
-    return rankings.top_sellers(extract.invoice_lines, extract.products, extract.sites(), settings.as_of)
+    return rankings.top_sellers(extract.sold_lines, extract.products, extract.sites(), settings.as_of)
 
 
 def run_rate_backtest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how well the run rate, taken early in each of the last twelve months, foretold its end."""
     extract = Extract(spark, source_dir)
     last_year = months(settings.as_of, -12, -1)
-    return backtests.run_rate_errors(extract.invoice_lines, extract.products, last_year)
+    return backtests.run_rate_errors(extract.sold_lines, extract.products, last_year)

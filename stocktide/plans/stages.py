@@ -72,7 +72,7 @@ def typed_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def positive_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines that sold something."""
-    return sales.positive(typed_invoice_lines(spark, source_dir))
+    return Extract(spark, source_dir).sold_lines
 
 
 def sales_with_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def trailing_sales(
 ) -> DataFrame:
     """Each product code's five trailing sums."""
     extract, periods = Extract(spark, source_dir), sales.trailing_periods(settings.as_of)
-    return sales.period_totals(extract.invoice_lines, extract.products, periods, by)
+    return sales.period_totals(extract.sold_lines, extract.products, periods, by)
 
 
 def trailing_sales_by_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,7 +106,7 @@ def month_sales(
 ) -> DataFrame:
     """This month's cases per code, also of codes that the reports show as 0 for want of an earlier sale."""
     extract, month = Extract(spark, source_dir), sales.window_periods(settings.as_of)["this_month"]
-    return sales.period_totals(extract.invoice_lines, extract.products, {"this_month": month}, by)
+    return sales.period_totals(extract.sold_lines, extract.products, {"this_month": month}, by)
 
 
 def month_sales_by_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -304,7 +304,7 @@ def cash_flow_sheet(spark: SparkSession, source_dir: str, settings: Settings = D
 def _paced(spark: SparkSession, source_dir: str, settings: Settings, sites: Sequence[Site] | None = None) -> DataFrame:
     extract = Extract(spark, source_dir)
     sites = [COMPANY, *extract.sites()] if sites is None else sites
-    return outlook.paced_positions(extract.products, extract.invoice_lines, sites, settings.as_of)
+    return outlook.paced_positions(extract.products, extract.sold_lines, sites, settings.as_of)
 
 
 def _with_history(spark: SparkSession, source_dir: str, settings: Settings, sites: Sequence[Site]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Holds input to a declared schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from stocktide.sources.schemas import Schema
 
@@ -17,12 +17,20 @@ class SchemaError(ValueError):
     """A source lacks a declared column, or stores it as the wrong type."""
 
 
-def conform(rows: DataFrame, schema: Schema, name: str = "input", *, from_text: bool = False) -> DataFrame:
+def conform(
+    rows: DataFrame,
+    schema: Schema,
+    name: str = "input",
+    *,
+    from_text: bool = False,
+    stored_filter: Column | None = None,
+) -> DataFrame:
     """Return exactly the declared columns in their declared types, with NaN read as null.
 
     Simply given a schema, Spark would read an absent column as all null, and an empty report would be
     published without complaint. So the stored schema is checked first. With ``from_text`` any column may
-    be stored as text, and a value that doesn't fit its type is null.
+    be stored as text, and a value that doesn't fit its type is null. ``stored_filter`` is applied to the
+    values as they are stored, where a scan can make use of it.
     """
     stored = dict(rows.dtypes)
     if missing := [column for column in schema if column not in stored]:
@@ -31,6 +39,7 @@ def conform(rows: DataFrame, schema: Schema, name: str = "input", *, from_text:
         readable = (declared, "string" if from_text else "void", *_ALSO_READ_FROM.get(declared, ()))
         if stored[column].partition("(")[0] not in readable:
             raise SchemaError(f"{name}.{column} is {stored[column]}, but must be {declared}")
+    rows = rows if stored_filter is None else rows.where(stored_filter)
     return rows.selectExpr(*(_typed(column, stored[column], declared) for column, declared in schema.items()))
 
 

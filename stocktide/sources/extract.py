@@ -1,8 +1,8 @@
 """Reads the tables of a source folder against their declared schemas."""
 
-from functools import partial
+from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,8 +52,9 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str, **replaced: DataFrame) -> None:
         self.spark = spark
-        self._tables = replaced
+        self._replaced, self._tables = replaced, dict(replaced)
         self._folder = str(folder).rstrip("/")
+        self._stored = cache(self._load)
 
     def table(self, name: str) -> DataFrame:
         """One table, checked against its declared schema."""
@@ -61,9 +62,17 @@ class Extract:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    @cached_property
+    def sold_lines(self) -> DataFrame:
+        """The invoice lines that sold something. Unlike a filter on ``invoice_lines``, this one reaches the scan."""
+        sold = F.col("cases_sold") > 0
+        if "invoice_lines" in self._replaced or self._format_of("invoice_lines") in _TEXT_FORMATS:
+            return self.invoice_lines.where(sold)
+        return self._read("invoice_lines", stored_filter=sold).where(sold)
+
     def replacing(self, **tables: DataFrame) -> "Extract":
         """The same source with some tables replaced."""
-        return Extract(self.spark, self._folder, **{**self._tables, **tables})
+        return Extract(self.spark, self._folder, **{**self._replaced, **tables})
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, opened side by side, since listing the files of a large one takes a while."""
@@ -94,20 +103,24 @@ class Extract:
         """The managed sites, in display order."""
         return load_sites(self.table("warehouses"))
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, stored_filter: Column | None = None) -> DataFrame:
         file_format = self._format_of(name)
         path = f"{self._folder}/{name}.{file_format}"
         if (name, file_format) == ("sales_history", "csv"):
             return exports.read_export_files(self.spark, path)
         if (name, file_format) == ("history_csv_lines", "csv"):
             return exports.numbered(exports.file_text(self.spark.read, path))
+        rows = self._stored(name, path, file_format)
+        from_text = file_format in _TEXT_FORMATS
+        return conform(rows, _declared(name, rows), name, from_text=from_text, stored_filter=stored_filter)
+
+    def _load(self, name: str, path: str, file_format: str) -> DataFrame:
         reader = self.spark.read.options(**FORMATS[file_format])
         if file_format == "csv":
             reader = reader.option("multiLine", name in MULTI_LINE_TABLES)
         if file_format == "json" and (schema := self._json_schema(name, path)):
             reader = reader.schema(schema)
-        rows = _with_our_names(name, reader.load(path, file_format))
-        return conform(rows, _declared(name, rows), name, from_text=file_format in _TEXT_FORMATS)
+        return _with_our_names(name, reader.load(path, file_format))
 
     def _json_schema(self, name: str, path: str) -> StructType | None:
         """The layout of the first lines, if they show every declared column. Otherwise Spark has to read all lines.

@@ -55,6 +55,12 @@ def test_the_sales_windows_read_only_their_days_and_columns(spark, sample_dir):
     assert scan.endswith("struct<product_id:bigint,warehouse:string,delivery_date:date,cases_sold:double>")
 
 
+@pytest.mark.parametrize("name", ["positive_sales", "sales_pace"])
+def test_returns_are_left_out_by_the_scan(spark, sample_dir, name):
+    (scan,) = scans(catalog.jobs()[name](spark, sample_dir), "invoice_lines")
+    assert "GreaterThan(cases_sold,0.0)" in scan
+
+
 def test_one_site_reads_only_its_own_rows(spark, sample_dir):
     extract = Extract(spark, sample_dir)
     illinois = stock.outlook_of(extract, DEFAULTS, extract.sites()[2:3])
