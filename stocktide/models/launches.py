@@ -38,7 +38,7 @@ LEVEL_PRIOR_MONTHS = 0.1
 # In a product's own record, each month counts this much of the month after it.
 MONTHLY_DECAY = 0.3
 # A product was on sale for a while before it first sold: about this many months, over its number of sales.
-FIRST_WAIT_MONTHS = 1.0
+FIRST_WAIT_MONTHS = 1.5
 
 
 def launch_forecast(products: DataFrame, past_sales: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:

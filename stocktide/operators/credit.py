@@ -1,18 +1,22 @@
 """Credit control: who owes what for how long, what exchange rates do, and which bills were keyed twice."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.dates import month_of
+from stocktide.functions.dates import month_of, quarter_of
 from stocktide.functions.numeric import exact, money_sum, ratio, sum_where, to_cents
 from stocktide.functions.periods import month_start
-from stocktide.operators import ledgers
+from stocktide.operators import ledgers, stock
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
 from stocktide.skew import lookup, running_totals, salted_lookup
+from stocktide.sources.sites import Site, at_sites
+
+# The cost that the company report shows, and that stands in where a site states none.
+MAIN_COST = "nj_item_cost"
 
 
 def aging(receivables: DataFrame, as_of: date) -> DataFrame:
@@ -68,6 +72,35 @@ def month_end_balances(ar_invoices: DataFrame, as_of: date, months: int = 12) ->
     )
 
 
+def margins(ar_invoices: DataFrame, lines: DataFrame, products: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """What each account was billed in each quarter, against the cost of the goods on those invoices.
+
+    Goods cost what their site states, or else ``MAIN_COST``. An invoice without lines, or with any line whose
+    cost is unknown, counts as ``uncosted_revenue`` and stays out of the margin. Credits and returns count.
+    """
+    at_site = (F.when(at_sites([site]), stock.stated(site, "item_cost", products.columns)) for site in sites)
+    line_cost = exact(F.col("cases_sold") * F.coalesce(*at_site, MAIN_COST))
+    item_costs = products.select("product_id", *(name for name in products.columns if name.endswith("_item_cost")))
+    invoice_costs = (
+        salted_lookup(lines.where(F.isnotnull("invoice_id")), item_costs, ["product_id"])
+        .groupBy("invoice_id")
+        .agg(F.when(F.count(line_cost) == F.count("*"), F.sum(line_cost)).alias("cost"))
+    )
+    costed, total = F.isnotnull("cost"), exact("total")
+    revenue, cost = sum_where(costed, total), sum_where(costed, "cost")
+    amounts = {"revenue": revenue, "cost": cost, "margin": revenue - cost, "uncosted_revenue": sum_where(~costed, total)}
+    return (
+        ar_invoices.where(F.col("status").isin(ledgers.OPEN, ledgers.CLOSED))
+        .dropna(subset=["total", "invoice_date"])
+        .join(invoice_costs, "invoice_id", "left")
+        .groupBy("account", quarter_of("invoice_date").alias("quarter"))
+        .agg(
+            F.count("*").alias("invoice_count"),
+            *(F.bround(amount, 4).cast("double").alias(name) for name, amount in amounts.items()),
+        )
+    )
+
+
 def rate_scenarios(settings: Settings, swing: float = 0.12) -> dict[str, float]:
     """The exchange rate in use as ``base``, and the rates ``swing`` below and above it."""
     rate = settings.exchange_rate

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_of, months_from
-from stocktide.functions.numeric import or_zero
+from stocktide.functions.numeric import clip, or_zero
 from stocktide.functions.parsing import evaluated_once, export_date
+from stocktide.functions.periods import month_start
 from stocktide.settings import Settings
 from stocktide.sources.schemas import SALES_HISTORY
 
@@ -142,6 +143,14 @@ def month_matrix(totals: DataFrame, keys: Sequence[str], months: Sequence[date])
     return wide.select(*keys, *(or_zero(str(month)).alias(str(month)[:7]) for month in months))
 
 
+def month_window(totals: DataFrame, keys: Sequence[str], first_month: date, length: int) -> DataFrame:
+    """One row per key with ``length`` months named like m2025_07, between the sums of all ``earlier`` and ``later``."""
+    names = ["earlier", *(f"m{month_start(first_month, offset):%Y_%m}" for offset in range(length)), "later"]
+    slot = clip(months_from(first_month, "month"), -1, length) + 1
+    series = dense_series(totals.withColumnRenamed("cases", "cases_sold"), keys, slot, len(names))
+    return series.selectExpr(*keys, *(f"series[{index}] AS {name}" for index, name in enumerate(names)))
+
+
 def without_gaps(totals: DataFrame, keys: Sequence[str], months: Sequence[date]) -> DataFrame:
     """One row per key and each of ``months``, with 0 ``cases`` where ``totals`` has no row."""
     calendar = F.lit([str(month) for month in months]).cast("array<date>")

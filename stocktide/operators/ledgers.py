@@ -21,6 +21,7 @@ RECEIVABLE = "Accounts Receivable"
 PAYABLE = "Accounts Payable"
 PURCHASE_ORDER = "Purchase Order"
 LEDGERS = (RECEIVABLE, PAYABLE, PURCHASE_ORDER)
+UNDATED = "undated"
 
 
 def is_sample_account(settings: Settings) -> Column:
@@ -152,6 +153,34 @@ def cash_flow_sheet(balances: DataFrame, buckets: Sequence[str]) -> DataFrame:
     return sheet.coalesce(1).sortWithinPartitions(F.array_position(F.lit(list(LEDGERS)), F.col("type")))
 
 
+def account_statements(balances: DataFrame, keys: Sequence[str], heading: Column, headings: Sequence[str]) -> DataFrame:
+    """Lay ``by_account`` out with a column for each of ``headings``. A cell without items is null."""
+    cells = balances.withColumn("heading", heading).groupBy(*keys, "heading").agg(_balance())
+    return cells.groupBy(*keys).pivot("heading", list(headings)).sum("balance")
+
+
+def statement_summary(balances: DataFrame, settings: Settings) -> DataFrame:
+    """All ledgers' statements under the same columns, which reach a month past the horizon and pool the rest."""
+    offsets, bucket = range(-settings.aging_months, settings.horizon + 2), F.col("bucket")
+    months = [f"m{month_start(settings.as_of, offset):%Y_%m}" for offset in offsets]
+    pooled, month = f"months_ago_{settings.aging_months}_plus", F.concat(F.lit("m"), F.translate(bucket, "-", "_"))
+    heading = (
+        F.when(bucket.isNull(), UNDATED)
+        .when(bucket == overdue_label(settings), pooled)
+        .when(month.isin(months), month)
+        .otherwise("later")
+    )
+    return account_statements(balances, ["type", "account"], heading, [pooled, *months, "later", UNDATED])
+
+
+def statement_sheet(balances: DataFrame, settings: Settings) -> DataFrame:
+    """One ledger's statements under just the buckets that it has: the pooled one, the months, then no date."""
+    heading = F.coalesce("bucket", F.lit(UNDATED))
+    found = (name for (name,) in balances.select(heading).distinct().collect())
+    headings = sorted(found, key=lambda name: (name != overdue_label(settings), name == UNDATED, name))
+    return account_statements(balances, ["account"], heading, headings).orderBy("account")
+
+
 def net_position(items: DataFrame, settings: Settings) -> DataFrame:
     """Money due in less money due out for each bucket, and its running sum from the pooled bucket on."""
     columns = {"receivable": RECEIVABLE, "payable": PAYABLE, "purchase_order": PURCHASE_ORDER}

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.dates import midnight, seconds_between
-from stocktide.functions.numeric import at_least_zero, or_zero, ratio, sum_where
+from stocktide.functions.dates import midnight, month_of, seconds_between
+from stocktide.functions.numeric import at_least_zero, exact, or_zero, ratio, round_even, sum_where
 from stocktide.functions.periods import ONE_DAY, Period
 from stocktide.operators import sales
 from stocktide.operators.sales import PLACE
@@ -53,10 +53,13 @@ def _phases_with_orders(levels: DataFrame, lines: DataFrame, totals: Mapping[str
     return phases.join(ordered, [*PLACE, "valid_from"], "left").fillna(0, list(totals))
 
 
+def _seconds_until(last_day: date, start: Column) -> Column:
+    """How long a run lasted from ``start`` to the end of ``last_day``; 0 if it was over before."""
+    return at_least_zero(seconds_between(start, F.least("valid_to", midnight(last_day + ONE_DAY))).cast("double"))
+
+
 def _seconds_within(period: Period) -> Column:
-    """How long a run lasted inside ``period``; 0 if it lies outside."""
-    start, end = F.greatest("valid_from", midnight(period.first)), F.least("valid_to", midnight(period.end))
-    return at_least_zero(seconds_between(start, end).cast("double"))
+    return _seconds_until(period.last, F.greatest("valid_from", midnight(period.first)))
 
 
 def stockout_spells(levels: DataFrame, lines: DataFrame) -> DataFrame:
@@ -73,19 +76,15 @@ def lost_sales(levels: DataFrame, lines: DataFrame, period: Period, as_of: date)
     The usual pace is that of all its time in stock through ``as_of``. What never was in stock has none, and
     so a null ``lost_cases``.
     """
-    is_out, so_far, keyed_in = F.col("is_out"), Period(date.min, as_of), F.col("created_at").cast("date")
-
-    def days(within: Period) -> Column:
-        return _seconds_within(within) / ONE_DAY.total_seconds()
-
-    totals = {name: sum_where(span.holds(keyed_in), "cases_sold") for name, span in (("ever", so_far), ("then", period))}
+    is_out, keyed_in, day = F.col("is_out"), F.col("created_at").cast("date"), ONE_DAY.total_seconds()
+    totals = {"ever": sum_where(keyed_in <= as_of, "cases_sold"), "then": sum_where(period.holds(keyed_in), "cases_sold")}
     shortfall = F.col("ordered_in_stock") / F.col("days_in_stock") * F.col("days_out") - F.col("ordered_while_out")
     return (
         _phases_with_orders(levels, lines, totals)
         .groupBy(*PLACE)
         .agg(
-            sum_where(~is_out, days(so_far)).alias("days_in_stock"),
-            sum_where(is_out, days(period)).alias("days_out"),
+            sum_where(~is_out, _seconds_until(as_of, F.col("valid_from")) / day).alias("days_in_stock"),
+            sum_where(is_out, _seconds_within(period) / day).alias("days_out"),
             sum_where(~is_out, "ever").alias("ordered_in_stock"),
             sum_where(is_out, "then").alias("ordered_while_out"),
         )
@@ -152,3 +151,37 @@ def turnover(levels: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
         .fillna(0.0, ["cases_sold"])
         .withColumn("turns", ratio("cases_sold", "average_on_hand"))
     )
+
+
+def roll_forward(updates: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+    """Account for each month's change of stock: ``opening + received - depleted - lost = closing``.
+
+    From one day with readings to the next, whatever the deliveries in between don't explain was received if
+    it is a rise, and lost if it is a fall. Both sources are first reduced to days, which bounds the windows.
+    """
+    closes = (
+        updates.where(F.isnotnull("on_hand") & (F.col("changed_at") < midnight(as_of + ONE_DAY)))
+        .groupBy(*PLACE, F.col("changed_at").cast("date").alias("day"))
+        .agg(F.max_by("on_hand", F.struct("changed_at", "update_id")).alias("level"))
+    )
+    deliveries = (
+        lines.where(F.col("delivery_date") <= as_of)
+        .groupBy(*PLACE, F.col("delivery_date").alias("day"))
+        .agg(F.sum("cases_sold").alias("cases"))
+    )
+    by_day, gap = Window.partitionBy(*PLACE).orderBy("day"), F.col("level") - F.col("before") + F.col("sales")
+    flows = {"received": at_least_zero(gap), "depleted": F.col("sales"), "lost": at_least_zero(-gap)}
+    return (
+        closes.unionByName(deliveries, allowMissingColumns=True)
+        .withColumn("sold_so_far", or_zero(F.sum(exact("cases")).over(by_day)))
+        .where(F.isnotnull("level"))
+        .withColumn("before", F.lag("level").over(by_day))
+        .withColumn("sales", (F.col("sold_so_far") - F.lag("sold_so_far").over(by_day)).cast("double"))
+        .where(F.isnotnull("before"))
+        .groupBy(*PLACE, month_of("day").alias("month"))
+        .agg(
+            F.min_by("before", "day").alias("opening"),
+            *(round_even(F.sum(flow), 6).alias(name) for name, flow in flows.items()),
+            F.max_by("level", "day").alias("closing"),
+        )
+    )

@@ -1,10 +1,16 @@
 """Jobs about money owed and owing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktide.operators import credit, ledgers
+from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
+from stocktide.sinks import Table, materialize, output_folder
 from stocktide.sources import Extract
+from stocktide.stores.publication import folder_name
 
 LEDGER_TABLES = ("ar_invoices", "ap_invoices", "po_lines")
 
@@ -36,6 +42,27 @@ def ledger_by_account(spark: SparkSession, source_dir: str, settings: Settings =
     return ledgers.by_account(open_items_of(Extract(spark, source_dir), settings), settings)
 
 
+def account_statement_sheet(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Export each ledger as a CSV sheet with a row per account and a column per due month, and return all three."""
+    balances = materialize(ledger_by_account(spark, source_dir, settings))
+    folder = output_folder(spark, output_dir, "account_statements")
+
+    def export(ledger: str) -> None:
+        sheet = ledgers.statement_sheet(balances.where(F.col("type") == ledger), settings)
+        Table(spark, f"{folder}/{folder_name(ledger)}", file_format="csv").replace(sheet)
+
+    concurrently(spark, *(partial(export, ledger) for ledger in ledgers.LEDGERS))
+    return ledgers.statement_summary(balances, settings)
+
+
+def customer_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set what each customer was billed against the cost of the stock they took, quarter by quarter."""
+    extract = Extract(spark, source_dir)
+    return credit.margins(extract.ar_invoices, extract.invoice_lines, extract.products, extract.sites())
+
+
 def net_cash_position(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show money due in less money due out, per month and cumulatively."""
     return ledgers.net_position(open_items_of(Extract(spark, source_dir), settings), settings)

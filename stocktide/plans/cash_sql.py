@@ -1,6 +1,6 @@
 """What the jobs of ``cash`` return, in DuckDB's SQL."""
 
-from stocktide.plans.shared_sql import AP, AR, PO, cents, rounded
+from stocktide.plans.shared_sql import AP, AR, LINES, PO, PRODUCTS, SITE_STOCK, cents, month_columns, rounded
 
 IS_OPEN_RECEIVABLE = """status = 'O' AND due_date IS NOT NULL AND external_id ILIKE 'FQZ%'
     AND (dba IS NULL OR dba NOT ILIKE '%sample%') AND balance IS DISTINCT FROM 0"""
@@ -40,6 +40,34 @@ SELECT type, account, {ACCOUNT_BUCKET} AS bucket, {cents("balance")}::DOUBLE AS
 FROM {OPEN_ITEMS} WHERE account IS NOT NULL GROUP BY 1, 2, 3
 """
 
+_STATEMENT_COLUMNS = {
+    "months_ago_3_plus": "due_date < DATE '2025-07-01'",
+    **month_columns("due_date", 2025, 7, count=11),
+    "later": "due_date >= DATE '2026-06-01'",
+    "undated": "due_date IS NULL",
+}
+_STATEMENT_CELLS = ", ".join(
+    f"if(bool_or({due}), {cents('balance', due)}, NULL)::DOUBLE AS {name}" for name, due in _STATEMENT_COLUMNS.items()
+)
+
+ACCOUNT_STATEMENT_SHEET = f"""
+SELECT type, account, {_STATEMENT_CELLS} FROM {OPEN_ITEMS} WHERE account IS NOT NULL GROUP BY 1, 2
+"""
+
+CUSTOMER_MARGIN = f"""
+WITH costs AS (
+    SELECT invoice_id, l.cases_sold * coalesce(s.item_cost, p.nj_item_cost) AS line_cost
+    FROM {LINES} l LEFT JOIN {SITE_STOCK} s USING (product_id, warehouse) LEFT JOIN {PRODUCTS} p USING (product_id)
+), costed AS (
+    SELECT invoice_id, sum(line_cost) AS goods FROM costs GROUP BY 1 HAVING bool_and(line_cost IS NOT NULL)
+)
+SELECT account, date_trunc('quarter', invoice_date)::DATE AS quarter, count(*) AS invoice_count,
+       round(sum(if(goods IS NULL, 0, total)), 4) AS revenue, round(coalesce(sum(goods), 0), 4) AS cost,
+       round(coalesce(sum(total - goods), 0), 4) AS margin, round(sum(if(goods IS NULL, total, 0)), 4) AS uncosted_revenue
+FROM {AR} LEFT JOIN costed USING (invoice_id)
+WHERE status IN ('O', 'C') AND total IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1, 2
+"""
+
 NET_CASH_POSITION = f"""
 SELECT bucket, receivable::DOUBLE AS receivable, payable::DOUBLE AS payable,
        purchase_order::DOUBLE AS purchase_order, net::DOUBLE AS net,

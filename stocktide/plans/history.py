@@ -1,17 +1,20 @@
 """Jobs about the long sales history, by product family and size."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.functions.periods import full_weeks_before, month_start
 from stocktide.operators import backtests, history, networks, trends
 from stocktide.operators.history import SERIES
+from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import Table, materialize, output_folder
 from stocktide.sources import Extract, exports
-from stocktide.sources.sites import at_sites
+from stocktide.sources.sites import Site, at_sites
 from stocktide.stores.history import CLEAN_HISTORY, CleanHistory
+from stocktide.stores.publication import folder_name
 
 
 def past_sales(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
@@ -45,6 +48,23 @@ def monthly_history_matrix(
     return export.read()
 
 
+def monthly_history_matrix_by_warehouse(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Export each site's history as a CSV sheet with a column per month, and return the recent months of all."""
+    keys, sites = (*SERIES, "warehouse"), Extract(spark, source_dir).sites()
+    totals = _monthly_totals(spark, source_dir, settings, keys)
+    matrix = history.month_matrix(totals, keys, history.months_in(totals))
+    folder = output_folder(spark, output_dir, "site_history_matrices")
+
+    def export(site: Site) -> None:
+        sheet = matrix.where(at_sites([site])).orderBy(*SERIES)
+        Table(spark, f"{folder}/{folder_name(site.label)}", file_format="csv").replace(sheet)
+
+    concurrently(spark, *(partial(export, site) for site in sites))
+    return history.month_window(totals.where(at_sites(sites)), keys, settings.history.first, settings.history_months + 1)
+
+
 def weekly_sales(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales by ISO week, against the week before and a four-week average."""
     return trends.weekly(past_sales(spark, source_dir, settings))

@@ -1,7 +1,7 @@
 """What the jobs of ``history`` return, in DuckDB's SQL."""
 
 from stocktide.plans.loads_sql import HISTORY_CSV_LOAD
-from stocktide.plans.shared_sql import AR, DATED_HISTORY, PAST_SALES, RAW_HISTORY, export_date, rounded
+from stocktide.plans.shared_sql import AR, DATED_HISTORY, PAST_SALES, RAW_HISTORY, export_date, month_columns, rounded
 
 _EVERY_MONTH = f"(SELECT list(DISTINCT month) FROM {PAST_SALES})"
 _THREE_YEARS = f"(FROM {PAST_SALES} WHERE delivery_date BETWEEN DATE '2022-10-01' AND DATE '2025-09-30')"
@@ -26,6 +26,18 @@ LEFT JOIN {PAST_SALES} USING (product_family, size, warehouse, month)
 GROUP BY ALL
 """
 
+_MATRIX_COLUMNS = {
+    "earlier": "month < DATE '2022-10-01'",
+    **month_columns("month", 2022, 10, count=37),
+    "later": "month > DATE '2025-10-01'",
+}
+
+MONTHLY_HISTORY_MATRIX_BY_WAREHOUSE = f"""
+SELECT product_family, size, warehouse,
+       {", ".join(f"sum(if({within}, cases_sold, 0)) AS {name}" for name, within in _MATRIX_COLUMNS.items())}
+FROM {PAST_SALES} JOIN warehouses USING (warehouse) GROUP BY 1, 2, 3
+"""
+
 WEEKLY_SALES = f"""
 WITH weeks AS (
     SELECT product_family, size, date_trunc('week', delivery_date)::DATE AS week_start, sum(cases_sold) AS cases

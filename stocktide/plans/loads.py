@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.dates import midnight
 from stocktide.functions.periods import ONE_DAY
-from stocktide.operators import history, stock
+from stocktide.operators import history, repair, stock
 from stocktide.session import concurrently
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import Table, materialize, output_folder
@@ -41,6 +41,13 @@ def history_clean(
     return history.with_calendar(store.sales()).drop("sample")
 
 
+def history_repair(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the history with its misspelled and missing values recovered, and say what became of each row."""
+    extract, table = Extract(spark, source_dir), Table(spark, output_folder(spark, output_dir, "repaired_history"))
+    table.replace(repair.repaired(extract.sales_history, extract.products))
+    return table.read()
+
+
 def history_restate(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs of ``loads`` return, in DuckDB's SQL."""
 
-from stocktide.plans.shared_sql import LINES, PAST_SALES, PRODUCTS, READINGS, export_date, table
+from stocktide.plans.shared_sql import LINES, PAST_SALES, PRODUCTS, RAW_HISTORY, READINGS, export_date, table
 
 _CSV_FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
 _DECIMAL = r"-?(\d+\.?\d*|\.\d+)"
@@ -57,6 +57,36 @@ SELECT invoice_id, account, product_family, size, warehouse, delivery_date, case
 FROM {PAST_SALES}
 """
 
+_HISTORY_COLUMNS = 'invoice_id, account, product_family, size, warehouse, delivery_date, cases_sold, "sample"'
+
+
+def _of_invoice(column: str) -> str:
+    only = f"if(count(DISTINCT {column}) OVER invoice = 1 AND invoice_id IS NOT NULL, max({column}) OVER invoice, NULL)"
+    return f"coalesce({column}, {only}) AS {column}"
+
+
+HISTORY_REPAIR = f"""
+WITH dated AS (
+    SELECT * REPLACE ({export_date("delivery_date")} AS delivery_date) FROM {RAW_HISTORY}
+), spelled AS (
+    SELECT * REPLACE (upper(trim(warehouse, ' ')) AS warehouse, upper(trim("sample", ' ')) AS "sample", coalesce((
+        SELECT if(count(DISTINCT p.product_family) = 1, max(p.product_family), NULL) FROM products p
+        WHERE lower(trim(p.product_family, ' ')) = lower(trim(dated.product_family, ' '))
+    ), product_family) AS product_family), dated AS as_read
+    FROM dated
+), filled AS (
+    SELECT * REPLACE ({_of_invoice("account")}, {_of_invoice("warehouse")}, {_of_invoice("delivery_date")}, coalesce(size, (
+        SELECT if(count(DISTINCT p.size) = 1, max(p.size), NULL) FROM {PRODUCTS} p
+        WHERE p.product_family = spelled.product_family
+    )) AS size)
+    FROM spelled WINDOW invoice AS (PARTITION BY invoice_id)
+)
+SELECT {_HISTORY_COLUMNS},
+       CASE WHEN {_HISTORY_COLUMNS.replace(",", " IS NULL OR")} IS NULL THEN 'incomplete'
+            WHEN struct_pack({_HISTORY_COLUMNS}) IS DISTINCT FROM as_read THEN 'repaired' ELSE 'intact' END AS status
+FROM filled
+"""
+
 HISTORY_RESTATE = f"""
 SELECT product_family, size, warehouse, month, sum(cases_sold) AS cases, count(*) AS row_count
 FROM (

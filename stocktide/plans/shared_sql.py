@@ -34,6 +34,12 @@ def cases_between(first: str, last: str) -> str:
     return f"coalesce(sum(cases_sold) FILTER (delivery_date BETWEEN DATE '{first}' AND DATE '{last}'), 0)"
 
 
+def month_columns(day: str, year: int, month: int, count: int) -> dict[str, str]:
+    """For ``count`` months from the given one: a column name such as m2025_07, and whether ``day`` lies in it."""
+    names = (f"m{year + index // 12}_{index % 12 + 1:02}" for index in range(month - 1, month - 1 + count))
+    return {name: f"strftime({day}, 'm%Y_%m') = '{name}'" for name in names}
+
+
 def export_date(text: str) -> str:
     """A real M/d/yyyy or yyyy-MM-dd date, or null."""
     return rf"""CASE

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import midnight, month_name
-from stocktide.functions.periods import ONE_DAY, quarter
-from stocktide.operators import history, levels, outlook, planning, stock, terms
+from stocktide.functions.periods import ONE_DAY, full_weeks_before, quarter
+from stocktide.operators import history, levels, outlook, planning, replay, stock, terms
 from stocktide.settings import DEFAULTS, Settings
 from stocktide.sinks import output_folder
 from stocktide.sources import Extract
@@ -121,6 +121,18 @@ def safety_stock(spark: SparkSession, source_dir: str, settings: Settings = DEFA
     return planning.safety_stock(extract.products, extract.invoice_lines, extract.sites(), settings.as_of)
 
 
+def reorder_policy_replay(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay the last 26 weeks of demand against reorder points set from the 26 weeks before them."""
+    extract, weeks = Extract(spark, source_dir), full_weeks_before(settings.as_of, 26)
+    return replay.reorder_replay(extract.products, extract.sold_lines, extract.sites(), weeks)
+
+
+def stock_roll_forward(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Account for each month's change in stock at a site by sales, inferred receipts and unexplained losses."""
+    extract = Extract(spark, source_dir)
+    return levels.roll_forward(extract.stock_updates, extract.invoice_lines, settings.as_of)
+
+
 def stock_level_history(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

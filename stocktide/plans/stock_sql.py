@@ -201,6 +201,52 @@ FROM weeks JOIN {SITE_STOCK} USING (product_id, warehouse)
 WHERE is_active GROUP BY product_id, warehouse, available
 """
 
+_EARLIER_SAFETY_STOCK = SAFETY_STOCK.replace("2025-04-14", "2024-10-14").replace("2025-10-12", "2025-04-13")
+
+REORDER_POLICY_REPLAY = f"""
+WITH RECURSIVE daily AS MATERIALIZED (
+    SELECT product_id, warehouse, (delivery_date - DATE '2025-04-13')::INT AS n, sum(cases_sold) AS cases
+    FROM {PLACED_SALES} GROUP BY ALL
+), days AS (
+    SELECT product_id, warehouse, ceil(round(reorder_point, 6))::BIGINT AS reorder_level,
+           ceil(round(reorder_point + 4 * weekly_mean, 6))::BIGINT AS top_level, 0 AS n, 0e0 AS wanted, 0e0 AS short,
+           top_level::DOUBLE AS stock, [0e0 FOR day IN range(28)] AS orders
+    FROM ({_EARLIER_SAFETY_STOCK})
+    UNION ALL
+    SELECT product_id, warehouse, reorder_level, top_level, n + 1, asked, greatest(asked - supply, 0), rest,
+           orders[2:] || [if(covered <= reorder_level, top_level - covered, 0)]
+    FROM (
+        SELECT d.*, coalesce(cases, 0) AS asked, stock + orders[1] AS supply, greatest(supply - asked, 0) AS rest,
+               rest + list_sum(orders[2:]) AS covered
+        FROM days d LEFT JOIN daily s ON s.product_id = d.product_id AND s.warehouse = d.warehouse AND s.n = d.n + 1
+        WHERE d.n < 182
+    )
+)
+SELECT product_id, warehouse, reorder_level, top_level, sum(wanted) AS demand, sum(short) AS lost,
+       count(*) FILTER (orders[28] > 0)::INT AS order_count, count(*) FILTER (short > 0)::INT AS short_days,
+       avg(stock) AS average_stock, (demand - lost) / nullif(demand, 0) AS fill_rate
+FROM days WHERE n > 0 GROUP BY 1, 2, 3, 4
+"""
+
+STOCK_ROLL_FORWARD = f"""
+WITH steps AS (
+    SELECT *, lag(day) OVER timeline AS since, lag(level) OVER timeline AS earlier FROM (
+        SELECT product_id, warehouse, changed_at::DATE AS day, arg_max(on_hand, changed_at) AS level
+        FROM {READINGS} WHERE changed_at < TIMESTAMP '2025-10-18' GROUP BY ALL
+    ) WINDOW timeline AS (PARTITION BY product_id, warehouse ORDER BY day) QUALIFY since IS NOT NULL
+), explained AS (
+    SELECT *, (
+        SELECT coalesce(sum(cases_sold), 0) FROM {LINES} l
+        WHERE l.product_id = s.product_id AND l.warehouse = s.warehouse AND delivery_date BETWEEN since + 1 AND day
+    ) AS sales
+    FROM steps s
+)
+SELECT product_id, warehouse, date_trunc('month', day)::DATE AS month, arg_min(earlier, day) AS opening,
+       round(sum(greatest(level - earlier + sales, 0)), 6) AS received, round(sum(sales), 6) AS depleted,
+       round(sum(greatest(earlier - level - sales, 0)), 6) AS lost, arg_max(level, day) AS closing
+FROM explained GROUP BY 1, 2, 3
+"""
+
 
 def _runs(value: str) -> str:
     """The unbroken runs of readings in which ``value`` stays the same."""

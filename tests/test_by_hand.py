@@ -78,9 +78,35 @@ case(
     products=[{}, {"description": "Ridge Red"}, {"product_code": "P3"}, {"product_code": ""}, {"product_code": ""}],
     invoice_lines=[{"product_id": 3, "item_name": " RIDGE RED"}],
 )
+case(
+    "history_repair",
+    [
+        (1, "C1", *RIDGE, "SBC1", day("2025-09-01"), 1, "N", "intact"),
+        (1, "C1", *RIDGE, "SBC1", day("2025-09-01"), 2, "N", "repaired"),
+        (1, "C1", *RIDGE, "SBC1", day("2025-09-01"), 3, "N", "repaired"),
+        (None, None, "vale ", 750, "SBC1", None, 4, "N", "incomplete"),
+    ],
+    products=[{}, {"product_family": "Vale"}, {"product_family": "VALE"}],
+    sales_history=[
+        *sold({"9/1/2025": 1}, invoice_id=1),
+        *sold({"TBD": 2}, invoice_id=1, account=None, warehouse=None, product_family=" RIDGE", size=None),
+        *sold({"2025-09-01": 3}, invoice_id=1, warehouse="sbc1 ", sample="n"),
+        *sold({"2/30/2025": 4}, invoice_id=None, account=None, product_family="vale "),
+    ],
+)
 
 # Cash and purchasing
 
+case(
+    "customer_margin",
+    [("C1", day("2025-07-01"), 3, 100, 2 * 10 + 3 * 12 - 10, 54, 25)],
+    products=[{"nj_item_cost": 10, "ca_item_cost": 12}],
+    ar_invoices=[{"invoice_date": "2025-09-30", "total": total} for total in (100, 30, -5)],
+    invoice_lines=[
+        *({"invoice_id": 1, "warehouse": site, "cases_sold": cases} for site, cases in [("ILL1", 2), ("CAW1", 3), (None, -1)]),
+        *({"invoice_id": 2, "product_id": product} for product in (1, 99)),
+    ],
+)
 case(
     "days_sales_outstanding",
     [(day("2025-08-01"), 400, 0, 400, 100, 31), (day("2025-09-01"), 600, 100, 900, 300, 45)],
@@ -193,6 +219,22 @@ case(
     stock_updates=read({"2025-05-01": 50, "2025-05-31": 0}),
     invoice_lines=keyed({"2025-05-10": 60, "2025-06-10": 9, "2025-07-10": 4}),
 )
+case(
+    "stock_roll_forward",
+    [(*NJ, day("2025-05-01"), 10, 15, 4, 1, 20)],
+    stock_updates=read({"2025-04-30T08:00": 99, "2025-04-30T18:00": 10, "2025-05-02": 6, "2025-05-09": 20}),
+    invoice_lines=sold({"2025-04-30": 50, "2025-05-02": 3, "2025-05-03": 2, "2025-05-09": -1}),
+)
+# A steady case a week gives the levels 4 and 8. The first day's sale empties the shelf for 28 days.
+case(
+    "reorder_policy_replay",
+    [(*NJ, 4, 8, 11, 3, 1, 2, 8 * (182 - 28) / 182, 8 / 11)],
+    products=[{}],
+    invoice_lines=[
+        *sold({day("2024-10-14") + timedelta(weeks=week): 1 for week in range(26)}),
+        *sold({"2025-04-14": 10, "2025-05-11": 1}),
+    ],
+)
 
 # Recent sales
 

@@ -10,8 +10,10 @@ import pytest
 
 from stocktide import DEFAULTS
 from stocktide.plans import reports, reports_sql
-from stocktide.plans.history import monthly_history_matrix
-from stocktide.plans.history_sql import MONTHLY_HISTORY
+from stocktide.plans.cash import account_statement_sheet
+from stocktide.plans.cash_sql import LEDGER_BY_ACCOUNT
+from stocktide.plans.history import monthly_history_matrix, monthly_history_matrix_by_warehouse
+from stocktide.plans.history_sql import MONTHLY_HISTORY, MONTHLY_HISTORY_BY_WAREHOUSE
 from stocktide.plans.loads_sql import on_current_tables
 from stocktide.plans.sales import sales_windows
 from stocktide.plans.shared_sql import PAST_SALES
@@ -215,3 +217,30 @@ def test_the_history_matrix_is_the_monthly_history_with_a_column_per_month(spark
     cells = [(*row[:2], date.fromisoformat(f"{month}-01"), row[month]) for row in matrix.collect() for month in months]
     assert months == sorted(months)
     assert_same_rows(cells, sql_rows(folder, MONTHLY_HISTORY))
+
+
+def filled_cells(sheet, keys):
+    """The keys, heading and value of every cell of a sheet that isn't empty."""
+    rows = sheet.collect()
+    return [(*row[:keys], name, row[name]) for row in rows for name in sheet.columns[keys:] if row[name] is not None]
+
+
+def test_every_site_gets_a_matrix_of_its_monthly_history_even_an_empty_one(spark, source, tmp_path):
+    folder = source(sales_history=[row for row in awkward_tables()["sales_history"] if row["warehouse"] != "VAW1"])
+    monthly_history_matrix_by_warehouse(spark, folder, DEFAULTS, str(tmp_path))
+    paths = sorted((tmp_path / "site_history_matrices").iterdir())
+    sheets = [Table(spark, str(path), file_format="csv").read() for path in paths]
+    assert [path.name for path in paths] == ["ca", "il", "nj", "va"]
+    assert all(sheet.columns[3:] == sorted(sheets[0].columns[3:]) for sheet in sheets)
+    expected = [(*key, f"{month:%Y-%m}", cases) for *key, month, cases in sql_rows(folder, MONTHLY_HISTORY_BY_WAREHOUSE)]
+    assert_same_rows((cell for sheet in sheets for cell in filled_cells(sheet, 3)), expected)
+
+
+def test_each_ledger_gets_a_statement_sheet_with_just_its_own_buckets(spark, awkward_dir, tmp_path):
+    account_statement_sheet(spark, awkward_dir, DEFAULTS, str(tmp_path))
+    for name in ("accounts_receivable", "accounts_payable", "purchase_order"):
+        sheet = Table(spark, f"{tmp_path}/account_statements/{name}", file_format="csv").read()
+        own = f"FROM ({LEDGER_BY_ACCOUNT}) SELECT account, coalesce(bucket, 'undated'), balance WHERE type ILIKE '{name}'"
+        expected = sql_rows(awkward_dir, own)
+        assert_same_rows(filled_cells(sheet, 1), expected)
+        assert sheet.columns == ["account", "3+ Months Ago", *sorted({row[1] for row in expected} - {"3+ Months Ago"})]
