@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     for name, job in catalog.jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:36} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _refresh(arguments: argparse.Namespace) -> None:

@@ -141,11 +141,12 @@ def _overall(past: DataFrame, ages: int) -> tuple[Column, float]:
 
 
 def _similar_launches(past: DataFrame, overall_curve: Column, typical_level: float) -> DataFrame:
-    """The ``curve`` and ``usual_level`` of each country and size, drawn toward those of all where they rest on little."""
+    """The ``curve`` and ``usual_level`` of each country and size, drawn toward the overall ones if data is thin."""
     prior = CURVE_PRIOR_CASES * F.get(overall_curve, "age")
     factor = (F.col("sold") + prior) / (F.col("if_level") + CURVE_PRIOR_CASES)
     curve = F.transform(overall_curve, lambda overall, age: F.coalesce(F.try_element_at("by_age", age), overall))
-    level = (F.col("levels") + LEVEL_PRIOR_LAUNCHES * typical_level) / (F.col("similar_launches") + LEVEL_PRIOR_LAUNCHES)
+    launches = F.col("similar_launches") + LEVEL_PRIOR_LAUNCHES
+    level = (F.col("levels") + LEVEL_PRIOR_LAUNCHES * typical_level) / launches
     return (
         past.groupBy(*SIMILAR)
         .agg(

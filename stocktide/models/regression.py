@@ -66,7 +66,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
 def _fit_weighted(examples: DataFrame, prior: LinearModel, label: str, weight: Column) -> LinearModel:
     features = list(prior.weights)
     step = _newton_step(examples, features, weight * (F.col(label) - prior.score()), weight, np.zeros(len(features)))
-    return LinearModel({name: prior.weights[name] + move for name, move in zip(features, step.tolist())}, prior.intercept)
+    weights = {name: prior.weights[name] + move for name, move in zip(features, step.tolist())}
+    return LinearModel(weights, prior.intercept)
 
 
 def _newton_step(

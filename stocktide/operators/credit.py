@@ -88,7 +88,8 @@ def margins(ar_invoices: DataFrame, lines: DataFrame, products: DataFrame, sites
     )
     costed, total = F.isnotnull("cost"), exact("total")
     revenue, cost = sum_where(costed, total), sum_where(costed, "cost")
-    amounts = {"revenue": revenue, "cost": cost, "margin": revenue - cost, "uncosted_revenue": sum_where(~costed, total)}
+    uncosted = sum_where(~costed, total)
+    amounts = {"revenue": revenue, "cost": cost, "margin": revenue - cost, "uncosted_revenue": uncosted}
     return (
         ar_invoices.where(F.col("status").isin(ledgers.OPEN, ledgers.CLOSED))
         .dropna(subset=["total", "invoice_date"])

@@ -77,7 +77,8 @@ def lost_sales(levels: DataFrame, lines: DataFrame, period: Period, as_of: date)
     so a null ``lost_cases``.
     """
     is_out, keyed_in, day = F.col("is_out"), F.col("created_at").cast("date"), ONE_DAY.total_seconds()
-    totals = {"ever": sum_where(keyed_in <= as_of, "cases_sold"), "then": sum_where(period.holds(keyed_in), "cases_sold")}
+    counted = {"ever": keyed_in <= as_of, "then": period.holds(keyed_in)}
+    totals = {name: sum_where(condition, "cases_sold") for name, condition in counted.items()}
     shortfall = F.col("ordered_in_stock") / F.col("days_in_stock") * F.col("days_out") - F.col("ordered_while_out")
     return (
         _phases_with_orders(levels, lines, totals)

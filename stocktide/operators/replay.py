@@ -42,7 +42,7 @@ def reorder_replay(
         .groupBy(*PLACE)
         .agg(F.map_from_entries(F.collect_list(F.struct("day", round_even("cases", _DIGITS)))).alias("by_day"))
     )
-    days = F.transform(F.sequence(F.lit(0), F.lit(period.length - 1)), lambda day: or_zero(F.try_element_at("by_day", day)))
+    days = F.transform(F.lit(list(range(period.length))), lambda day: or_zero(F.try_element_at("by_day", day)))
     top, none = F.col("top_level").cast("double"), F.lit(0.0)
     start = _state(top, top, F.array_repeat(none, 7 * lead_weeks), none, F.lit(0), F.lit(0), none)
     return (

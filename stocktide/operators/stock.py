@@ -98,7 +98,8 @@ def with_readings(products: DataFrame, extracted: DataFrame, updates: DataFrame,
         total = stock_column(COMPANY, measure)
         totals[total] = F.coalesce(F.col("extracted" if measure == "on_hand" else total) + moved, total)
     newest = latest(updates.where(at_sites(sites) & F.isnotnull("on_hand")), PLACE, ["changed_at", "update_id"])
-    newest = newest.join(extracted.select("product_id", F.col("total_on_hand").alias("extracted")), "product_id", "left")
+    extracted_totals = extracted.select("product_id", F.col("total_on_hand").alias("extracted"))
+    newest = newest.join(extracted_totals, "product_id", "left")
     by_product = newest.groupBy("product_id").agg(F.max("extracted").alias("extracted"), *read)
     return products.join(by_product, "product_id", "left").withColumns({**changed, **totals}).select(*columns)
 

@@ -149,7 +149,8 @@ def order_dates(ar_invoices: DataFrame, *deliveries: DataFrame) -> DataFrame:
     stands = ~F.col("status").eqNullSafe(VOID) & ~(F.col("total") <= 0).eqNullSafe(True)
     sold = (F.col("cases_sold") > 0) & ~F.upper(F.trim("sample")).eqNullSafe("Y")
     invoiced = ar_invoices.where(stands).select("account", F.col("invoice_date").alias("order_date"))
-    return reduce(DataFrame.union, (rows.where(sold).select("account", "delivery_date") for rows in deliveries), invoiced)
+    delivered = (rows.where(sold).select("account", "delivery_date") for rows in deliveries)
+    return reduce(DataFrame.union, delivered, invoiced)
 
 
 def lapsed_accounts(

@@ -63,7 +63,8 @@ WITH costs AS (
 )
 SELECT account, date_trunc('quarter', invoice_date)::DATE AS quarter, count(*) AS invoice_count,
        round(sum(if(goods IS NULL, 0, total)), 4) AS revenue, round(coalesce(sum(goods), 0), 4) AS cost,
-       round(coalesce(sum(total - goods), 0), 4) AS margin, round(sum(if(goods IS NULL, total, 0)), 4) AS uncosted_revenue
+       round(coalesce(sum(total - goods), 0), 4) AS margin,
+       round(sum(if(goods IS NULL, total, 0)), 4) AS uncosted_revenue
 FROM {AR} LEFT JOIN costed USING (invoice_id)
 WHERE status IN ('O', 'C') AND total IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1, 2
 """

@@ -62,7 +62,8 @@ def monthly_history_matrix_by_warehouse(
         Table(spark, f"{folder}/{folder_name(site.label)}", file_format="csv").replace(sheet)
 
     concurrently(spark, *(partial(export, site) for site in sites))
-    return history.month_window(totals.where(at_sites(sites)), keys, settings.history.first, settings.history_months + 1)
+    managed = totals.where(at_sites(sites))
+    return history.month_window(managed, keys, settings.history.first, settings.history_months + 1)
 
 
 def weekly_sales(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -133,7 +133,7 @@ WITH habits AS (
 )
 SELECT account, order_days, cases, last_order, usual_gap_days, (DATE '2025-10-17' - last_order)::INT AS silent_days
 FROM habits
-JOIN (SELECT account, max(day) AS last_order FROM orders WHERE day <= DATE '2025-10-17' GROUP BY account) USING (account)
+JOIN (SELECT account, max(day) AS last_order FROM orders WHERE day <= DATE '2025-10-17' GROUP BY 1) USING (account)
 WHERE order_days >= 5 AND silent_days > 30 AND silent_days > 3 * usual_gap_days
 """
 

@@ -75,7 +75,7 @@ WITH dated AS (
     ), product_family) AS product_family), dated AS as_read
     FROM dated
 ), filled AS (
-    SELECT * REPLACE ({_of_invoice("account")}, {_of_invoice("warehouse")}, {_of_invoice("delivery_date")}, coalesce(size, (
+    SELECT * REPLACE ({", ".join(map(_of_invoice, ["account", "warehouse", "delivery_date"]))}, coalesce(size, (
         SELECT if(count(DISTINCT p.size) = 1, max(p.size), NULL) FROM {PRODUCTS} p
         WHERE p.product_family = spelled.product_family
     )) AS size)

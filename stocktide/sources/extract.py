@@ -145,7 +145,8 @@ class Extract:
 
 
 def _with_our_names(name: str, stored: DataFrame) -> DataFrame:
-    rows = stored.select(F.inline("records")) if dict(stored.dtypes).get("records", "").startswith("array<struct") else stored
+    is_answers = dict(stored.dtypes).get("records", "").startswith("array<struct")
+    rows = stored.select(F.inline("records")) if is_answers else stored
     return rows.withColumnsRenamed(dict(CRM_FIELDS.get(name, {})))
 
 

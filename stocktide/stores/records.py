@@ -52,7 +52,8 @@ class RecordTable:
         if self._settled.exists():
             self.settle()
             changed = self._settled.read().where(F.isnotnull(self._version[0]))
-            records = self._among(records, changed, "anti").unionByName(carried_over(changed) if carried_over else changed)
+            changed = carried_over(changed) if carried_over else changed
+            records = self._among(records, changed, "anti").unionByName(changed)
         self._settled.replace(records, extract=extract)
 
     def replace(self, records: DataFrame, **notes: Any) -> None:

@@ -114,7 +114,8 @@ class SurgeAlerts(_LineMonitor):
         self._as_of = as_of
         schema = f"""{_PLACE_SCHEMA}, month date, days array<struct<delivery_date:date, cases:double>>,
             alerts array<struct<alert_date:date, alert:string, t7:double, t30:double>>, batch bigint"""
-        self.months = RecordTable(spark, f"{folder}/months", _MONTH, ["batch"], schema, partition_by=product_range("month"))
+        partition = product_range("month")
+        self.months = RecordTable(spark, f"{folder}/months", _MONTH, ["batch"], schema, partition_by=partition)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store anew just the months of each product that its new sales can affect."""

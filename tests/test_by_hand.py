@@ -103,7 +103,9 @@ case(
     products=[{"nj_item_cost": 10, "ca_item_cost": 12}],
     ar_invoices=[{"invoice_date": "2025-09-30", "total": total} for total in (100, 30, -5)],
     invoice_lines=[
-        *({"invoice_id": 1, "warehouse": site, "cases_sold": cases} for site, cases in [("ILL1", 2), ("CAW1", 3), (None, -1)]),
+        {"invoice_id": 1, "warehouse": "ILL1", "cases_sold": 2},
+        {"invoice_id": 1, "warehouse": "CAW1", "cases_sold": 3},
+        {"invoice_id": 1, "warehouse": None, "cases_sold": -1},
         *({"invoice_id": 2, "product_id": product} for product in (1, 99)),
     ],
 )
@@ -242,7 +244,10 @@ case(
     "growth_decline_flags",
     [("P1", "SBC1", 7, 60, 90, 1, -0.5, "growth", "decline")],
     products=[{}],
-    invoice_lines=sold({"2025-09-16": 30, "2025-09-17": 53, "2025-10-10": 7}) + sold({"2025-10-10": 49}, warehouse="CAW1"),
+    invoice_lines=[
+        *sold({"2025-09-16": 30, "2025-09-17": 53, "2025-10-10": 7}),
+        *sold({"2025-10-10": 49}, warehouse="CAW1"),
+    ],
 )
 case(
     "top_sellers_by_warehouse",
@@ -252,9 +257,15 @@ case(
 )
 case(
     "run_rate_backtest",
-    [(day("2025-02-01"), *row) for row in [(7, 1, 12, 12, 0), (14, 1, 12, 6, 6), (21, 1, 12, 16, 4), (28, 1, 12, 12, 0)]],
+    [
+        (day("2025-02-01"), day_of_month, 1, 12, estimate, error)
+        for day_of_month, estimate, error in [(7, 12, 0), (14, 6, 6), (21, 16, 4), (28, 12, 0)]
+    ],
     products=[{}],
-    invoice_lines=sold({"2025-02-25": 3}, created_at="2025-02-07T23:00") + sold({"2025-02-02": 9}, created_at="2025-02-15"),
+    invoice_lines=[
+        *sold({"2025-02-25": 3}, created_at="2025-02-07T23:00"),
+        *sold({"2025-02-02": 9}, created_at="2025-02-15"),
+    ],
 )
 case(
     "intermittent_demand_forecast",
@@ -319,7 +330,7 @@ case(
     "sales_anomalies",
     [("Ridge", day("2024-09-30"), 17, 11, 1, 6)],
     sales_history=sold(
-        {day("2024-09-30") + timedelta(weeks=week): cases for week, cases in enumerate([17, 16] + [12] * 24 + [10] * 26)}
+        {day("2024-09-30") + timedelta(weeks=n): cases for n, cases in enumerate([17, 16] + [12] * 24 + [10] * 26)}
     ),
 )
 case(

@@ -24,7 +24,8 @@ def line(line_id, product_id, day):
 
 
 def reading(update_id, product_id, day):
-    return {"update_id": update_id, "product_id": product_id, "changed_at": f"{day}T0{update_id % 7}:00", "on_hand": update_id}
+    instant = f"{day}T0{update_id % 7}:00"
+    return {"update_id": update_id, "product_id": product_id, "changed_at": instant, "on_hand": update_id}
 
 
 def answer(kind, **fields):
@@ -46,7 +47,11 @@ def months_of_first_products(*months):
 # For each job: the table that gets one more row, and the partitions that may then be read and written.
 TOUCHED = {
     monitors.stream_daily_sales: ("invoice_lines", set(), {"2025-09-01"}),
-    monitors.stream_surge_alerts: ("invoice_lines", months_of_first_products(7, 8, 9, 10, 11), months_of_first_products(9, 10, 11)),
+    monitors.stream_surge_alerts: (
+        "invoice_lines",
+        months_of_first_products(7, 8, 9, 10, 11),
+        months_of_first_products(9, 10, 11),
+    ),
     monitors.stream_selling_spells: ("invoice_lines", {"0"}, {"0"}),
     monitors.stream_unposted_deliveries: ("stock_updates", months_of_first_products(9), months_of_first_products(9)),
     monitors.stream_feed_health: ("stock_updates", {"0", "2025-09-01"}, {"0", "2025-09-01"}),
@@ -91,7 +96,8 @@ def test_one_more_row_touches_only_its_own_partitions(spark, source, tmp_path, m
 
 
 def test_only_the_partition_that_has_gathered_many_batches_is_folded(spark, tmp_path):
-    records, settled = RecordTable(spark, str(tmp_path), ["key"], ["version"], max_recent_batches=1), Table(spark, f"{tmp_path}/settled")
+    records = RecordTable(spark, str(tmp_path), ["key"], ["version"], max_recent_batches=1)
+    settled = Table(spark, f"{tmp_path}/settled")
     records.start_from(columns(spark, key=[1, FAR], version=[0, 0]))
     first, far = settled.folders()
     records.upsert(columns(spark, key=[1, FAR], version=[1, 1]))
@@ -102,7 +108,8 @@ def test_only_the_partition_that_has_gathered_many_batches_is_folded(spark, tmp_
 
 def test_a_file_that_lands_late_with_older_stamps_is_merged_too(spark, source, tmp_path):
     def level(day, on_hand):
-        return {"update_id": day, "changed_at": f"2025-05-0{day}", "published_at": f"2025-05-0{day}", "on_hand": on_hand}
+        instant = f"2025-05-0{day}"
+        return {"update_id": day, "changed_at": instant, "published_at": instant, "on_hand": on_hand}
 
     folder = source(stock_updates=[level(1, 5), level(3, 5)])
     stock.stock_level_history(spark, folder, DEFAULTS, str(tmp_path))
@@ -115,7 +122,8 @@ def test_another_batch_of_the_same_day_and_size_is_applied(spark, source, tmp_pa
     for number in (1, 2):
         delete = {"change_id": number, "op": "delete", "line_id": number}
         changes = [{**delete, "changed_at": "2025-10-19", "published_at": "2025-10-19"}]
-        lines = loads.invoice_line_merge(spark, source(invoice_lines=[{}] * 3, invoice_line_changes=changes), str(tmp_path))
+        folder = source(invoice_lines=[{}] * 3, invoice_line_changes=changes)
+        lines = loads.invoice_line_merge(spark, folder, str(tmp_path))
     assert tuples(lines, "line_id") == [(3,)]
 
 
@@ -140,7 +148,9 @@ def test_a_newer_extract_replaces_the_first_under_the_answers_merged_so_far(spar
 
 
 @pytest.mark.parametrize(
-    "job", [loads.history_restate, monitors.stream_sales_windows, monitors.stream_receivable_buckets], ids=lambda job: job.__name__
+    "job",
+    [loads.history_restate, monitors.stream_sales_windows, monitors.stream_receivable_buckets],
+    ids=lambda job: job.__name__,
 )
 def test_totals_follow_an_extract_that_has_grown(spark, source, tmp_path, job):
     folder = source(invoice_line_changes=[NEW_ROWS["invoice_line_changes"]], crm_responses=[NEW_ROWS["crm_responses"]])
@@ -148,4 +158,5 @@ def test_totals_follow_an_extract_that_has_grown(spark, source, tmp_path, job):
     add_file(folder, "sales_history", [{"delivery_date": "8/1/2025", "cases_sold": 1}])
     add_file(folder, "invoice_lines", [line(*each) for each in SPREAD])
     add_file(folder, "ar_invoices", [{"due_date": SEPTEMBER, "balance": 5}] * 2)
-    assert assert_matches_sql(job(spark, folder, DEFAULTS, str(tmp_path)), folder, catalog.statement_of(job)) > rows_before
+    totals = job(spark, folder, DEFAULTS, str(tmp_path))
+    assert assert_matches_sql(totals, folder, catalog.statement_of(job)) > rows_before

@@ -189,9 +189,11 @@ def test_the_quality_audit_stores_the_rows_that_fail(spark, source, tmp_path):
 
 def test_the_backfill_of_tenths_of_cases_is_the_exact_sum_of_each_window(spark, source):
     dice = random.Random(5)
-    tenths = {day: dice.randrange(1, 2000) for day in dice.sample(Period(date(2025, 5, 1), date(2025, 9, 30)).days(), 60)}
+    days = dice.sample(Period(date(2025, 5, 1), date(2025, 9, 30)).days(), 60)
+    tenths = {day: dice.randrange(1, 2000) for day in days}
     lines = [{"delivery_date": day, "cases_sold": count / 10} for day, count in tenths.items()]
     rows = tuples(sales.sales_pace_backfill(spark, source(products=[{}], invoice_lines=lines)), "as_of", "t7", "t30")
     assert len(rows) == 92
     for as_of, *windows in rows:
-        assert windows == [sum(count for day, count in tenths.items() if 0 <= (as_of - day).days <= n) / 10 for n in (7, 30)]
+        ages = {(as_of - day).days: count for day, count in tenths.items()}
+        assert windows == [sum(count for age, count in ages.items() if 0 <= age <= n) / 10 for n in (7, 30)]

@@ -124,9 +124,11 @@ def test_debts_over_a_year_late_are_expected_if_earlier_ones_were_paid_at_that_a
 
 def test_a_handful_of_invoices_already_tells_late_payers_from_prompt_ones(spark, source):
     old = {"invoice_date": "2025-03-01", "due_date": "2025-04-01", "total": 10}
-    past = [{**old, "account": "Late", "paid_date": "2025-05-01"}, {**old, "account": "Prompt", "paid_date": "2025-04-01"}]
+    habits = {"Late": "2025-05-01", "Prompt": "2025-04-01"}
+    past = [{**old, "account": account, "paid_date": paid} for account, paid in habits.items()]
     new = [{**each, "invoice_date": "2025-07-01", "due_date": "2025-08-01", "paid_date": None} for each in past]
-    (_, late), (_, prompt) = tuples(forecasts.late_payment_risk(spark, source(ar_invoices=past * 4 + new)), "account", "risk")
+    risks = forecasts.late_payment_risk(spark, source(ar_invoices=past * 4 + new))
+    (_, late), (_, prompt) = tuples(risks, "account", "risk")
     assert late > 0.8 and prompt < 0.2
 
 
@@ -234,11 +236,13 @@ def test_launch_curves_beat_repeating_the_last_30_days(spark, sample_dir):
 
     assert len(rows) > 500
     assert error(lambda row: row.forecast) < 0.95 * error(lambda row: last_30_days[row.product_id])
-    assert sum(row.forecast for row in rows) == pytest.approx(sum(actual[row.product_id, row.month] for row in rows), rel=0.2)
+    sold = sum(actual[row.product_id, row.month] for row in rows)
+    assert sum(row.forecast for row in rows) == pytest.approx(sold, rel=0.2)
 
 
 def test_a_single_sale_counts_and_a_later_one_counts_more(spark, source):
-    sold = [(1, "2025-09-01", 500), (2, "2025-08-01", 1000), (2, "2025-09-01", 1), (3, "2025-08-01", 1), (3, "2025-09-01", 1000)]
+    august, september = "2025-08-01", "2025-09-01"
+    sold = [(1, september, 500), (2, august, 1000), (2, september, 1), (3, august, 1), (3, september, 1000)]
     lines = [{"product_id": product, "delivery_date": day, "cases_sold": cases} for product, day, cases in sold]
     rows = forecasts.new_product_forecast(spark, source(products=[{}] * 3, invoice_lines=lines)).where("horizon = 1")
     single, fading, growing = (forecast for _, forecast in tuples(rows, "product_id", "forecast"))

@@ -117,7 +117,8 @@ def test_sales_stock_and_date_of_a_refresh_from_the_feeds_belong_together(spark,
     reports.refresh_from_feeds(spark, folder, DEFAULTS, str(tmp_path))
     publication = reports.open_publication(spark, str(tmp_path))
     assert publication.locate("NJ").as_of == date(2025, 10, 25)
-    assert tuples(publication.table("NJ").read(), "on_hand", "inv_value", "t7", "run_rate") == [(3, 6, 97, 97 / (25 / 31))]
+    site = publication.table("NJ").read()
+    assert tuples(site, "on_hand", "inv_value", "t7", "run_rate") == [(3, 6, 97, 97 / (25 / 31))]
     assert tuples(publication.table("Global").read(), "total_on_hand") == [(13,)]
     with pytest.raises(ValueError, match="already hold changes after 2025-10-24"):
         reports.refresh_from_feeds(spark, folder, DEFAULTS, str(tmp_path), through=date(2025, 10, 24))
@@ -232,7 +233,8 @@ def test_every_site_gets_a_matrix_of_its_monthly_history_even_an_empty_one(spark
     sheets = [Table(spark, str(path), file_format="csv").read() for path in paths]
     assert [path.name for path in paths] == ["ca", "il", "nj", "va"]
     assert all(sheet.columns[3:] == sorted(sheets[0].columns[3:]) for sheet in sheets)
-    expected = [(*key, f"{month:%Y-%m}", cases) for *key, month, cases in sql_rows(folder, MONTHLY_HISTORY_BY_WAREHOUSE)]
+    long_form = sql_rows(folder, MONTHLY_HISTORY_BY_WAREHOUSE)
+    expected = [(*key, f"{month:%Y-%m}", cases) for *key, month, cases in long_form]
     assert_same_rows((cell for sheet in sheets for cell in filled_cells(sheet, 3)), expected)
 
 
@@ -240,7 +242,8 @@ def test_each_ledger_gets_a_statement_sheet_with_just_its_own_buckets(spark, awk
     account_statement_sheet(spark, awkward_dir, DEFAULTS, str(tmp_path))
     for name in ("accounts_receivable", "accounts_payable", "purchase_order"):
         sheet = Table(spark, f"{tmp_path}/account_statements/{name}", file_format="csv").read()
-        own = f"FROM ({LEDGER_BY_ACCOUNT}) SELECT account, coalesce(bucket, 'undated'), balance WHERE type ILIKE '{name}'"
+        cells = "account, coalesce(bucket, 'undated'), balance"
+        own = f"SELECT {cells} FROM ({LEDGER_BY_ACCOUNT}) WHERE type ILIKE '{name}'"
         expected = sql_rows(awkward_dir, own)
         assert_same_rows(filled_cells(sheet, 1), expected)
         assert sheet.columns == ["account", "3+ Months Ago", *sorted({row[1] for row in expected} - {"3+ Months Ago"})]

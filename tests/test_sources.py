@@ -68,7 +68,7 @@ def test_each_crm_field_of_a_product_lands_in_its_own_column(spark, tmp_path):
         CA_Inv_Value__c CAW1_Cases_on_Order__c Item_Cost_ILL__c ILL_Cases_OH__c ILL_Committed_Cases__c
         ILL_Available_Cases__c ILL_Inv_Value__c Item_Cost_VA__c VA_Cases_OH__c VA_Committed_Cases__c
         VA_Available_Cases__c VA_Inv_Value__c""".split()
-    values = (7, "P7", "Ridge", "Ridge Red", "2021", "Chile", 750, 12, 1, 2, 3, 4, date(2025, 11, 3), True, *range(10, 32))
+    values = (7, "P7", "Ridge", "Red", "2021", "Chile", 750, 12, 1, 2, 3, 4, date(2025, 11, 3), True, *range(10, 32))
     lines = (",".join(map(str, reversed(line))) for line in (delivered, values))
     Path(tmp_path, "products.csv").write_text("\n".join(lines))
     (product,) = Extract(spark, tmp_path).products.collect()
