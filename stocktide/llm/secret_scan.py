@@ -61,7 +61,7 @@ BASE_RULES = (
 # Publicly documented formats of keys and tokens, and last any long string that looks random.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,31}-----)?"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-{5}(?:(?:[^-]++|-(?!-{4}))*+-{5}END [A-Z ]{0,31}-{5})?"),
     Rule("service_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),

@@ -90,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     """Keep exactly one row of each group: that with the smallest id, null last. Hashes of the rows break ties."""
     first = F.min(F.struct(F.isnull("doc_id"), *IDENTITY)).alias("first")
     with ExitStack() as scope:
-        keepers = store(_grouped(docs, settings, scope).groupBy("group").agg(first).select("first.doc_id", "first.text_hash"))
+        firsts = _grouped(docs, settings, scope).groupBy("group").agg(first)
+        keepers = store(firsts.select("first.doc_id", "first.text_hash"))
     # A struct is never null, so one shuffle on it serves both the choice among repeated rows and the join.
     others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     rows = wrapped(docs, F.struct(*identity()).alias("key")).withColumn("others", others)

@@ -50,7 +50,9 @@ def _repeated_windows(
     buckets = np.cumsum(opens)
     unsettled = np.isin(buckets, buckets[~whole])
     renumbered = np.cumsum(unsettled) - 1
-    backward, forward = (SuffixArray(renumbered[order[unsettled]], lcp[unsettled]) for order, lcp in (backward, forward))
+    backward, forward = (
+        SuffixArray(renumbered[order[unsettled]], lcp[unsettled]) for order, lcp in (backward, forward)
+    )
     at, repeats_from = at[unsettled], np.zeros(len(data) + 1, bool)
     for depth in range(backward.lcp.max(initial=0) + 1):
         repeats_from[at[_have_twin(backward, depth, forward, window - depth)] - depth] = True

@@ -73,7 +73,7 @@ class _HashedSuffixes:
         return common
 
     def merge_sort(self) -> np.ndarray:
-        """Merge runs of doubling width in all groups at once. Each suffix of a right run seeks its place in the left."""
+        """Merge runs of doubling width in all groups at once. A right run's suffixes seek their places in the left."""
         order = np.arange(len(self._suffixes.starts))
         in_group, width = order - run_heads(self._suffixes.opens), 1
         while len(right := np.flatnonzero(in_group & width)):
