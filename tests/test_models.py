@@ -246,7 +246,8 @@ def test_a_single_sale_counts_and_a_later_one_counts_more(spark, source):
     lines = [{"product_id": product, "delivery_date": day, "cases_sold": cases} for product, day, cases in sold]
     rows = forecasts.new_product_forecast(spark, source(products=[{}] * 3, invoice_lines=lines)).where("horizon = 1")
     single, fading, growing = (forecast for _, forecast in tuples(rows, "product_id", "forecast"))
-    assert single > 100 and growing > 2 * fading > 0
+    # September counts 0.3, beside 17 days of October, the wait for the first sale and the prior.
+    assert single == round(0.3 * 500 / (0.3 + 17 / 31 + 1.5 + 0.1), 2) and growing > 2 * fading > 0
 
 
 def test_a_young_product_follows_the_curve_of_its_own_kind(spark, source):
