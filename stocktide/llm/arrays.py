@@ -69,14 +69,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def to_planes(records: np.ndarray) -> bytes:
+    """Records as compact bytes. Bytes of equal significance are put together, which suits small numbers."""
+    planes = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize).T
+    stream = zstandard.ZstdCompressor(level=2).compressobj(records.nbytes)
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
+
+
+def from_planes(packed: bytes, dtype: np.dtype) -> np.ndarray:
+    """The records that ``to_planes`` was given."""
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(dtype.itemsize, -1).T.ravel().view(dtype)
+
+
 def compress(values: np.ndarray) -> bytes:
-    """An array as compact bytes. Bytes of equal significance are put together, which suits small numbers."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.str.encode() + zstandard.compress(planes.tobytes(), 2)
+    """An array of numbers as compact bytes that also name its type."""
+    return values.dtype.str.encode() + to_planes(values)
 
 
 def expand(packed: bytes) -> np.ndarray:
-    """The array that ``compress`` was given."""
-    dtype = np.dtype(packed[:3].decode())
-    planes = np.frombuffer(zstandard.decompress(packed[3:]), np.uint8).reshape(dtype.itemsize, -1)
-    return planes.T.ravel().view(dtype)
+    """The array that ``compress`` was given, flattened."""
+    return from_planes(packed[3:], np.dtype(packed[:3].decode()))

@@ -50,48 +50,52 @@ class Layout(NamedTuple):
 
 
 @dataclass(frozen=True)
-class BigramCounts:
-    """The stored counts, and the totals of ``tokens`` and distinct ``types`` in the training texts.
+class NumberedCorpus:
+    """The stored corpus, and the totals of ``tokens`` and distinct ``types`` in the training texts.
 
-    ``shards`` have the ``counts`` of their words. ``cells`` have the ``ids`` and ``counts`` of all their bigrams,
-    and the same again for those that were counted more than once, as ``busy_ids`` and ``busy_counts``. Words
-    and bigrams that occur only outside the training texts have a count of 0.
+    ``blocks`` have their tokens and those words' ids and counts, and ``shards`` the ``counts`` of their words.
+    Words that occur only outside the training texts have a count of 0.
     """
 
     blocks: DataFrame
     shards: DataFrame
-    cells: DataFrame
     layout: Layout
     tokens: int
     types: int
 
     @classmethod
-    def of(cls, docs: DataFrame, training: Column, block_bytes: int, scope: ExitStack) -> "BigramCounts":
+    def of(cls, docs: DataFrame, training: Column, block_bytes: int, scope: ExitStack) -> "NumberedCorpus":
         """Number the tokens of all rows, and count those of the rows where ``training`` is true."""
         texts = docs.select(F.col("doc_id").cast("long"), training.eqNullSafe(True).alias("training"), text_bytes())
         size = texts.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 0
         n_cells = _MIN_PARTS + size // block_bytes
         n_shards = max(_MIN_PARTS, n_cells // _CELLS_PER_SHARD)
 
-        schema = f"doc_id array<long>, training binary, lengths binary, tokens binary, spelled {PARCELS}, seen {PARCELS}"
+        arrays = "doc_id array<long>, training binary, lengths binary, tokens binary"
+        schema = f"{arrays}, spelled {PARCELS}, seen {PARCELS}"
         blocks = map_texts(texts, partial(_encode, n_shards), schema, block_bytes)
-        blocks = store(blocks.withColumn("id", F.monotonically_increasing_id()), scope)
-
-        schema = f"id long, counts binary, tokens long, types long, width long, words {PARCELS}"
-        reports = delivered(blocks, "spelled").join(delivered(blocks, "seen"), "id")
-        shards = store(map_blocks(reports, _count_words, schema), scope)
-        tokens, types, width = shards.agg(F.sum("tokens"), F.sum("types"), F.max("width")).first()
-        layout = Layout(n_shards, width or 1, n_cells)
-
-        blocks = blocks.drop("spelled", "seen").join(delivered(shards, "words"), "id")
-        requests = map_blocks(blocks, partial(_request, layout), f"id long, bigrams {PARCELS}")
-        arrays = "ids", "counts", "busy_ids", "busy_counts", "senders", "offsets", "slots"
+        with ExitStack() as spellings:
+            blocks = store(blocks.withColumn("id", F.monotonically_increasing_id()), spellings)
+            reports = delivered(blocks, "spelled").join(delivered(blocks, "seen"), "id")
+            schema = f"id long, counts binary, tokens long, types long, width long, words {PARCELS}"
+            shards = store(map_blocks(reports, _count_words, schema), spellings)
+            tokens, types, width = shards.agg(F.sum("tokens"), F.sum("types"), F.max("width")).first()
+            blocks = store(blocks.drop("spelled", "seen").join(delivered(shards, "words"), "id"), scope)
+            shards = store(shards.select("id", "counts"), scope)
+        return cls(blocks, shards, Layout(n_shards, width or 1, n_cells), tokens or 0, types or 0)
+
+    def cells(self) -> DataFrame:
+        """Count the bigrams. ``cell_bigrams`` reads a cell's, and those counted twice or more are there once again.
+
+        These are ``busy_ids``, the ids of all contexts and then of all following words, and ``busy_counts``.
+        """
+        requests = map_blocks(self.blocks, partial(_request, self.layout), f"id long, bigrams {PARCELS}")
+        arrays = "words", "contexts", "dishes", "counts", "busy_ids", "busy_counts", "senders", "offsets", "slots"
         schema = ", ".join(["id long", *(f"{name} binary" for name in arrays)])
-        cells = store(map_blocks(delivered(requests, "bigrams"), partial(_count_bigrams, layout), schema), scope)
-        return cls(blocks, shards.select("id", "counts"), cells, layout, tokens or 0, types or 0)
+        return map_blocks(delivered(requests, "bigrams"), partial(_count_bigrams, self.layout), schema)
 
     def document_scores(self, answers: DataFrame) -> DataFrame:
-        """Sum the ``scores`` that the cells made with ``answer_blocks`` by document, beside an add-half unigram score."""
+        """Sum the cells' ``scores`` from ``answer_blocks`` by document, beside an add-half unigram score."""
         blocks = self.blocks.join(delivered(answers, "scores"), "id")
         total = partial(_sum_by_document, self.layout, self.tokens + 0.5 * (self.types + 1))
         schema = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
@@ -103,7 +107,17 @@ def array(row: Row, name: str) -> np.ndarray:
     return expand(row[name].as_py())
 
 
-def answer_blocks(cell: Row, scores: np.ndarray) -> pa.Array:
+def cell_words(cell: Row) -> np.ndarray:
+    """The ids of all words in a cell's bigrams, in order."""
+    return np.cumsum(array(cell, "words"))
+
+
+def cell_bigrams(cell: Row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each bigram's two positions in ``cell_words``, and its count."""
+    return np.cumsum(array(cell, "contexts")), array(cell, "dishes"), array(cell, "counts")
+
+
+def answer_blocks(cell: Row, scores: np.ndarray) -> list:
     """Parcels that give each block the scores of its bigrams, from a score for each bigram of the cell."""
     answers = scores.astype("<f4")[np.cumsum(array(cell, "slots"))]
     return Parcels(array(cell, "senders"), array(cell, "offsets"), answers).column()
@@ -127,7 +141,7 @@ def _encode(shards: int, chunk: pa.RecordBatch) -> Columns:
         "doc_id": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
         "training": [compress(training)],
         "lengths": [compress(lengths)],
-        "tokens": [compress(tokens.view(np.uint8))],
+        "tokens": [compress(tokens)],
         "spelled": Parcels(seen.addresses, word_offsets[seen.offsets], spelled).column(),
         "seen": seen.column(),
     }
@@ -150,10 +164,10 @@ def _count_words(shard: Row) -> Columns:
     }
 
 
-def _distinct_pairs(ids: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of ``ids``, in order, among pairs of positions in them, and which one each given pair is."""
-    keys, slots = np.unique(firsts * len(ids) + seconds, return_inverse=True)
-    return ids[np.column_stack(np.divmod(keys, len(ids)))], slots
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of numbers below ``bound``, in order, and which of them each given pair is."""
+    keys, slots = np.unique(firsts * bound + seconds, return_inverse=True)
+    return np.column_stack(np.divmod(keys, bound)), slots
 
 
 class _BlockBigrams(NamedTuple):
@@ -167,9 +181,10 @@ class _BlockBigrams(NamedTuple):
         words = Parcels.read(block["words"], _WORD)
         ids = words.addresses[owners(words.offsets)] * layout.width + words.records["index"]
         ids, ranks = np.unique(ids, return_inverse=True)
-        tokens = ranks[array(block, "tokens").view(np.int32)]
+        tokens = ranks[array(block, "tokens")]
         # Every text ends with the boundary, so rolling gives that as the context of each first word.
-        pairs, of_token = _distinct_pairs(ids, np.roll(tokens, 1), tokens)
+        pairs, of_token = _distinct_pairs(np.roll(tokens, 1), tokens, len(ids))
+        pairs = ids[pairs]
         cells = scramble(scramble(pairs[:, 0]) + pairs[:, 1].astype(np.uint64)) % layout.cells
         cells = cells.astype(np.min_scalar_type(layout.cells))
         return cls(pairs, of_token, cells, np.argsort(cells, kind="stable"))
@@ -185,16 +200,18 @@ def _request(layout: Layout, block: Row) -> Columns:
 def _count_bigrams(layout: Layout, cell: Row) -> Columns:
     asked = Parcels.read(cell["bigrams"], layout.bigram)
     words, positions = np.unique(asked.records["ids"], return_inverse=True)
-    ids, slots = _distinct_pairs(words, *positions.T)
+    pairs, slots = _distinct_pairs(*positions.T, len(words))
     counts = np.bincount(slots, asked.records["count"]).astype(np.int64)
     arrays = {
-        "ids": ids.T,
+        "words": np.diff(words, prepend=0),
+        "contexts": np.diff(pairs[:, 0], prepend=0).astype(np.int32),
+        "dishes": pairs[:, 1].astype(np.int32),
         "counts": counts,
-        "busy_ids": ids[counts > 1].T,
+        "busy_ids": words[pairs[counts > 1].T],
         "busy_counts": counts[counts > 1],
         "senders": asked.addresses,
         "offsets": asked.offsets,
-        "slots": np.diff(slots, prepend=0),
+        "slots": np.diff(slots, prepend=0).astype(np.int32),
     }
     return {"id": [cell["id"].as_py()], **{name: [compress(values)] for name, values in arrays.items()}}
 
@@ -203,7 +220,7 @@ def _sum_by_document(layout: Layout, smoothed_total: float, block: Row) -> Colum
     bigrams, lengths = _BlockBigrams.of(block, layout), array(block, "lengths")
     scores, offsets = np.empty(len(bigrams.ids)), offsets_of(lengths)
     scores[bigrams.by_cell] = Parcels.read(block["scores"], "<f4").records
-    counts = Parcels.read(block["words"], _WORD).records["count"][array(block, "tokens").view(np.int32)]
+    counts = Parcels.read(block["words"], _WORD).records["count"][array(block, "tokens")]
     return {
         "doc_id": block["doc_id"].values,
         "training": array(block, "training"),

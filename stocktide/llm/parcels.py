@@ -3,6 +3,7 @@
 A token or a count takes a few bytes in a parcel, and several times as many as a row of its own.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,10 +12,11 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import changes
-from stocktide.llm.texts import Texts
+from stocktide.llm.arrays import changes, from_planes, offsets_of, to_planes
 
-PARCELS = "array<struct<address:long,records:binary>>"
+PARCELS = "array<struct<address:long,compressed:boolean,records:binary>>"
+
+_MIN_COMPRESSED_RECORDS = 64
 
 
 class Parcels(NamedTuple):
@@ -33,21 +35,23 @@ class Parcels(NamedTuple):
     @classmethod
     def read(cls, value: pa.ListScalar, dtype: DTypeLike) -> "Parcels":
         """The content of a ``PARCELS`` value. Null holds none."""
-        if not value.is_valid:
-            return cls.to(np.empty(0, np.int64), np.empty(0, dtype))
-        addresses, records = value.values.flatten()
-        data, offsets = Texts.of(records)
-        return cls(addresses.to_numpy(), offsets // np.dtype(dtype).itemsize, data.view(dtype))
+        dtype, parcels = np.dtype(dtype), value.as_py() or []
+        runs = [(from_planes if each["compressed"] else np.frombuffer)(each["records"], dtype) for each in parcels]
+        addresses = np.array([each["address"] for each in parcels], np.int64)
+        return cls(addresses, offsets_of(list(map(len, runs))), np.frombuffer(b"".join(runs), dtype))
 
     def answered(self, answers: np.ndarray) -> "Parcels":
         """One answer for each record, bound for where that came from."""
         return self._replace(records=answers)
 
-    def column(self) -> pa.Array:
+    def column(self) -> list:
         """A ``PARCELS`` column of one row."""
-        records = Texts(np.frombuffer(self.records.tobytes(), np.uint8), self.offsets * self.records.itemsize)
-        parcels = pa.StructArray.from_arrays([self.addresses, records.column()], ["address", "records"])
-        return pa.ListArray.from_arrays([0, len(parcels)], parcels)
+        runs = (self.records[start:end] for start, end in pairwise(self.offsets.tolist()))
+        parcels = [
+            (address, True, to_planes(run)) if len(run) >= _MIN_COMPRESSED_RECORDS else (address, False, run.tobytes())
+            for address, run in zip(self.addresses.tolist(), runs)
+        ]
+        return [parcels]
 
 
 def delivered(senders: DataFrame, column: str) -> DataFrame:
@@ -56,5 +60,5 @@ def delivered(senders: DataFrame, column: str) -> DataFrame:
     So answers come back in the same order in which the records were sent.
     """
     parcels = senders.select(F.col("id").alias("sender"), F.inline(column))
-    inbox = F.sort_array(F.collect_list(F.struct(F.col("sender").alias("address"), "records")))
+    inbox = F.sort_array(F.collect_list(F.struct(F.col("sender").alias("address"), "compressed", "records")))
     return parcels.groupBy(F.col("address").alias("id")).agg(inbox.alias(column))

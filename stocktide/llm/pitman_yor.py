@@ -17,13 +17,12 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.arrays import compress, expand
 from stocktide.llm.batches import Columns, map_blocks
-from stocktide.llm.bigrams import BigramCounts, Layout, Row, answer_blocks, array
+from stocktide.llm.bigrams import Layout, NumberedCorpus, Row, answer_blocks, array, cell_bigrams, cell_words
 from stocktide.llm.parcels import PARCELS, Parcels, delivered
 from stocktide.llm.seating import STRENGTHS, draw_pulls, draw_strength, draw_tables, strength_evidence
 from stocktide.llm.tables import store
@@ -60,22 +59,12 @@ def score_texts(docs: DataFrame, training: Column, sampling: Sampling = Sampling
     The same corpus and seed give the same seatings however the rows are partitioned.
     """
     with ExitStack() as scope:
-        counts = BigramCounts.of(docs, training, sampling.block_bytes, scope)
-        model = _Model(counts.layout, sampling, 1 / (counts.types + 1))
-        singles = map_blocks(counts.cells.select("id", "ids", "counts"), model.tally_singles, f"id long, all {PARCELS}")
-        singles = store(singles, scope)
-        sweeps = _sample(model, counts, singles, scope)[sampling.burn_in :]
-
-        totals = [sweep.totals for sweep in sweeps]
-        shards = counts.shards.join(_history([sweep.shards for sweep in sweeps]), "id")
-        shards = shards.join(delivered(singles, "all"), "id")
-        terms = map_blocks(shards, partial(model.word_terms, totals), f"id long, terms {PARCELS}")
-        cells = counts.cells.drop("busy_ids", "busy_counts").join(_history([sweep.cells for sweep in sweeps]), "id")
-        cells = cells.join(delivered(terms, "terms"), "id")
-        answers = store(map_blocks(cells, partial(model.predict, totals), f"id long, scores {PARCELS}"), scope)
-        scores = store(counts.document_scores(answers))
+        corpus = NumberedCorpus.of(docs, training, sampling.block_bytes, scope)
+        with ExitStack() as chain:
+            answers = store(_bigram_scores(corpus, sampling, chain), scope)
+        scores = store(corpus.document_scores(answers))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
-    return scores.withColumns({"train_tokens": F.lit(counts.tokens).cast("long"), "perplexity": perplexity})
+    return scores.withColumns({"train_tokens": F.lit(corpus.tokens).cast("long"), "perplexity": perplexity})
 
 
 class _Totals(NamedTuple):
@@ -106,8 +95,8 @@ class _Model:
 
     def tally_singles(self, cell: Row) -> Columns:
         """A bigram that was seen once always has one table, so those are tallied once and never reseated."""
-        words, positions = np.unique(array(cell, "ids").reshape(2, -1), return_inverse=True)
-        return {"id": [cell["id"].as_py()], "all": self._tally(words, positions, array(cell, "counts") == 1)}
+        *positions, counts = cell_bigrams(cell)
+        return {"id": [cell["id"].as_py()], "all": self._tally(cell_words(cell), positions, counts == 1)}
 
     def sum_singles(self, shard: Row) -> Columns:
         """Each word's tables among those."""
@@ -120,12 +109,14 @@ class _Model:
         customers, discount = array(cell, "busy_counts"), self.sampling.discount
         if totals.sweep:
             drawn = Parcels.read(cell["drawn"], _DRAWN).records
-            parent = (drawn["weight"].astype(float) + totals.unseated * self.uniform) / (totals.seated + totals.unseated)
+            weights = drawn["weight"].astype(float) + totals.unseated * self.uniform
+            parent = weights / (totals.seated + totals.unseated)
             rates = drawn["pull"][positions[0]] * parent[positions[1]]
             tables = draw_tables(customers, rates, discount, self._random(totals, cell, step=1))
         else:
             tables = np.ceil(customers**discount).astype(np.int64)
-        return {"id": [cell["id"].as_py()], "seating": [compress(tables)], "busy": self._tally(words, positions, tables)}
+        tally = self._tally(words, positions, tables)
+        return {"id": [cell["id"].as_py()], "seating": [compress(tables)], "busy": tally}
 
     def reseat_parent(self, totals: _Totals, shard: Row) -> Columns:
         """Draw the parent's tables and weight for each word, and the pull of the word's own restaurant."""
@@ -137,7 +128,8 @@ class _Model:
         drawn = np.rec.fromarrays([draw_pulls(context_tables, totals.strength, discount, random), weights], _DRAWN)
         return {
             "id": [shard["id"].as_py()],
-            "seating": [compress(np.stack([context_tables, customers, tables]))],
+            # For the many rare words, these differences are 0.
+            "seating": [compress(np.stack([counts - context_tables, counts - customers, customers - tables]))],
             "drawn": busy.answered(drawn[busy.records["index"]]).column(),
             "customers": [customers.sum()],
             "tables": [tables.sum()],
@@ -145,32 +137,24 @@ class _Model:
             "evidence": [strength_evidence(counts, context_tables, discount)],
         }
 
-    def word_terms(self, samples: Sequence[_Totals], shard: Row) -> Columns:
-        """For each sample, the share that a word's restaurant passes to the parent, and its probability there."""
-        counts, discount = array(shard, "counts"), self.sampling.discount
-        terms = np.empty(len(counts), _terms(len(samples)))
-        terms["count"] = counts
-        for number, (totals, seating) in enumerate(zip(samples, shard["seatings"].as_py())):
-            context_tables, customers, tables = expand(seating).reshape(3, -1)
-            unseated = (self.sampling.parent_strength + discount * totals.parent_tables) * self.uniform
-            everyone = self.sampling.parent_strength + totals.parent_customers
-            terms["passed"][:, number] = (totals.strength + discount * context_tables) / (totals.strength + counts)
-            terms["parent"][:, number] = (customers - discount * tables + unseated) / everyone
-        asked = Parcels.read(shard["all"], _TALLY)
-        return {"id": [shard["id"].as_py()], "terms": asked.answered(terms[asked.records["index"]]).column()}
-
     def predict(self, samples: Sequence[_Totals], cell: Row) -> Columns:
         """The log10 of each bigram's predictive probability, averaged over the samples."""
-        _, (contexts, dishes) = np.unique(array(cell, "ids").reshape(2, -1), return_inverse=True)
-        customers, terms = array(cell, "counts"), Parcels.read(cell["terms"], _terms(len(samples))).records
-        tables, total = np.minimum(customers, 1), np.zeros(len(customers))
+        (contexts, dishes, customers), discount = cell_bigrams(cell), self.sampling.discount
+        words = Parcels.read(cell["seated"], _seated_word(len(samples))).records
+        counts, tables, total = words["count"].copy(), np.minimum(customers, 1), np.zeros(len(customers))
         for number, (totals, seating) in enumerate(zip(samples, cell["seatings"].as_py())):
+            sharing_as_context, sharing_as_dish, sharing_in_parent = words["seatings"][:, number].T
+            in_parent = counts - sharing_as_dish
+            unseated = (self.sampling.parent_strength + discount * totals.parent_tables) * self.uniform
+            parent = in_parent - discount * (in_parent - sharing_in_parent) + unseated
+            parent /= self.sampling.parent_strength + totals.parent_customers
+            passed_on = totals.strength + discount * (counts - sharing_as_context)
             tables[customers > 1] = expand(seating)
-            total += (customers - self.sampling.discount * tables) / (totals.strength + terms["count"][contexts])
-            total += terms["passed"][contexts, number].astype(float) * terms["parent"][dishes, number]
+            weight = customers - discount * tables + passed_on[contexts] * parent[dishes]
+            total += weight / (totals.strength + counts[contexts])
         return {"id": [cell["id"].as_py()], "scores": answer_blocks(cell, np.log10(total / len(samples)))}
 
-    def _tally(self, words: np.ndarray, positions: np.ndarray, tables: np.ndarray) -> pa.Array:
+    def _tally(self, words: np.ndarray, positions: Sequence[np.ndarray], tables: np.ndarray) -> list:
         shards, indexes = np.divmod(words, self.layout.width)
         by_role = [np.bincount(role, tables, len(words)) for role in positions]
         return Parcels.to(shards, np.rec.fromarrays([indexes, *by_role], _TALLY)).column()
@@ -180,16 +164,29 @@ class _Model:
         return np.random.default_rng([self.sampling.seed, step, totals.sweep, row["id"].as_py()])
 
 
-def _sample(model: _Model, counts: BigramCounts, singles: DataFrame, scope: ExitStack) -> list[_Sweep]:
-    sampling, random = model.sampling, np.random.default_rng(model.sampling.seed)
-    words = counts.shards.join(delivered(singles, "all"), "id")
-    words = store(map_blocks(words, model.sum_singles, "id long, counts binary, singles binary"), scope)
-    bigrams = given = counts.cells.select("id", "busy_ids", "busy_counts")
+def _bigram_scores(corpus: NumberedCorpus, sampling: Sampling, scope: ExitStack) -> DataFrame:
+    """Count the bigrams, run the chain, and have every cell answer its blocks."""
+    model, cells = _Model(corpus.layout, sampling, 1 / (corpus.types + 1)), store(corpus.cells(), scope)
+    singles = cells.select("id", "words", "contexts", "dishes", "counts")
+    singles = store(map_blocks(singles, model.tally_singles, f"id long, all {PARCELS}"), scope)
+    shards = corpus.shards.join(delivered(singles, "all"), "id")
+    words = store(map_blocks(shards, model.sum_singles, "id long, counts binary, singles binary"), scope)
+    sweeps = _sample(model, words, cells.select("id", "busy_ids", "busy_counts"), scope)[sampling.burn_in :]
+
+    shards = shards.join(_history([sweep.shards for sweep in sweeps]), "id")
+    seated = delivered(map_blocks(shards, _report_seatings, f"id long, seated {PARCELS}"), "seated")
+    cells = cells.drop("words", "busy_ids", "busy_counts").join(_history([sweep.cells for sweep in sweeps]), "id")
+    predict = partial(model.predict, [sweep.totals for sweep in sweeps])
+    return map_blocks(cells.join(seated, "id"), predict, f"id long, scores {PARCELS}")
+
+
+def _sample(model: _Model, words: DataFrame, bigrams: DataFrame, scope: ExitStack) -> list[_Sweep]:
+    sampling, random, given = model.sampling, np.random.default_rng(model.sampling.seed), bigrams
     cell_schema = f"id long, seating binary, busy {PARCELS}"
     shard_schema = f"""id long, seating binary, drawn {PARCELS}, customers long, tables long, weight double,
         evidence array<double>"""
 
-    sweeps, totals = [], _Totals(0, sampling.strength, sampling.parent_strength + sampling.discount * counts.types)
+    sweeps, totals = [], _Totals(0, sampling.strength, sampling.parent_strength + sampling.discount / model.uniform)
     while totals.sweep < sampling.burn_in + sampling.samples:
         cells = store(map_blocks(given, partial(model.reseat_contexts, totals), cell_schema), scope)
         tallied = words.join(delivered(cells, "busy"), "id", "left")
@@ -225,5 +222,13 @@ def _summed(tallies: Parcels, words: int) -> np.ndarray:
     return np.array([np.bincount(records["index"], records[role], words) for role in _TALLY.names[1:]], np.int64)
 
 
-def _terms(samples: int) -> np.dtype:
-    return np.dtype([("count", "<f4"), ("passed", "<f4", (samples,)), ("parent", "<f4", (samples,))])
+def _seated_word(samples: int) -> np.dtype:
+    return np.dtype([("count", "<i8"), ("seatings", "<i8", (samples, 3))])
+
+
+def _report_seatings(shard: Row) -> Columns:
+    """Tell each cell how its words were seated in every sample."""
+    seatings = np.stack([expand(seating).reshape(3, -1).T for seating in shard["seatings"].as_py()], axis=1)
+    words = np.rec.fromarrays([array(shard, "counts"), seatings], _seated_word(seatings.shape[1]))
+    asked = Parcels.read(shard["all"], _TALLY)
+    return {"id": [shard["id"].as_py()], "seated": asked.answered(words.take(asked.records["index"])).column()}
