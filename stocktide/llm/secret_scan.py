@@ -123,11 +123,11 @@ class Ledger:
             if not (count := due.count()):
                 return
             texts = versions.select(_blob(), text_bytes())
-            # Copies are dropped before the shuffle too. A small update moves only the texts that are due.
             if count <= MAX_BROADCAST_KEYS:
-                texts = texts.join(F.broadcast(due), "blob").dropDuplicates(["blob"])
-            else:
-                texts = texts.dropDuplicates(["blob"]).join(due, "blob")
+                # A small update then shuffles only the texts that are due.
+                texts = texts.join(F.broadcast(due.select("blob")), "blob", "left_semi")
+            # Copies are dropped before the shuffle too, so no blob is a hot key.
+            texts = texts.dropDuplicates(["blob"]).join(due, "blob")
             map_texts(texts, partial(_scan_chunk, self._rules), _ENTRIES).write.mode("append").parquet(self._path)
 
     def _with_findings(self, rows: DataFrame) -> DataFrame:
