@@ -116,3 +116,10 @@ def test_full_weeks_run_from_monday_to_the_last_sunday_before(day, count):
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)
+
+
+def test_an_amount_too_large_for_exact_sums_stops_the_job(spark):
+    amounts = columns(spark, amount=[2e18, 5.0, None])
+    assert amounts.where("amount IS DISTINCT FROM 2e18").select(numeric.money_sum("amount")).first()[0] == 5
+    with pytest.raises(Exception, match="too large to be summed exactly: 2.0E18"):
+        amounts.select(numeric.money_sum("amount")).collect()

@@ -28,7 +28,7 @@ def outlook_rows(spark, products=(STOCK,), lines=LINES, past=HISTORY, settings=A
     months = outlook.recent_months(history.clean(frame(spark, "sales_history", past), settings), settings.as_of)
     products, lines = frame(spark, "products", products), frame(spark, "invoice_lines", lines)
     positions = outlook.paced_positions(products, lines, sites, settings.as_of)
-    return outlook.with_outlook(positions, months, sites, settings).orderBy("wh_no", "product_id")
+    return outlook.with_outlook(positions, months, sites, products, settings).orderBy("wh_no", "product_id")
 
 
 def ahead(row, figure, horizon=6):
@@ -148,7 +148,8 @@ def test_purchases_come_in_whole_lots_after_the_lead_time(spark):
 def test_a_product_repeats_for_each_of_its_terms_unless_the_latest_is_chosen(spark, choice, expected):
     orders = [(1, "Net 30"), (1, "Net 30"), (2, "Net 60"), (2, None), (3, "_Refer To Remarks Feild")]
     po_lines = frame(spark, "po_lines", [{"po_number": number, "terms": text} for number, text in orders])
-    rows = terms.with_terms(outlook_rows(spark), po_lines, replace(APRIL, terms=choice))
+    positions = outlook_rows(spark)
+    rows = terms.with_terms(positions, po_lines, positions, replace(APRIL, terms=choice))
     assert [text for (text,) in tuples(rows, "terms")] == expected
 
 
