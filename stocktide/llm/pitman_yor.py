@@ -13,7 +13,7 @@ token's probability is the mean of its predictive probabilities under the seatin
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,9 @@ from stocktide.llm.tables import store
 
 _TALLY = np.dtype([("index", "<u4"), ("as_context", "<i8"), ("as_dish", "<i8")])
 _DRAWN = np.dtype([("pull", "<f4"), ("weight", "<f4")])
+_CELL_STATE = f"id long, busy_ids binary, busy_counts binary, seatings array<binary>, busy {PARCELS}"
+_SHARD_STATE = f"""id long, counts binary, singles binary, seatings array<binary>, drawn {PARCELS},
+    customers long, tables long, weight double, evidence array<double>"""
 
 
 @dataclass(frozen=True)
@@ -79,10 +82,12 @@ class _Totals(NamedTuple):
     unseated: float = 1.0
 
 
-class _Sweep(NamedTuple):
+class _Samples(NamedTuple):
+    """The ``seatings`` of every cell and shard in the sweeps after the burn-in, and those sweeps' totals."""
+
     cells: DataFrame
     shards: DataFrame
-    totals: _Totals
+    totals: list[_Totals]
 
 
 @dataclass(frozen=True)
@@ -115,8 +120,8 @@ class _Model:
             tables = draw_tables(customers, rates, discount, self._random(totals, cell, step=1))
         else:
             tables = np.ceil(customers**discount).astype(np.int64)
-        tally = self._tally(words, positions, tables)
-        return {"id": [cell["id"].as_py()], "seating": [compress(tables)], "busy": tally}
+        carried = self._carried(totals, cell, tables, "busy_ids", "busy_counts")
+        return {**carried, "busy": self._tally(words, positions, tables)}
 
     def reseat_parent(self, totals: _Totals, shard: Row) -> Columns:
         """Draw the parent's tables and weight for each word, and the pull of the word's own restaurant."""
@@ -126,10 +131,10 @@ class _Model:
         tables = draw_tables(customers, totals.parent_pull * self.uniform, discount, random)
         weights = random.standard_gamma(customers - discount * tables)
         drawn = np.rec.fromarrays([draw_pulls(context_tables, totals.strength, discount, random), weights], _DRAWN)
+        # For the many rare words, these differences are 0.
+        seating = np.stack([counts - context_tables, counts - customers, customers - tables])
         return {
-            "id": [shard["id"].as_py()],
-            # For the many rare words, these differences are 0.
-            "seating": [compress(np.stack([counts - context_tables, counts - customers, customers - tables]))],
+            **self._carried(totals, shard, seating, "counts", "singles"),
             "drawn": busy.answered(drawn[busy.records["index"]]).column(),
             "customers": [customers.sum()],
             "tables": [tables.sum()],
@@ -154,6 +159,13 @@ class _Model:
             total += weight / (totals.strength + counts[contexts])
         return {"id": [cell["id"].as_py()], "scores": answer_blocks(cell, np.log10(total / len(samples)))}
 
+    def _carried(self, totals: _Totals, row: Row, seating: np.ndarray, *unchanged: str) -> Columns:
+        """What a row hands on to the next sweep. After the burn-in, ``seating`` joins its ``seatings``."""
+        sample = totals.sweep - self.sampling.burn_in
+        earlier = row["seatings"].as_py() if sample > 0 else []
+        seatings = [*earlier, compress(seating)] if sample >= 0 else []
+        return {"seatings": [seatings], **{name: [row[name].as_py()] for name in ("id", *unchanged)}}
+
     def _tally(self, words: np.ndarray, positions: Sequence[np.ndarray], tables: np.ndarray) -> list:
         shards, indexes = np.divmod(words, self.layout.width)
         by_role = [np.bincount(role, tables, len(words)) for role in positions]
@@ -169,51 +181,47 @@ def _bigram_scores(corpus: NumberedCorpus, sampling: Sampling, scope: ExitStack)
     model, cells = _Model(corpus.layout, sampling, 1 / (corpus.types + 1)), store(corpus.cells(), scope)
     singles = cells.select("id", "words", "contexts", "dishes", "counts")
     singles = store(map_blocks(singles, model.tally_singles, f"id long, all {PARCELS}"), scope)
-    shards = corpus.shards.join(delivered(singles, "all"), "id")
-    words = store(map_blocks(shards, model.sum_singles, "id long, counts binary, singles binary"), scope)
-    sweeps = _sample(model, words, cells.select("id", "busy_ids", "busy_counts"), scope)[sampling.burn_in :]
-
-    shards = shards.join(_history([sweep.shards for sweep in sweeps]), "id")
-    seated = delivered(map_blocks(shards, _report_seatings, f"id long, seated {PARCELS}"), "seated")
-    cells = cells.drop("words", "busy_ids", "busy_counts").join(_history([sweep.cells for sweep in sweeps]), "id")
-    predict = partial(model.predict, [sweep.totals for sweep in sweeps])
-    return map_blocks(cells.join(seated, "id"), predict, f"id long, scores {PARCELS}")
-
-
-def _sample(model: _Model, words: DataFrame, bigrams: DataFrame, scope: ExitStack) -> list[_Sweep]:
-    sampling, random, given = model.sampling, np.random.default_rng(model.sampling.seed), bigrams
-    cell_schema = f"id long, seating binary, busy {PARCELS}"
-    shard_schema = f"""id long, seating binary, drawn {PARCELS}, customers long, tables long, weight double,
-        evidence array<double>"""
-
-    sweeps, totals = [], _Totals(0, sampling.strength, sampling.parent_strength + sampling.discount / model.uniform)
-    while totals.sweep < sampling.burn_in + sampling.samples:
-        cells = store(map_blocks(given, partial(model.reseat_contexts, totals), cell_schema), scope)
-        tallied = words.join(delivered(cells, "busy"), "id", "left")
-        shards = store(map_blocks(tallied, partial(model.reseat_parent, totals), shard_schema), scope)
-
-        figures = shards.select(F.posexplode(F.concat(F.array("customers", "tables", "weight"), "evidence")))
-        sums = dict(figures.groupBy("pos").sum("col").collect())
-        customers, tables, weight, *evidence = (sums.get(place, 0.0) for place in range(3 + len(STRENGTHS)))
-        totals = _Totals(
-            sweep=totals.sweep + 1,
-            strength=draw_strength(np.array(evidence), random),
-            parent_pull=float(draw_pulls(tables, sampling.parent_strength, sampling.discount, random)),
-            parent_customers=round(customers),
-            parent_tables=round(tables),
-            seated=weight,
-            unseated=random.standard_gamma(sampling.parent_strength + sampling.discount * tables),
-        )
-        sweeps.append(_Sweep(cells, shards, totals))
-        given = bigrams.join(delivered(shards, "drawn"), "id", "left")
-    return sweeps
-
-
-def _history(tables: Sequence[DataFrame]) -> DataFrame:
-    """Each row's ``seatings`` in several sweeps, in order."""
-    numbered = (table.select("id", F.lit(number).alias("sweep"), "seating") for number, table in enumerate(tables))
-    in_order = F.sort_array(F.collect_list(F.struct("sweep", "seating")))["seating"]
-    return reduce(DataFrame.union, numbered).groupBy("id").agg(in_order.alias("seatings"))
+    words = corpus.shards.join(delivered(singles, "all"), "id")
+    words = map_blocks(words, model.sum_singles, "id long, counts binary, singles binary")
+    samples = _sample(model, cells.select("id", "busy_ids", "busy_counts"), store(words, scope), scope)
+
+    asked = samples.shards.join(delivered(singles, "all"), "id")
+    seated = delivered(map_blocks(asked, _report_seatings, f"id long, seated {PARCELS}"), "seated")
+    cells = cells.drop("words", "busy_ids", "busy_counts").join(samples.cells, "id").join(seated, "id")
+    return map_blocks(cells, partial(model.predict, samples.totals), f"id long, scores {PARCELS}")
+
+
+def _sample(model: _Model, cells: DataFrame, shards: DataFrame, scope: ExitStack) -> _Samples:
+    """Run the chain. Each sweep's tables hold all that the next one needs, so the older ones are removed."""
+    sampling, random = model.sampling, np.random.default_rng(model.sampling.seed)
+    history = [_Totals(0, sampling.strength, sampling.parent_strength + sampling.discount / model.uniform)]
+    previous = ExitStack()
+    for _ in range(sampling.burn_in + sampling.samples):
+        current = scope.enter_context(ExitStack())
+        cells = store(map_blocks(cells, partial(model.reseat_contexts, history[-1]), _CELL_STATE), current)
+        shards = shards.drop("drawn").join(delivered(cells, "busy"), "id", "left")
+        shards = store(map_blocks(shards, partial(model.reseat_parent, history[-1]), _SHARD_STATE), current)
+        cells = cells.drop("busy").join(delivered(shards, "drawn"), "id", "left")
+        history.append(_draw_totals(len(history), shards, sampling, random))
+        previous.close()
+        previous = current
+    kept = history[-sampling.samples :]
+    return _Samples(cells.select("id", "seatings"), shards.select("id", "counts", "seatings"), kept)
+
+
+def _draw_totals(sweep: int, shards: DataFrame, sampling: Sampling, random: np.random.Generator) -> _Totals:
+    figures = shards.select(F.posexplode(F.concat(F.array("customers", "tables", "weight"), "evidence")))
+    sums = dict(figures.groupBy("pos").sum("col").collect())
+    customers, tables, weight, *evidence = (sums.get(place, 0.0) for place in range(3 + len(STRENGTHS)))
+    return _Totals(
+        sweep=sweep,
+        strength=draw_strength(np.array(evidence), random),
+        parent_pull=float(draw_pulls(tables, sampling.parent_strength, sampling.discount, random)),
+        parent_customers=round(customers),
+        parent_tables=round(tables),
+        seated=weight,
+        unseated=random.standard_gamma(sampling.parent_strength + sampling.discount * tables),
+    )
 
 
 def _summed(tallies: Parcels, words: int) -> np.ndarray:
