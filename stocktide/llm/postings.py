@@ -16,6 +16,9 @@ from stocktide.llm.tables import IDENTITY, identity, join_stored, store
 # A term is a run of digits, lower-case ASCII letters and any characters beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Lists meet on stretches of this many positions of one document, so that no term or document is a hot key.
+_STRETCH = 16
+
 
 def terms_of(text: Column) -> Column:
     """The terms of a text after lower-casing A-Z. A null text has none."""
@@ -51,13 +54,13 @@ class PositionalIndex:
         """Find all occurrences of ``phrases``, which have a unique ``phrase_id`` and a list of ``terms``.
 
         The postings of a phrase's rarest term, less its offset, give the possible starts. These are intersected
-        with the list of the next rarest term, and what is left with all the other lists, which are read only
-        for the documents still in question.
+        with the list of the next rarest term, and what is left with all the other lists, of which only
+        the postings near a remaining start are shuffled.
 
         Returns ``entry``, ``phrase_id``, ``start`` and ``displacement``. That is 0 for the exact phrase, and
         otherwise how far, up to ``slop``, one has to look from a term's due place to find that term.
         """
-        postings = self.postings.select("term", "entry", "position")
+        postings = self.postings.select("term", "entry", "position", _stretch(F.col("position")).alias("stretch"))
         with ExitStack() as scope:
             terms = store(self._by_rarity(phrases, scope), scope)
             rarest, second, others = (terms.where(f"rarity {rank}") for rank in ("= 1", "= 2", "> 2"))
@@ -68,8 +71,8 @@ class PositionalIndex:
             seeds = seeds.select("entry", "phrase_id", start, F.lit(0).alias("displacement"), "length")
             candidates = store(_intersect(seeds, second, rare, slop, checked=1, due=F.lit(1)), scope)
 
-            entries = store(candidates.select("entry").distinct(), scope)
-            nearby = join_stored(postings, entries, ["entry"], "left_semi")
+            stretches = store(_reach(candidates, slop).select("entry", "stretch").distinct(), scope)
+            nearby = join_stored(postings, stretches, stretches.columns, "left_semi")
             return store(_intersect(candidates, others, nearby, slop, checked=2, due=F.col("length") - 2))
 
     def _by_rarity(self, phrases: DataFrame, scope: ExitStack) -> DataFrame:
@@ -85,15 +88,31 @@ class PositionalIndex:
         return ranked.where(F.col("fewest").isNotNull()).drop("count", "fewest")
 
 
+def _stretch(position: Column) -> Column:
+    return F.floor(position / _STRETCH)
+
+
+def _extent(slop: int) -> tuple[Column, Column]:
+    """The first and last position at which a candidate's terms may lie."""
+    return F.col("start") - slop, F.col("start") + F.col("length") - 1 + slop
+
+
+def _reach(candidates: DataFrame, slop: int) -> DataFrame:
+    return candidates.withColumn("stretch", F.explode(F.sequence(*map(_stretch, _extent(slop)))))
+
+
 def _intersect(
     candidates: DataFrame, terms: DataFrame, postings: DataFrame, slop: int, checked: int, due: Column
 ) -> DataFrame:
     """Keep the candidates that have all ``due`` of their ``terms`` in place, or no more than the ``checked`` ones."""
     match = ["entry", "phrase_id", "start", "length"]
-    probes = join_stored(candidates, terms.select("phrase_id", "offset", "term"), ["phrase_id"], "inner")
-    probes = probes.withColumn("shift", F.explode(F.lit(list(range(-slop, slop + 1)))))
-    probes = probes.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-    found = probes.join(postings, ["entry", "position", "term"])
-    nearest = found.groupBy(*match, "offset").agg(F.min(F.greatest("displacement", F.abs("shift"))).alias("nearest"))
-    whole = nearest.groupBy(*match).agg(F.max("nearest").alias("displacement"), F.count("*").alias("found"))
-    return whole.where(F.col("found") == due).drop("found").unionByName(candidates.where(F.col("length") <= checked))
+    around = _reach(candidates, slop).join(postings, ["entry", "stretch"])
+    around = around.where(F.col("position").between(*_extent(slop)))
+    found = join_stored(around, terms.select("phrase_id", "term", "offset"), ["phrase_id", "term"], "inner")
+    shift = F.greatest("displacement", F.abs(F.col("position") - F.col("offset") - F.col("start")))
+    sightings = F.sort_array(F.collect_list(F.struct("offset", shift.alias("shift")))).alias("sightings")
+    # An offset's first sighting is its nearest one.
+    nearest = F.filter("sightings", lambda each, at: ~each["offset"].eqNullSafe(F.get("sightings", at - 1)["offset"]))
+    whole = found.where(shift <= slop).groupBy(*match).agg(sightings).where(F.size(nearest) == due)
+    whole = whole.select(*match, F.array_max(nearest["shift"]).alias("displacement"))
+    return whole.unionByName(candidates.where(F.col("length") <= checked))
