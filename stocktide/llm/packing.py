@@ -20,7 +20,7 @@ from stocktide.llm.texts import Texts, text_bytes
 from stocktide.llm.tokenizing import BatchTokenizer
 
 # Larger chunks share more words in the tokenizer, and give the packer more to choose from.
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 16 << 20
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
 
 
@@ -98,7 +98,8 @@ def pack_documents(
                 "offset": places[:, 1],
             }
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    valid = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    texts = valid.select("doc_id", text_bytes())
     return map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, _PIECES)
 
 

@@ -1,58 +1,84 @@
 """Token ids from a ``tokenizers`` definition, with each distinct word of a batch encoded only once."""
 
 import os
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stocktide.llm.arrays import offsets_of
-from stocktide.llm.batches import chunk_slices
 from stocktide.llm.texts import Texts
 
+# Each call into the tokenizer costs about as much as encoding a word, so words are handed over in runs.
+_WORDS_PER_CALL = 128
+
 
 class BatchTokenizer:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without padding or truncation."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without padding or truncation.
+
+    Words are shared only for plain byte-level BPE, which never joins white space to a visible character before
+    it, and whose tokens spell out the text byte for byte. Any other tokenizer is given whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._words_are_independent = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._token_bytes = _token_bytes(self._tokenizer)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets at which each text's ids begin."""
-        bounds = self._safe_cuts(texts)
-        parts = Texts(texts.data, bounds).column().dictionary_encode()
-        ids = self._encode_each(parts.dictionary).take(parts.indices)
+        """The ids of all texts, which must be valid UTF-8, and the offsets at which each text's ids begin."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts)
+        cuts = _word_ends(texts.data)
+        cuts[texts.offsets] = True
+        bounds = np.flatnonzero(cuts)
+        words = Texts(texts.data, bounds).column().dictionary_encode()
+        ids = self._encode_words(Texts.of(words.dictionary)).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, texts.offsets)]
 
-    def _safe_cuts(self, texts: Texts) -> np.ndarray:
-        """The places that no token can span. Byte-level BPE never joins a space to a visible character before it."""
-        data, cuts = texts.data, np.zeros(len(texts.data) + 1, bool)
-        if self._words_are_independent:
-            # Printable ASCII and U+00C0 to U+07FF hold no white space. Other characters merely go uncut.
-            visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-            cuts[2:-1] = visible & (data[2:] == 0x20)
-        cuts[texts.offsets] = True
-        return np.flatnonzero(cuts)
-
-    def _encode_each(self, parts: pa.Array) -> pa.Array:
-        lengths, ids = [], [np.empty(0, np.uint32)]
-        for some in chunk_slices(parts):
-            strings = [part.decode(errors="replace") for part in parts[some].to_pylist()]
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            lengths += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
+    def _encode_words(self, words: Texts) -> pa.Array:
+        """Each word's ids. Words are run together only where a word would end in any text."""
+        apart = ~_word_ends(words.data)[words.offsets]
+        apart[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(Texts(words.data, words.offsets[apart]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets), ids)
+
+    def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text.decode()])[0].ids, np.uint32) for text in texts.column().to_pylist()]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if this is plain byte-level BPE."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab()
+    if (
+        tokenizer.normalizer is not None
+        or not (isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space)
+        or not isinstance(tokenizer.model, BPE)
+        or tokenizer.model.continuing_subword_prefix
+        or tokenizer.model.end_of_word_suffix
+        or not vocabulary.keys() >= set(ByteLevel.alphabet())
+        or any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added.values())
+    ):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return lengths
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Marks the places between a visible character and a space or line break."""
+    # Printable ASCII and U+00C0 to U+07FF hold no white space. After other characters a word merely goes on.
+    visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    ends = np.zeros(len(data) + 1, bool)
+    ends[2:-1] = visible & ((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+    return ends

@@ -42,7 +42,7 @@ def odd_rows():
         (43, "one"),
         (44, "Two WORDS"),
         (45, "two words"),
-        (46, "ÉÀ \u00a0no\u2003break \x1c \x85 İ K 🍷 漢字 nul\x00byte END <|endoftext|> it's  \n\n "),
+        (46, "ÉÀ \u00a0no\u2003break \x1c \x85 İ \u212a 🍷 漢字 nul\x00byte END <|endoftext|> it's  \n\n "),
         (7, base),
         (7, base),
         (-3, base),

@@ -18,7 +18,7 @@ from stocktide.llm.tokenizing import BatchTokenizer
 from tests.support.compare import assert_same_rows, tuples
 
 EXAMPLES = settings(max_examples=200, deadline=None, derandomize=True, database=None)
-FRAGMENTS = ["a", "The", " ", "  ", "\n", "\t", "'s", "'", "7", "é", "\u00a0", "\x85", "\u2003", "漢", "🍷", "<|endoftext|>"]
+FRAGMENTS = [*"a \n\t'7é\xa0\x85\u2003漢🍷", "The", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
