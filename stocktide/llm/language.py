@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from stocktide.llm.arrays import offsets_of, owners
 from stocktide.llm.batches import Columns, map_texts
 from stocktide.llm.gru import PAD, Network, train
+from stocktide.llm.tables import join_stored, store
 from stocktide.llm.texts import Texts, text_bytes
 
 UNDETERMINED = "und"
 
 _WINDOWS_AT_ONCE = 256
+_SPARE_DRAWS = 100
 # Capitals say little about a language, and the sample would hold few of them to learn from.
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.intp)
 
@@ -72,11 +74,11 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0. A tie goes to the first language by name.
         Only the text is looked at, so null ids and repeated rows make no difference.
         """
-        names = np.array([*self.languages, UNDETERMINED], object)
+        names, network, window = np.array([*self.languages, UNDETERMINED], object), self.network, self.window
 
         def label(chunk: pa.RecordBatch) -> Columns:
-            pooled = self.probabilities(Texts.of(chunk["text"]))
-            known = (pooled.sum(axis=1) > 0) & bool(self.languages)
+            pooled = pooled_probabilities(network, window, Texts.of(chunk["text"]))
+            known = (pooled.sum(axis=1) > 0) & (len(names) > 1)
             best, score = np.where(known, pooled.argmax(axis=1), -1), known * pooled.max(axis=1).clip(0, 1)
             return {"doc_id": chunk["doc_id"], "lang_pred": names[best], "score": score}
 
@@ -84,18 +86,19 @@ class LanguageModel:
         texts = readable.select(F.col("doc_id").cast("long"), text_bytes())
         return map_texts(texts, label, "doc_id long, lang_pred string, score double")
 
-    def probabilities(self, texts: Texts) -> np.ndarray:
-        """The mean probability of each language over all bytes of each text."""
-        lengths = np.diff(texts.offsets)
-        firsts = offsets_of(-(-lengths // self.window))
-        rows = owners(firsts)
-        starts = texts.offsets[rows] + (np.arange(len(rows)) - firsts[rows]) * self.window
-        totals = np.zeros((len(lengths), len(self.network.bias)))
-        for first in range(0, len(rows), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            labels = self.network.label(_windows(texts, rows[some], starts[some], self.window))
-            np.add.at(totals, rows[some], labels.sum(axis=0).T)
-        return totals / np.maximum(lengths, 1)[:, None]
+
+def pooled_probabilities(network: Network, window: int, texts: Texts) -> np.ndarray:
+    """The mean probability of each language over all bytes of each text."""
+    lengths = np.diff(texts.offsets)
+    firsts = offsets_of(-(-lengths // window))
+    rows = owners(firsts)
+    starts = texts.offsets[rows] + (np.arange(len(rows)) - firsts[rows]) * window
+    totals = np.zeros((len(lengths), len(network.bias)))
+    for first in range(0, len(rows), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
+        labels = network.label(_windows(texts, rows[some], starts[some], window))
+        np.add.at(totals, rows[some], labels.sum(axis=0).T)
+    return totals / np.maximum(lengths, 1)[:, None]
 
 
 def _has_letter() -> Column:
@@ -103,9 +106,15 @@ def _has_letter() -> Column:
 
 
 def _sample(docs: DataFrame, training: LanguageTraining) -> DataFrame:
-    """Passages chosen by hash, languages taking turns. Spark applies both limits before it shuffles."""
+    """The passages of the texts with the least hashes, languages taking turns.
+
+    A language's count tells how low those hashes will be, so only a few times as many are shuffled.
+    """
     usable = docs.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select("lang", text_bytes(), F.xxhash64("text").alias("draw"))
+    usable = join_stored(usable, store(usable.groupBy("lang").count()), ["lang"], "inner")
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    usable = usable.where(expected_rank <= 2 * training.max_per_language + _SPARE_DRAWS)
     start = F.pmod("draw", F.greatest(F.length("text") - training.example_bytes + 1, F.lit(1))).cast("int") + 1
     passages = usable.select("lang", "draw", F.substring("text", start, training.example_bytes).alias("passage"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))

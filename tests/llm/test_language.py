@@ -1,15 +1,18 @@
 """The recurrent network's gradients, and the languages it finds in held-out documents."""
 
+import subprocess
+import sys
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stocktide.llm import queries
 from stocktide.llm.gru import PAD, Network
-from stocktide.llm.language import LanguageModel, LanguageTraining
+from stocktide.llm.language import LanguageModel, LanguageTraining, pooled_probabilities
 from stocktide.llm.texts import Texts
 from tests.llm.corpora import documents, prose, read_rows
 from tests.support.compare import assert_same_rows, tuples
@@ -53,7 +56,7 @@ def test_a_position_hears_both_directions_but_not_the_padding(network):
 
 def test_every_byte_of_a_long_text_counts(model):
     soft, hard = prose(1, 3000, SYLLABLES["soft"]), prose(2, 9000, SYLLABLES["hard"])
-    (pooled,) = model.probabilities(Texts.of(pa.array([soft + hard])))
+    (pooled,) = pooled_probabilities(model.network, model.window, Texts.of(pa.array([soft + hard])))
     assert model.languages == ("hard", "soft")
     assert pooled[0] == pytest.approx(len(hard) / len((soft + hard).encode()), abs=0.05)
 
@@ -65,6 +68,12 @@ def test_odd_rows(model, odd, odd_docs):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 <= row.score <= 1 for row in found)
 
 
+def test_tasks_need_no_copy_of_the_library(model, no_docs, monkeypatch, tmp_path):
+    monkeypatch.setattr(type(no_docs), "mapInArrow", lambda rows, function, schema: cloudpickle.dumps(function))
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-E", "-c", load], input=model.predict(no_docs), cwd=tmp_path, check=True)
+
+
 def test_no_letters_no_examples_and_no_rows(spark, model, no_docs):
     docs = documents(spark, [(1, "12 + 3 🍷"), (2, "LUNEIWA")])
     assert tuples(model.predict(docs), "doc_id", "lang_pred") == [(1, "und"), (2, "soft")]
