@@ -92,11 +92,12 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     with ExitStack() as scope:
         firsts = _grouped(docs, settings, scope).groupBy("group").agg(first)
         keepers = store(firsts.select("first.doc_id", "first.text_hash"))
-    # A struct is never null, so one shuffle on it serves both the choice among repeated rows and the join.
+    # The key is never null, so one shuffle on it serves both the choice among repeated rows and the join.
     others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    rows = wrapped(docs, F.struct(*identity()).alias("key")).withColumn("others", others)
-    wanted = keepers.select(F.struct(*IDENTITY).alias("key"))
-    return latest(rows, ["key"], ["others"]).join(wanted, "key", "left_semi").select("row.*")
+    rows = wrapped(docs, F.concat_ws(":", *identity()).alias("key")).withColumn("others", others)
+    wanted = keepers.select(F.concat_ws(":", *IDENTITY).alias("key"))
+    # Spark would move a semi join ahead of that choice, and shuffle the texts twice.
+    return latest(rows, ["key"], ["others"]).join(wanted, "key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -42,13 +42,15 @@ def test_odd_rows(odd, odd_docs):
     assert_same_rows(found, brute_force.near_duplicates(odd))
 
 
-def test_exactly_one_whole_row_of_each_group_stays(odd, odd_docs):
+def test_exactly_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(odd, odd_docs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     kept = drop_near_duplicates(odd_docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
     groups = brute_force.close_groups(brute_force.simhash(text) for _, text in odd)
     smallest = {groups[value]: first for _, value, first in brute_force.near_duplicates(odd)}
     rows = kept.collect()
     assert kept.schema == odd_docs.schema and set(rows) <= set(odd_docs.collect())
-    assert len(rows) == len(smallest)
+    assert len(rows) == len(smallest) and plan.count("Exchange hashpartitioning") == 2
     assert {groups[brute_force.simhash(row.text)]: row.doc_id for row in rows} == smallest
 
 
