@@ -123,8 +123,8 @@ class Ledger:
             if not (count := due.count()):
                 return
             texts = versions.select(_blob(), text_bytes())
-            if count <= MAX_BROADCAST_KEYS:
-                # A small update then shuffles only the texts that are due.
+            if count <= MAX_BROADCAST_KEYS and not self.entries().isEmpty():
+                # A small update shuffles only the texts that are due. In a first run all of them are.
                 texts = texts.join(F.broadcast(due.select("blob")), "blob", "left_semi")
             # Copies are dropped before the shuffle too, so no blob is a hot key.
             texts = texts.dropDuplicates(["blob"]).join(due, "blob")
