@@ -22,7 +22,7 @@ from stocktide.operators import history
 from stocktide.operators.history import SERIES
 from stocktide.settings import MAX_HORIZON
 from stocktide.sinks import materialize
-from stocktide.skew import lookup
+from stocktide.skew import salted_lookup
 
 FEATURES = (
     "year_mean",
@@ -89,7 +89,8 @@ class _Replay:
         launches = known.groupBy(*SERIES).agg(F.min(index).alias("launch"))
         families = history.monthly_series(known, first_month, self._cutoff, ["product_family"])
         series = history.monthly_series(monthly, first_month, self._length).join(launches, list(SERIES))
-        self._series = materialize(lookup(series, families.withColumnRenamed("series", "family"), ["product_family"]))
+        families = families.withColumnRenamed("series", "family")
+        self._series = materialize(salted_lookup(series, families, ["product_family"]))
         self._company = history.company_series(known, first_month, self._cutoff)
 
     def training_examples(self) -> DataFrame:

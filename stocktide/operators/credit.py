@@ -12,7 +12,7 @@ from stocktide.functions.periods import month_start
 from stocktide.operators import ledgers, stock
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
-from stocktide.skew import lookup, running_totals, salted_lookup
+from stocktide.skew import running_totals, salted_lookup
 from stocktide.sources.sites import Site, at_sites
 
 # The cost that the company report shows, and that stands in where a site states none.
@@ -40,7 +40,7 @@ def aging(receivables: DataFrame, as_of: date) -> DataFrame:
     )
     amounts = running_totals(accounts.groupBy("late").count(), [F.desc("late")], {"accounts": F.col("count")})
     ranks = amounts.select("late", (F.col("accounts_before") + 1).alias("collection_rank"))
-    return lookup(accounts, ranks, ["late"]).select(
+    return salted_lookup(accounts, ranks, ["late"], origin=accounts.select("late")).select(
         "account", "open_invoices", *(F.col(name).cast("double") for name in bands), "oldest_due", "collection_rank"
     )
 

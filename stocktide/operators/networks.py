@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators import sales
 from stocktide.sinks import materialize
-from stocktide.skew import connected_components, frequent_pairs, lookup
+from stocktide.skew import connected_components, frequent_pairs, salted_lookup
 
 
 def identity_groups(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def identity_groups(products: DataFrame, lines: DataFrame) -> DataFrame:
     followers = connected_components(links, "product_id", "mark").withColumnRenamed("component", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = ids.join(followers, "product_id", "left").withColumn("group_id", F.coalesce("group_id", "product_id"))
-    return lookup(grouped, sizes, ["group_id"]).fillna(1, ["group_size"])
+    return salted_lookup(grouped, sizes, ["group_id"]).fillna(1, ["group_size"])
 
 
 def supply_groups(po_lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def supply_groups(po_lines: DataFrame) -> DataFrame:
     groups = accounts.groupBy("group_account").agg(
         F.count("*").alias("group_suppliers"), F.sum("families").alias("group_families")
     )
-    return lookup(accounts, groups, ["group_account"]).select(
+    return salted_lookup(accounts, groups, ["group_account"]).select(
         "account", "group_account", "group_suppliers", "group_families", "sole_families"
     )
 

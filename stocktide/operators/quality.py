@@ -18,7 +18,7 @@ from stocktide.operators.sales import PLACE
 from stocktide.session import concurrently
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
-from stocktide.skew import latest, lookup, salted_lookup
+from stocktide.skew import latest, salted_lookup
 from stocktide.sources import crm
 from stocktide.sources.sites import Site, at_sites
 
@@ -109,7 +109,7 @@ def response_audit(responses: DataFrame) -> DataFrame:
     )
     firsts = audited.groupBy("object_name", "digest").agg(F.min("response_id").alias("first_id"))
     return (
-        lookup(audited, firsts, ["object_name", "digest"])
+        salted_lookup(audited, firsts, ["object_name", "digest"])
         .withColumn("repeat_of", F.nullif("first_id", "response_id"))
         .drop("digest", "first_id")
     )

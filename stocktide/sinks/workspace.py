@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -41,11 +41,21 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     true size, and so broadcasts it only if it really is small. With ``partition_by``, a filter on
     that column reads only its own files.
     """
-    spark = rows.sparkSession
-    folder = ScratchFolder(spark, shared_folder(spark))
-    _short_lived.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    return _copy(rows, _new_folder(rows.sparkSession), partition_by)
+
+
+def repeat_until(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` to materialized ``rows`` until ``is_done``. Each pass removes the copies that led to its own."""
+    folder = _new_folder(rows.sparkSession)
+    rows = _copy(rows, folder)
+    while not is_done(rows):
+        previous, folder = folder, _new_folder(rows.sparkSession)
+        with short_lived_copies():
+            rows = _copy(step(rows), folder)
+        previous.remove()
+    return rows
 
 
 @contextmanager
@@ -59,3 +69,14 @@ def short_lived_copies() -> Iterator[None]:
         _short_lived.reset(token)
         for folder in made:
             folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> ScratchFolder:
+    folder = ScratchFolder(spark, shared_folder(spark))
+    _short_lived.get([]).append(folder)
+    return folder
+
+
+def _copy(rows: DataFrame, folder: ScratchFolder, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")

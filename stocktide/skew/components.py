@@ -7,39 +7,42 @@ adds edges, and a chain of n members takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.sinks.workspace import materialize
-from stocktide.skew.joins import lookup
+from stocktide.sinks.workspace import repeat_until
+from stocktide.skew.joins import salted_lookup
 
 
 def connected_components(links: DataFrame, member: str, shared: str) -> DataFrame:
     """Group members that are tied together, through any number of steps, by equal values of ``shared``.
 
     Returns ``member`` and ``component``, the smallest member of its group. That smallest member has no
-    row of its own, so neither has an unlinked one. ``links`` is read twice.
+    row of its own, so neither has an unlinked one. ``links`` is read more than once.
     """
     # Those who share a value are tied to the smallest of them, which takes one edge each.
     smallest = links.groupBy(shared).agg(F.min(member).alias("low"))
-    edges = lookup(links, smallest, [shared], "inner").select(F.col(member).alias("high"), "low")
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = salted_lookup(links, smallest, [shared], "inner").select(F.col(member).alias("high"), "low")
+    edges = repeat_until(edges.where(F.col("high") != F.col("low")).distinct(), _contracted, _are_stars)
     return edges.select(F.col("high").alias(member), F.col("low").alias("component"))
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """One pass. Its first step moves no high end, so the second can count those in the stored edges."""
+    return _small_star(_large_star(edges), edges.select("high"))
+
+
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to its own smallest neighbour."""
-    moved = lookup(edges, _smallest_neighbours(edges, "low"), ["low"])
+    moved = salted_lookup(edges, _smallest_neighbours(edges, "low"), ["low"])
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, high_ends: DataFrame) -> DataFrame:
     """Tie every member and its smaller neighbours to the smallest of them."""
     other_end = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    tied = lookup(edges, _smallest_neighbours(edges, "high"), ["high"], "inner")
+    tied = salted_lookup(edges, _smallest_neighbours(edges, "high"), ["high"], "inner", origin=high_ends)
     return tied.select(other_end.alias("high"), F.col("smallest").alias("low")).distinct()
 
 

@@ -27,9 +27,7 @@ def lookup(
     """
     if not nulls_match:
         facts = facts.dropna(subset=list(keys))
-    theirs = {key: f"_their_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
-    return rows.join(facts.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    return _join(rows, facts, keys, how, nulls_match=True)
 
 
 def broadcast_if_few(stored_keys: DataFrame) -> DataFrame:
@@ -56,7 +54,8 @@ def salted_lookup(
     """``lookup`` for ``rows`` that may hold millions of copies, and are cheap to read twice.
 
     If ``facts`` is small enough for Spark to broadcast, nothing more is needed. Otherwise the hot keys are
-    counted, their rows are spread over shards, and their facts are repeated for each shard.
+    counted, their rows are spread over shards, and their facts are repeated for each shard. Nothing is then
+    left for adaptive execution to split, so unless nulls match, aggregated facts aren't shuffled once more.
 
     Rows that are costly to read twice can name their ``origin``: some of the keys, in the table that they were
     derived from. Hot keys are then counted there, and not at all if that table is small.
@@ -64,7 +63,7 @@ def salted_lookup(
     counted = rows.select(*keys) if origin is None else origin
     is_small = (origin is not None and _will_be_broadcast(origin)) or _will_be_broadcast(facts)
     if is_small or (hot := hot_keys(counted, counted.columns, max_rows)).isEmpty():
-        return lookup(rows, facts, keys, how, nulls_match=nulls_match)
+        return _join(rows, facts, keys, how, nulls_match)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return lookup(side, hot, counted.columns, nulls_match=True).withColumn("_salt", salt).drop("_shards")
@@ -73,7 +72,14 @@ def salted_lookup(
     # Only its input partition tells a copy from another, and unlike a random number that survives a retry.
     spread_rows = salted(rows, F.spark_partition_id() % shards)
     repeated_facts = salted(facts, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return lookup(spread_rows, repeated_facts, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+    return _join(spread_rows, repeated_facts, [*keys, "_salt"], how, nulls_match).drop("_salt")
+
+
+def _join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in keys}
+    sides = [(F.col(key), F.col(their_key)) for key, their_key in theirs.items()]
+    same_key = [ours.eqNullSafe(other) if nulls_match else ours == other for ours, other in sides]
+    return rows.join(facts.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def _will_be_broadcast(facts: DataFrame) -> bool:

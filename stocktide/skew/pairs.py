@@ -67,12 +67,18 @@ def _ordered_pairs(tiles: DataFrame, left: str, right: str) -> DataFrame:
     return pairs.where(F.col("a") < F.col("b"))
 
 
+def _with_both_items(pairs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
+    """Add the fact about either item, as ``<name>_a`` and ``<name>_b``. One item may be in most of the pairs."""
+    pairs = stored = materialize(pairs)
+    for side in _PAIR:
+        pairs = salted_lookup(pairs, facts.toDF(side, f"{name}_{side}"), [side], origin=stored.select(side))
+    return pairs
+
+
 def _named(counts: DataFrame, reach: DataFrame, numbers: DataFrame) -> DataFrame:
     items = numbers.join(reach, "number").select("number", F.struct("item", "count"))
-    for side in _PAIR:
-        counts = lookup(counts, items.toDF(side, f"about_{side}"), [side])
     first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
-    return counts.select(
+    return _with_both_items(counts, items, "about").select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),
         "baskets",
@@ -94,7 +100,7 @@ def _pairs_in_tiles(holdings: DataFrame, tile_size: int) -> DataFrame:
     """Hash each basket's items into tiles of about ``tile_size``; every two tiles meet under their own key."""
     tile_counts = holdings.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = (
-        lookup(holdings, tile_counts, ["basket"])
+        salted_lookup(holdings, tile_counts, ["basket"])
         .groupBy("basket", "tiles", F.pmod(F.xxhash64("number"), "tiles").alias("tile"))
         .agg(F.collect_list("number").alias("numbers"))
         .select("basket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"), "numbers")
@@ -106,9 +112,8 @@ def _pairs_in_tiles(holdings: DataFrame, tile_size: int) -> DataFrame:
 def _add_withheld(counts: DataFrame, withheld: DataFrame, in_long: DataFrame, min_baskets: int) -> DataFrame:
     """Complete the counts with the baskets that hold both items but were withheld by either."""
     by_item = withheld.groupBy("number").agg(F.collect_list("basket").alias("withheld"))
-    for side in _PAIR:
-        counts = lookup(counts, by_item.toDF(side, f"{side}_withheld"), [side])
-    unchecked = F.array_union(*(F.coalesce(f"{side}_withheld", F.array()) for side in _PAIR))
+    counts = _with_both_items(counts, by_item, "withheld")
+    unchecked = F.array_union(*(F.coalesce(f"withheld_{side}", F.array()) for side in _PAIR))
     candidates = counts.select(*_PAIR, "baskets", unchecked.alias("unchecked"))
     candidates = materialize(candidates.where(F.col("baskets") + F.size("unchecked") >= min_baskets))
 

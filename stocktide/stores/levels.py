@@ -7,7 +7,7 @@ from stocktide.functions.dates import month_of
 from stocktide.operators import levels
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import Table, materialize
-from stocktide.skew import lookup, salted_lookup
+from stocktide.skew import salted_lookup
 
 # The partition of periods that haven't ended. It sorts after every month.
 _OPEN = "open"
@@ -42,13 +42,13 @@ class LevelHistory:
         first_updates = updates.groupBy(*PLACE).agg(F.min("changed_at").alias("first_update"))
         began_before = F.max(F.when(F.col("valid_from") < F.col("first_update"), F.col("valid_from")))
         restarts = materialize(
-            lookup(stored, first_updates, PLACE, "inner")
+            salted_lookup(stored, first_updates, PLACE, "inner")
             .unionByName(first_updates, allowMissingColumns=True)
             .groupBy(*PLACE)
             .agg(F.coalesce(began_before, F.min("first_update")).alias("restart"))
         )
         restart = F.col("restart")
-        kept = lookup(stored, restarts, PLACE).where(restart.isNull() | (F.col("valid_from") < restart))
+        kept = salted_lookup(stored, restarts, PLACE).where(restart.isNull() | (F.col("valid_from") < restart))
         first_month = _earliest_month(restarts, "restart")
         needed = self.readings.read(name for name in self.readings.partitions() if name >= first_month)
         redone = salted_lookup(needed, restarts, PLACE, "inner").where(F.col("changed_at") >= restart)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide import skew
-from stocktide.skew import pairs
+from stocktide.skew import components, pairs
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.sources import columns
 
@@ -87,6 +87,19 @@ def test_a_salted_lookup_spreads_copies_over_tasks(spark, configure, copies):
     assert largest_task_share(skew.salted_lookup(copies, facts, ["key"], max_rows=5000)) < 1 / 6
 
 
+def test_a_salted_lookup_without_hot_keys_shuffles_each_side_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(1000).selectExpr("nullif(id % 100, 0) AS key")
+    joined = skew.salted_lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_the_edges_of_a_large_component_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.shuffle.partitions": "32"})
+    star = spark.range(1, 240_001, 1, 16).selectExpr("id AS high", "id DIV 1000000 AS low")
+    assert largest_task_share(components._large_star(star)) < 1 / 2
+
+
 def test_an_as_of_join_spreads_the_events_of_one_instant_over_tasks(spark, configure, copies):
     configure({"spark.sql.shuffle.partitions": "32"})
     states = spark.range(240_000).selectExpr("id AS key", "TIMESTAMP_NTZ '2025-05-05' AS since", "1 AS level")
@@ -151,6 +164,13 @@ def test_connected_components_follow_a_long_chain_and_a_large_star(spark, dice):
     assert tuples(found) == [(member, 0) for member in range(1, 200)] + [(member, 300) for member in range(301, 500)]
 
 
+def test_connected_components_keep_only_the_copy_of_their_last_pass(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("stocktide.sinks.workspace.shared_folder", lambda _: str(tmp_path))
+    chain = spark.range(12).selectExpr("id AS member", "explode(array(id, id + 1)) AS shared")
+    assert tuples(skew.connected_components(chain, "member", "shared")) == [(member, 0) for member in range(1, 12)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_connected_components_of_a_random_graph(spark, dice):
     links = [(dice.randrange(300), dice.randrange(300)) for _ in range(330)]
     groups = defaultdict(set)
