@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from stocktide.functions.dates import months_from
 from stocktide.functions.numeric import array_sum, at_least_zero, or_zero, round_even
 from stocktide.functions.periods import ONE_DAY
+from stocktide.models.listings import ListingWait
 from stocktide.operators import history, sales, stock
 from stocktide.operators.history import SERIES
 from stocktide.settings import Settings
 from stocktide.sinks import materialize
-from stocktide.skew import lookup
+from stocktide.skew import salted_lookup
 
 SIMILAR = ("country", "size")
 YOUNG_MONTHS = 12
@@ -41,11 +42,15 @@ MONTHLY_DECAY = 0.3
 FIRST_WAIT_MONTHS = 1.5
 
 
-def launch_forecast(products: DataFrame, past_sales: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
+def launch_forecast(
+    products: DataFrame, listings: DataFrame, past_sales: DataFrame, lines: DataFrame, settings: Settings
+) -> DataFrame:
     """One row per month ahead and active product whose family and size began to sell within the last year.
 
-    A product that hasn't sold yet launches when its next drop arrives, next month at the earliest. Without
-    a coming drop it is taken for dead stock: its ``launch_month`` is null and its forecast 0.
+    The launch of a product that hasn't sold yet is spread over the months ahead by how long others waited after
+    their listing, and its ``launch_month`` is the month with the greatest share. If the listing promises nothing,
+    it launches when its next drop arrives, next month at the earliest. Without a coming drop either it is taken
+    for dead stock: its ``launch_month`` is null and its forecast 0. A listing after the reporting date isn't known yet.
     ``similar_launches`` is the number of past launches of its country and size behind its curve.
     """
     first_month, now = settings.history.first, settings.history_months
@@ -60,7 +65,9 @@ def launch_forecast(products: DataFrame, past_sales: DataFrame, lines: DataFrame
 
     def expected(month: Column) -> Column:
         """The month's demand for each unit of level; 0 before the launch."""
-        return or_zero(F.get("curve", month - F.col("launch"))) * F.get(season, month % 12)
+        age = month - F.col("launch")
+        by_delay = F.transform("launch_shares", lambda share, delay: share * or_zero(F.get("curve", age - delay)))
+        return array_sum(by_delay) * F.get(season, month % 12)
 
     def observed(month: Column) -> Column:
         """The same for the part of the month in which the product could be seen to sell, faded by age."""
@@ -74,14 +81,16 @@ def launch_forecast(products: DataFrame, past_sales: DataFrame, lines: DataFrame
     level = (or_zero("recent_cases") + LEVEL_PRIOR_MONTHS * usual) / (exposure + LEVEL_PRIOR_MONTHS)
     similar = _similar_launches(past, overall_curve, typical_level)
     ahead = now + F.col("horizon")
+    likeliest_delay = F.array_position("launch_shares", F.array_max("launch_shares")).cast("int") - 1
+    young = _young_products(_with_own_sales(products, listings, lines, settings.as_of), launches, settings)
     return (
-        lookup(_young_products(products, launches, lines, settings), similar, SIMILAR)
+        salted_lookup(young, similar, SIMILAR, origin=products.select(*SIMILAR))
         .withColumn("curve", F.coalesce("curve", overall_curve))
         .withColumn("level", level)
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(settings.horizon))))
         .select(
             "product_id",
-            first_day(F.col("launch")).alias("launch_month"),
+            first_day(F.col("launch") + likeliest_delay).alias("launch_month"),
             or_zero("similar_launches").alias("similar_launches"),
             "horizon",
             first_day(ahead).alias("month"),
@@ -158,25 +167,36 @@ def _similar_launches(past: DataFrame, overall_curve: Column, typical_level: flo
     )
 
 
-def _young_products(products: DataFrame, launches: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
-    """The active products without a year of sales in either source, with their own recent cases."""
-    first_month, now = settings.history.first, settings.history_months
-    faded_cases = F.col("cases_sold") * MONTHLY_DECAY ** -months_from(settings.as_of, "delivery_date")
+def _with_own_sales(products: DataFrame, listings: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+    """The active products, with what was known on ``as_of`` of their listing and their sales."""
+    faded_cases = F.col("cases_sold") * MONTHLY_DECAY ** -months_from(as_of, "delivery_date")
     invoiced = (
         sales.positive(lines)
-        .where(F.col("delivery_date") <= settings.as_of)
+        .where(F.col("delivery_date") <= as_of)
         .groupBy("product_id")
         .agg(
             F.min("delivery_date").alias("first_invoiced"),
+            F.sum("cases_sold").alias("all_cases"),
             F.sum(faded_cases).alias("recent_cases"),
             (FIRST_WAIT_MONTHS / F.count("*")).alias("first_wait"),
         )
     )
+    active = stock.active(products).select("product_id", "product_family", *SIMILAR, "next_drop_date")
+    listed = listings.where(F.col("created_date") <= as_of)
+    return materialize(active.join(listed, "product_id", "left").join(invoiced, "product_id", "left"))
+
+
+def _young_products(products: DataFrame, launches: DataFrame, settings: Settings) -> DataFrame:
+    """Those without a year of sales in either source. ``launch_shares`` spreads each start from month ``launch`` on."""
+    first_month, now = settings.history.first, settings.history_months
     first_sold = F.least("launch", months_from(first_month, "first_invoiced"))
+    by_listing = ListingWait.fit(products, settings.as_of).launches_ahead(settings.as_of, settings.horizon)
     drop = months_from(first_month, "next_drop_date")
     first_stocked = F.when(F.col("next_drop_date") > settings.as_of, F.greatest(drop, F.lit(now + 1)))
     return (
-        lookup(stock.active(products).join(invoiced, "product_id", "left"), launches, SERIES)
-        .withColumn("launch", F.coalesce(first_sold, first_stocked))
+        salted_lookup(products, launches, SERIES, origin=products.select(*SERIES))
+        .withColumn("launch_shares", F.when(first_sold.isNull(), by_listing))
+        .withColumn("launch", F.coalesce(first_sold, F.when(F.isnotnull("launch_shares"), now + 1), first_stocked))
+        .withColumn("launch_shares", F.coalesce("launch_shares", F.lit([1.0])))
         .where(F.isnull("launch") | (F.col("launch") > now - YOUNG_MONTHS))
     )

@@ -34,7 +34,7 @@ def new_product_forecast(spark: SparkSession, source_dir: str, settings: Setting
     """Forecast the products without a year of history from the launch curves of similar products."""
     extract = Extract(spark, source_dir)
     sales = past_sales(spark, source_dir, settings)
-    return launches.launch_forecast(extract.products, sales, extract.invoice_lines, settings)
+    return launches.launch_forecast(extract.products, extract.product_listings, sales, extract.invoice_lines, settings)
 
 
 def site_demand_balancing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -62,6 +62,14 @@ class Extract:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    @property
+    def product_listings(self) -> DataFrame:
+        """When each product record was created. Not every CRM exports that, so without the table there are no rows."""
+        try:
+            return self.table("product_listings")
+        except FileNotFoundError:
+            return self.spark.createDataFrame([], ddl(TABLES["product_listings"])).limit(0)
+
     @cached_property
     def sold_lines(self) -> DataFrame:
         """The invoice lines that sold something. Unlike a filter on ``invoice_lines``, this one reaches the scan."""

@@ -133,10 +133,16 @@ CRM_RESPONSES: Schema = {
     "body": "string",
 }
 
+PRODUCT_LISTINGS: Schema = {
+    "product_id": "bigint",
+    "created_date": "date",
+}
+
 TABLES: Mapping[str, Schema] = {
     "sales_history": SALES_HISTORY,
     "history_csv_lines": HISTORY_CSV_LINES,
     "products": PRODUCTS,
+    "product_listings": PRODUCT_LISTINGS,
     "warehouses": WAREHOUSES,
     "invoice_lines": INVOICE_LINES,
     "invoice_line_changes": INVOICE_LINE_CHANGES,

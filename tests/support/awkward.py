@@ -73,6 +73,7 @@ def awkward_tables(seed=7):
         "ap_invoices": [{**_bill(dice), **dice.gappy(doc_type=dice.pick(["IN", "IN", "CM"]))} for _ in range(400)],
         "po_lines": [_order_line(dice) for _ in range(400)],
         "crm_responses": [_response(dice) for _ in range(90)],
+        "product_listings": [dice.gappy(created_date=dice.day(400)) for _ in range(36)],
     }
 
 

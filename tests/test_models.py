@@ -276,6 +276,34 @@ def test_a_young_product_follows_the_curve_of_its_own_kind(spark, source):
     assert (ordered > 0).tolist() == [False, False, True, True, True, True] and not listed.any()
 
 
+def test_an_unsold_product_launches_after_the_wait_of_earlier_listings(spark, source):
+    # Products 2 and 3 were listed together, and one of them first sold ten weeks later. Product 1 opens the lines.
+    listed = ["2023-01-01", "2025-01-06", "2025-01-06", "2025-10-06", "2025-10-20"]
+    sold = [(1, "2024-10-01"), (2, "2025-03-17")]
+    days = [f"{month % 12 + 1}/1/{2024 + month // 12}" for month in range(21)]
+    folder = source(
+        products=[{}, *({"product_family": f"New {number}"} for number in range(4))],
+        product_listings=[{"created_date": day} for day in listed],
+        sales_history=[{"delivery_date": day, "cases_sold": 100} for day in days],
+        invoice_lines=[{"product_id": product, "delivery_date": day} for product, day in sold],
+    )
+    rows = forecasts.new_product_forecast(spark, folder).where("product_id > 2")
+    december = date(2025, 12, 1)
+    assert tuples(rows, "product_id", "horizon", "launch_month", "forecast") == [
+        *((3, horizon, None, 0) for horizon in range(1, 7)),
+        (4, 1, december, 0),
+        *((4, horizon, december, 50) for horizon in range(2, 7)),
+        *((5, horizon, None, 0) for horizon in range(1, 7)),
+    ]
+
+
+def test_launches_are_forecast_without_a_table_of_listings(spark, source, tmp_path):
+    folder = source(products=[{"next_drop_date": "2026-01-10"}])
+    shutil.copytree(folder, tmp_path / "source", ignore=shutil.ignore_patterns("product_listings.*"))
+    rows = forecasts.new_product_forecast(spark, str(tmp_path / "source"))
+    assert tuples(rows, "launch_month") == [(date(2026, 1, 1),)] * 6
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_launch_forecasts_are_usable_on_any_input(spark, request, tables):
     rows = forecasts.new_product_forecast(spark, request.getfixturevalue(tables)).collect()
