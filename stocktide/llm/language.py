@@ -1,7 +1,8 @@
 """Language identification with a bidirectional gated recurrent network over bytes.
 
 A text is read in consecutive windows, so that thousands of them advance together whatever the lengths of the
-texts. The network labels every byte, and a text's probabilities are the mean of those of its bytes.
+texts. The network labels every byte, and a text's probabilities are the mean of those of its bytes. The same
+labels show where a text changes language.
 """
 
 from collections.abc import Iterator
@@ -9,14 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import offsets_of, owners
+from stocktide.llm.arrays import changes, offsets_of, owners, sums
 from stocktide.llm.batches import Columns, map_texts
 from stocktide.llm.gru import PAD, Network, train
 from stocktide.llm.tables import join_stored, store
 from stocktide.llm.texts import Texts, text_bytes
+from stocktide.llm.weights import load_weights, save_weights
 
 UNDETERMINED = "und"
 
@@ -68,6 +70,17 @@ class LanguageModel:
             train(network, batches, np.linspace(training.learning_rate, 0, training.steps, endpoint=False).tolist())
         return cls(tuple(languages), network, training.window)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote to ``path``."""
+        weights = load_weights(spark, path)
+        languages, window = weights.pop("languages"), weights.pop("window")
+        return cls(tuple(languages.tolist()), Network(**weights), int(window))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_weights(spark, path, {"languages": self.languages, "window": self.window, **self.network._asdict()})
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Each row's likeliest language as ``lang_pred``, and its pooled probability as ``score``.
 
@@ -82,23 +95,73 @@ class LanguageModel:
             best, score = np.where(known, pooled.argmax(axis=1), -1), known * pooled.max(axis=1).clip(0, 1)
             return {"doc_id": chunk["doc_id"], "lang_pred": names[best], "score": score}
 
-        readable = docs.select("doc_id", F.when(_has_letter(), F.col("text")).alias("text"))
-        texts = readable.select(F.col("doc_id").cast("long"), text_bytes())
-        return map_texts(texts, label, "doc_id long, lang_pred string, score double")
+        return map_texts(_readable(docs), label, "doc_id long, lang_pred string, score double")
+
+    def segment(self, docs: DataFrame, reach: int = 100) -> DataFrame:
+        """Cut each text into ``spans`` of one ``lang``, in code points, to find and split the mixed ones.
+
+        A character takes the commonest label within ``reach`` of it, and a tie goes to the first language by name.
+        A text that is null or has no letter has no spans. Each row is cut alone, whatever its id.
+        """
+        names, network, window = np.array(self.languages or [UNDETERMINED], object), self.network, self.window
+
+        def cut(chunk: pa.RecordBatch) -> Columns:
+            labels, offsets = character_labels(network, window, Texts.of(chunk["text"]))
+            labels, rows = commonest_nearby(labels, offsets, reach), owners(offsets)
+            starts = np.flatnonzero(changes(labels, rows))
+            ends, origins = np.append(starts, len(labels))[1:], offsets[rows[starts]]
+            fields = pa.array(names[labels[starts]], pa.string()), starts - origins, ends - origins
+            spans = pa.StructArray.from_arrays(fields, ["lang", "start", "end"])
+            firsts = np.searchsorted(starts, offsets).astype(np.int32)
+            return {"doc_id": chunk["doc_id"], "spans": pa.ListArray.from_arrays(firsts, spans)}
+
+        return map_texts(_readable(docs), cut, "doc_id long, spans array<struct<lang:string,start:long,end:long>>")
 
 
 def pooled_probabilities(network: Network, window: int, texts: Texts) -> np.ndarray:
     """The mean probability of each language over all bytes of each text."""
     lengths = np.diff(texts.offsets)
-    firsts = offsets_of(-(-lengths // window))
-    rows = owners(firsts)
-    starts = texts.offsets[rows] + (np.arange(len(rows)) - firsts[rows]) * window
     totals = np.zeros((len(lengths), len(network.bias)))
+    for rows, windows in _consecutive_windows(texts, window):
+        np.add.at(totals, rows, network.label(windows).sum(axis=0).T)
+    return totals / np.maximum(lengths, 1)[:, None]
+
+
+def character_labels(network: Network, window: int, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest class of each character's first byte, and the offsets at which each text's characters begin."""
+    batches = (windows for _, windows in _consecutive_windows(texts, window))
+    labels = [network.label(windows).argmax(axis=1).T[windows.T != PAD] for windows in batches]
+    leading = texts.data & 0xC0 != 0x80
+    return np.concatenate([np.empty(0, np.intp), *labels])[leading], offsets_of(sums(leading, texts.offsets))
+
+
+def commonest_nearby(labels: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray:
+    """For each position, the commonest label within ``reach`` in the same text. A tie goes to the least."""
+    rows, places = owners(offsets), np.arange(len(labels))
+    starts, ends = np.maximum(places - reach, offsets[rows]), np.minimum(places + reach + 1, offsets[rows + 1])
+    best, most = np.zeros_like(labels), np.zeros_like(places)
+    for label in np.flatnonzero(np.bincount(labels)):
+        seen = offsets_of(labels == label)
+        votes = seen[ends] - seen[starts]
+        best[votes > most] = label
+        most = np.maximum(most, votes)
+    return best
+
+
+def _consecutive_windows(texts: Texts, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All bytes in order, as batches of windows beside the numbers of their texts."""
+    firsts = offsets_of(-(-np.diff(texts.offsets) // size))
+    rows = owners(firsts)
+    starts = texts.offsets[rows] + (np.arange(len(rows)) - firsts[rows]) * size
     for first in range(0, len(rows), _WINDOWS_AT_ONCE):
         some = slice(first, first + _WINDOWS_AT_ONCE)
-        labels = network.label(_windows(texts, rows[some], starts[some], window))
-        np.add.at(totals, rows[some], labels.sum(axis=0).T)
-    return totals / np.maximum(lengths, 1)[:, None]
+        yield rows[some], _windows(texts, rows[some], starts[some], size)
+
+
+def _readable(docs: DataFrame) -> DataFrame:
+    """Ids and texts as bytes. A text without a letter is emptied."""
+    lettered = docs.select("doc_id", F.when(_has_letter(), F.col("text")).alias("text"))
+    return lettered.select(F.col("doc_id").cast("long"), text_bytes())
 
 
 def _has_letter() -> Column:

@@ -6,20 +6,22 @@ vectors of the labelled texts' matrix span the latent space (Deerwester et al.,
 broadcast, and every text is compared with all of them, so scoring is exact and needs no shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.llm.arrays import owners
 from stocktide.llm.batches import Columns, chunk_slices, map_texts
 from stocktide.llm.tables import store
 from stocktide.llm.texts import Texts, text_bytes
+from stocktide.llm.weights import load_weights, save_weights
 
+_EXAMPLE_ARRAYS = ("basis", "vectors", "labels")
 _TEXTS_AT_ONCE = 128
 _WORD_BUCKETS = 512
 # The upper bounds of the classes of word length, in bytes. Longer words make one more class.
@@ -62,6 +64,18 @@ class QualityModel:
         examples = basis, _unit(matrix @ basis), sample["label"].to_numpy()
         return cls(docs.sparkSession.sparkContext.broadcast(examples), training)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that ``save`` wrote to ``path``."""
+        weights = load_weights(spark, path)
+        examples = tuple(map(weights.pop, _EXAMPLE_ARRAYS))
+        training = QualityTraining(**{name: value.item() for name, value in weights.items()})
+        return cls(spark.sparkContext.broadcast(examples), training)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. It holds vectors and labels, but no text."""
+        save_weights(spark, path, dict(zip(_EXAMPLE_ARRAYS, self.examples.value)) | asdict(self.training))
+
     def score(self, column: str = "text") -> Column:
         """The weighted share of good labels among a text's nearest neighbours, and all that tie with the last.
 

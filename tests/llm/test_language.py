@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stocktide.llm import queries
 from stocktide.llm.gru import PAD, Network
-from stocktide.llm.language import LanguageModel, LanguageTraining, pooled_probabilities
+from stocktide.llm.language import LanguageModel, LanguageTraining, commonest_nearby, pooled_probabilities
 from stocktide.llm.texts import Texts
 from tests.llm.corpora import documents, prose, read_rows
 from tests.support.compare import assert_same_rows, tuples
@@ -68,6 +68,35 @@ def test_odd_rows(model, odd, odd_docs):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 <= row.score <= 1 for row in found)
 
 
+def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
+    soft, hard = prose(1, 80, SYLLABLES["soft"]), prose(2, 60, SYLLABLES["hard"])
+    spans = model.segment(documents(spark, [(1, f"{soft} {hard} {soft}")]), reach=30).first().spans
+    assert [span.lang for span in spans] == ["soft", "hard", "soft"]
+    assert [span.start for span in spans] == pytest.approx([0, len(soft), len(soft + hard)], abs=10)
+
+
+def test_spans_cover_every_text_that_has_a_letter(spark, model, odd, odd_docs, no_docs):
+    found = model.segment(odd_docs).collect()
+    assert all([0, *(span.end for span in spans)][:-1] == [span.start for span in spans] for _, spans in found)
+    expected = [(doc_id, len(text) if any(map(str.isalpha, text or "")) else 0) for doc_id, text in odd]
+    assert_same_rows([(doc_id, spans[-1].end if spans else 0) for doc_id, spans in found], expected)
+    assert tuples(model.segment(documents(spark, [(1, None)]))) == [(1, [])]
+    assert model.segment(no_docs).collect() == []
+
+
+@pytest.mark.parametrize("reach", [0, 1, 4, 50])
+def test_labels_are_smoothed_within_their_own_text(reach):
+    labels, offsets = np.random.default_rng(0).integers(3, size=40), np.array([0, 0, 1, 15, 15, 40])
+    texts = np.split(labels, offsets[1:-1])
+    nearby = [text[max(at - reach, 0) : at + reach + 1] for text in texts for at in range(len(text))]
+    assert commonest_nearby(labels, offsets, reach).tolist() == [np.bincount(each).argmax() for each in nearby]
+
+
+def test_a_saved_model_predicts_the_same(spark, model, odd_docs, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    assert tuples(LanguageModel.load(spark, f"{tmp_path}/model").predict(odd_docs)) == tuples(model.predict(odd_docs))
+
+
 def test_tasks_need_no_copy_of_the_library(model, no_docs, monkeypatch, tmp_path):
     monkeypatch.setattr(type(no_docs), "mapInArrow", lambda rows, function, schema: cloudpickle.dumps(function))
     load = "import pickle, sys; pickle.load(sys.stdin.buffer)"

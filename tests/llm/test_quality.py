@@ -62,3 +62,12 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, sample_dir, tmp
     found = dict(tuples(queries.quality_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "predicted"))
     for label in (0, 1):
         assert np.mean([found[doc_id] == label for doc_id in held_out if truth[doc_id] == label]) > 0.9
+
+
+def test_a_saved_model_scores_the_same(spark, odd_docs, tmp_path):
+    labels = spark.range(7, 20).selectExpr("id AS doc_id", "id % 2 AS quality")
+    fitted = QualityModel.fit(odd_docs, labels, QualityTraining(neighbours=3))
+    fitted.save(spark, f"{tmp_path}/model")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model")
+    assert loaded.training == fitted.training
+    assert all(before == after for before, after in odd_docs.select(fitted.score(), loaded.score()).collect())
