@@ -14,7 +14,9 @@ from contextlib import ExitStack
 from dataclasses import astuple, dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +34,18 @@ _FINDINGS = "array<struct<kind:string,start:long,end:long>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern whose matches count if their ``group`` is long enough and has enough bits of entropy a character."""
+    """A pattern whose matches count if their ``group`` is long enough and has enough bits of entropy a character.
+
+    ``clue`` is an RE2 pattern over bytes that every match contains. It is much quicker to look for, and spares the
+    texts without it the full pattern. The empty clue is in every text.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
     min_entropy: float = 0.0
+    clue: str = ""
 
     @property
     def version(self) -> str:
@@ -54,18 +61,28 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    Rule("access", r"AKIA[A-Z0-9]+", min_length=18),
-    Rule("hex", r"[0-9a-f]{16,}"),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+        clue="(?i)passw|secret|token|api_?key",
+    ),
+    Rule("access", r"AKIA[A-Z0-9]+", min_length=18, clue="AKIA"),
+    Rule("hex", r"[0-9a-f]{16,}", clue="[0-9a-f]{16}"),
 )
 # Publicly documented formats of keys and tokens, and last any long string that looks random.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-{5}(?:(?:[^-]++|-(?!-{4}))*+-{5}END [A-Z ]{0,31}-{5})?"),
-    Rule("service_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{20,}"),
-    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
-    Rule("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}", min_entropy=4.5),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-{5}(?:(?:[^-]++|-(?!-{4}))*+-{5}END [A-Z ]{0,31}-{5})?",
+        clue="PRIVATE KEY",
+    ),
+    Rule("service_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{20,}", clue="[A-Za-z0-9_-]{24}"),
+    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}", clue="eyJ"),
+    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@", clue="://"),
+    Rule("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}", min_entropy=4.5, clue="[A-Za-z0-9+/_-]{32}"),
 )
 
 
@@ -149,11 +166,13 @@ def _entropy(value: str) -> float:
 
 
 def _scan_chunk(rules: dict[str, Rule], chunk: pa.RecordBatch) -> Columns:
-    texts = (text.decode(errors="surrogateescape") for text in chunk["text"].to_pylist())
-    matches = [
-        [(version, *span) for version in due for span in rules[version].spans(text)]
-        for text, due in zip(texts, chunk["rules"].to_pylist())
-    ]
+    texts, due = chunk["text"], chunk["rules"].to_pylist()
+    matches = [[] for _ in due]
+    for version, rule in rules.items():
+        rows = np.flatnonzero([version in versions for versions in due])
+        for row in rows[pc.match_substring_regex(texts.take(rows), rule.clue).to_numpy(zero_copy_only=False)]:
+            text = texts[row].as_py().decode(errors="surrogateescape")
+            matches[row] += [(version, *span) for span in rule.spans(text)]
     return {"blob": chunk["blob"], "rules": chunk["rules"], "matches": matches}
 
 
