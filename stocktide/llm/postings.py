@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from stocktide.llm.tables import IDENTITY, identity, join_stored, store
 
-# A term is a run of digits, lower-case ASCII letters and any characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A term is a run of digits, lower-case ASCII letters and any characters beyond ASCII. Java matches this class
+# several times faster than the negation of the separators.
+TERM = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # Lists meet on stretches of this many positions of one document, so that no term or document is a hot key.
 _STRETCH = 16

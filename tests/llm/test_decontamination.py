@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase, digits
 
 from pyspark.sql import DataFrameWriter
 
 from stocktide.llm import queries, tables
 from stocktide.llm.decontamination import drop_contaminated, find_contamination
-from stocktide.llm.postings import PositionalIndex
+from stocktide.llm.postings import PositionalIndex, terms_of
 from tests.llm import brute_force
 from tests.llm.corpora import ITEMS, documents, read_rows
 from tests.support.compare import assert_same_rows, tuples
@@ -35,6 +36,12 @@ def test_phrases_and_close_matches_also_when_nothing_can_be_broadcast(spark, mon
     assert found == sorted(match for match in expected if match[-1] <= 1) and {match[-1] for match in found} == {0, 1}
 
 
+def test_only_ascii_that_is_neither_letter_nor_digit_parts_terms(spark):
+    beyond_ascii = "\x80É\ud7ff\ue000\uffff\U00010000🍷\U0010ffff"
+    docs = columns(spark, text=["".join(map(chr, range(128))) + beyond_ascii])
+    assert docs.select(terms_of(docs.text)).first()[0] == [digits, ascii_lowercase, ascii_lowercase, beyond_ascii]
+
+
 def test_odd_rows_with_no_python_in_any_plan(spark, odd, odd_docs, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
