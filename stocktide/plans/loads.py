@@ -105,7 +105,8 @@ def brought_up_to_date(extract: Extract, settings: Settings, output_dir: str | N
     since_extract = extract.stock_updates.where(F.col("changed_at") >= midnight(settings.as_of + ONE_DAY))
     readings = _until(since_extract, "changed_at", through)
     return extract.replacing(
-        products=stock.with_readings(products.records.read(), extract.products, readings, extract.sites()),
+        # The reports read the products many times over, and would repeat the merge each time.
+        products=materialize(stock.with_readings(products.records.read(), extract.products, readings, extract.sites())),
         ar_invoices=receivables.records.read(),
         invoice_lines=lines.read(),
         sales_history=history.corrected(extract.sales_history, loaded.sales.read(), settings.exports_begin),
@@ -135,7 +136,7 @@ def _merged_answers(
     mirror = CrmMirror(extract.spark, output_folder(extract.spark, output_dir, kind.table), kind)
     start = partial(mirror.start_from, extract.table(kind.table))
     _, versions = concurrently(extract.spark, start, partial(mirror.receive, extract.crm_responses))
-    mirror.upsert(_until(versions, "modified_at", through))
+    mirror.upsert(_until(versions, "modified_at", through), wide=True)
     return mirror
 
 

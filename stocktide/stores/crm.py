@@ -36,13 +36,14 @@ class CrmMirror:
         self.quarantine.compact()
         return crm.records(unpacked)
 
-    def upsert(self, versions: DataFrame, stored: DataFrame | None = None, **notes: Any) -> None:
+    def upsert(self, versions: DataFrame, stored: DataFrame | None = None, *, wide: bool = False, **notes: Any) -> None:
         """Overwrite the fields that answers carry. A record's other columns stay, or are null if it is new.
 
-        Pass the ``stored`` versions of these records if they have been looked up already.
+        Pass the ``stored`` versions of these records if they have been looked up already. For ``wide``, see
+        ``RecordTable``.
         """
         stored = self.records.read_some(versions) if stored is None else stored
-        self.records.upsert(self._completed(self.records.newest(versions), stored), **notes)
+        self.records.upsert(self._completed(self.records.newest(versions), stored), wide=wide, **notes)
 
     def compared_with(self, extracted: DataFrame) -> DataFrame:
         """The current records, each with an ``outcome`` since the extract: inserted, updated or unchanged."""

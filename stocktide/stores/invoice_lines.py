@@ -46,10 +46,10 @@ class InvoiceLineStore:
         pending = {day: changes for day, changes in in_feed if merged.get(day.isoformat()) != changes}
         if len(pending) > 1:
             # Parquet can't skip rows by a timestamp without time zone, so each day would scan the whole feed.
-            dated = materialize(dated.where(F.col("day").isin(*pending)), partition_by="day")
+            dated = materialize(dated.where(F.col("day").isin(*pending)).hint("rebalance", "day"), partition_by="day")
         for day, changes in pending.items():
             merged = {**merged, day.isoformat(): changes}
-            self.records.upsert(as_versions(dated.where(F.col("day") == day)), checksums_by_day=merged)
+            self.records.upsert(as_versions(dated.where(F.col("day") == day)), wide=True, checksums_by_day=merged)
         return list(pending)
 
     def read(self) -> DataFrame:

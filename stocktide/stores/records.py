@@ -1,12 +1,13 @@
 """A stored table of records that change, in which the newest version of each record counts."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.sinks import Table, key_range
+from stocktide.sinks.table import UNPARTITIONED
 from stocktide.skew import latest
 from stocktide.sources.files import signature_of
 
@@ -21,6 +22,9 @@ class RecordTable:
     only its own partitions. A batch's versions are stored beside the settled records and take effect at once.
     They are folded into a partition when it has gathered ``max_recent_batches`` of them. As versions alone
     decide, batches may be repeated or come in any order. A record without a version is the oldest.
+
+    A ``wide`` batch, whose keys lie all over the table, would leave a tiny file in every partition. It is stored
+    in one piece, which every lookup reads, and is split only when ``max_recent_batches`` of them are folded in.
     """
 
     def __init__(
@@ -36,6 +40,7 @@ class RecordTable:
         partition_by = key_range(keys[0], RANGE_BITS) if partition_by is None else partition_by
         self._settled = Table(spark, f"{path}/settled", partition_by, schema)
         self._recent = Table(spark, f"{path}/recent", partition_by)
+        self._partition_by = partition_by
         self._keys = list(keys)
         self._version = version
         self._max_recent_batches = max_recent_batches
@@ -70,25 +75,30 @@ class RecordTable:
         """The current one among each record's ``versions``."""
         return latest(versions, self._keys, self._version)
 
-    def upsert(self, changes: DataFrame, **notes: Any) -> None:
+    def upsert(self, changes: DataFrame, *, wide: bool = False, **notes: Any) -> None:
         """Merge a batch of record versions atomically. A stale version never overrides a newer one."""
-        self._recent.append(changes, **notes)
+        append = self._recent.append_unsplit if wide else self._recent.append
+        append(changes, **notes)
         self.settle(self._recent.scattered(self._max_recent_batches))
 
     def settle(self, partitions: Iterable[str] | None = None) -> None:
         """Fold the recent batches into some or all partitions. A stop halfway only leaves harmless repeats."""
-        if partitions := list(self._recent.partitions() if partitions is None else partitions):
+        if partitions := set(self._recent.partitions() if partitions is None else partitions):
+            if UNPARTITIONED in partitions:
+                partitions |= self._settled.partitions_of(self._recent.read([UNPARTITIONED]))
             records = self.read(partitions)
             self._settled.replace_partitions(records, partitions)
             self._recent.replace_partitions(records.limit(0), partitions)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current version of every record. Records without recent changes pass straight through."""
         if not self._recent.exists():
             return self._settled.read(partitions)
         # In this order, batches that the writer settles in between are seen twice instead of not at all.
-        recent, settled = self._recent.read(partitions), self._settled.read(partitions)
-        changed = self._among(settled, recent, "semi").unionByName(recent)
+        recent, settled = self._recent_in(partitions), self._settled.read(partitions)
+        # Records without a version lose to any change, so the bulk of an extract needn't be shuffled to compete.
+        versioned = settled.dropna(how="all", subset=list(self._version))
+        changed = self._among(versioned, recent, "semi").unionByName(recent)
         return self._among(settled, recent, "anti").unionByName(self.newest(changed))
 
     def read_some(self, wanted: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ class RecordTable:
         partitions = self._settled.partitions_of(wanted)
         versions = self._settled.read(partitions)
         if self._recent.exists():
-            versions = versions.unionByName(self._recent.read(partitions))
+            versions = versions.unionByName(self._recent_in(partitions))
         return self.newest(self._among(versions, wanted, "semi"))
 
     def has_newer(self, bound: Column) -> bool:
@@ -104,5 +114,11 @@ class RecordTable:
         parts = (part.read() for part in (self._recent, self._settled) if part.exists())
         return any(not rows.where(F.col(self._version[0]) >= bound).isEmpty() for rows in parts)
 
+    def _recent_in(self, partitions: Collection[str] | None) -> DataFrame:
+        if partitions is None or UNPARTITIONED not in self._recent.partitions():
+            return self._recent.read(partitions)
+        belongs = self._partition_by.cast("string").isin(list(partitions))
+        return self._recent.read([*partitions, UNPARTITIONED]).where(belongs)
+
     def _among(self, records: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return records.join(others.select(*self._keys).distinct(), self._keys, how)

@@ -106,6 +106,41 @@ def test_only_the_partition_that_has_gathered_many_batches_is_folded(spark, tmp_
     assert tuples(records.read()) == [(1, 2), (FAR, 1)]
 
 
+def test_changes_all_over_a_table_are_not_stored_as_a_file_for_each_partition(spark, source, tmp_path):
+    ids = [number * FAR for number in range(20)]
+    changes = [
+        {"line_id": line_id, "cases_sold": day, "changed_at": f"2025-10-{day}", "published_at": f"2025-10-{day}"}
+        for day in (18, 19)
+        for line_id in ids
+    ]
+    folder = source(invoice_line_changes=changes, crm_responses=[answer("product", Id=number) for number in ids])
+    lines = loads.invoice_line_merge(spark, folder, str(tmp_path))
+    assert tuples(lines, "line_id", "cases_sold") == [(line_id, 19) for line_id in ids]
+    assert len(list(tmp_path.glob("invoice_lines/recent/**/*.parquet"))) == 2
+    assert tuples(loads.product_upsert(spark, folder, str(tmp_path)), "product_id") == [(number,) for number in ids]
+    assert len(list(tmp_path.glob("products/records/recent/**/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("stop", [2, 3])
+def test_wide_batches_are_looked_up_and_folded_with_the_others_even_if_stopped(spark, tmp_path, stop_at_commit, stop):
+    records = RecordTable(spark, str(tmp_path), ["key"], ["version"], max_recent_batches=1)
+    settled = Table(spark, f"{tmp_path}/settled")
+    records.start_from(columns(spark, key=[1, 2, FAR, 2 * FAR], version=[None, None, 5, None]))
+    untouched = settled.folders()[-1]
+    records.upsert(columns(spark, key=[1, FAR], version=[2, 4]), wide=True)
+    records.upsert(columns(spark, key=[1], version=[1]))
+    assert tuples(records.read_some(columns(spark, key=[1]))) == [(1, 2)]
+    assert tuples(records.read(["0"])) == [(1, 2), (2, None)]
+
+    with stop_at_commit(stop):
+        records.upsert(columns(spark, key=[3 * FAR], version=[1]), wide=True)
+    expected = [(1, 2), (2, None), (FAR, 5), (2 * FAR, None), (3 * FAR, 1)]
+    assert tuples(records.read()) == expected
+    records.settle()
+    assert tuples(settled.read()) == expected
+    assert untouched in settled.folders() and Table(spark, f"{tmp_path}/recent").folders() == []
+
+
 def test_a_file_that_lands_late_with_older_stamps_is_merged_too(spark, source, tmp_path):
     def level(day, on_hand):
         instant = f"2025-05-0{day}"
