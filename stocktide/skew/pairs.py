@@ -9,11 +9,15 @@ the job. Three steps avoid that without losing a single count:
   baskets are then looked up for the pairs that turned up. This is the prefix filter of Chaudhuri et al.,
   "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
 * What remains of a long basket is cut into tiles, so that no task or row ever holds it whole.
+
+Baskets take little room beside their pairs, so their size on disk says nothing about the memory that counting
+needs. The number of tasks is therefore set by the number of pairs.
 """
 
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.session import concurrently
@@ -21,6 +25,7 @@ from stocktide.sinks.workspace import materialize
 from stocktide.skew.joins import broadcast_if_few, lookup, salted_lookup
 
 TILE_SIZE = 128
+PAIRS_PER_TASK = 1_000_000
 _PAIR = ("a", "b")
 
 
@@ -45,25 +50,42 @@ def frequent_pairs(holdings: DataFrame, min_baskets: int, tile_size: int = TILE_
     numbered = salted_lookup(holdings, numbers, ["item"]).drop("item")
     in_short = lookup(numbered, long_baskets, ["basket"], "anti")
     short_baskets = materialize(in_short.groupBy("basket").agg(F.collect_set("number").alias("numbers")))
-    pairs = _ordered_pairs(short_baskets, "numbers", "numbers")
     held = short_baskets.select(F.explode("numbers").alias("number"))
 
     if long_count := long_baskets.count():
         in_long = materialize(lookup(numbered.dropna(), long_baskets, ["basket"], "inner").distinct())
-        counts = _count_with_long_baskets(pairs, in_long, min_baskets, tile_size)
+        counts = _count_with_long_baskets(short_baskets, in_long, min_baskets, tile_size)
         held = held.unionByName(in_long.select("number"))
     else:
-        counts = _count(pairs)
+        counts = _count_in_slices(short_baskets, _pair_total(short_baskets, F.size("numbers")))
     frequent = _named(counts.where(F.col("baskets") >= min_baskets), held.groupBy("number").count(), numbers)
     return frequent.withColumn("all_baskets", F.lit(short_baskets.count() + long_count).cast("bigint"))
 
 
+def _pair_total(baskets: DataFrame, items: Column) -> float:
+    return baskets.agg(F.sum(items / 2 * (items - 1))).first()[0] or 0
+
+
+def _count_in_slices(tiles: DataFrame, pair_total: float) -> DataFrame:
+    """Count the pairs of each row's ``numbers`` with its ``other_numbers``, or with each other if it has none.
+
+    Each slice of the rows is counted on its own first, so even a pair that every basket holds sends only one
+    row per slice to the task that adds it up.
+    """
+    slices = max(ceil(pair_total / PAIRS_PER_TASK), tiles.sparkSession.sparkContext.defaultParallelism)
+    identity = tiles.drop("numbers", "other_numbers").columns
+    sliced = tiles.withColumn("slice", F.pmod(F.hash(*identity), F.lit(slices))).drop(*identity)
+    counts = _count(_ordered_pairs(sliced.repartitionById(slices, "slice")))
+    return counts.repartition(slices, *_PAIR).groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+
+
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+    return pairs.groupBy("slice", *_PAIR).agg(F.count("*").alias("baskets")).drop("slice")
 
 
-def _ordered_pairs(tiles: DataFrame, left: str, right: str) -> DataFrame:
-    pairs = tiles.select(F.explode(left).alias("a"), right).select("a", F.explode(right).alias("b"))
+def _ordered_pairs(tiles: DataFrame) -> DataFrame:
+    partners = F.coalesce("other_numbers", "numbers") if "other_numbers" in tiles.columns else "numbers"
+    pairs = tiles.withColumn("a", F.explode("numbers")).select("slice", "a", F.explode(partners).alias("b"))
     return pairs.where(F.col("a") < F.col("b"))
 
 
@@ -87,16 +109,17 @@ def _named(counts: DataFrame, reach: DataFrame, numbers: DataFrame) -> DataFrame
     )
 
 
-def _count_with_long_baskets(pairs: DataFrame, in_long: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
+def _count_with_long_baskets(short: DataFrame, in_long: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
     longest_first = Window.partitionBy("number").orderBy(F.desc("length"), "basket")
     ranked = in_long.withColumn("rank", F.row_number().over(longest_first))
     withheld = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "number"))
     remaining = in_long.join(withheld, ["basket", "number"], "anti")
-    counts = _count(pairs.unionByName(_pairs_in_tiles(remaining, tile_size)))
-    return _add_withheld(counts, withheld, in_long, min_baskets)
+    tiles = short.unionByName(_paired_tiles(remaining, tile_size), allowMissingColumns=True)
+    total = _pair_total(short, F.size("numbers")) + _pair_total(remaining.groupBy("basket").count(), F.col("count"))
+    return _add_withheld(_count_in_slices(tiles, total), withheld, in_long, min_baskets)
 
 
-def _pairs_in_tiles(holdings: DataFrame, tile_size: int) -> DataFrame:
+def _paired_tiles(holdings: DataFrame, tile_size: int) -> DataFrame:
     """Hash each basket's items into tiles of about ``tile_size``; every two tiles meet under their own key."""
     tile_counts = holdings.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = (
@@ -106,7 +129,7 @@ def _pairs_in_tiles(holdings: DataFrame, tile_size: int) -> DataFrame:
         .select("basket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"), "numbers")
     )
     partners = tiles.toDF("basket", "other", "tile", "other_numbers")
-    return _ordered_pairs(tiles.join(partners, ["basket", "tile", "other"]), "numbers", "other_numbers")
+    return tiles.join(partners, ["basket", "tile", "other"])
 
 
 def _add_withheld(counts: DataFrame, withheld: DataFrame, in_long: DataFrame, min_baskets: int) -> DataFrame:

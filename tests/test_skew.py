@@ -208,3 +208,19 @@ def test_a_basket_of_the_whole_catalogue_is_counted_without_being_paired(spark,
     found = skew.frequent_pairs(holdings, min_baskets=3)
     assert tuples(found) == [(item, item + 1, 3, 3, 3, 20_002) for item in range(0, 40_000, 2)]
     assert paired == [20_000]
+
+
+@pytest.mark.parametrize(("baskets", "length"), [(600, 100), (70, 300)])
+def test_small_files_of_many_pairs_are_counted_by_many_tasks(spark, monkeypatch, baskets, length):
+    holdings = spark.range(baskets * length).selectExpr(f"id DIV {length} AS basket", f"id % {length} AS item")
+    per_task, count = [], pairs._count
+
+    def noting_count(rows):
+        per_task.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return count(rows)
+
+    monkeypatch.setattr(pairs, "_count", noting_count)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    found = skew.frequent_pairs(holdings, min_baskets=2)
+    assert tuples(found, "item_a", "item_b", "baskets") == [(*pair, baskets) for pair in combinations(range(length), 2)]
+    assert max(per_task) < 1_250_000 < sum(per_task) / 2
