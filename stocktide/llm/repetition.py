@@ -100,7 +100,8 @@ def maximal_repeats(words: np.ndarray, offsets: np.ndarray, min_length: int) ->
     """The maximal repeats within each text. An occurrence inside that of a longer repeat may be left out."""
     # Each text gets an alphabet and an end mark of its own, so one array serves them all.
     texts = np.arange(len(offsets) - 1)
-    symbols = np.insert(owners(offsets) * len(words) + words, offsets[1:], -1 - texts)
+    alphabet = int(words.max(initial=0)) + 1
+    symbols = np.insert(owners(offsets) * alphabet + words, offsets[1:], -1 - texts)
     order, lcp = suffix_array(symbols)
 
     deep = np.flatnonzero(lcp >= min_length)
