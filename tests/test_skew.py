@@ -211,7 +211,8 @@ def test_a_basket_of_the_whole_catalogue_is_counted_without_being_paired(spark,
 
 
 @pytest.mark.parametrize(("baskets", "length"), [(600, 100), (70, 300)])
-def test_small_files_of_many_pairs_are_counted_by_many_tasks(spark, monkeypatch, baskets, length):
+def test_small_files_of_many_pairs_are_counted_by_many_tasks(spark, configure, monkeypatch, baskets, length):
+    configure({"spark.sql.shuffle.partitions": "1"})
     holdings = spark.range(baskets * length).selectExpr(f"id DIV {length} AS basket", f"id % {length} AS item")
     per_task, count = [], pairs._count
 
