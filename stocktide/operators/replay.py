reorder_policy_replay: step only through the days with demand

Symptom: The replay took 1381 CPU seconds per input GB, nearly all of it in its last stage.
Evidence: On 0.04 GB that stage used 47 s of JVM CPU: an interpreted fold visited all 182 days of 77,558 product-site pairs, with a map search and a copy of the 28-day order list on each day.
Fix: Only a sale can set off an order, so the fold now visits the days with demand, keeps just the open orders, and counts each sale and order toward average stock for the days that remain.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 958 -> 300 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 74 -> 9 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 4112 -> 830 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 214 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 924 -> 292 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 65 -> 7 s, peak JVM execution memory of a task 442 -> 442 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.numeric import array_sum, or_zero, ratio, round_even
+from stocktide.functions.numeric import array_sum, at_least_zero, or_zero, ratio, round_even
 from stocktide.functions.parsing import evaluated_once
 from stocktide.functions.periods import Period
 from stocktide.operators import planning, sales
@@ -38,17 +38,20 @@ def reorder_replay(
         sales.sold_in(lines, period)
         .where(at_sites(sites))
         .groupBy(*PLACE, F.datediff("delivery_date", F.lit(period.first)).alias("day"))
-        .agg(F.sum("cases_sold").alias("cases"))
+        .agg(round_even(F.sum("cases_sold"), _DIGITS).alias("cases"))
         .groupBy(*PLACE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", round_even("cases", _DIGITS)))).alias("by_day"))
+        .agg(F.sort_array(F.collect_list(F.struct("day", "cases"))).alias("by_day"))
     )
-    days = F.transform(F.lit(list(range(period.length))), lambda day: or_zero(F.try_element_at("by_day", day)))
     top, none = F.col("top_level").cast("double"), F.lit(0.0)
-    start = _state(top, top, F.array_repeat(none, 7 * lead_weeks), none, F.lit(0), F.lit(0), none)
+    no_days = F.array().cast("array<struct<day:int, cases:double>>")
+    start = _state(top, top, no_days, none, F.lit(0), F.lit(0), top * period.length)
+    end = F.aggregate(
+        F.coalesce("by_day", no_days), start, lambda state, sale: _next_day(state, sale, 7 * lead_weeks, period.length)
+    )
     return (
         policies.join(demand, list(PLACE), "left")
-        .withColumn("end", evaluated_once(F.aggregate(days, start, _next_day)))
-        .withColumn("demand", or_zero(array_sum(F.map_values("by_day"))))
+        .withColumn("end", evaluated_once(end))
+        .withColumn("demand", or_zero(array_sum("by_day.cases")))
         .select(
             *policies.columns,
             *("demand", "end.lost", "end.order_count", "end.short_days"),
@@ -59,22 +62,36 @@ def reorder_replay(
 
 
 def _state(*values: Column) -> Column:
-    """``position`` is stock plus open orders, and ``arrivals`` lists what is due on each of the coming days."""
+    """``position`` is stock plus open orders, and ``arrivals`` lists those orders with the day they are due.
+
+    ``stock_days`` is what the closing stocks of the whole period add up to if nothing more is sold.
+    """
     names = "stock", "position", "arrivals", "lost", "order_count", "short_days", "stock_days"
     return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
 
 
-def _next_day(state: Column, demand: Column) -> Column:
-    available = round_even(state["stock"] + state["arrivals"][0], _DIGITS)
-    served = F.least(available, demand)
-    position = round_even(state["position"] - served, _DIGITS)
-    order = F.when(position <= F.col("reorder_level"), F.col("top_level") - position).otherwise(0.0)
-    return _state(
-        available - served,
-        position + order,
-        F.slice(F.array_append(state["arrivals"], order), 2, F.size(state["arrivals"])),
-        state["lost"] + (demand - served),
-        state["order_count"] + (order > 0).cast("int"),
-        state["short_days"] + (demand > available).cast("int"),
-        state["stock_days"] + (available - served),
-    )
+def _next_day(state: Column, sale: Column, lead_days: int, period_days: int) -> Column:
+    """Move on to the next day with demand. Only a sale lowers the position, so no day in between places an order."""
+    day, demand = sale["day"], sale["cases"]
+    days_left = period_days - day
+
+    def receive(stock: Column, arrival: Column) -> Column:
+        return F.when(arrival["day"] <= day, round_even(stock + arrival["cases"], _DIGITS)).otherwise(stock)
+
+    def serve(available: Column) -> Column:
+        served = F.least(available, demand)
+        position = round_even(state["position"] - served, _DIGITS)
+        order = F.when(position <= F.col("reorder_level"), F.col("top_level") - position).otherwise(0.0)
+        awaited = F.filter(state["arrivals"], lambda arrival: arrival["day"] > day)
+        placed = F.struct((day + lead_days).alias("day"), order.alias("cases"))
+        return _state(
+            round_even(available - served, _DIGITS),
+            position + order,
+            F.when(order > 0, F.array_append(awaited, placed)).otherwise(awaited),
+            state["lost"] + (demand - served),
+            state["order_count"] + (order > 0).cast("int"),
+            state["short_days"] + (demand > available).cast("int"),
+            state["stock_days"] - served * days_left + order * at_least_zero(days_left - lead_days),
+        )
+
+    return F.aggregate(state["arrivals"], state["stock"], receive, serve)

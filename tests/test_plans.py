@@ -115,6 +115,11 @@ def test_stock_by_site_needs_no_shuffle(spark, sample_dir):
     assert "Exchange" not in plan_of(stock.stock_by_warehouse(spark, sample_dir))
 
 
+def test_the_replay_steps_through_the_days_with_demand_and_not_the_calendar(spark, sample_dir):
+    plan = plan_of(stock.reorder_policy_replay(spark, sample_dir))
+    assert "aggregate(coalesce(by_day" in plan and "[0,1,2,3," not in plan
+
+
 def test_old_versions_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(latest(Extract(spark, sample_dir).invoice_line_changes, ["line_id"], ["changed_at"]))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
