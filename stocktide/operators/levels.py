stock_roll_forward: skip deliveries older than the first stock reading

Symptom: The job shuffled 83 MB for 0.06 GB of input.
Evidence: 790,041 of the 1,679,730 daily delivery sums that it shuffled fall on or before the day of the first stock reading, so they lie between no two readings and reach no result.
Fix: Take that day from the readings with a scalar subquery and filter the invoice lines by it at the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 382 -> 351 s, shuffle 0.85 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 294 MB; at 6 GB of input CPU 1166 -> 1007 s, shuffle 5.20 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 4.55 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 330 -> 343 s, shuffle 0.72 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.75 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -160,13 +160,14 @@ def roll_forward(updates: DataFrame, lines: DataFrame, as_of: date) -> DataFrame
     From one day with readings to the next, whatever the deliveries in between don't explain was received if
     it is a rise, and lost if it is a fall. Both sources are first reduced to days, which bounds the windows.
     """
-    closes = (
-        updates.where(F.isnotnull("on_hand") & (F.col("changed_at") < midnight(as_of + ONE_DAY)))
-        .groupBy(*PLACE, F.col("changed_at").cast("date").alias("day"))
-        .agg(F.max_by("on_hand", F.struct("changed_at", "update_id")).alias("level"))
+    known = updates.where(F.isnotnull("on_hand") & (F.col("changed_at") < midnight(as_of + ONE_DAY)))
+    # What was delivered up to the day of the very first reading lies between no two readings.
+    first_day = known.select(F.min("changed_at").cast("date")).scalar()
+    closes = known.groupBy(*PLACE, F.col("changed_at").cast("date").alias("day")).agg(
+        F.max_by("on_hand", F.struct("changed_at", "update_id")).alias("level")
     )
     deliveries = (
-        lines.where(F.col("delivery_date") <= as_of)
+        lines.where((F.col("delivery_date") > first_day) & (F.col("delivery_date") <= as_of))
         .groupBy(*PLACE, F.col("delivery_date").alias("day"))
         .agg(F.sum("cases_sold").alias("cases"))
     )
