stock_roll_forward: shuffle readings and deliveries once

Symptom: The job still shuffled 61 MB for 0.06 GB of input, because nearly every row moved twice.
Evidence: Reducing both sources to days shuffled 36 MB and left 1.86 million rows, which the windows then shuffled again by product and site (26 MB).
Fix: Shuffle by product and site once and reduce to days there. Products with over 2,000 rows are still reduced first, by the new condense_hot_keys, so a best seller can't fill one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 382 -> 351 s, shuffle 0.85 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 294 MB; at 6 GB of input CPU 1166 -> 1007 s, shuffle 5.20 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 4.55 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 330 -> 343 s, shuffle 0.72 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.75 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -12,7 +12,7 @@ from stocktide.functions.periods import ONE_DAY, Period
 from stocktide.operators import sales
 from stocktide.operators.sales import PLACE
 from stocktide.sinks import materialize
-from stocktide.skew import runs, salted_lookup, with_previous, with_state_at
+from stocktide.skew import condense_hot_keys, runs, salted_lookup, with_previous, with_state_at
 
 
 def readings(updates: DataFrame) -> DataFrame:
@@ -158,23 +158,26 @@ def roll_forward(updates: DataFrame, lines: DataFrame, as_of: date) -> DataFrame
     """Account for each month's change of stock: ``opening + received - depleted - lost = closing``.
 
     From one day with readings to the next, whatever the deliveries in between don't explain was received if
-    it is a rise, and lost if it is a fall. Both sources are first reduced to days, which bounds the windows.
+    it is a rise, and lost if it is a fall. Both sources are shuffled together, once, and then reduced to days,
+    which bounds the windows. Only busy products are reduced to days before that shuffle as well.
     """
     known = updates.where(F.isnotnull("on_hand") & (F.col("changed_at") < midnight(as_of + ONE_DAY)))
     # What was delivered up to the day of the very first reading lies between no two readings.
     first_day = known.select(F.min("changed_at").cast("date")).scalar()
-    closes = known.groupBy(*PLACE, F.col("changed_at").cast("date").alias("day")).agg(
-        F.max_by("on_hand", F.struct("changed_at", "update_id")).alias("level")
-    )
-    deliveries = (
-        lines.where((F.col("delivery_date") > first_day) & (F.col("delivery_date") <= as_of))
-        .groupBy(*PLACE, F.col("delivery_date").alias("day"))
-        .agg(F.sum("cases_sold").alias("cases"))
+    delivered = lines.where((F.col("delivery_date") > first_day) & (F.col("delivery_date") <= as_of))
+    levels = known.select(
+        *PLACE,
+        F.col("changed_at").cast("date").alias("day"),
+        F.struct("changed_at", "update_id").alias("version"),
+        F.col("on_hand").alias("level"),
     )
+    deliveries = delivered.select(*PLACE, F.col("delivery_date").alias("day"), F.col("cases_sold").alias("cases"))
+    events = levels.unionByName(deliveries, allowMissingColumns=True)
+    events = condense_hot_keys(events, ["product_id"], _per_day, sales.BUSY_PRODUCT_ROWS)
     by_day, gap = Window.partitionBy(*PLACE).orderBy("day"), F.col("level") - F.col("before") + F.col("sales")
     flows = {"received": at_least_zero(gap), "depleted": F.col("sales"), "lost": at_least_zero(-gap)}
     return (
-        closes.unionByName(deliveries, allowMissingColumns=True)
+        _per_day(events.repartition(*PLACE))
         .withColumn("sold_so_far", or_zero(F.sum(exact("cases")).over(by_day)))
         .where(F.isnotnull("level"))
         .withColumn("before", F.lag("level").over(by_day))
@@ -187,3 +190,10 @@ def roll_forward(updates: DataFrame, lines: DataFrame, as_of: date) -> DataFrame
             F.max_by("level", "day").alias("closing"),
         )
     )
+
+
+def _per_day(events: DataFrame) -> DataFrame:
+    """Each place and day's last ``level`` and delivered ``cases``. A delivery has no ``version``, so is never last."""
+    return events.groupBy(*PLACE, "day").agg(
+        F.max("version").alias("version"), F.max_by("level", "version").alias("level"), F.sum("cases").alias("cases")
+    )

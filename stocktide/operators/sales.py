@@ -15,6 +15,8 @@ from stocktide.sources.sites import Site, at_sites, with_report
 
 WINDOW_DAYS = (7, 30, 60, 90, 120)
 PLACE = ("product_id", "warehouse")
+# About a row a day for a year at each of a few sites. A product with more repeats days, so daily totals shrink it.
+BUSY_PRODUCT_ROWS = 2_000
 
 
 def positive(lines: DataFrame) -> DataFrame:

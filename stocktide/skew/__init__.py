@@ -5,12 +5,13 @@ through partial aggregation. Joins and windows don't, so the operators use these
 """
 
 from stocktide.skew.components import connected_components
-from stocktide.skew.joins import latest, lookup, salted_lookup
+from stocktide.skew.joins import condense_hot_keys, latest, lookup, salted_lookup
 from stocktide.skew.ordering import running_totals, with_previous
 from stocktide.skew.pairs import frequent_pairs
 from stocktide.skew.timelines import runs, with_state_at
 
 __all__ = [
+    "condense_hot_keys",
     "connected_components",
     "frequent_pairs",
     "latest",

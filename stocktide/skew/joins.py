@@ -1,6 +1,6 @@
 """Lookups and latest-version picks on keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +41,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     return broadcast_if_few(materialize(rows.groupBy(*keys).agg(shards).where(F.col("_shards") > 1)))
 
 
+def condense_hot_keys(
+    rows: DataFrame, keys: Sequence[str], condense: Callable[[DataFrame], DataFrame], max_rows: int
+) -> DataFrame:
+    """Make ``rows`` safe to shuffle by ``keys``: aggregate the keys with more than ``max_rows``, and leave the rest.
+
+    Where aggregating leaves most keys with nearly as many rows as before, this spares them its shuffle. If too
+    many keys are hot to broadcast, all are aggregated. ``condense`` must return the columns of ``rows``, which
+    are read up to three times.
+    """
+    hot = hot_keys(rows, keys, max_rows)
+    if hot.count() > MAX_BROADCAST_KEYS:
+        return condense(rows)
+    cold = lookup(rows, hot, keys, "anti", nulls_match=True)
+    return cold.unionByName(condense(lookup(rows, hot, keys, "semi", nulls_match=True)))
+
+
 def salted_lookup(
     rows: DataFrame,
     facts: DataFrame,

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
+from stocktide.operators.sales import BUSY_PRODUCT_ROWS
 from stocktide.plans import stock
 from tests.support.compare import tuples
+from tests.support.shuffles import rows_shuffled
 
 MAY = date(2025, 5, 1)
 READINGS = [{"changed_at": "2025-05-01T23:00", "on_hand": 10}, {"changed_at": "2025-05-03T08:00", "on_hand": 6}]
@@ -27,8 +29,9 @@ def test_deliveries_without_two_known_levels_give_no_rows(spark, source, reading
     assert tuples(stock.stock_roll_forward(spark, folder)) == []
 
 
+@pytest.mark.parametrize("empty_lines", [0, BUSY_PRODUCT_ROWS], ids=["quiet", "busy"])
 @pytest.mark.parametrize("place", [(1, "SBC1"), (None, "SBC1"), (1, None)])
-def test_null_keys_are_places_and_only_lines_count_twice(spark, source, place):
+def test_null_keys_are_places_and_only_lines_count_twice(spark, source, place, empty_lines):
     here = dict(zip(("product_id", "warehouse"), place))
     readings = [
         {"update_id": 1, "changed_at": "2025-05-01T23:00", "on_hand": 10},
@@ -41,6 +44,22 @@ def test_null_keys_are_places_and_only_lines_count_twice(spark, source, place):
         {"update_id": None, "changed_at": "2025-05-04T00:00", "on_hand": 1},
     ]
     sold = [("2025-05-02", 4), ("2025-05-03", -1), ("2025-05-03", None), ("2025-05-04", 1), (None, 50)]
+    sold += [("2025-05-03", 0)] * empty_lines
     lines = [{"line_id": 1, "delivery_date": day, "cases_sold": cases} for day, cases in sold]
     folder = source(stock_updates=[row | here for row in readings] * 2, invoice_lines=[row | here for row in lines] * 2)
     assert tuples(stock.stock_roll_forward(spark, folder)) == [(*place, MAY, 10, 5, 8, 6, 1)]
+
+
+def test_each_reading_and_delivery_is_shuffled_once(spark, source):
+    days = [(product, f"2025-05-{day:02}") for product in range(10) for day in range(1, 31)]
+    readings = [{"product_id": product, "changed_at": day, "on_hand": 5} for product, day in days]
+    lines = [{"product_id": product, "delivery_date": day} for product, day in days]
+    months = stock.stock_roll_forward(spark, source(stock_updates=readings, invoice_lines=lines))
+    assert len(readings) < rows_shuffled(months) <= len(readings) + len(lines)
+
+
+def test_a_busy_product_is_reduced_to_days_before_its_rows_meet_in_one_task(spark, source):
+    lines = [{"delivery_date": "2025-05-02"}] * BUSY_PRODUCT_ROWS
+    months = stock.stock_roll_forward(spark, source(stock_updates=READINGS * 1000, invoice_lines=lines))
+    assert rows_shuffled(months) < 10
+    assert tuples(months) == [(1, "SBC1", MAY, 10, BUSY_PRODUCT_ROWS - 4, BUSY_PRODUCT_ROWS, 0, 6)]

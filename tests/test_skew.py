@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide import skew
-from stocktide.skew import components, pairs
+from stocktide.skew import components, joins, pairs
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.sources import columns
 
@@ -68,6 +68,25 @@ def test_salting_changes_no_result(spark, dice, configure, how, nulls_match):
     assert tuples(salted) == tuples(skew.lookup(rows, facts, ["key"], how, nulls_match=nulls_match)) != []
 
 
+def summed(rows):
+    return rows.groupBy("key").agg(F.sum("cases").alias("cases"))
+
+
+def test_only_hot_keys_are_condensed_and_null_is_a_key_like_any_other(spark):
+    rows = columns(spark, key=[1, 1, 1, None, None, None, 2, 2], cases=[1, 2, 3, 4, None, 6, 7, 7])
+    assert tuples(skew.condense_hot_keys(rows, ["key"], summed, max_rows=2)) == [(1, 6), (2, 7), (2, 7), (None, 10)]
+    assert tuples(skew.condense_hot_keys(rows, ["key"], summed, max_rows=3)) == tuples(rows)
+    assert tuples(skew.condense_hot_keys(rows.limit(0), ["key"], summed, max_rows=2)) == []
+
+
+def test_all_keys_are_condensed_if_too_many_are_hot_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    rows = columns(spark, key=[1, 1, 1, 2, 2, 2, 3, 3], cases=[1] * 8)
+    condensed = skew.condense_hot_keys(rows, ["key"], summed, max_rows=2)
+    assert tuples(condensed) == [(1, 3), (2, 3), (3, 2)]
+    assert "Join" not in condensed._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def copies(spark):
     """Rows of which a third are copies of one."""
