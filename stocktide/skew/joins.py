@@ -35,6 +35,14 @@ def broadcast_if_few(stored_keys: DataFrame) -> DataFrame:
     return F.broadcast(stored_keys) if stored_keys.count() <= MAX_BROADCAST_KEYS else stored_keys
 
 
+def as_build_side(facts: DataFrame) -> DataFrame:
+    """Have a join hash each partition of ``facts``, which hold about a row per key, instead of sorting both sides.
+
+    The hint would rule out a broadcast, so ``facts`` that are small enough for one don't get it.
+    """
+    return facts if _will_be_broadcast(facts) else facts.hint("shuffle_hash")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     """The keys with more than ``max_rows`` rows, each with the number of ``_shards`` that it would fill."""
     shards = F.ceil(F.count("*") / max_rows).alias("_shards")

@@ -52,8 +52,9 @@ class DailySales(_LineMonitor):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_due(self.days, batch_id):
-            totals = {"cases": F.sum("cases_sold"), "line_count": F.count("*")}
-            added = sales.totals_by_code(batch, self._products, self._KEYS[1:], totals)
+            lines = batch.withColumns({"cases": F.col("cases_sold"), "line_count": F.lit(1)})
+            totals = {"cases": F.sum("cases"), "line_count": F.sum("line_count")}
+            added = sales.totals_by_code(lines, self._products, self._KEYS[1:], totals, busy_only=True)
             add_to_sums(self.days, added, self._KEYS, batch_id)
 
     def result(self) -> DataFrame:
